@@ -1,0 +1,167 @@
+"""Typed access to JSON payloads without a schema, in one parse on the JVM.
+
+Spark's JSON reader can return any member as text, but then ``"7"`` and ``7`` look alike. Asked
+for a typed member instead, it cannot tell a missing value from an unfit one, and it keeps an
+earlier value when a repeated name ends in an unfit one.
+
+Payloads are therefore *marked* before parsing: every double quote gets a space after it. After a
+closing quote that is harmless white space; after an opening quote it becomes the first character
+of the string. Members of a marked payload, read as text, are *tokens*:
+
+===============  =====================================================
+JSON value       token
+===============  =====================================================
+string           a space, then the content (inner quotes still marked)
+number, boolean  its JSON spelling
+object, array    compact, still marked JSON that can be parsed again
+null or missing  SQL null
+===============  =====================================================
+
+The ``as_*`` functions turn tokens into values and give null where a token does not fit.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Names in a marked payload start with a space, so no payload field can collide with this one.
+UNPARSED = "unparsed"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": UNPARSED,
+}
+
+
+def mark(text: Column) -> Column:
+    """The text with a space after every double quote; valid JSON exactly if the text was."""
+    # A quote spelled as a Unicode escape must get its mark too, or unmarking could eat a space.
+    respelled = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)[\\]u0022", r'$1\\"')
+    plain = F.when(text.contains("u0022"), respelled).otherwise(text)
+    return F.replace(plain, F.lit('"'), F.lit('" '))
+
+
+def unmark(marked: Column) -> Column:
+    """Marked JSON text as ordinary JSON text."""
+    return F.replace(marked, F.lit('" '), F.lit('"'))
+
+
+def name_token(name: str) -> str:
+    """How a member name is spelled in a marked payload."""
+    return " " + name.replace('"', '" ')
+
+
+def named_members(marked: Column, names: Sequence[str]) -> Column:
+    """A struct with the tokens of the named members as ``_0``, ``_1``, ... and ``unparsed``.
+
+    The struct is null for a null or blank text. ``unparsed`` is set if the text does not begin
+    with a complete object; the tokens mean nothing then.
+    """
+    spelled = [*map(name_token, names), UNPARSED]
+    numbered = [*(f"_{place}" for place in range(len(names))), UNPARSED]
+    return F.from_json(marked, _strings(spelled), _STRICT_JSON).cast(_strings(numbered))
+
+
+def _strings(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def member_map(marked: Column) -> Column:
+    """All members of a marked object, name token to value token; null if it is no object.
+
+    A repeated name is still repeated here: read the map through :func:`last_entries`.
+    """
+    return F.from_json(marked, "map<string, string>", _STRICT_JSON)
+
+
+def last_entries(members: Column) -> Column:
+    """The (key, value) entries of a :func:`member_map`, the last one of each name only."""
+    names, entries = F.map_keys(members), F.map_entries(members)
+    last_only = F.filter(
+        entries,
+        lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry.key),
+    )
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), last_only).otherwise(entries)
+
+
+def elements(token: Column) -> Column:
+    """The tokens of an array token's elements."""
+    return F.from_json(token, "array<string>", _STRICT_JSON)
+
+
+def is_string(token: Column) -> Column:
+    """Whether the value was quoted."""
+    return token.startswith(" ")
+
+
+def is_integer(token: Column) -> Column:
+    """Whether the value is an unquoted number of any size without fraction or exponent."""
+    return token.rlike(r"\A-?[0-9]+\z")
+
+
+def as_long(token: Column) -> Column:
+    """An unquoted integer within 64 bits."""
+    return F.when(~is_string(token), token.try_cast("long"))
+
+
+def as_int(token: Column) -> Column:
+    """An unquoted integer within 32 bits."""
+    return as_long(token).try_cast("int")
+
+
+def as_double(token: Column) -> Column:
+    """Any unquoted number."""
+    # The reader spells a number beyond the range of doubles as "Infinity", in quotes.
+    return F.when(~is_string(token), F.btrim(token, F.lit('"')).try_cast("double"))
+
+
+def as_boolean(token: Column) -> Column:
+    """An unquoted boolean."""
+    return F.when(token == "true", True).when(token == "false", False)
+
+
+def as_string(token: Column) -> Column:
+    """The content of a string, unescaped."""
+    return F.when(is_string(token), unmark(F.substr(token, F.lit(2))))
+
+
+def as_text(token: Column) -> Column:
+    """A string's content, or any other value as compact JSON."""
+    return F.coalesce(as_string(token), unmark(token))
+
+
+def as_marked_json(token: Column) -> Column:
+    """The value as marked JSON text, to assemble into a document and then :func:`unmark`."""
+    quoted = F.btrim(F.to_json(F.array(token)), F.lit("[]"))
+    return F.when(is_string(token), quoted).otherwise(token)
+
+
+_READERS = {
+    T.IntegerType(): as_int,
+    T.LongType(): as_long,
+    T.DoubleType(): as_double,
+    T.BooleanType(): as_boolean,
+    T.StringType(): as_string,
+}
+
+
+def as_type(token: Column, data_type: T.DataType) -> Column:
+    """The value as int, bigint, double, boolean or string, without converting between kinds."""
+    if data_type not in _READERS:
+        raise ValueError(f"a payload field cannot be declared as {data_type.simpleString()}")
+    return _READERS[data_type](token)
+
+
+def kind(token: Column) -> Column:
+    """``string``, ``struct``, ``array``, ``boolean``, ``bigint`` or ``double``; null for null."""
+    return (
+        F.when(is_string(token), "string")
+        .when(token.startswith("{"), "struct")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .when(~token.contains(".") & token.try_cast("long").isNotNull(), "bigint")
+        .when(token.isNotNull(), "double")
+    )
