@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgflow import session
 from msgflow.functions import messages, tokens
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
 from msgflow.functions.text import payload_text, utf8_text
 from msgflow.operators import ordered, parsing
-from msgflow.sources.schemas import ENRICHED_PAYLOAD, POSITION
-
-# The field under which an enriched message carries input that was no JSON object.
-CORRUPT_FIELD = "_corrupt_record"
+from msgflow.sources.inference import read_inferred
+from msgflow.sources.schemas import CORRUPT_FIELD, ENRICHED_PAYLOAD, POSITION
 
 ENRICHED_FIELDS = tuple(ENRICHED_PAYLOAD.names)
 
@@ -75,12 +74,8 @@ def enrich_inferred(batch: DataFrame) -> DataFrame:
     throughout the batch, a top-level array gives one message per element, and null or blank
     payloads give none. If ids are widened to text or double, the successor is a double.
     """
-    spark = batch.sparkSession
-    texts = batch.select(payload_text()).where(F.col("value").isNotNull())
-    setting = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        parsed = _infer_json(texts)
+    with session.settings(batch.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        parsed = read_inferred(batch.select(payload_text()).dropna())
         id_type = parsed.schema["message_id"].dataType if "message_id" in parsed.columns else None
         if isinstance(id_type, T.NumericType):
             number = F.col("message_id")
@@ -89,19 +84,6 @@ def enrich_inferred(batch: DataFrame) -> DataFrame:
         else:
             number = F.lit(None).cast("long")
         return parsed.withColumns(_added_fields(number)).select(messages.json_message("*"))
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", setting)
-
-
-def _infer_json(texts: DataFrame) -> DataFrame:
-    """Spark's JSON reader over a text column.
-
-    PySpark exposes it for RDDs only, which would pass every payload through Python workers twice.
-    """
-    spark = texts.sparkSession
-    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    reader = spark._jsparkSession.read().option("columnNameOfCorruptRecord", CORRUPT_FIELD)
-    return DataFrame(reader.json(strings), spark)
 
 
 def derive_columns(records: DataFrame, seed: int | None = None) -> DataFrame:

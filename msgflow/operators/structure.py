@@ -9,8 +9,7 @@ from msgflow.functions import tokens
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
 from msgflow.functions.text import utf8_text
 from msgflow.operators import ordered, parsing
-from msgflow.operators.enrichment import CORRUPT_FIELD
-from msgflow.sources.schemas import POSITION
+from msgflow.sources.schemas import CORRUPT_FIELD, POSITION
 
 _LEVELS_PER_PASS = 6
 

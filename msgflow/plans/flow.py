@@ -49,6 +49,7 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Its column `value` is equal to the query's as JSON, though not always as text.
 STREAM_ENRICH_SQL = f"""
 WITH enriched AS (
     SELECT {sql.ENRICHED}, list_filter(

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgflow import session
 from msgflow.sinks.tables import SnapshotTable
 from msgflow.sources import schemas
 from msgflow.sources.paths import scratch_folder, work_folder
@@ -97,23 +98,14 @@ class Playback:
 
 @contextmanager
 def playback(spark: SparkSession, purpose: str) -> Iterator[Playback]:
-    """A draining run from the earliest position. Outputs outlive the block, staged input does not.
-
-    State stores are not coalesced like other shuffles, so where the session leaves the number of
-    shuffle partitions at Spark's default, it is matched to the cores for the time of the run.
-    """
+    """A draining run from the earliest position. Outputs outlive the block; staged input does not."""
     folder = work_folder(spark, purpose)
     run = StreamRun(f"{folder}/checkpoint", drain=True, start="earliest")
-    setting = "spark.sql.shuffle.partitions"
-    unset = spark.conf.get(setting, None) is None
-    if unset:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        with scratch_folder(spark, f"{purpose}-input") as scratch:
-            yield Playback(spark, run, folder, scratch)
-    finally:
-        if unset:
-            spark.conf.unset(setting)
+    with (
+        session.settings(spark, session.single_machine_defaults(spark)),
+        scratch_folder(spark, f"{purpose}-input") as scratch,
+    ):
+        yield Playback(spark, run, folder, scratch)
 
 
 def output_topic(spark: SparkSession, name: str) -> FolderTopic:

@@ -8,7 +8,6 @@ from msgflow.functions.text import payload_text
 from msgflow.operators import maintenance, offsets, parsing
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
-from msgflow.sources.paths import scratch_folder, work_folder
 from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import ORIGIN, FolderTopic, origin_headers
 from msgflow.streaming import catch_up, relays
@@ -31,9 +30,9 @@ def stream_rate_limited_read(spark: SparkSession, data_dir: str) -> DataFrame:
     source = FolderTopic(spark, inputs.topic_path(data_dir, "inbound"))
     backlog = parsing.distinct_records(source.read()).count()
     limit = max(catch_up.RECORDS_PER_BATCH, -(-backlog // CATCH_UP_BATCHES))
-    output = catch_up.batch_table(spark, work_folder(spark, "catch-up"))
-    with scratch_folder(spark, "catch-up-checkpoint") as checkpoint:
-        catch_up.catch_up(source, output, checkpoint, limit)
+    with inputs.playback(spark, "catch-up") as play:
+        output = catch_up.batch_table(spark, play.path("batches"))
+        catch_up.catch_up(source, output, play.scratch, limit)
     return output.read()
 
 

@@ -1,7 +1,6 @@
 """Comparing Spark results with DuckDB statements, whatever the order of the rows."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -21,15 +20,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-
-    def plain(value):
-        return value.replace(tzinfo=None) if isinstance(value, datetime) else value
-
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    rows = zip(*(map(plain, column.to_pylist()) for column in columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in columns), strict=True)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -44,7 +39,7 @@ def _equal(a, b) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same column names, types and rows; doubles may differ by rounding."""
+    """Same column names, types and rows; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _column_types(actual) == _column_types(expected)
     for got, wanted in zip(rows_of(actual), rows_of(expected), strict=False):
