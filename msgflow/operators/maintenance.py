@@ -14,9 +14,12 @@ from msgflow.operators.parsing import distinct_records, identified, with_id
 from msgflow.sinks.tables import SnapshotTable
 from msgflow.sources.paths import scratch_folder
 from msgflow.sources.schemas import POSITION, RECORD, STORED_MESSAGE
-from msgflow.sources.topics import FolderTopic, origin_headers
+from msgflow.sources.topics import ORIGIN, FolderTopic, Topic, origin_headers
 
 RETENTION = 7 * DAY
+REKEYED_PARTITIONS = 32
+
+REPLAY_HEADERS = f"{ORIGIN}, start_offset bigint, msg_ts timestamp"
 
 MERGED_MESSAGE = T.StructType(list(STORED_MESSAGE)).add("last_action", "string")
 
@@ -121,19 +124,23 @@ def trim(
     return report.select("partition_id", removed, *kept.columns[1:])
 
 
-def from_time(records: DataFrame, since_micros: int) -> DataFrame:
-    """The records that a reader gets who seeks to a time, with their ``start_offset``.
+def replay(records: DataFrame, since_micros: int, output: Topic) -> None:
+    """Publish again, with their keys, the records that a reader gets who seeks to a time.
 
     Each partition starts at its first record of that time or later. Older records that lie
-    behind it come along, as they would from a broker.
+    behind it come along, as they would from a broker. Messages carry ``REPLAY_HEADERS``.
     """
     recent = records.where(F.col("msg_ts") >= F.timestamp_micros(F.lit(since_micros)))
     starts = recent.groupBy("partition_id").agg(F.min("msg_offset").alias("start_offset"))
-    return from_offsets(records, starts).distinct()
+    replayed = from_offsets(records, starts).distinct()
+    output.publish(replayed.select("msg_key", "value", origin_headers("start_offset", "msg_ts")))
 
 
 def rekey_by_id(
-    records: DataFrame, output: FolderTopic, quarantine: FolderTopic, partitions: int = 32
+    records: DataFrame,
+    output: FolderTopic,
+    quarantine: FolderTopic,
+    partitions: int = REKEYED_PARTITIONS,
 ) -> None:
     """Fill a new topic with the records keyed by id, each partition in time order from offset 0.
 

@@ -6,13 +6,14 @@ from msgflow.operators import sketches
 from msgflow.operators.parsing import identified
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
+from msgflow.sinks.tables import stored
 from msgflow.sources.paths import work_folder
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids of the inbound and enriched topics per day and overall, from stored sketches."""
     daily = sketches.daily_id_sketches(inputs.several_topics(spark, data_dir, "inbound", "enriched"))
-    return sketches.distinct_id_estimates(inputs.stored(daily, work_folder(spark, "id-sketches")))
+    return sketches.distinct_id_estimates(stored(daily, work_folder(spark, "id-sketches")))
 
 
 DISTINCT_IDS_SQL = " UNION ALL ".join(
@@ -54,7 +55,7 @@ ANTI JOIN {sql.parsed(sql.rows("enriched"))} USING (id) WHERE id IS NOT NULL GRO
 def sampled_parity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Even and odd totals of the enriched topic, estimated from a stored sample of ten percent."""
     sample = sketches.bucket_sample(inputs.records(spark, data_dir, "enriched"))
-    return sketches.parity_estimate(inputs.stored(sample, work_folder(spark, "sample")))
+    return sketches.parity_estimate(stored(sample, work_folder(spark, "sample")))
 
 
 ROWS_PER_PARITY_SQL = f"""

@@ -8,6 +8,7 @@ from msgflow.functions.text import payload_text
 from msgflow.operators import enrichment, parsing
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
+from msgflow.sinks.tables import stored
 from msgflow.sinks.writers import FolderClientOutput
 from msgflow.sources import generator
 from msgflow.sources.paths import work_folder
@@ -90,7 +91,7 @@ def stream_enrich_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
 def enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the inbound topic's whole history in one batch, into a table that a rerun replaces."""
     history = enrichment.enrich_history(inputs.records(spark, data_dir, "inbound"))
-    return inputs.stored(history, work_folder(spark, "backfill"))
+    return stored(history, work_folder(spark, "backfill"))
 
 
 ENRICH_BACKFILL_SQL = f"""

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow import session
-from msgflow.sinks.tables import SnapshotTable
 from msgflow.sources import schemas
 from msgflow.sources.paths import scratch_folder, work_folder
 from msgflow.sources.tables import read_declared
@@ -113,13 +112,6 @@ def output_topic(spark: SparkSession, name: str) -> FolderTopic:
     return FolderTopic(spark, f"{work_folder(spark, name)}/{name}").create()
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Publish rows as the table at a path, replacing what it held, and read them from there."""
-    snapshot = SnapshotTable(rows.sparkSession, path, rows.schema)
-    snapshot.replace(rows)
-    return snapshot.read()
-
-
 def stacked(label: str, **parts: DataFrame) -> DataFrame:
     """Several outputs as one result, told apart by a leading column with their names."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

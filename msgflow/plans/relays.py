@@ -9,7 +9,7 @@ from msgflow.operators import maintenance, offsets, parsing
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
 from msgflow.sources.schemas import POSITION
-from msgflow.sources.topics import ORIGIN, FolderTopic, origin_headers
+from msgflow.sources.topics import FolderTopic
 from msgflow.streaming import catch_up, relays
 
 REWIND = 72 * HOUR
@@ -47,11 +47,9 @@ FROM {sql.records("inbound")}
 def replay_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewind the inbound topic by 72 hours of message time and publish it again from there."""
     records = inputs.records(spark, data_dir, "inbound")
-    replayed = maintenance.from_time(records, offsets.time_span(records)[1] - REWIND)
     output = inputs.output_topic(spark, "replayed")
-    output.publish(replayed.select("msg_key", "value", origin_headers("start_offset", "msg_ts")))
-    written = output.scan(headers=f"{ORIGIN}, start_offset bigint, msg_ts timestamp")
-    return written.select("headers.*", payload_text())
+    maintenance.replay(records, offsets.time_span(records)[1] - REWIND, output)
+    return output.scan(headers=maintenance.REPLAY_HEADERS).select("headers.*", payload_text())
 
 
 REPLAY_FROM_TIME_SQL = f"""

@@ -12,7 +12,7 @@ from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
 from msgflow.sinks.archive import Archive
 from msgflow.sinks.json_lines import export_json_lines, load_json_lines
-from msgflow.sinks.tables import SnapshotTable
+from msgflow.sinks.tables import SnapshotTable, stored
 from msgflow.sources.paths import work_folder
 from msgflow.sources.schemas import POSITION, RECORD
 from msgflow.sources.topics import ORIGIN
@@ -124,7 +124,7 @@ FROM merged
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic as a table with only the first record of each id."""
     kept = maintenance.first_per_id(inputs.records(spark, data_dir, "enriched"))
-    return inputs.stored(kept, work_folder(spark, "deduped"))
+    return stored(kept, work_folder(spark, "deduped"))
 
 
 DEDUPE_MESSAGES_SQL = f"""

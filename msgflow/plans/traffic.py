@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from msgflow.operators import forecast, offsets, profiles, traffic
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
+from msgflow.sinks.tables import stored
 from msgflow.sources.paths import work_folder
 
 log = logging.getLogger(__name__)
@@ -115,9 +116,9 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "forecast")
     counts = traffic.hourly_counts(inputs.records(spark, data_dir, "inbound"))
-    history, held_out = forecast.hold_out(inputs.stored(counts, f"{folder}/counts"))
-    predicted = forecast.predict(inputs.stored(forecast.fit(history), f"{folder}/model"), held_out)
-    errors = inputs.stored(forecast.mean_errors(predicted), f"{folder}/errors").first()
+    history, held_out = forecast.hold_out(stored(counts, f"{folder}/counts"))
+    predicted = forecast.predict(stored(forecast.fit(history), f"{folder}/model"), held_out)
+    errors = stored(forecast.mean_errors(predicted), f"{folder}/errors").first()
     log.info("model in %s; held-out error %s, of the baseline %s", folder, *errors)
     return predicted.select("hour_start", F.col("records").alias("actual"), "baseline", "forecast")
 
@@ -136,8 +137,8 @@ def sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inbound sender's payload habits, and which of four learned profiles it belongs to."""
     folder = work_folder(spark, "profiles")
     habits = profiles.sender_habits(inputs.records(spark, data_dir, "inbound"))
-    habits = inputs.stored(habits, f"{folder}/habits")
-    centres = inputs.stored(profiles.learn_centres(habits), f"{folder}/centres")
+    habits = stored(habits, f"{folder}/habits")
+    centres = stored(profiles.learn_centres(habits), f"{folder}/centres")
     return profiles.assign_profiles(habits, centres)
 
 

@@ -59,6 +59,13 @@ class SnapshotTable(_Table):
         return [segment.path for segment in self._folder.segments()[:-1]]
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Publish rows as the :class:`SnapshotTable` at a path, and read them from there."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
 class KeyedTable(_Table):
     """A table with one row per key, changed by upserts and deletes.
 
