@@ -1,16 +1,18 @@
-"""Reading fields out of the payloads of records. Every function works on batches and streams.
+"""Reading fields out of the payloads of records, for batches and streams alike.
 
-A payload counts as an object if, after blanks, it begins with a complete JSON object. Names are
-case-sensitive, a repeated name takes its last value, and no payload ever raises an error.
+Each ``with_*`` function parses a payload once and adds columns. A repeated name takes its last
+value, and a payload that is no JSON object has no fields.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.functions import tokens
+from msgflow.functions import json_objects, json_values
 from msgflow.functions.text import is_blank, utf8_text
 from msgflow.sources.schemas import POSITION
 
@@ -28,9 +30,9 @@ def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated exactly once per row.
 
     The optimizer copies an ordinary column's expression into every filter that uses it, which
-    would parse each payload several times. It does not look inside a generator.
+    would parse each payload several times. It moves no filter past a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_fields(
@@ -38,31 +40,27 @@ def with_fields(
     names: Sequence[str],
     derive: Callable[[Mapping[str, Column]], Mapping[str, Column]],
 ) -> DataFrame:
-    """Parse each payload once; add ``is_object`` and the columns made by ``derive``.
-
-    ``derive`` gets the token (see :mod:`msgflow.functions.tokens`) of each named field.
-    """
-    names = list(dict.fromkeys(names))
-    members = tokens.named_members(tokens.mark(utf8_text("value")), names)
-    parsed = F.col("_parsed")
-    is_object = parsed.isNotNull() & parsed[tokens.UNPARSED].isNull()
-    found = {name: F.when(is_object, parsed[f"_{place}"]) for place, name in enumerate(names)}
-    rows = with_fixed(rows, "_parsed", members)
-    return rows.withColumns({"is_object": is_object, **derive(found)}).drop("_parsed")
+    """Add ``is_object`` and the columns that ``derive`` makes of the named fields' JSON texts."""
+    rows = with_fixed(rows, "_fields", json_objects.fields(utf8_text("value"), names))
+    found = {name: F.col("_fields")[place] for place, name in enumerate(names)}
+    return rows.withColumns({"is_object": F.isnotnull("_fields"), **derive(found)}).drop("_fields")
 
 
 def with_members(rows: DataFrame) -> DataFrame:
-    """Add ``is_object`` and ``members``: all fields as (key, value) tokens, null for no object."""
-    rows = with_fixed(rows, "_parsed", tokens.member_map(tokens.mark(utf8_text("value"))))
-    parsed = F.col("_parsed")
-    added = {"is_object": parsed.isNotNull(), "members": tokens.last_entries(parsed)}
-    return rows.withColumns(added).drop("_parsed")
+    """Add ``is_object`` and ``members``: all fields as ``name`` and ``json``, each name once."""
+    rows = with_fixed(rows, "members", json_objects.members(utf8_text("value")))
+    members = json_objects.without_repeats(F.col("members"))
+    return rows.withColumns({"is_object": F.isnotnull("members"), "members": members})
+
+
+def with_is_object(rows: DataFrame) -> DataFrame:
+    """Add only ``is_object``."""
+    return with_fields(rows, [], lambda field: {})
 
 
 def member(name: str) -> Column:
-    """For rows :func:`with_members`: the token of one field."""
-    place = F.array_position("members.key", tokens.name_token(name))
-    return F.get("members", (place - 1).cast("int")).value
+    """For rows :func:`with_members`: the JSON text of one field."""
+    return json_objects.member(F.col("members"), name)
 
 
 def is_unreadable() -> Column:
@@ -70,29 +68,27 @@ def is_unreadable() -> Column:
     return ~F.col("is_object") & F.col("value").isNotNull() & ~is_blank(utf8_text("value"))
 
 
-def lenient_flag(token: Column) -> Column:
-    """A parity flag as counters read it: true, t, yes, y, 1 or false, f, no, n, 0; else null.
-
-    Quotes, case and surrounding white space do not matter.
-    """
-    return token.try_cast("boolean")
+def with_typed(rows: DataFrame, **readers: Callable[[Column], Column]) -> DataFrame:
+    """Add a column for each named field, read by a function of ``json_values``."""
+    return with_fields(
+        rows, list(readers), lambda field: {name: readers[name](field[name]) for name in readers}
+    )
 
 
 def with_id(rows: DataFrame) -> DataFrame:
     """Add ``message_id``: that field if it is an unquoted 64-bit integer, else null."""
-    return with_fields(
-        rows, ["message_id"], lambda field: {"message_id": tokens.as_long(field["message_id"])}
-    )
+    return with_typed(rows, message_id=json_values.as_long)
 
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that have an id, with it as ``message_id``."""
-    return with_id(rows).where(F.col("message_id").isNotNull())
+    ids = with_fixed(with_id(rows), "message_id", F.col("message_id"))
+    return ids.where(F.col("message_id").isNotNull())
 
 
 def with_flag(rows: DataFrame) -> DataFrame:
-    """Add ``flag``: the field ``is_even`` as a :func:`lenient_flag`."""
-    return with_fields(rows, ["is_even"], lambda field: {"flag": lenient_flag(field["is_even"])})
+    """Add ``flag``: the field ``is_even`` in any of its spellings, or null."""
+    return with_typed(rows, is_even=json_values.as_flag).withColumnRenamed("is_even", "flag")
 
 
 def with_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -103,11 +99,9 @@ def with_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """
 
     def derive(field: Mapping[str, Column]) -> dict[str, Column]:
-        typed = {each.name: tokens.as_type(field[each.name], each.dataType) for each in schema}
-        absent, unfit = F.lit(False), F.lit(False)
-        for name, value in typed.items():
-            absent |= field[name].isNull()
-            unfit |= field[name].isNotNull() & value.isNull()
+        typed = {each.name: json_values.as_type(field[each.name], each.dataType) for each in schema}
+        absent = reduce(or_, (field[name].isNull() for name in typed))
+        unfit = reduce(or_, (field[name].isNotNull() & typed[name].isNull() for name in typed))
         verdict = F.when(unfit, "wrong_type").when(absent, "incomplete").otherwise("ok")
         return {**typed, "status": verdict}
 
@@ -117,8 +111,10 @@ def with_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def extract_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record with the named top-level fields as text columns; no schema is needed."""
+    # Fields may be called anything, so they get their own names only at the very end.
     slots = {f"_field_{place}": name for place, name in enumerate(names)}
-    rows = with_fields(
-        records, names, lambda field: {slot: tokens.as_text(field[slots[slot]]) for slot in slots}
-    )
-    return distinct_records(rows, *slots).toDF(*POSITION, *names)
+
+    def derive(field: Mapping[str, Column]) -> dict[str, Column]:
+        return {slot: json_values.as_text(field[name]) for slot, name in slots.items()}
+
+    return distinct_records(with_fields(records, names, derive), *slots).toDF(*POSITION, *names)
