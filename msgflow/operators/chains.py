@@ -8,8 +8,8 @@ needs a number of passes logarithmic in the runs of the longest chain.
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from msgflow.functions import messages, tokens
-from msgflow.operators.parsing import with_fields
+from msgflow.functions import json_values, messages
+from msgflow.operators.parsing import with_typed
 from msgflow.sources.schemas import POSITION
 
 # Runs are cut at multiples of 65,536, which bounds the windows that find them.
@@ -18,11 +18,7 @@ _RUN_BLOCK_BITS = 16
 
 def successor_links(records: DataFrame) -> DataFrame:
     """One row per id, with the successor that its earliest record names as ``target``."""
-    rows = with_fields(
-        records,
-        ["message_id", "next_message_id"],
-        lambda field: {name: tokens.as_long(token) for name, token in field.items()},
-    )
+    rows = with_typed(records, message_id=json_values.as_long, next_message_id=json_values.as_long)
     earliest = F.min_by("next_message_id", F.struct("msg_ts", *POSITION))
     return rows.dropna(subset="message_id").groupBy("message_id").agg(earliest.alias("target"))
 

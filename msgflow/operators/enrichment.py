@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgflow import session
-from msgflow.functions import messages, tokens
+from msgflow.functions import json_values, messages
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
 from msgflow.functions.text import payload_text, utf8_text
 from msgflow.operators import ordered, parsing
@@ -50,16 +50,14 @@ def enrich_open(records: DataFrame) -> DataFrame:
     is passed on in the field ``_corrupt_record``.
     """
     rows = parsing.with_members(records)
-    rows = rows.withColumn("message_id", tokens.as_long(parsing.member("message_id")))
-
+    rows = rows.withColumn("message_id", json_values.as_long(parsing.member("message_id")))
     added = _added_fields(F.col("message_id"))
-    replaced = [tokens.name_token(name) for name in added]
 
     def passed_on(entry: Column) -> Column:
-        name, value = tokens.as_marked_json(entry.key), tokens.as_marked_json(entry.value)
-        return F.when(~entry.key.isin(replaced), F.concat(name, F.lit(":"), value, F.lit(",")))
+        pair = F.concat(json_values.quoted(entry["name"]), F.lit(":"), entry["json"], F.lit(","))
+        return F.when(~entry["name"].isin(*added), pair)
 
-    kept = tokens.unmark(F.concat_ws("", F.transform("members", passed_on)))
+    kept = F.concat_ws("", F.transform("members", passed_on))
     own = messages.json_message(
         F.when(parsing.is_unreadable(), utf8_text("value")).alias(CORRUPT_FIELD),
         *(value.alias(name) for name, value in added.items()),

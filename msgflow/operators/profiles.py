@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.functions import tokens
+from msgflow.functions import json_values
 from msgflow.functions.text import key_text, payload_bytes
-from msgflow.operators.parsing import distinct_records, with_members
+from msgflow.operators.parsing import distinct_records, member, with_members
 from msgflow.sources.schemas import schema_of
 from msgflow.sources.tables import from_rows
 
@@ -27,11 +27,8 @@ Point = Sequence[float]
 
 def sender_habits(records: DataFrame) -> DataFrame:
     """Per key: the shares of records without id and with further fields, and the log mean size."""
-    id_name = tokens.name_token("message_id")
-    has_id = F.exists(
-        "members", lambda entry: (entry.key == id_name) & tokens.as_long(entry.value).isNotNull()
-    )
-    has_extra = F.exists("members", lambda entry: entry.key != id_name)
+    has_id = json_values.as_long(member("message_id")).isNotNull()
+    has_extra = F.size(F.array_remove("members.name", "message_id")) > 0
     judged = distinct_records(
         with_members(records.dropna(subset="msg_key")),
         key_text(),

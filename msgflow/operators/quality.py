@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.functions import messages, tokens
+from msgflow.functions import json_values, messages
 from msgflow.functions.clock import HOUR, bucket_start
 from msgflow.functions.text import utf8_text
 from msgflow.operators import parsing
@@ -23,7 +23,7 @@ def quality_by_hour(records: DataFrame) -> DataFrame:
     """Records per topic, hour and kind: ``ok``, or the first reason why there is no usable id."""
     rows = parsing.with_fields(records, ["message_id"], lambda field: {"id": field["message_id"]})
     kind = (
-        F.when(tokens.as_long(F.col("id")).isNotNull(), "ok")
+        F.when(json_values.as_long(F.col("id")).isNotNull(), "ok")
         .when(F.col("id").isNotNull(), "id_unusable")
         .when(F.col("is_object"), "id_absent")
         .when(parsing.is_unreadable(), "not_object")
@@ -38,12 +38,12 @@ def quality_by_hour(records: DataFrame) -> DataFrame:
 def parse_loss(records: DataFrame, schema: T.StructType = ENRICHED_PAYLOAD) -> DataFrame:
     """Per declared field, how many records keep their value and why the others turn null."""
 
-    def outcome(token: Column, declared: T.DataType) -> Column:
+    def outcome(json: Column, declared: T.DataType) -> Column:
         return (
-            F.when(token.isNull(), "absent")
-            .when(tokens.as_type(token, declared).isNotNull(), "kept")
-            .when(tokens.is_integer(token) & isinstance(declared, T.IntegralType), "too_wide")
-            .when(tokens.is_string(token), "quoted")
+            F.when(json.isNull(), "absent")
+            .when(json_values.as_type(json, declared).isNotNull(), "kept")
+            .when(json_values.is_integer(json) & isinstance(declared, T.IntegralType), "too_wide")
+            .when(json_values.is_string(json), "quoted")
             .otherwise("other_type")
         )
 
@@ -66,9 +66,9 @@ def rule_violations(records: DataFrame) -> DataFrame:
     """One row per enriched record and rule it breaks: no id, or a flag or successor unfit for it."""
 
     def judge(field: Mapping[str, Column]) -> dict[str, Column]:
-        message_id = tokens.as_long(field["message_id"])
-        flag = tokens.as_boolean(field["is_even"])
-        following = tokens.as_long(field["next_message_id"])
+        message_id = json_values.as_long(field["message_id"])
+        flag = json_values.as_boolean(field["is_even"])
+        following = json_values.as_long(field["next_message_id"])
         of_flag = (
             F.when(message_id.isNull(), "no_id")
             .when(flag.isNull(), "no_flag")
@@ -88,7 +88,7 @@ def rule_violations(records: DataFrame) -> DataFrame:
 
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The records whose payload, given as ``text``, is neither null, blank nor an object."""
-    rows = parsing.with_fields(records, [], lambda field: {}).where(parsing.is_unreadable())
+    rows = parsing.with_is_object(records).where(parsing.is_unreadable())
     return parsing.distinct_records(rows, "msg_key", "msg_ts", utf8_text("value").alias("text"))
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from msgflow.functions import tokens
+from msgflow.functions import json_objects, json_values
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
 from msgflow.functions.text import utf8_text
 from msgflow.operators import ordered, parsing
@@ -22,12 +22,12 @@ def infer_schema(records: DataFrame) -> DataFrame:
     """
     objects = parsing.with_members(parsing.distinct_records(records, "msg_ts", "value"))
     fields = objects.select("msg_ts", F.inline("members"))
-    per_kind = fields.groupBy("key", tokens.kind(F.col("value")).alias("kind")).agg(
+    per_kind = fields.groupBy("name", json_values.kind(F.col("json")).alias("kind")).agg(
         F.count("*").alias("records"),
         F.min("msg_ts").alias("first_ts"),
         F.max("msg_ts").alias("last_ts"),
     )
-    per_field = per_kind.groupBy(tokens.as_string(F.col("key")).alias("field_name")).agg(
+    per_field = per_kind.groupBy(F.col("name").alias("field_name")).agg(
         F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"),
         F.sum("records").alias("records"),
         F.sum(F.when(F.col("kind").isNull(), F.col("records")).otherwise(0)).alias("null_values"),
@@ -48,8 +48,8 @@ def schema_drift(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> Data
 
     These are the points where a job that infers a schema per batch changes its output.
     """
-    no_token = F.lit(None).cast("string")
-    corrupt = F.struct(F.lit(tokens.name_token(CORRUPT_FIELD)).alias("key"), no_token.alias("value"))
+    no_value = F.lit(None).cast("string")
+    corrupt = F.struct(F.lit(CORRUPT_FIELD).alias("name"), no_value.alias("json"))
     members = F.when(parsing.is_unreadable(), F.array(corrupt)).otherwise(F.col("members"))
     fields = parsing.with_members(records).select(
         bucket_number("msg_ts", batch_micros).alias("batch"), F.inline_outer(members)
@@ -57,11 +57,11 @@ def schema_drift(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> Data
 
     # Each id type absorbs those before it, so a batch's type is the highest rank in it.
     id_types = F.lit(["absent", "bigint", "double", "string"])
-    id_kind = tokens.kind(F.when(F.col("key") == tokens.name_token("message_id"), F.col("value")))
+    id_kind = json_values.kind(F.when(F.col("name") == "message_id", F.col("json")))
     id_rank = F.when(id_kind.isNull(), 0).when(id_kind == "bigint", 1).when(id_kind == "double", 2)
-    per_name = fields.groupBy("batch", "key").agg(F.max(id_rank.otherwise(3)).alias("id_rank"))
+    per_name = fields.groupBy("batch", "name").agg(F.max(id_rank.otherwise(3)).alias("id_rank"))
     batches = per_name.groupBy("batch").agg(
-        F.sort_array(F.collect_list(tokens.as_string(F.col("key")))).alias("names"),
+        F.sort_array(F.collect_list("name")).alias("names"),
         F.get(id_types, F.max("id_rank")).alias("id_type"),
     )
 
@@ -91,7 +91,7 @@ def flatten(records: DataFrame, folder: str) -> DataFrame:
     ``folder``, from where the result is read. Further passes see only what is nested deeper.
     """
     objects = parsing.distinct_records(records, "value").select(
-        *POSITION, F.lit("").alias("leaf_path"), tokens.mark(utf8_text("value")).alias("token")
+        *POSITION, F.lit("").alias("leaf_path"), utf8_text("value").alias("json")
     )
     nodes = _open_level(objects, top=True)
     passes = []
@@ -109,51 +109,48 @@ def flatten(records: DataFrame, folder: str) -> DataFrame:
 
 
 def _has_children() -> Column:
-    token = F.col("token")
-    nested = token.isNotNull() & (token.startswith("{") | token.startswith("["))
-    return nested & ~token.isin("{}", "[]")
+    json = F.col("json")
+    nested = json.isNotNull() & (json.startswith("{") | json.startswith("["))
+    return nested & ~json.isin("{}", "[]")
 
 
 def _open_level(nodes: DataFrame, top: bool = False) -> DataFrame:
     """Replace objects and arrays by their children. At the top, only objects have any."""
-    token, members = F.col("token"), F.col("members")
+    json, members = F.col("json"), F.col("members")
 
-    def child(step: Column, value: Column) -> Column:
-        return F.struct(step.alias("key"), value.alias("value"))
+    def child(name: Column, value: Column) -> Column:
+        return F.struct(name.cast("string").alias("name"), value.alias("json"))
 
     if top:
-        parsed, children = tokens.member_map(token), tokens.last_entries(members)
+        parsed, children = json_objects.members(json), json_objects.without_repeats(members)
     else:
-        parsed = F.when(token.startswith("{"), tokens.member_map(token))
-        numbered = F.transform(
-            tokens.elements(token),
-            lambda value, place: child(F.concat(F.lit(" "), place.cast("string")), value),
-        )
+        parsed = F.when(json.startswith("{"), json_objects.members(json))
+        numbered = F.transform(json_objects.elements(json), lambda value, n: child(n, value))
         children = (
-            F.when(~_has_children(), F.array(child(F.lit(None).cast("string"), token)))
-            .when(token.startswith("["), numbered)
-            .otherwise(tokens.last_entries(members))
+            F.when(~_has_children(), F.array(child(F.lit(None), json)))
+            .when(json.startswith("["), numbered)
+            .otherwise(json_objects.without_repeats(members))
         )
     opened = parsing.with_fixed(nodes, "members", parsed).select(
         *POSITION, "leaf_path", F.inline(children)
     )
-    name = F.replace(tokens.as_string(F.col("key")), F.lit("~"), F.lit("~0"))
-    path = F.concat_ws("/", "leaf_path", F.replace(name, F.lit("/"), F.lit("~1")))
-    return opened.select(*POSITION, path.alias("leaf_path"), F.col("value").alias("token"))
+    name = F.replace(F.replace("name", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return opened.select(*POSITION, F.concat_ws("/", "leaf_path", name).alias("leaf_path"), "json")
 
 
 def _typed_leaves(leaves: DataFrame) -> DataFrame:
-    token, found = F.col("token"), F.col("found")
+    json, found = F.col("json"), F.col("found")
     kind = (
         F.when(found == "bigint", "integer")
         .when(found == "double", "number")
         .when(found.isin("struct", "array"), "empty")
         .otherwise(F.coalesce(found, F.lit("null")))
     )
-    return leaves.withColumn("found", tokens.kind(token)).select(
+    is_text = found.isin("string", "bigint", "boolean")
+    return leaves.withColumn("found", json_values.kind(json)).select(
         *POSITION,
         "leaf_path",
         kind.alias("kind"),
-        F.when(found.isin("string", "bigint", "boolean"), tokens.as_text(token)).alias("leaf_text"),
-        F.when(found == "double", tokens.as_double(token)).alias("leaf_number"),
+        F.when(is_text, json_values.as_text(json)).alias("leaf_text"),
+        F.when(found == "double", json_values.as_double(json)).alias("leaf_number"),
     )

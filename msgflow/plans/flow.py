@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.functions import tokens
+from msgflow.functions import json_values
 from msgflow.functions.text import payload_text
 from msgflow.operators import enrichment, parsing
 from msgflow.plans import inputs
@@ -39,12 +39,12 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         primary, manual = play.output("primary"), play.output("manual")
         flow.start_enrich(source, [primary, FolderClientOutput(manual)], play.run).awaitTermination()
     written = parsing.with_members(inputs.stacked("sink", primary=primary.scan(), manual=manual.scan()))
-    names = F.sort_array(F.transform("members.key", tokens.as_string))
+    names = F.sort_array("members.name")
     return written.select(
         "sink",
-        tokens.as_long(parsing.member("message_id")).alias("message_id"),
-        tokens.as_boolean(parsing.member("is_even")).alias("is_even"),
-        tokens.as_long(parsing.member("next_message_id")).alias("next_message_id"),
+        json_values.as_long(parsing.member("message_id")).alias("message_id"),
+        json_values.as_boolean(parsing.member("is_even")).alias("is_even"),
+        json_values.as_long(parsing.member("next_message_id")).alias("next_message_id"),
         F.array_join(names, ",").alias("field_names"),
         payload_text(),
     )
@@ -79,10 +79,10 @@ def stream_enrich_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
         output.scan(),
         enrichment.ENRICHED_FIELDS,
         lambda field: {
-            "id_kind": tokens.kind(field["message_id"]),
-            "message_id": tokens.as_text(field["message_id"]),
-            "is_even": tokens.as_boolean(field["is_even"]),
-            "next_message_id": tokens.as_text(field["next_message_id"]),
+            "id_kind": json_values.kind(field["message_id"]),
+            "message_id": json_values.as_text(field["message_id"]),
+            "is_even": json_values.as_boolean(field["is_even"]),
+            "next_message_id": json_values.as_text(field["next_message_id"]),
         },
     )
     return written.select("id_kind", *enrichment.ENRICHED_FIELDS, payload_text())

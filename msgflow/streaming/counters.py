@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgflow.functions import tokens
+from msgflow.functions import json_values
 from msgflow.functions.clock import MINUTE, bucket_start
 from msgflow.functions.messages import json_message, parity_counters
 from msgflow.operators import parsing
@@ -27,20 +27,15 @@ def start_unique_counts(source: Topic, output: Topic, run: StreamRun) -> Streami
     64 consecutive ids, instead of one per id. In exchange each snapshot scans that state where it
     lies, adding up its set bits.
     """
-    rows = parsing.with_fields(
-        source.read_stream(run),
-        ["message_id", "is_even"],
-        lambda field: {
-            "message_id": tokens.as_long(field["message_id"]),
-            "flag": parsing.lenient_flag(field["is_even"]),
-        },
+    rows = parsing.with_typed(
+        source.read_stream(run), message_id=json_values.as_long, is_even=json_values.as_flag
     )
 
     def seen(flagged: Column) -> Column:
         return F.bit_or(F.coalesce(F.when(flagged, id_bit(F.col("message_id"))), F.lit(0)))
 
     words = rows.groupBy(id_word(F.col("message_id")).alias("word")).agg(
-        seen(F.col("flag")).alias("even"), seen(~F.col("flag")).alias("odd")
+        seen(F.col("is_even")).alias("even"), seen(~F.col("is_even")).alias("odd")
     )
 
     def publish(state: DataFrame, label: str) -> bool:
