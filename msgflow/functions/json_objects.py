@@ -1,79 +1,52 @@
-"""Taking JSON objects apart without a schema, entirely on the JVM.
+"""Taking any JSON object apart without a schema, with Spark's JSON reader.
 
 A text is an object if, after blanks, it begins with a complete JSON object. Names are
 case-sensitive, and no text ever raises an error. Values come back as JSON text, so ``"7"`` and
 ``7`` stay different; a JSON null is SQL null. :mod:`msgflow.functions.json_values` types them.
-
-Nine payloads in ten are *flat*: a few scalars with nothing to unescape. One pattern match proves
-that, after which plain string functions cut the values out, several times faster than Spark's
-JSON reader does. Only the other payloads go through the reader.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from msgflow.functions.json_values import quoted
 
-# Possessive quantifiers keep the match linear and off the stack, however long the text is.
-_STRING = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"(?:0|-?[1-9][0-9]*+)(?:\.[0-9]++)?+"
-_MEMBER = rf"{_STRING}: ?+(?:{_STRING}|{_NUMBER}|true|false)"
-_FLAT_OBJECT = rf"\A\{{{_MEMBER}(?:, ?+{_MEMBER})*+\}}\z"
-_FLAT_NAME_AND_VALUE = r'"([^"]*+)": ?+("[^"]*+"|[^,}]*+)'
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_flat(text: Column) -> Column:
-    """Whether the text is exactly one object of non-null scalars, without escapes or padding."""
-    return text.rlike(_FLAT_OBJECT)
+def members(text: Column) -> Column:
+    """The members as structs of ``name`` and ``json``, each name once; null for no object."""
+    return without_repeats(_all_members(text))
 
 
 def fields(text: Column, names: Sequence[str]) -> Column:
-    """An array with the value of each name, null where it is missing; null for no object."""
-
-    def look_up(found: Column) -> Column:
-        values = F.array(*(member(found, name) for name in names))
-        return F.when(found.isNotNull(), values.cast("array<string>"))
-
-    # The one-element array binds the members to a variable, so that they are read only once.
-    read = F.transform(F.array(_read_members(text)), look_up)[0]
-    if not all(name.isidentifier() for name in names):
-        return read
-    cut = F.array(*(_cut_field(text, name) for name in names)).cast("array<string>")
-    return F.when(is_flat(text), cut).otherwise(read)
+    """An array with the last value of each name, null where it is missing; null for no object."""
 
+    def look_up(backwards: Column) -> Column:
+        def last_value(name: Column) -> Column:
+            place = F.array_position(backwards["name"], name) - 1
+            return F.get(backwards, place.cast("int"))["json"]
 
-def members(text: Column) -> Column:
-    """All members in their order, as structs of ``name`` and ``json``; null for no object.
-
-    A repeated name is still repeated here; see :func:`without_repeats`.
-    """
-    names, values = (F.regexp_extract_all(text, F.lit(_FLAT_NAME_AND_VALUE), n) for n in (1, 2))
-    cut = F.arrays_zip(names.alias("name"), values.alias("json"))
-    return F.when(is_flat(text), cut).otherwise(_read_members(text))
-
+        wanted = F.lit(list(names)).cast("array<string>")
+        return F.when(F.isnotnull(backwards), F.transform(wanted, last_value))
 
-def member(found: Column, name: str) -> Column:
-    """The last value of a name among :func:`members`."""
-    backwards = F.reverse(found)
-    return F.get(backwards, (F.array_position(backwards["name"], name) - 1).cast("int"))["json"]
+    return _using(F.reverse(_all_members(text)), look_up)
 
 
-def has_repeats(found: Column) -> Column:
-    """Whether a name occurs more than once among :func:`members`."""
-    return F.size(F.array_distinct(found["name"])) < F.size(found)
+def without_repeats(entries: Column) -> Column:
+    """Structs of ``name`` and ``json``, with only the last one of each name."""
 
+    def last_only(found: Column) -> Column:
+        names = found["name"]
 
-def without_repeats(found: Column) -> Column:
-    """:func:`members` with only the last one of each name."""
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(names, place + 2, F.size(found)), entry["name"])
 
-    def is_last(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(found["name"], place + 2, F.size(found)), entry["name"])
+        has_repeats = F.size(F.array_distinct(names)) < F.size(found)
+        return F.when(has_repeats, F.filter(found, is_last)).otherwise(found)
 
-    return F.when(has_repeats(found), F.filter(found, is_last)).otherwise(found)
+    return _using(entries, last_only)
 
 
 def elements(array: Column) -> Column:
@@ -81,22 +54,19 @@ def elements(array: Column) -> Column:
     return F.transform(F.from_json(_marked(array), "array<string>", _STRICT), _marked_as_json)
 
 
-def _cut_field(flat: Column, name: str) -> Column:
-    label = f'"{name}":'
-    rest = F.ltrim(F.substring_index(flat, label, -1))
-    string = F.concat(F.substring_index(rest, '"', 2), F.lit('"'))
-    scalar = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
-    return F.when(flat.contains(label), F.when(rest.startswith('"'), string).otherwise(scalar))
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _read_members(text: Column) -> Column:
+def _all_members(text: Column) -> Column:
     def restore(entry: Column) -> Column:
         name = _unmarked(F.substr(entry["key"], F.lit(2)))
         return F.struct(name.alias("name"), _marked_as_json(entry["value"]).alias("json"))
 
     entries = F.map_entries(F.from_json(_marked(text), "map<string, string>", _STRICT))
     # The reader is slowest where it fails, so it is spared the texts that plainly must.
-    return F.when(text.contains("}"), F.transform(entries, restore))
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{[^}]*\}"), F.transform(entries, restore))
 
 
 def _marked(text: Column) -> Column:

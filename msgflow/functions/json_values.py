@@ -4,36 +4,45 @@ Nothing is converted between kinds: ``"7"`` and ``7.0`` are no integers. Where a
 fit, the result is null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INT_RANGE = (-(2**31), 2**31 - 1)
-
 
 def is_string(json: Column) -> Column:
     return json.startswith('"')
 
 
+def is_number(json: Column) -> Column:
+    # Of the characters that can begin a value, only the minus and the digits sort in this range.
+    return json.between("-", ":")
+
+
 def is_integer(json: Column) -> Column:
     """Whether the value is a number of any size without fraction or exponent."""
-    return json.rlike(r"\A-?[0-9]++\z")
+    return json.rlike(r"\A-?[0-9]+\z")
 
 
 def as_long(json: Column) -> Column:
     """An integer within 64 bits."""
-    return F.when(is_integer(json), json.try_cast("long"))
+    return _as_integer(json, "long")
 
 
 def as_int(json: Column) -> Column:
     """An integer within 32 bits."""
-    number = as_long(json)
-    return F.when(number.between(*_INT_RANGE), number.cast("int"))
+    return F.when(F.octet_length(json) <= len(str(-(2**31))), _as_integer(json, "int"))
+
+
+def _as_integer(json: Column, integer_type: str) -> Column:
+    # A cast that fails costs an exception, so the common misfits are not even tried.
+    return F.when(is_number(json) & ~json.contains("."), json.try_cast(integer_type))
 
 
 def as_double(json: Column) -> Column:
     """Any number."""
-    return F.when(json.rlike(r"\A-?[0-9]"), json.cast("double"))
+    return F.when(is_number(json), json.cast("double"))
 
 
 def as_boolean(json: Column) -> Column:
@@ -47,8 +56,9 @@ def as_string(json: Column) -> Column:
 
 
 def as_text(json: Column) -> Column:
-    """A string's content, or any other value as its JSON text."""
-    return F.coalesce(as_string(json), json)
+    """A string's content, or any other value as JSON without white space between tokens."""
+    compact = F.regexp_replace(json, r'("(?:[^"\\]++|\\.)*+")| ', "$1")
+    return F.when(is_string(json), as_string(json)).when(json.contains(" "), compact).otherwise(json)
 
 
 def as_flag(json: Column) -> Column:
@@ -56,7 +66,7 @@ def as_flag(json: Column) -> Column:
 
     Quotes, case and surrounding white space do not matter.
     """
-    return F.coalesce(as_boolean(json), as_text(json).try_cast("boolean"))
+    return F.coalesce(as_boolean(json), F.coalesce(as_string(json), json).try_cast("boolean"))
 
 
 _READERS = {
@@ -68,11 +78,11 @@ _READERS = {
 }
 
 
-def as_type(json: Column, data_type: T.DataType) -> Column:
-    """The value as int, bigint, double, boolean or string."""
+def reader(data_type: T.DataType) -> Callable[[Column], Column]:
+    """The function above that reads an int, bigint, double, boolean or string."""
     if data_type not in _READERS:
         raise ValueError(f"a payload field cannot be declared as {data_type.simpleString()}")
-    return _READERS[data_type](json)
+    return _READERS[data_type]
 
 
 def kind(json: Column) -> Column:

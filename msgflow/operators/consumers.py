@@ -1,26 +1,29 @@
 """Reader groups against the topic they read: where they stand, what is left, what they repeat.
 
-Commits are never joined to the records of their partition. Committed offsets are sorted in among
-the records instead, and one running count over both tells how many records lie beyond each.
+Commits are never joined to all records of their partition. The records are folded into a bitmap
+of offsets, and one running count over its words tells how many lie beyond any committed offset.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.functions.clock import SECOND, floor_div, message_day, utc_day
+from msgflow.functions.bitmaps import bit_of, count_from, word_of
+from msgflow.functions.clock import SECOND, message_day, utc_day
 from msgflow.operators import ordered
+from msgflow.operators.joins import join_lookup
 from msgflow.operators.offsets import partition_bounds
-from msgflow.operators.parsing import distinct_records
+from msgflow.operators.records import count_records
+from msgflow.sources.paths import checkpointed
 from msgflow.sources.schemas import POSITION
 
 READER = ["group_id", "partition_id"]
 
-# A reader's commits are ordered in blocks of about ten hours.
+# A reader's commits are ordered in blocks of about ten hours, and a partition's bitmap in blocks
+# of 65,536 words, which stand for four million offsets.
 _TIME_BLOCK_BITS = 35
-
-_CHUNK_RECORDS = 512
+_WORD_BLOCK_BITS = 16
 
 
 def newest_commits(commits: DataFrame, *also_by: Column) -> DataFrame:
@@ -29,39 +32,42 @@ def newest_commits(commits: DataFrame, *also_by: Column) -> DataFrame:
     return commits.groupBy(*READER, *also_by).agg(newest.alias("committed_offset"))
 
 
-def _sweep(
-    records: DataFrame, commits: DataFrame, folds: Mapping[str, ordered.Fold], order: Column
-) -> DataFrame:
-    """Running folds over each partition's records and committed offsets; those have no time."""
-    marks = commits.select("partition_id", F.col("committed_offset").alias("msg_offset"))
-    both = records.select(*POSITION, "msg_ts").unionByName(marks, allowMissingColumns=True)
-    return ordered.running(
-        distinct_records(both, "msg_ts"),
-        folds,
-        keys=["partition_id"],
-        order=order,
-        block_bits=ordered.OFFSET_BLOCK_BITS,
-    )
-
+def _offset_index(records: DataFrame, commits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The words of the records' bitmap, each with totals over the later words of the same keys.
 
-def _backlog_sweep(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """A sweep from each partition's end: records at or above the offset, and their oldest time."""
-    folds = {
-        "pending": ordered.total(F.col("msg_ts").isNotNull().cast("long")),
-        "oldest_pending_ts": ordered.lowest("msg_ts"),
+    Every commit adds an empty word, so that its own is there even if no record falls into it.
+    """
+    offsets = records.select(
+        *keys, word_of("msg_offset"), bit_of(F.col("msg_offset")).alias("bit"), "msg_ts"
+    ).union(commits.select(*keys, word_of("committed_offset"), F.lit(0), F.lit(None)))
+    words = offsets.groupBy(*keys, "word").agg(
+        F.bit_or("bit").alias("bits"), F.min("msg_ts").alias("first_ts")
+    )
+    later = {
+        "later_records": ordered.total(F.bit_count("bits")),
+        "later_words": ordered.total(F.lit(1)),
+        "later_ts": ordered.lowest("first_ts"),
     }
-    return _sweep(records, commits, folds, F.bitwise_not("msg_offset"))
+    from_end = F.bitwise_not("word")
+    return ordered.running(
+        words, later, keys=keys, order=from_end, block_bits=_WORD_BLOCK_BITS, exclusive=True
+    ).fillna(0, ["later_records", "later_words"])
 
 
-def _at_commits(sweep: DataFrame) -> DataFrame:
-    marks = sweep.where(F.col("msg_ts").isNull()).drop("msg_ts")
-    return marks.withColumnRenamed("msg_offset", "committed_offset")
+def _look_up(commits: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return commits.select("*", word_of("committed_offset")).join(index, [*keys, "word"])
 
 
-def with_backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``pending``, the records at or above ``committed_offset``, and ``oldest_pending_ts``."""
-    backlog = _at_commits(_backlog_sweep(records, commits))
-    return commits.join(backlog, ["partition_id", "committed_offset"])
+def with_backlog(
+    commits: DataFrame, records: DataFrame, keys: Sequence[str] = ("partition_id",)
+) -> DataFrame:
+    """Add ``pending``, the number of records with the same keys at or above ``committed_offset``.
+
+    Also adds ``later_ts``, the smallest time of those that lie beyond the offset's own word.
+    """
+    pending = F.col("later_records") + count_from(F.col("bits"), F.col("committed_offset"))
+    found = _look_up(commits, _offset_index(records, commits, keys), keys)
+    return found.select(*commits.columns, pending.alias("pending"), "later_ts")
 
 
 def start_positions(groups: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -70,15 +76,16 @@ def start_positions(groups: DataFrame, commits: DataFrame, records: DataFrame) -
     A group follows its commit if the partition still holds that offset, and otherwise its
     ``reset_policy``, which means the end unless it is exactly ``earliest``.
     """
+    partitions = count_records(
+        records,
+        ["partition_id"],
+        begin_offset=ordered.lowest("msg_offset"),
+        end_offset=ordered.highest(F.col("msg_offset") + 1),
+    )
     # The groups are configuration, a short list that does not grow with the traffic.
     listed = groups.agg(F.collect_list(F.struct("group_id", "reset_policy"))).scalar()
-    partitions = distinct_records(records).groupBy("partition_id").agg(
-        F.min("msg_offset").alias("begin_offset"),
-        (F.max("msg_offset") + 1).alias("end_offset"),
-        F.count("*").alias("records"),
-    )
+    readers = partitions.withColumn("listed", listed).select("*", F.inline("listed"))
     positions = with_backlog(newest_commits(commits), records)
-    readers = partitions.withColumn("listed", listed).select(*partitions.columns, F.inline("listed"))
 
     committed = F.col("committed_offset")
     usable = committed.between(F.col("begin_offset"), F.col("end_offset"))
@@ -98,50 +105,56 @@ def start_positions(groups: DataFrame, commits: DataFrame, records: DataFrame) -
 
 def lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How far each group is behind in each partition, in offsets and in records, and since when."""
-    positions = with_backlog(newest_commits(commits), records)
+    positions = newest_commits(commits)
+    # The bitmap has one time per word, so the up to 64 records around a commit are looked up.
+    nearest = (
+        join_lookup(
+            records.select("*", word_of("msg_offset")),
+            positions.select("*", word_of("committed_offset")),
+            ["partition_id", "word"],
+        )
+        .where(F.col("msg_offset") >= F.col("committed_offset"))
+        .groupBy(*READER)
+        .agg(F.min("msg_ts").alias("nearest_ts"))
+    )
     distance = F.col("end_offset") - F.least("committed_offset", "end_offset")
-    return positions.join(partition_bounds(records), "partition_id", "left").select(
-        *READER,
-        "committed_offset",
-        "end_offset",
-        distance.alias("offset_lag"),
-        F.col("pending").alias("records_behind"),
-        "oldest_pending_ts",
+    return (
+        with_backlog(positions, records)
+        .join(nearest, READER, "left")
+        .join(partition_bounds(records), "partition_id", "left")
+        .select(
+            *READER,
+            "committed_offset",
+            "end_offset",
+            distance.alias("offset_lag"),
+            F.col("pending").alias("records_behind"),
+            F.least("nearest_ts", "later_ts").alias("oldest_pending_ts"),
+        )
     )
 
 
 def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each group's backlog at the end of every day on which the topic got messages.
 
-    The day-end positions cut a partition into stretches. Records are counted once per stretch
-    and day; all later steps work on those counts, whose number depends on the calendar and the
-    groups but not on the traffic.
+    There is a bitmap for each day of message time. All later steps work on day-end positions,
+    whose number depends on the calendar and the groups but not on the traffic.
     """
-    days = records.select(message_day()).distinct().agg(F.collect_list("msg_day")).scalar()
-
-    def on_each_day(rows: DataFrame, until: Column) -> DataFrame:
-        rows = rows.withColumns({"days": days, "until": until})
-        open_ended = F.col("until").isNull()
-        valid = F.filter("days", lambda d: (d >= F.col("since")) & (open_ended | (d < F.col("until"))))
-        return rows.withColumn("msg_day", F.explode(valid)).drop("days", "since", "until")
-
-    closing = newest_commits(commits, utc_day("commit_ts").alias("since"))
-    positions = on_each_day(closing, F.lead("since").over(Window.partitionBy(*READER).orderBy("since")))
-
-    mark = F.when(F.col("msg_ts").isNull(), F.col("msg_offset"))
-    swept = _sweep(records, closing, {"committed_offset": ordered.highest(mark)}, F.col("msg_offset"))
-    stretches = (
-        swept.dropna(subset=["msg_ts", "committed_offset"])
-        .groupBy("partition_id", "committed_offset", utc_day("msg_ts").alias("since"))
-        .agg(F.count("*").alias("records"))
+    dated = records.select("*", message_day())
+    calendar = dated.select("msg_day").distinct().agg(F.collect_list("msg_day")).scalar()
+    until = F.lead("since").over(Window.partitionBy(*READER).orderBy("since"))
+    # A position holds from `since` to before `until`; the records of all days up to then count.
+    days = F.filter("calendar", lambda day: F.coalesce(day < F.col("until"), F.lit(True)))
+    positions = (
+        newest_commits(commits, utc_day("commit_ts").alias("since"))
+        .withColumn("until", until)
+        .withColumn("calendar", calendar)
+        .select(*READER, "since", "committed_offset", F.explode(days).alias("msg_day"))
     )
-    present = on_each_day(stretches, F.lit(None).cast("date"))
-
-    from_end = Window.partitionBy("partition_id", "msg_day").orderBy(F.desc("committed_offset"))
+    so_far = Window.partitionBy(*READER, "since").orderBy("msg_day")
     return (
-        present.unionByName(positions, allowMissingColumns=True)
-        .withColumn("pending", F.coalesce(F.sum("records").over(from_end), F.lit(0)))
-        .dropna(subset="group_id")
+        with_backlog(positions, dated, ["partition_id", "msg_day"])
+        .withColumn("pending", F.sum("pending").over(so_far))
+        .where(F.col("msg_day") >= F.col("since"))
         .groupBy("group_id", "msg_day")
         .agg(
             F.count("*").alias("partition_count"),
@@ -164,7 +177,8 @@ def _with_earlier(commits: DataFrame, name: str, fold: ordered.Fold) -> DataFram
 
 
 def _both_ends(moves: DataFrame) -> DataFrame:
-    return moves.withColumn("committed_offset", F.explode(F.array("low", "high")))
+    """Each move twice: at its ``low`` and at its ``high`` offset."""
+    return checkpointed(moves).withColumn("committed_offset", F.explode(F.array("low", "high")))
 
 
 def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -176,10 +190,11 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
     previous = ordered.highest(F.struct("commit_ts", "reached", "low"))
     moves = (
         _with_earlier(instants, "previous", previous)
-        .select(*READER, "commit_ts", "low", F.col("previous.reached").alias("high"))
+        .select(*READER, "commit_ts", F.col("previous.reached").alias("high"), "low")
         .where(F.col("low") < F.col("high"))
     )
-    return with_backlog(_both_ends(moves), records).groupBy(*READER, "commit_ts").agg(
+    ends = with_backlog(_both_ends(moves), records)
+    return ends.groupBy(*READER, "commit_ts").agg(
         F.max("committed_offset").alias("rewound_from"),
         F.min("committed_offset").alias("rewound_to"),
         (F.max("pending") - F.min("pending")).alias("replayed_records"),
@@ -190,8 +205,7 @@ def commit_delay(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How long records wait until a group first commits past them; a crash replays that long.
 
     A commit that beats the reader's earlier ones covers the records between the old and the new
-    best offset. Record times are packed into chunks, and such a commit meets only the chunks of
-    its own stretch, so no row is ever made for a pair of a group and a record.
+    best offset. It is joined to those alone, word by word, so no join key has over 64 records.
     """
     instants = commits.groupBy(*READER, "commit_ts").agg(F.max("committed_offset").alias("high"))
     advances = (
@@ -199,46 +213,40 @@ def commit_delay(commits: DataFrame, records: DataFrame) -> DataFrame:
         .select(*READER, "commit_ts", F.coalesce("best", F.lit(-(1 << 63))).alias("low"), "high")
         .where(F.col("low") < F.col("high"))
     )
-    ends = _both_ends(advances)
-    sweep = _backlog_sweep(records, ends)
-
-    # A record's place counts from the partition's end, from 0 and without the offsets' gaps.
-    place = F.col("pending") - 1
-    in_order = F.sort_array(F.collect_list(F.struct(place, F.unix_micros("msg_ts").alias("micros"))))
-    chunks = (
-        sweep.dropna(subset="msg_ts")
-        .groupBy("partition_id", floor_div(place, _CHUNK_RECORDS).alias("chunk"))
-        .agg(in_order.micros.alias("times"))
-    )
-    stretches = (
-        ends.join(_at_commits(sweep), ["partition_id", "committed_offset"])
-        .groupBy(*READER, "commit_ts")
-        .agg(F.min("pending").alias("first"), (F.max("pending") - 1).alias("last"))
-        .where(F.col("first") <= F.col("last"))
-    )
-    touched = F.sequence(*(floor_div(F.col(end), _CHUNK_RECORDS) for end in ("first", "last")))
-    pieces = stretches.withColumn("chunk", F.explode(touched)).join(chunks, ["partition_id", "chunk"])
-
-    chunk_start = F.col("chunk") * _CHUNK_RECORDS
-    skipped = F.greatest(F.col("first") - chunk_start, F.lit(0))
-    taken = F.least(F.col("last") + 1 - chunk_start, F.lit(_CHUNK_RECORDS)) - skipped
-    times, covered_at = F.col("times"), F.unix_micros("commit_ts")
-    pieces = pieces.withColumn("times", F.slice(times, (skipped + 1).cast("int"), taken.cast("int")))
-
-    def delay(micros: Column) -> Column:
-        return F.greatest(covered_at - micros, F.lit(0))
-
-    waited = F.aggregate(times, F.lit(0.0), lambda so_far, micros: so_far + delay(micros))
-    delays = pieces.groupBy(*READER).agg(
-        F.sum(F.size(times)).alias("covered"),
-        (F.sum(waited) / F.sum(F.size(times)) / SECOND).alias("mean_delay_s"),
-        (F.max(delay(F.array_min(times))) / SECOND).alias("max_delay_s"),
+    by_word = ["partition_id", "word"]
+    times = records.select(*POSITION, "msg_ts", word_of("msg_offset")).repartition(*by_word)
+    waited = F.greatest(F.unix_micros("commit_ts") - F.unix_micros("msg_ts"), F.lit(0)) / SECOND
+    delays = (
+        _on_each_word(advances, records)
+        .join(times.distinct(), by_word)
+        .where((F.col("msg_offset") >= F.col("low")) & (F.col("msg_offset") < F.col("high")))
+        .groupBy(*READER)
+        .agg(
+            F.count("*").alias("covered"),
+            F.avg(waited).alias("mean_delay_s"),
+            F.max(waited).alias("max_delay_s"),
+        )
     )
-    sizes = distinct_records(records).groupBy("partition_id").agg(F.count("*").alias("records"))
-    readers = commits.select(*READER).distinct().join(sizes, "partition_id", "left")
+    readers = commits.select(*READER).distinct()
     return (
-        readers.join(delays, READER, "left")
+        readers.join(count_records(records, ["partition_id"]), "partition_id", "left")
+        .join(delays, READER, "left")
         .fillna(0, ["covered", "records"])
         .withColumn("uncovered", F.col("records") - F.col("covered"))
         .select(*READER, "covered", "uncovered", "mean_delay_s", "max_delay_s")
     )
+
+
+def _on_each_word(moves: DataFrame, records: DataFrame) -> DataFrame:
+    """Each move once for every ``word`` in use from its ``low`` to its ``high`` offset.
+
+    Words are enumerated by rank, so a hole in the offsets costs nothing however wide it is.
+    """
+    keys, ends = ["partition_id"], _both_ends(moves)
+    index = checkpointed(_offset_index(records, ends, keys).select(*keys, "word", "later_words"))
+    spans = (
+        _look_up(ends, index, keys)
+        .groupBy(*moves.columns)
+        .agg(F.min("later_words").alias("first"), F.max("later_words").alias("last"))
+    )
+    return ordered.each_number(spans, "later_words").join(index, [*keys, "later_words"])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from msgflow.functions.clock import HOUR, MINUTE, bucket_start, floor_div, message_day
 from msgflow.functions.text import payload_text
 from msgflow.operators import ordered
-from msgflow.operators.parsing import distinct_records, identified, with_id
+from msgflow.operators.parsing import identified, with_id
+from msgflow.operators.records import count_records, distinct_records
 from msgflow.sources.schemas import POSITION
 
 DELIVERY_DEADLINE = 10 * MINUTE
@@ -99,22 +100,27 @@ def duplicate_causes(rows: DataFrame) -> DataFrame:
     the rows of a frequent id never have to be put in order.
     """
 
-    def entry(cause: str, count: Column | int) -> Column:
+    def entry(cause: Column | str, count: Column | int) -> Column:
         return F.struct(F.lit(cause).alias("cause"), F.lit(count).cast("long").alias("row_count"))
 
     def booked(source: DataFrame, *entries: Column) -> DataFrame:
         return source.select("msg_day", F.inline(F.array(*entries)))
 
-    records = rows.groupBy(*POSITION, message_day()).agg(F.count("*").alias("copies"))
-    without_id = with_id(rows).where(F.col("message_id").isNull())
-    payloads = identified(rows).select("message_id", "value", message_day())
-    payloads = payloads.groupBy("message_id", "value").agg(F.min("msg_day").alias("msg_day"))
+    dated, count = rows.select("*", message_day()), F.col("records")
+    days = count_records(dated, ["msg_day"], copies=ordered.total(F.lit(1)))
+    has_id = F.isnotnull("message_id")
+    # Records without id are no copies of each other, so each counts as a payload of its own.
+    payloads = (
+        with_id(dated)
+        .groupBy("message_id", "value", *(F.when(~has_id, F.col(name)) for name in POSITION))
+        .agg(F.min("msg_day").alias("msg_day"))
+    )
     ids = payloads.groupBy("message_id").agg(F.min("msg_day").alias("msg_day"))
+    unseen, is_first = F.when(has_id, "id_reused").otherwise("no_id"), has_id.cast("int")
     ledger = (
-        booked(records, entry("redelivered", F.col("copies") - 1), entry("resent", 1))
-        .union(booked(distinct_records(without_id, message_day()), entry("resent", -1), entry("no_id", 1)))
-        .union(booked(payloads, entry("resent", -1), entry("id_reused", 1)))
-        .union(booked(ids, entry("id_reused", -1), entry("first", 1)))
+        booked(days, entry("redelivered", F.col("copies") - count), entry("resent", count))
+        .union(booked(payloads, entry("resent", -1), entry(unseen, 1)))
+        .union(booked(ids, entry("id_reused", -is_first), entry("first", is_first)))
     )
     counts = ledger.groupBy("msg_day", "cause").agg(F.sum("row_count").alias("row_count"))
     return counts.where(F.col("row_count") > 0)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgflow import session
-from msgflow.functions import json_values, messages
+from msgflow.functions import json_objects, json_values, messages
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
 from msgflow.functions.text import payload_text, utf8_text
 from msgflow.operators import ordered, parsing
+from msgflow.operators.records import distinct_records
 from msgflow.sources.inference import read_inferred
 from msgflow.sources.schemas import CORRUPT_FIELD, ENRICHED_PAYLOAD, POSITION
 
@@ -38,7 +39,7 @@ def enrich_declared(records: DataFrame) -> DataFrame:
 
 def enrich_history(records: DataFrame) -> DataFrame:
     """One row per record with id, parity and successor, both as columns and as JSON."""
-    ids = parsing.distinct_records(parsing.with_id(records), "message_id")
+    ids = distinct_records(parsing.with_id(records), "message_id")
     return _enrich_ids(ids).select(*POSITION, *ENRICHED_FIELDS, "value")
 
 
@@ -49,20 +50,28 @@ def enrich_open(records: DataFrame) -> DataFrame:
     never depends on its neighbours in the batch. Null fields are left out. Text that is no object
     is passed on in the field ``_corrupt_record``.
     """
-    rows = parsing.with_members(records)
-    rows = rows.withColumn("message_id", json_values.as_long(parsing.member("message_id")))
     added = _added_fields(F.col("message_id"))
-
-    def passed_on(entry: Column) -> Column:
-        pair = F.concat(json_values.quoted(entry["name"]), F.lit(":"), entry["json"], F.lit(","))
-        return F.when(~entry["name"].isin(*added), pair)
-
-    kept = F.concat_ws("", F.transform("members", passed_on))
+    rows = parsing.with_id(records).withColumn("names", parsing.field_names())
     own = messages.json_message(
         F.when(parsing.is_unreadable(), utf8_text("value")).alias(CORRUPT_FIELD),
         *(value.alias(name) for name, value in added.items()),
     )
-    return rows.select(F.concat(F.lit("{"), kept, F.substr(own, F.lit(2))).alias("value"))
+    return rows.select(F.concat(_left_open([*added]), F.substr(own, F.lit(2))).alias("value"))
+
+
+def _left_open(replaced: list[str]) -> Column:
+    """A parsed payload without its null and ``replaced`` fields, ready for more: ``{"a":1,``."""
+
+    def passed_on(entry: Column) -> Column:
+        pair = F.concat(json_values.quoted(entry["name"]), F.lit(":"), entry["json"], F.lit(","))
+        return F.when(~entry["name"].isin(replaced), pair)
+
+    rebuilt = F.transform(json_objects.members(utf8_text("value")), passed_on)
+    # Mostly no field has to go, and the sender's own text can stay up to its closing brace.
+    all_differ = F.size(F.array_except("names", F.lit(replaced))) == F.size("names")
+    keeps_all = F.col("is_plain") & all_differ & ~parsing.plain_text().contains("null")
+    kept = F.overlay("value", F.lit(b","), F.octet_length("value")).cast("string")
+    return F.when(keeps_all, kept).otherwise(F.concat_ws("", F.lit("{"), rebuilt))
 
 
 def enrich_inferred(batch: DataFrame) -> DataFrame:

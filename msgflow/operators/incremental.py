@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.functions.clock import message_day
-from msgflow.functions.messages import parity_counters
+from msgflow.operators import ordered
 from msgflow.operators.consumers import newest_commits
 from msgflow.operators.enrichment import enrich_history
 from msgflow.operators.joins import join_lookup
 from msgflow.operators.maintenance import from_offsets
 from msgflow.operators.offsets import partition_bounds
-from msgflow.operators.parsing import distinct_records, with_flag
+from msgflow.operators.parsing import with_flag
+from msgflow.operators.records import count_records
 from msgflow.sinks.tables import SnapshotTable
 from msgflow.sources.topics import Topic, origin_headers
 
-_COUNTERS = ("even_counter", "odd_counter", "unflagged")
+# Each counter with the flag that it counts.
+_COUNTERS = {"even_counter": True, "odd_counter": False, "unflagged": None}
 
 
 class BacklogEnricher:
@@ -85,13 +87,18 @@ class DailyCounts:
         fresh = join_lookup(records, reached, ["partition_id"], "left").where(
             F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached"))
         )
-        added = (
-            distinct_records(with_flag(fresh), message_day(), "flag")
-            .groupBy("msg_day", "partition_id")
-            .agg(*parity_counters(F.col("flag")), F.max("msg_offset").alias("last_offset"))
-            .withColumns({"first_load": load_no, "last_load": load_no})
+        counts = count_records(
+            with_flag(fresh).select("*", message_day()),
+            ["msg_day", "partition_id", "flag"],
+            last_offset=ordered.highest("msg_offset"),
         )
-        merged = stored.drop("loads").unionByName(added).groupBy("msg_day", "partition_id").agg(
+        counters = {
+            name: F.when(F.col("flag").eqNullSafe(flag), F.col("records")).otherwise(0)
+            for name, flag in _COUNTERS.items()
+        }
+        added = counts.withColumns({**counters, "first_load": load_no, "last_load": load_no})
+        both = stored.unionByName(added, allowMissingColumns=True)
+        merged = both.groupBy("msg_day", "partition_id").agg(
             *(F.sum(name).alias(name) for name in _COUNTERS),
             F.max("last_offset").alias("last_offset"),
             F.min("first_load").alias("first_load"),

@@ -10,9 +10,10 @@ from msgflow.operators import ordered
 from msgflow.operators.consumers import newest_commits
 from msgflow.operators.joins import join_lookup
 from msgflow.operators.offsets import time_span
-from msgflow.operators.parsing import distinct_records, identified, with_id
+from msgflow.operators.parsing import identified, with_id
+from msgflow.operators.records import count_records, distinct_records
 from msgflow.sinks.tables import SnapshotTable
-from msgflow.sources.paths import scratch_folder
+from msgflow.sources.paths import checkpointed, scratch_folder
 from msgflow.sources.schemas import POSITION, RECORD, STORED_MESSAGE
 from msgflow.sources.topics import ORIGIN, FolderTopic, Topic, origin_headers
 
@@ -111,16 +112,16 @@ def trim(
     The kept figures are counted in the written copy. ``held_back`` records are old enough to go
     and stay only because the group has yet to read them.
     """
-    limits = retention_limits(records, commits, group, retention_micros).checkpoint()
+    limits = checkpointed(retention_limits(records, commits, group, retention_micros))
     output.store(from_offsets(records, limits).select(*RECORD.names).distinct(), "trimmed")
     kept = join_lookup(output.scan(), limits, ["partition_id"]).groupBy("partition_id").agg(
         F.count("*").alias("kept"),
         F.count_if(F.col("msg_offset") < F.col("age_limit")).alias("held_back"),
         F.min("msg_offset").alias("first_kept_offset"),
     )
-    before = distinct_records(records).groupBy("partition_id").count()
+    before = count_records(records, ["partition_id"])
     report = before.join(kept, "partition_id", "left").fillna(0, ["kept", "held_back"])
-    removed = (F.col("count") - F.col("kept")).alias("removed")
+    removed = (F.col("records") - F.col("kept")).alias("removed")
     return report.select("partition_id", removed, *kept.columns[1:])
 
 

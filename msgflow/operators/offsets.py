@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_start
 from msgflow.functions.text import key_text
 from msgflow.operators import ordered
-from msgflow.operators.parsing import distinct_records
+from msgflow.operators.records import distinct_records
 from msgflow.sources.schemas import POSITION
 
 

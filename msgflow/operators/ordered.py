@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from msgflow.functions.clock import floor_div
@@ -18,25 +18,26 @@ from msgflow.operators.joins import join_lookup
 # Blocks of 16,384 offsets: a partition of 10^11 records has six million summary rows.
 OFFSET_BLOCK_BITS = 14
 
+_STRIDE = 1 << 16
+
 
 class Fold(NamedTuple):
-    """An associative aggregate of a column, and how to combine two of its partial results."""
+    """An aggregate of a column that can also be applied to its own partial results."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column | str) -> Fold:
-    return Fold(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Fold(value, F.sum)
 
 
 def highest(value: Column | str) -> Fold:
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max)
 
 
 def lowest(value: Column | str) -> Fold:
-    return Fold(value, F.min, F.least)
+    return Fold(value, F.min)
 
 
 def running(
@@ -51,26 +52,30 @@ def running(
     """Add, under each fold's name, its aggregate over the rows up to this one.
 
     "Up to" means the same ``keys`` and an ``order`` that is not greater or, if ``exclusive``,
-    smaller. Keys and the bigint order must not be null; a block spans ``2 ** block_bits`` values
-    of the order. Nulls are skipped, and an aggregate over nothing is null.
+    smaller. The order is a bigint and never null; a block spans ``2 ** block_bits`` of its values.
+    Nulls are skipped, and an aggregate over nothing is null.
     """
     block = [*keys, "_block"]
-    blocked = rows.withColumns({"_order": order, "_block": F.shiftright(order, block_bits)})
+
+    def folded(window: WindowSpec) -> list[Column]:
+        return [fold.aggregate(name).over(window).alias(name) for name, fold in folds.items()]
+
+    values = (fold.value for fold in folds.values())
+    blocked = rows.select("*", order, F.shiftright(order, block_bits), *values)
+    blocked = blocked.toDF(*rows.columns, "_order", "_block", *folds)
     summaries = blocked.groupBy(*block).agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        *(fold.aggregate(name).alias(name) for name, fold in folds.items())
     )
+    # What the earlier blocks add up to joins each block as one more row, which sorts first.
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *block, *(fold.aggregate(name).over(earlier).alias(f"_{name}") for name, fold in folds.items())
-    )
+    carried = summaries.select(*block, *folded(earlier))
     within = Window.partitionBy(*block).orderBy("_order")
     within = within.rangeBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    return blocked.join(carried, block).select(
-        *rows.columns,
-        *(
-            fold.combine(F.col(f"_{name}"), fold.aggregate(fold.value).over(within)).alias(name)
-            for name, fold in folds.items()
-        ),
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .select(*rows.columns, *folded(within), "_order")
+        .where(F.isnotnull("_order"))
+        .drop("_order")
     )
 
 
@@ -99,10 +104,11 @@ def gaps(
             {f"before_{name}": F.lag(f"last_{name}").over(in_order) for name in ends}
         )
         found.append(neighbours.where(before + 1 < first))
-        spans = spans.groupBy(*block).agg(
+        merged = spans.groupBy(*block).agg(
             *(F.min_by(f"first_{name}", first).alias(f"first_{name}") for name in ends),
             *(F.max_by(f"last_{name}", last).alias(f"last_{name}") for name in ends),
-        ).select(*spans.columns)
+        )
+        spans = merged.select(*spans.columns)
     return reduce(DataFrame.unionByName, found).select(
         *keys,
         (before + 1).alias("gap_start"),
@@ -112,6 +118,18 @@ def gaps(
     )
 
 
+def each_number(spans: DataFrame, name: str) -> DataFrame:
+    """Each row once for every number from its ``first`` to its ``last``, which it gets as ``name``.
+
+    Spans are cut into strides that are dealt out over the tasks, so a long one makes neither a
+    giant array nor a giant task.
+    """
+    first, last = F.col("first"), F.col("last")
+    strides = spans.withColumn("first", F.explode(F.sequence(first, last, F.lit(_STRIDE))))
+    numbers = F.sequence(first, F.least(first + (_STRIDE - 1), last))
+    return strides.repartition(*spans.columns).withColumn(name, F.explode(numbers)).drop(first, last)
+
+
 def trailing_sums(points: DataFrame, at: str, width: int, sums: Mapping[str, str]) -> DataFrame:
     """Add, for each ``name: column`` of ``sums``, the column's sum over ``(at - width, at]``.
 

@@ -1,7 +1,7 @@
 """Reading fields out of the payloads of records, for batches and streams alike.
 
-Each ``with_*`` function parses a payload once and adds columns. A repeated name takes its last
-value, and a payload that is no JSON object has no fields.
+Each ``with_*`` function parses a payload once and adds columns; its rows are then *parsed*. A
+repeated name takes its last value, and a payload that is no JSON object has no fields.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,20 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.functions import json_objects, json_values
+from msgflow.functions import json_objects, json_plain, json_values
 from msgflow.functions.text import is_blank, utf8_text
+from msgflow.operators.records import distinct_records
 from msgflow.sources.schemas import POSITION
 
 
-def distinct_records(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per record, with its position and the given columns.
-
-    Redelivered rows are equal in every column, so a plain ``distinct`` removes them. Passing
-    small derived columns keeps payloads out of the shuffle.
-    """
-    return rows.select(*POSITION, *columns).distinct()
-
-
 def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated exactly once per row.
 
@@ -35,44 +27,24 @@ def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def with_fields(
-    rows: DataFrame,
-    names: Sequence[str],
-    derive: Callable[[Mapping[str, Column]], Mapping[str, Column]],
-) -> DataFrame:
-    """Add ``is_object`` and the columns that ``derive`` makes of the named fields' JSON texts."""
-    rows = with_fixed(rows, "_fields", json_objects.fields(utf8_text("value"), names))
-    found = {name: F.col("_fields")[place] for place, name in enumerate(names)}
-    return rows.withColumns({"is_object": F.isnotnull("_fields"), **derive(found)}).drop("_fields")
-
-
-def with_members(rows: DataFrame) -> DataFrame:
-    """Add ``is_object`` and ``members``: all fields as ``name`` and ``json``, each name once."""
-    rows = with_fixed(rows, "members", json_objects.members(utf8_text("value")))
-    members = json_objects.without_repeats(F.col("members"))
-    return rows.withColumns({"is_object": F.isnotnull("members"), "members": members})
-
-
-def with_is_object(rows: DataFrame) -> DataFrame:
-    """Add only ``is_object``."""
-    return with_fields(rows, [], lambda field: {})
-
-
-def member(name: str) -> Column:
-    """For rows :func:`with_members`: the JSON text of one field."""
-    return json_objects.member(F.col("members"), name)
-
-
-def is_unreadable() -> Column:
-    """For parsed rows: whether the payload has some text, but is no object. Never null."""
-    return ~F.col("is_object") & F.col("value").isNotNull() & ~is_blank(utf8_text("value"))
+def with_fields(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add ``is_object``, ``is_plain`` and, for each ``column: name``, that field's JSON text."""
+    names, found = list(dict.fromkeys(columns.values())), F.col("_fields")
+    read = json_objects.fields(utf8_text("value"), names)
+    rows = rows.withColumn("_fields", json_plain.cut(plain_text(), names))
+    rows = rows.withColumn("is_plain", json_plain.was_plain(found))
+    rows = with_fixed(rows, "_fields", F.when(F.col("is_plain"), found).otherwise(read))
+    fields = {
+        column: json_plain.null_if_absent(found[names.index(name)])
+        for column, name in columns.items()
+    }
+    return rows.withColumns({"is_object": found.isNotNull(), **fields}).drop("_fields")
 
 
 def with_typed(rows: DataFrame, **readers: Callable[[Column], Column]) -> DataFrame:
     """Add a column for each named field, read by a function of ``json_values``."""
-    return with_fields(
-        rows, list(readers), lambda field: {name: readers[name](field[name]) for name in readers}
-    )
+    parsed = with_fields(rows, {name: name for name in readers})
+    return parsed.withColumns({name: read(F.col(name)) for name, read in readers.items()})
 
 
 def with_id(rows: DataFrame) -> DataFrame:
@@ -82,8 +54,7 @@ def with_id(rows: DataFrame) -> DataFrame:
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that have an id, with it as ``message_id``."""
-    ids = with_fixed(with_id(rows), "message_id", F.col("message_id"))
-    return ids.where(F.col("message_id").isNotNull())
+    return with_id(rows).where(F.col("message_id").isNotNull())
 
 
 def with_flag(rows: DataFrame) -> DataFrame:
@@ -92,29 +63,58 @@ def with_flag(rows: DataFrame) -> DataFrame:
 
 
 def with_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the declared fields as typed columns, and a ``status``.
+    """Add the declared fields as typed columns; a missing or unfit one leaves the others intact."""
+    return with_typed(rows, **{each.name: json_values.reader(each.dataType) for each in schema})
 
-    A missing or unfit field is null and leaves the others intact. The status is the first that
-    applies of ``empty``, ``malformed``, ``wrong_type``, ``incomplete`` and ``ok``.
+
+def with_status(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Like :func:`with_declared`, and with a ``status`` that tells how well the payload fits.
+
+    It is the first that applies of ``empty``, ``malformed``, ``wrong_type``, ``incomplete``
+    and ``ok``.
     """
+    texts = {f"_json_{place}": each for place, each in enumerate(schema)}
+    parsed = with_fields(rows, {text: each.name for text, each in texts.items()}).withColumns(
+        {each.name: json_values.reader(each.dataType)(F.col(text)) for text, each in texts.items()}
+    )
+    unfit = (F.isnotnull(text) & F.isnull(each.name) for text, each in texts.items())
+    status = (
+        F.when(is_unreadable(), "malformed")
+        .when(~F.col("is_object"), "empty")
+        .when(reduce(or_, unfit), "wrong_type")
+        .when(reduce(or_, map(F.isnull, texts)), "incomplete")
+        .otherwise("ok")
+    )
+    return parsed.withColumn("status", status).drop(*texts)
+
+
+def with_members(rows: DataFrame) -> DataFrame:
+    """Add ``members``: all fields as structs of ``name`` and ``json``, each name once."""
+    cut = json_objects.without_repeats(json_plain.members(plain_text()))
+    read = json_objects.members(utf8_text("value"))
+    found = F.when(F.col("is_plain"), cut).when(F.col("is_object"), read)
+    return with_fixed(with_fields(rows, {}), "members", found)
+
 
-    def derive(field: Mapping[str, Column]) -> dict[str, Column]:
-        typed = {each.name: json_values.as_type(field[each.name], each.dataType) for each in schema}
-        absent = reduce(or_, (field[name].isNull() for name in typed))
-        unfit = reduce(or_, (field[name].isNotNull() & typed[name].isNull() for name in typed))
-        verdict = F.when(unfit, "wrong_type").when(absent, "incomplete").otherwise("ok")
-        return {**typed, "status": verdict}
+def plain_text() -> Column:
+    """The payload as text without a UTF-8 check, which plain payloads do not need."""
+    return F.col("value").cast("string")
 
-    status = F.when(F.col("is_object"), F.col("status")).when(is_unreadable(), "malformed")
-    return with_fields(rows, schema.names, derive).withColumn("status", status.otherwise("empty"))
+
+def field_names() -> Column:
+    """For parsed rows: the top-level names in their order, repeated ones too; null for no object."""
+    read = F.when(F.col("is_object"), F.json_object_keys(utf8_text("value")))
+    return F.when(F.col("is_plain"), json_plain.names(plain_text())).otherwise(read)
+
+
+def is_unreadable() -> Column:
+    """For parsed rows: whether the payload has some text, but is no object. Never null."""
+    return ~F.col("is_object") & F.isnotnull("value") & ~is_blank(utf8_text("value"))
 
 
 def extract_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record with the named top-level fields as text columns; no schema is needed."""
     # Fields may be called anything, so they get their own names only at the very end.
     slots = {f"_field_{place}": name for place, name in enumerate(names)}
-
-    def derive(field: Mapping[str, Column]) -> dict[str, Column]:
-        return {slot: json_values.as_text(field[name]) for slot, name in slots.items()}
-
-    return distinct_records(with_fields(records, names, derive), *slots).toDF(*POSITION, *names)
+    texts = (json_values.as_text(F.col(slot)).alias(slot) for slot in slots)
+    return distinct_records(with_fields(records, slots), *texts).toDF(*POSITION, *names)

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.functions import json_values
 from msgflow.functions.text import key_text, payload_bytes
-from msgflow.operators.parsing import distinct_records, member, with_members
+from msgflow.operators.parsing import field_names, with_id
+from msgflow.operators.records import distinct_records
 from msgflow.sources.schemas import schema_of
 from msgflow.sources.tables import from_rows
 
@@ -27,13 +27,12 @@ Point = Sequence[float]
 
 def sender_habits(records: DataFrame) -> DataFrame:
     """Per key: the shares of records without id and with further fields, and the log mean size."""
-    has_id = json_values.as_long(member("message_id")).isNotNull()
-    has_extra = F.size(F.array_remove("members.name", "message_id")) > 0
+    has_extra = F.size(F.array_remove(field_names(), "message_id")) > 0
     judged = distinct_records(
-        with_members(records.dropna(subset="msg_key")),
+        with_id(records.where(F.isnotnull("msg_key"))),
         key_text(),
         payload_bytes(),
-        (F.col("is_object") & has_id).alias("has_id"),
+        F.isnotnull("message_id").alias("has_id"),
         (F.col("is_object") & has_extra).alias("has_extra"),
     )
     return judged.groupBy("key_text").agg(

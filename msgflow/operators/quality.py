@@ -1,6 +1,6 @@
 """How many messages are unusable or wrong, and why."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,29 +10,30 @@ from msgflow.functions import json_values, messages
 from msgflow.functions.clock import HOUR, bucket_start
 from msgflow.functions.text import utf8_text
 from msgflow.operators import parsing
-from msgflow.sources.schemas import ENRICHED_PAYLOAD, POSITION
+from msgflow.operators.records import count_records, distinct_records
+from msgflow.sources.schemas import ENRICHED_PAYLOAD
 
 
-def _count_with_shares(rows: DataFrame, whole: list[str], part: str) -> DataFrame:
-    counts = rows.groupBy(*whole, part).agg(F.count("*").alias("records"))
+def _with_share(counts: DataFrame, *whole: str) -> DataFrame:
     in_whole = F.sum("records").over(Window.partitionBy(*whole))
     return counts.withColumn("share", F.col("records") / in_whole)
 
 
 def quality_by_hour(records: DataFrame) -> DataFrame:
     """Records per topic, hour and kind: ``ok``, or the first reason why there is no usable id."""
-    rows = parsing.with_fields(records, ["message_id"], lambda field: {"id": field["message_id"]})
     kind = (
         F.when(json_values.as_long(F.col("id")).isNotNull(), "ok")
-        .when(F.col("id").isNotNull(), "id_unusable")
+        .when(F.isnotnull("id"), "id_unusable")
         .when(F.col("is_object"), "id_absent")
         .when(parsing.is_unreadable(), "not_object")
-        .when(F.col("value").isNotNull(), "blank")
+        .when(F.isnotnull("value"), "blank")
         .otherwise("null")
     )
-    hour = bucket_start("msg_ts", HOUR).alias("hour_start")
-    judged = parsing.distinct_records(rows, "topic", hour, kind.alias("kind"))
-    return _count_with_shares(judged, ["topic", "hour_start"], "kind")
+    judged = parsing.with_fields(records, {"id": "message_id"}).withColumns(
+        {"hour_start": bucket_start("msg_ts", HOUR), "kind": kind}
+    )
+    hour = ["topic", "hour_start"]
+    return _with_share(count_records(judged, [*hour, "kind"]), *hour)
 
 
 def parse_loss(records: DataFrame, schema: T.StructType = ENRICHED_PAYLOAD) -> DataFrame:
@@ -40,56 +41,51 @@ def parse_loss(records: DataFrame, schema: T.StructType = ENRICHED_PAYLOAD) -> D
 
     def outcome(json: Column, declared: T.DataType) -> Column:
         return (
-            F.when(json.isNull(), "absent")
-            .when(json_values.as_type(json, declared).isNotNull(), "kept")
+            F.when(~F.col("is_object"), "no_object")
+            .when(json.isNull(), "absent")
+            .when(json_values.reader(declared)(json).isNotNull(), "kept")
             .when(json_values.is_integer(json) & isinstance(declared, T.IntegralType), "too_wide")
             .when(json_values.is_string(json), "quoted")
             .otherwise("other_type")
         )
 
-    rows = parsing.with_fields(
-        records,
-        schema.names,
-        lambda field: {each.name: outcome(field[each.name], each.dataType) for each in schema},
-    )
-    outcomes = (
-        F.when(F.col("is_object"), F.col(name)).otherwise("no_object").alias(name)
-        for name in schema.names
-    )
-    judged = parsing.distinct_records(rows, *outcomes)
-    return _count_with_shares(
-        judged.unpivot([], schema.names, "field_name", "outcome"), ["field_name"], "outcome"
+    judges = {each.name: partial(outcome, declared=each.dataType) for each in schema}
+    counts = (
+        count_records(parsing.with_typed(records, **judges), schema.names)
+        .unpivot("records", schema.names, "field_name", "outcome")
+        .groupBy("field_name", "outcome")
+        .agg(F.sum("records").alias("records"))
     )
+    return _with_share(counts, "field_name")
 
 
 def rule_violations(records: DataFrame) -> DataFrame:
-    """One row per enriched record and rule it breaks: no id, or a flag or successor unfit for it."""
-
-    def judge(field: Mapping[str, Column]) -> dict[str, Column]:
-        message_id = json_values.as_long(field["message_id"])
-        flag = json_values.as_boolean(field["is_even"])
-        following = json_values.as_long(field["next_message_id"])
-        of_flag = (
-            F.when(message_id.isNull(), "no_id")
-            .when(flag.isNull(), "no_flag")
-            .when(flag != messages.parity(message_id), "wrong_parity")
-        )
-        of_successor = (
-            F.when(message_id.isNull(), F.lit(None))
-            .when(following.isNull(), "no_successor")
-            .when(~following.eqNullSafe(messages.successor(message_id)), "wrong_successor")
-        )
-        return {"message_id": message_id, "violations": F.array(of_flag, of_successor)}
-
-    rows = parsing.with_fields(records, ENRICHED_PAYLOAD.names, judge)
-    broken = rows.withColumn("violation", F.explode("violations")).dropna(subset="violation")
-    return parsing.distinct_records(broken, "violation", "message_id")
+    """One row per enriched record and rule it breaks: no id, or an unfit flag or successor."""
+    message_id, flag, following = map(F.col, ENRICHED_PAYLOAD.names)
+    of_flag = (
+        F.when(message_id.isNull(), "no_id")
+        .when(flag.isNull(), "no_flag")
+        .when(flag != messages.parity(message_id), "wrong_parity")
+    )
+    of_successor = (
+        F.when(message_id.isNull(), F.lit(None))
+        .when(following.isNull(), "no_successor")
+        .when(~following.eqNullSafe(messages.successor(message_id)), "wrong_successor")
+    )
+    rows = parsing.with_typed(
+        records,
+        message_id=json_values.as_long,
+        is_even=json_values.as_boolean,
+        next_message_id=json_values.as_long,
+    )
+    broken = rows.withColumn("violation", F.explode(F.array(of_flag, of_successor)))
+    return distinct_records(broken.dropna(subset="violation"), "violation", "message_id")
 
 
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The records whose payload, given as ``text``, is neither null, blank nor an object."""
-    rows = parsing.with_is_object(records).where(parsing.is_unreadable())
-    return parsing.distinct_records(rows, "msg_key", "msg_ts", utf8_text("value").alias("text"))
+    rows = parsing.with_fields(records, {}).where(parsing.is_unreadable())
+    return distinct_records(rows, "msg_key", "msg_ts", utf8_text("value").alias("text"))
 
 
 def digits_masked(text: Column) -> Column:

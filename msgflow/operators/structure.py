@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from msgflow.functions import json_objects, json_values
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
-from msgflow.functions.text import utf8_text
 from msgflow.operators import ordered, parsing
+from msgflow.operators.records import count_records, distinct_records
 from msgflow.sources.schemas import CORRUPT_FIELD, POSITION
 
-_LEVELS_PER_PASS = 6
+_LEVELS_PER_PASS = 4
 
 
 def infer_schema(records: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def infer_schema(records: DataFrame) -> DataFrame:
     The common type is what schema inference would choose: integers and other numbers widen to
     ``double``, and every other mix to ``string``.
     """
-    objects = parsing.with_members(parsing.distinct_records(records, "msg_ts", "value"))
-    fields = objects.select("msg_ts", F.inline("members"))
-    per_kind = fields.groupBy("name", json_values.kind(F.col("json")).alias("kind")).agg(
-        F.count("*").alias("records"),
-        F.min("msg_ts").alias("first_ts"),
-        F.max("msg_ts").alias("last_ts"),
+    fields = parsing.with_members(records).select(*POSITION, "msg_ts", F.inline("members"))
+    per_kind = count_records(
+        fields.withColumn("kind", json_values.kind(F.col("json"))),
+        ["name", "kind"],
+        first_ts=ordered.lowest("msg_ts"),
+        last_ts=ordered.highest("msg_ts"),
     )
     per_field = per_kind.groupBy(F.col("name").alias("field_name")).agg(
         F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"),
@@ -48,18 +48,22 @@ def schema_drift(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> Data
 
     These are the points where a job that infers a schema per batch changes its output.
     """
-    no_value = F.lit(None).cast("string")
-    corrupt = F.struct(F.lit(CORRUPT_FIELD).alias("name"), no_value.alias("json"))
-    members = F.when(parsing.is_unreadable(), F.array(corrupt)).otherwise(F.col("members"))
-    fields = parsing.with_members(records).select(
-        bucket_number("msg_ts", batch_micros).alias("batch"), F.inline_outer(members)
-    )
-
     # Each id type absorbs those before it, so a batch's type is the highest rank in it.
-    id_types = F.lit(["absent", "bigint", "double", "string"])
-    id_kind = json_values.kind(F.when(F.col("name") == "message_id", F.col("json")))
-    id_rank = F.when(id_kind.isNull(), 0).when(id_kind == "bigint", 1).when(id_kind == "double", 2)
-    per_name = fields.groupBy("batch", "name").agg(F.max(id_rank.otherwise(3)).alias("id_rank"))
+    id_types, id_json = F.lit(["absent", "bigint", "double", "string"]), F.col("id")
+    id_rank = (
+        F.when(id_json.isNull(), 0)
+        .when(json_values.as_long(id_json).isNotNull(), 1)
+        .when(json_values.is_number(id_json), 2)
+        .otherwise(3)
+    )
+    names = F.when(parsing.is_unreadable(), F.lit([CORRUPT_FIELD])).otherwise(parsing.field_names())
+    per_name = (
+        parsing.with_fields(records, {"id": "message_id"})
+        .withColumns({"batch": bucket_number("msg_ts", batch_micros), "id_rank": id_rank})
+        .withColumn("name", F.explode_outer(names))
+        .groupBy("batch", "name")
+        .agg(F.max("id_rank").alias("id_rank"))
+    )
     batches = per_name.groupBy("batch").agg(
         F.sort_array(F.collect_list("name")).alias("names"),
         F.get(id_types, F.max("id_rank")).alias("id_type"),
@@ -87,24 +91,22 @@ def schema_drift(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> Data
 def flatten(records: DataFrame, folder: str) -> DataFrame:
     """One row per leaf of each record's payload, addressed by its JSON pointer (RFC 6901).
 
-    A pass opens several levels of nesting without a shuffle and writes its nodes under
-    ``folder``, from where the result is read. Further passes see only what is nested deeper.
+    Payloads that cannot be nested are flattened on the fly. The others are opened a few levels
+    per pass, without a shuffle, until nothing is left to open. Their nodes are written under
+    ``folder``, which must stay while the result is in use.
     """
-    objects = parsing.distinct_records(records, "value").select(
-        *POSITION, F.lit("").alias("leaf_path"), utf8_text("value").alias("json")
-    )
-    nodes = _open_level(objects, top=True)
-    passes = []
+    may_nest = parsing.plain_text().rlike(r"(?s).[\[{]")
+    leaves = [_top_level(records.where(~may_nest))]
+    nodes = _top_level(records.where(may_nest))
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _open_level(nodes)
-        left = Observation()
-        path = f"{folder}/pass-{len(passes)}"
+        left, path = Observation(), f"{folder}/pass-{len(leaves)}"
         nodes.observe(left, F.count_if(_has_children()).alias("nodes")).write.parquet(path)
         stored = records.sparkSession.read.schema(nodes.schema).parquet(path)
-        passes.append(stored.where(~_has_children()))
+        leaves.append(stored.where(~_has_children()))
         if not left.get["nodes"]:
-            return _typed_leaves(reduce(DataFrame.union, passes))
+            return _typed_leaves(reduce(DataFrame.union, leaves))
         nodes = stored.where(_has_children())
 
 
@@ -114,26 +116,28 @@ def _has_children() -> Column:
     return nested & ~json.isin("{}", "[]")
 
 
-def _open_level(nodes: DataFrame, top: bool = False) -> DataFrame:
-    """Replace objects and arrays by their children. At the top, only objects have any."""
-    json, members = F.col("json"), F.col("members")
+def _top_level(records: DataFrame) -> DataFrame:
+    objects = parsing.with_members(distinct_records(records, "value"))
+    return _descend(objects.withColumn("leaf_path", F.lit("")), F.col("members"))
 
-    def child(name: Column, value: Column) -> Column:
+
+def _open_level(nodes: DataFrame) -> DataFrame:
+    """Replace objects and arrays by their children. A leaf stays, as its own nameless child."""
+    json = F.col("json")
+
+    def child(value: Column, name: Column) -> Column:
         return F.struct(name.cast("string").alias("name"), value.alias("json"))
 
-    if top:
-        parsed, children = json_objects.members(json), json_objects.without_repeats(members)
-    else:
-        parsed = F.when(json.startswith("{"), json_objects.members(json))
-        numbered = F.transform(json_objects.elements(json), lambda value, n: child(n, value))
-        children = (
-            F.when(~_has_children(), F.array(child(F.lit(None), json)))
-            .when(json.startswith("["), numbered)
-            .otherwise(json_objects.without_repeats(members))
-        )
-    opened = parsing.with_fixed(nodes, "members", parsed).select(
-        *POSITION, "leaf_path", F.inline(children)
+    children = (
+        F.when(~_has_children(), F.array(child(json, F.lit(None))))
+        .when(json.startswith("["), F.transform(json_objects.elements(json), child))
+        .otherwise(json_objects.members(json))
     )
+    return _descend(nodes, children)
+
+
+def _descend(nodes: DataFrame, children: Column) -> DataFrame:
+    opened = nodes.select(*POSITION, "leaf_path", F.inline(children))
     name = F.replace(F.replace("name", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
     return opened.select(*POSITION, F.concat_ws("/", "leaf_path", name).alias("leaf_path"), "json")
 

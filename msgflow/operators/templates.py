@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.operators import quality
+from msgflow.sources.paths import checkpointed
 
 WILDCARD = "<*>"
 
@@ -79,7 +80,7 @@ def learn_templates(
 def fault_families(records: DataFrame) -> DataFrame:
     """One row per learned template of a topic's unreadable payloads, with whom it came from."""
     faults = quality.unreadable_records(records)
-    faults = faults.withColumn("pattern", quality.digits_masked(F.col("text"))).checkpoint()
+    faults = checkpointed(faults.withColumn("pattern", quality.digits_masked(F.col("text"))))
     return (
         faults.join(learn_templates(faults), "pattern")
         .groupBy("template")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.clock import BATCH_INTERVAL, HOUR, bucket_number, utc_day
 from msgflow.functions.text import key_text, payload_bytes
 from msgflow.operators import ordered
-from msgflow.operators.parsing import distinct_records
+from msgflow.operators.records import count_records, distinct_records
 
 
 def partition_load(records: DataFrame) -> DataFrame:
@@ -51,14 +51,9 @@ def peak_load(records: DataFrame, span_micros: int = BATCH_INTERVAL) -> DataFram
 
 def hourly_counts(records: DataFrame) -> DataFrame:
     """``records`` per ``hour`` since the epoch, from the first hour to the last, empty ones too."""
-    hours = distinct_records(records, bucket_number("msg_ts", HOUR).alias("hour"))
-    counts = hours.groupBy("hour").agg(F.count("*").alias("records"))
-    # The calendar is laid out in two steps, so a stray date far away makes no giant array.
-    stride = 1024
+    counts = count_records(records.withColumn("hour", bucket_number("msg_ts", HOUR)), ["hour"])
     span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    strides = span.select(F.explode(F.sequence("first", "last", F.lit(stride))).alias("first"), "last")
-    within = F.sequence("first", F.least(F.col("first") + (stride - 1), F.col("last")))
-    calendar = strides.select(F.explode(within).alias("hour"), F.lit(0).alias("records"))
+    calendar = ordered.each_number(span, "hour").withColumn("records", F.lit(0))
     return counts.union(calendar).groupBy("hour").agg(F.sum("records").alias("records"))
 
 

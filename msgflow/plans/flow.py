@@ -38,16 +38,14 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         source = play.source(data_dir, "inbound")
         primary, manual = play.output("primary"), play.output("manual")
         flow.start_enrich(source, [primary, FolderClientOutput(manual)], play.run).awaitTermination()
-    written = parsing.with_members(inputs.stacked("sink", primary=primary.scan(), manual=manual.scan()))
-    names = F.sort_array("members.name")
-    return written.select(
-        "sink",
-        json_values.as_long(parsing.member("message_id")).alias("message_id"),
-        json_values.as_boolean(parsing.member("is_even")).alias("is_even"),
-        json_values.as_long(parsing.member("next_message_id")).alias("next_message_id"),
-        F.array_join(names, ",").alias("field_names"),
-        payload_text(),
+    written = parsing.with_typed(
+        inputs.stacked("sink", primary=primary.scan(), manual=manual.scan()),
+        message_id=json_values.as_long,
+        is_even=json_values.as_boolean,
+        next_message_id=json_values.as_long,
     )
+    names = F.array_join(F.sort_array(parsing.field_names()), ",").alias("field_names")
+    return written.select("sink", *enrichment.ENRICHED_FIELDS, names, payload_text())
 
 
 # Its column `value` is equal to the query's as JSON, though not always as text.
@@ -75,17 +73,14 @@ def stream_enrich_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
     with inputs.playback(spark, "enrich-inferred") as play:
         source, output = play.source(data_dir, "inbound"), play.output("enriched")
         flow.start_enrich(source, [output], play.run, schema_mode="inferred").awaitTermination()
-    written = parsing.with_fields(
-        output.scan(),
-        enrichment.ENRICHED_FIELDS,
-        lambda field: {
-            "id_kind": json_values.kind(field["message_id"]),
-            "message_id": json_values.as_text(field["message_id"]),
-            "is_even": json_values.as_boolean(field["is_even"]),
-            "next_message_id": json_values.as_text(field["next_message_id"]),
-        },
+    written = parsing.with_fields(output.scan(), {name: name for name in enrichment.ENRICHED_FIELDS})
+    return written.select(
+        json_values.kind(F.col("message_id")).alias("id_kind"),
+        json_values.as_text(F.col("message_id")).alias("message_id"),
+        json_values.as_boolean(F.col("is_even")).alias("is_even"),
+        json_values.as_text(F.col("next_message_id")).alias("next_message_id"),
+        payload_text(),
     )
-    return written.select("id_kind", *enrichment.ENRICHED_FIELDS, payload_text())
 
 
 def enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from msgflow.functions.clock import HOUR
 from msgflow.functions.text import payload_text
-from msgflow.operators import maintenance, offsets, parsing
+from msgflow.operators import maintenance, offsets
+from msgflow.operators.records import count_records
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
 from msgflow.sources.schemas import POSITION
@@ -28,7 +29,7 @@ BOUNDED_TOPIC_READ_SQL = f"SELECT partition_id, msg_offset, text AS value FROM {
 def stream_rate_limited_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the inbound topic in eight bounded batches; each record tells which brought it."""
     source = FolderTopic(spark, inputs.topic_path(data_dir, "inbound"))
-    backlog = parsing.distinct_records(source.read()).count()
+    backlog = count_records(source.read(), []).first().records or 0
     limit = max(catch_up.RECORDS_PER_BATCH, -(-backlog // CATCH_UP_BATCHES))
     with inputs.playback(spark, "catch-up") as play:
         output = catch_up.batch_table(spark, play.path("batches"))

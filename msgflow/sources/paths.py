@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from msgflow.session import is_local
 
@@ -85,14 +85,20 @@ class SharedPath:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without naming one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="msgflow-"))
-    return context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="msgflow-"))
+    return named or context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the checkpoint folder for the several uses that follow."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

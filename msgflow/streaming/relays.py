@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.messages import parity_name
 from msgflow.functions.text import payload_text, utf8_text
-from msgflow.operators.parsing import with_declared, with_flag
+from msgflow.operators.parsing import with_flag, with_status
 from msgflow.sinks.tables import AppendTable
 from msgflow.sources.schemas import ENRICHED_PAYLOAD, POSITION
 from msgflow.sources.topics import ORIGIN, Topic, origin_headers
@@ -83,5 +83,5 @@ def start_validation(
             quarantine.append(batch.where(~accepted), label)
 
     raw_text = F.when(~accepted, utf8_text("value")).alias("raw_text")
-    checked = with_declared(source.read_stream(run), ENRICHED_PAYLOAD)
+    checked = with_status(source.read_stream(run), ENRICHED_PAYLOAD)
     return run.each_batch(checked.select(*POSITION, "status", *ENRICHED_PAYLOAD.names, raw_text), handle)
