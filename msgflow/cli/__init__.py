@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from msgflow import session
-from msgflow.cli import batches, streams
+from msgflow.cli import batches, reports, streams
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -17,8 +17,10 @@ def build_parser() -> argparse.ArgumentParser:
         "kafka://host:port/name or the path of a Parquet folder.",
     )
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for command in (*streams.COMMANDS, *batches.COMMANDS):
-        command.add_to(jobs)
+    streams.COMMANDS.add_to(jobs)
+    batches.COMMANDS.add_to(jobs)
+    report = jobs.add_parser("report", help="Audit or measure a topic without changing anything.")
+    reports.COMMANDS.add_to(report.add_subparsers(metavar="REPORT", required=True))
     return parser
 
 
@@ -28,5 +30,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("msgflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"msgflow {args.job}").getOrCreate()
-    with session.settings(spark, session.single_machine_defaults(spark)):
+    with session.settings(spark, session.job_defaults(spark)):
         args.execute(spark, args)

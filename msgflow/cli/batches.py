@@ -4,9 +4,19 @@ import logging
 from argparse import Namespace
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from msgflow.cli.commands import OUTPUT, SOURCE, TABLE, Commands, folder, option
+from msgflow.cli.commands import (
+    COMMITS,
+    OUTPUT,
+    RESULT,
+    SOURCE,
+    TABLE,
+    Commands,
+    folder,
+    option,
+    present,
+)
 from msgflow.functions.clock import DAY
 from msgflow.functions.text import payload_text
 from msgflow.operators import enrichment, maintenance
@@ -23,19 +33,9 @@ log = logging.getLogger(__name__)
 
 COMMANDS = Commands()
 
-_SAVE = option("--save", "write the whole result to this new Parquet folder", metavar="FOLDER")
-_SHOW = option("--show", "rows to print if it is not saved", type=int, default=20, metavar="N")
-_COMMITS = option("--commits", "Parquet table of offset commits", metavar="PATH", required=True)
 _GROUP = option("--group", "reader group", default="enricher")
 
 
-def _present(result: DataFrame, args: Namespace) -> None:
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=False)
-
-
 def epoch_micros(text: str) -> int:
     """An ISO 8601 time, taken as UTC if it names no zone, in microseconds since the epoch."""
     moment = datetime.fromisoformat(text)
@@ -56,10 +56,10 @@ def generate(spark: SparkSession, args: Namespace) -> None:
     generator.generate(output, args.count, args.chunk_size, args.pause)
 
 
-@COMMANDS.add("read", SOURCE, _SAVE, _SHOW)
+@COMMANDS.add("read", SOURCE, *RESULT)
 def read(spark: SparkSession, args: Namespace) -> None:
     """Read a whole topic as text, without storing any progress."""
-    _present(open_topic(spark, args.source).read().select(*schemas.POSITION, payload_text()), args)
+    present(open_topic(spark, args.source).read().select(*schemas.POSITION, payload_text()), args)
 
 
 @COMMANDS.add("backfill", SOURCE, TABLE)
@@ -68,7 +68,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     stored(enrichment.enrich_history(open_topic(spark, args.source).read()), args.table)
 
 
-@COMMANDS.add("resume", SOURCE, OUTPUT, _COMMITS, _GROUP, folder("--state", "the job's own commits"))
+@COMMANDS.add("resume", SOURCE, OUTPUT, COMMITS, _GROUP, folder("--state", "the job's own commits"))
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Enrich what a reader group left unread, then commit the new positions."""
     records, output = open_topic(spark, args.source).read(), open_topic(spark, args.output).create()
@@ -107,29 +107,28 @@ def dedupe(spark: SparkSession, args: Namespace) -> None:
     stored(maintenance.first_per_id(open_topic(spark, args.source).read()), args.table)
 
 
-@COMMANDS.add("daily-counts", SOURCE, TABLE, _SAVE, _SHOW)
+@COMMANDS.add("daily-counts", SOURCE, TABLE, *RESULT)
 def daily_counts(spark: SparkSession, args: Namespace) -> None:
     """Bring a table of even and odd totals per day up to date from new offsets."""
     totals = DailyCounts(spark, args.table)
     totals.load(open_topic(spark, args.source).read())
-    _present(totals.read(), args)
+    present(totals.read(), args)
 
 
 @COMMANDS.add(
     "trim",
     SOURCE,
     folder("--output", "new folder topic for the trimmed copy"),
-    _COMMITS,
+    COMMITS,
     _GROUP,
     option("--days", "days to keep", type=int, default=maintenance.RETENTION // DAY),
-    _SAVE,
-    _SHOW,
+    *RESULT,
 )
 def trim(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic without the old records that a reader group has already read."""
     records, output = open_topic(spark, args.source).read(), FolderTopic(spark, args.output)
     commits = read_declared(spark, args.commits, schemas.COMMIT)
-    _present(maintenance.trim(records, commits, args.group, output, args.days * DAY), args)
+    present(maintenance.trim(records, commits, args.group, output, args.days * DAY), args)
 
 
 @COMMANDS.add(
@@ -165,22 +164,21 @@ def export(spark: SparkSession, args: Namespace) -> None:
     log.info("exported %d rows", rows)
 
 
-@COMMANDS.add("load", folder("--lines", "folder written by export"), _SAVE, _SHOW)
+@COMMANDS.add("load", folder("--lines", "folder written by export"), *RESULT)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Check exported JSON-lines files and load them."""
-    _present(load_json_lines(spark, args.lines), args)
+    present(load_json_lines(spark, args.lines), args)
 
 
 @COMMANDS.add(
     "query",
     option("name", "one of the names that `queries` lists", choices=list(QUERIES), metavar="NAME"),
     folder("--data", "folder of stored tables"),
-    _SAVE,
-    _SHOW,
+    *RESULT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report or drill over a folder of stored tables."""
-    _present(QUERIES[args.name](spark, args.data), args)
+    present(QUERIES[args.name](spark, args.data), args)
 
 
 @COMMANDS.add("queries")

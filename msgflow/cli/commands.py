@@ -4,7 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Execute = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -33,6 +33,19 @@ SOURCE = topic("--source", "topic to read")
 OUTPUT = topic("--output", "topic to write")
 TABLE = folder("--table", "table that the job keeps")
 CHECKPOINT = folder("--checkpoint", "progress and state; a restart from it carries on")
+COMMITS = option("--commits", "Parquet table of offset commits", metavar="PATH", required=True)
+RESULT = (
+    option("--save", "write the whole result to this new Parquet folder", metavar="FOLDER"),
+    option("--show", "rows to print if it is not saved", type=int, default=20, metavar="N"),
+)
+
+
+def present(result: DataFrame, args: argparse.Namespace) -> None:
+    """Save or print the result of a command that has the ``RESULT`` options."""
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.show, truncate=False)
 
 
 class Command(NamedTuple):
@@ -41,16 +54,19 @@ class Command(NamedTuple):
     options: Sequence[Option]
     execute: Execute
 
-    def add_to(self, jobs: Any) -> None:
-        parser = jobs.add_parser(self.name, help=self.summary, description=self.summary)
-        for flag, settings in self.options:
-            parser.add_argument(flag, **settings)
-        parser.set_defaults(execute=self.execute)
-
 
 class Commands(list[Command]):
     """A group of commands, each described by the docstring of its function."""
 
+    def add_to(self, choices: Any) -> None:
+        """Offer the commands under the result of a parser's ``add_subparsers``."""
+        for command in self:
+            parser = choices.add_parser(command.name, help=command.summary)
+            parser.description = command.summary
+            for flag, settings in command.options:
+                parser.add_argument(flag, **settings)
+            parser.set_defaults(execute=command.execute)
+
     def add(self, name: str, *options: Option) -> Callable[[Execute], Execute]:
         def register(execute: Execute) -> Execute:
             self.append(Command(name, execute.__doc__, options, execute))

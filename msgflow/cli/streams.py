@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from msgflow.cli.commands import (
     CHECKPOINT,
     OUTPUT,
+    RESULT,
     SOURCE,
     TABLE,
     Commands,
     Option,
     folder,
     option,
+    present,
     topic,
 )
 from msgflow.sinks.archive import Archive
@@ -38,6 +40,22 @@ _RUN_OPTIONS = (
     option("--stop-file", "stop when this file is created or touched", metavar="PATH"),
 )
 
+# How to open the table that each job keeps.
+_TABLES = {
+    "fan-out": relays.payload_table,
+    "validate": relays.typed_table,
+    "quarantine": relays.quarantine_table,
+    "catch-up": catch_up.batch_table,
+    "minute-counts": counters.minute_table,
+    "closed-hours": counters.closed_hour_table,
+    "alerts": counters.alert_table,
+    "latest": senders.latest_table,
+    "progress": senders.progress_table,
+    "bursts": senders.burst_table,
+    "hot-keys": senders.hot_key_table,
+    "watch": watch.answer_table,
+}
+
 Start = Callable[[SparkSession, Namespace, StreamRun], StreamingQuery]
 
 
@@ -67,7 +85,7 @@ def _stream(name: str, *options: Option) -> Callable[[Start], Start]:
 @_stream(
     "enrich",
     option("--output", "topics to write, in order", metavar="TOPIC", nargs="+", required=True),
-    option("--writer", "also write through writers from NAME(label, partition)", metavar="MODULE:NAME"),
+    option("--writer", "also write through NAME(label, partition)", metavar="MODULE:NAME"),
     option("--schema", "how fields are typed", choices=list(flow.SCHEMA_MODES), default="open"),
 )
 def enrich(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
@@ -142,13 +160,6 @@ def archive(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQu
     return Archive(spark, args.archive).append_stream(records, run)
 
 
-@_stream("minute-counts", TABLE)
-def minute_counts(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Keep even and odd totals per minute, correcting them for late messages."""
-    table = counters.minute_table(spark, args.table)
-    return counters.start_minute_counts(open_topic(spark, args.source), table, run)
-
-
 @_stream("closed-hours", TABLE, option("--wait", "for late messages", default="10 minutes"))
 def closed_hours(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Append each hour's even and odd totals once and for good."""
@@ -156,39 +167,22 @@ def closed_hours(spark: SparkSession, args: Namespace, run: StreamRun) -> Stream
     return counters.start_closed_hours(open_topic(spark, args.source), table, run, args.wait)
 
 
-@_stream("alerts", TABLE)
-def alerts(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Flag the sliding hours in which many raw messages have no usable id."""
-    table = counters.alert_table(spark, args.table)
-    return counters.start_bad_message_alerts(open_topic(spark, args.source), table, run)
-
-
-@_stream("latest", TABLE)
-def latest(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Keep each key's last payload, with deletion markers applied."""
-    table = senders.latest_table(spark, args.table)
-    return senders.start_latest_by_key(open_topic(spark, args.source), table, run)
+def _keeps_table(name: str, start: Callable[..., StreamingQuery], summary: str) -> None:
+    """Register a job that needs nothing but its source and its entry of ``_TABLES``."""
 
+    def start_job(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
+        return start(open_topic(spark, args.source), _TABLES[name](spark, args.table), run)
 
-@_stream("progress", TABLE)
-def progress(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Keep each sender's last and highest message number."""
-    table = senders.progress_table(spark, args.table)
-    return senders.start_sender_progress(open_topic(spark, args.source), table, run)
+    start_job.__doc__ = summary
+    _stream(name, TABLE)(start_job)
 
 
-@_stream("bursts", TABLE)
-def bursts(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Group each sender's messages into bursts separated by silence."""
-    table = senders.burst_table(spark, args.table)
-    return senders.start_sender_bursts(open_topic(spark, args.source), table, run)
-
-
-@_stream("hot-keys", TABLE)
-def hot_keys(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Report the keys that dominate a topic."""
-    table = senders.hot_key_table(spark, args.table)
-    return senders.start_hot_keys(open_topic(spark, args.source), table, run)
+_keeps_table("minute-counts", counters.start_minute_counts, "Keep even and odd totals per minute.")
+_keeps_table("alerts", counters.start_bad_message_alerts, "Flag hours with many unusable messages.")
+_keeps_table("latest", senders.start_latest_by_key, "Keep each key's last payload.")
+_keeps_table("progress", senders.start_sender_progress, "Keep each sender's last and highest id.")
+_keeps_table("bursts", senders.start_sender_bursts, "Group each sender's messages into bursts.")
+_keeps_table("hot-keys", senders.start_hot_keys, "Report the keys that dominate a topic.")
 
 
 @_stream("watch", topic("--enriched", "topic that should answer the source"), TABLE)
@@ -209,3 +203,10 @@ def read_backlog(spark: SparkSession, args: Namespace) -> None:
     """Read a topic's whole backlog in batches of bounded size, then stop."""
     table = catch_up.batch_table(spark, args.table)
     catch_up.catch_up(open_topic(spark, args.source), table, args.checkpoint, args.limit)
+
+
+@COMMANDS.add("show", option("kind", "job that keeps it", choices=list(_TABLES)), TABLE, *RESULT)
+def show_table(spark: SparkSession, args: Namespace) -> None:
+    """Read the table of a streaming job, which may be running."""
+    rows = _TABLES[args.kind](spark, args.table).read()
+    present(senders.with_silence(rows) if args.kind == "progress" else rows, args)

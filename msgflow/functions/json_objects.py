@@ -1,52 +1,53 @@
 """Taking any JSON object apart without a schema, with Spark's JSON reader.
 
 A text is an object if, after blanks, it begins with a complete JSON object. Names are
-case-sensitive, and no text ever raises an error. Values come back as JSON text, so ``"7"`` and
-``7`` stay different; a JSON null is SQL null. :mod:`msgflow.functions.json_values` types them.
+case-sensitive, a repeated name takes its last value, and no text ever raises an error. Values come
+back as JSON text, so ``"7"`` and ``7`` stay different; a JSON null is SQL null.
+:mod:`msgflow.functions.json_values` types them.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from msgflow.functions.json_values import quoted
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Names in a marked text start with a space, so none can collide with this one.
+_UNPARSED = "unparsed"
 
-
-def members(text: Column) -> Column:
-    """The members as structs of ``name`` and ``json``, each name once; null for no object."""
-    return without_repeats(_all_members(text))
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNPARSED,
+}
 
 
 def fields(text: Column, names: Sequence[str]) -> Column:
-    """An array with the last value of each name, null where it is missing; null for no object."""
-
-    def look_up(backwards: Column) -> Column:
-        def last_value(name: Column) -> Column:
-            place = F.array_position(backwards["name"], name) - 1
-            return F.get(backwards, place.cast("int"))["json"]
-
-        wanted = F.lit(list(names)).cast("array<string>")
-        return F.when(F.isnotnull(backwards), F.transform(wanted, last_value))
-
-    return _using(F.reverse(_all_members(text)), look_up)
+    """An array with the value of each distinct name, null where missing; null for no object."""
+    marked_names = [" " + name.replace('"', '" ') for name in names]
+    slots = [f"slot{place}" for place, _ in enumerate(names)]
 
+    def look_up(found: Column) -> Column:
+        values = F.array(*(found[slot] for slot in slots)).cast("array<string>")
+        is_object = found.isNotNull() & found[_UNPARSED].isNull()
+        return F.when(is_object, F.transform(values, _marked_as_json))
 
-def without_repeats(entries: Column) -> Column:
-    """Structs of ``name`` and ``json``, with only the last one of each name."""
+    # The cast renames by position, since struct fields are not looked up case-sensitively.
+    parsed = _read_object(text, _texts(*marked_names, _UNPARSED)).cast(_texts(*slots, _UNPARSED))
+    return _using(parsed, look_up)
 
-    def last_only(found: Column) -> Column:
-        names = found["name"]
 
-        def is_last(entry: Column, place: Column) -> Column:
-            return ~F.array_contains(F.slice(names, place + 2, F.size(found)), entry["name"])
+def members(text: Column) -> Column:
+    """The members as structs of ``name`` and ``json``, each name once; null for no object."""
 
-        has_repeats = F.size(F.array_distinct(names)) < F.size(found)
-        return F.when(has_repeats, F.filter(found, is_last)).otherwise(found)
+    def restore(entry: Column) -> Column:
+        name = _unmarked(F.substr(entry["key"], F.lit(2)))
+        return F.struct(name.alias("name"), _marked_as_json(entry["value"]).alias("json"))
 
-    return _using(entries, last_only)
+    entries = F.map_entries(_read_object(text, "map<string, string>"))
+    return F.transform(_using(entries, _without_repeats), restore)
 
 
 def elements(array: Column) -> Column:
@@ -54,19 +55,31 @@ def elements(array: Column) -> Column:
     return F.transform(F.from_json(_marked(array), "array<string>", _STRICT), _marked_as_json)
 
 
+def _read_object(text: Column, schema: T.StructType | str) -> Column:
+    # The reader is slowest where it fails, so it is spared the texts that plainly must.
+    def read(bound: Column) -> Column:
+        return F.when(bound.contains("}"), F.from_json(_marked(bound), schema, _STRICT))
+
+    return _using(text, read)
+
+
+def _without_repeats(entries: Column) -> Column:
+    names = entries["key"]
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(entries)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(entries)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _all_members(text: Column) -> Column:
-    def restore(entry: Column) -> Column:
-        name = _unmarked(F.substr(entry["key"], F.lit(2)))
-        return F.struct(name.alias("name"), _marked_as_json(entry["value"]).alias("json"))
-
-    entries = F.map_entries(F.from_json(_marked(text), "map<string, string>", _STRICT))
-    # The reader is slowest where it fails, so it is spared the texts that plainly must.
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{[^}]*\}"), F.transform(entries, restore))
+def _texts(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
 def _marked(text: Column) -> Column:

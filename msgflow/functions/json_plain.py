@@ -1,9 +1,8 @@
 """A shortcut for the JSON objects that programs usually write.
 
-A text is *plain* if it is exactly one object on one line, nested one level at most, with no escape
-in a top-level name. A single pattern match proves that and picks out the wanted values, with
-less work and garbage than Spark's JSON reader. Everything else, valid or not, is left to
-:mod:`msgflow.functions.json_objects`.
+A text is *plain* if it is exactly one flat object on one line, with no null and nothing to
+unescape. A single pattern match proves that and picks out the wanted values. Everything else,
+valid or not, is left to :mod:`msgflow.functions.json_objects`, which takes twice as long.
 """
 
 import re
@@ -15,50 +14,56 @@ from pyspark.sql import functions as F
 # What may stand unescaped in a string, commonest range first. U+FFFD is not among it, so a text
 # with invalid bytes is never plain, and payloads need no UTF-8 check before they are matched.
 _LETTERS = r"[\]-\x{D7FF}#-\[ !]*"
-_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
-
-# Groups repeat possessively, which keeps a match linear and off the stack for texts of any length.
-_STRING = rf'"{_LETTERS}(?:{_ESCAPE}{_LETTERS})*+"'
-_SCALAR = rf"(?:(?:-?[1-9]\d*|0)(?:\.\d+)?|{_STRING}|true|false|null)"
-_NEXT = r"(?:, ?+(?![\]}])|(?=[\]}]))"
-_VALUE = rf"{_SCALAR}|\{{(?:{_STRING}: ?{_SCALAR}{_NEXT})*+\}}|\[(?:{_SCALAR}{_NEXT})*+\]"
-
-_MEMBER = rf'"([^"]*)": ?({_VALUE})'
+_VALUE = rf'[1-9]\d*|"{_LETTERS}"|true|false|-?(?:0|[1-9]\d*)\.\d+|-[1-9]\d*|0'
+_MEMBER = r'"([^"]*)": *("[^"]*"|[^,}]*)'
 
 # No plain text holds a line break, so it can separate the values cut from one.
 _SEPARATOR = "\n"
 
 
+def is_plain(text: Column) -> Column:
+    return text.rlike(_plain_pattern([]))
+
+
 def cut(text: Column, names: Sequence[str]) -> Column:
-    """The last JSON text of each of the distinct names, empty where there is none.
+    """The last JSON text of each of the distinct names, packed into one text.
 
-    The array has one more element, for :func:`was_plain`. Unless that holds, it means nothing.
+    :func:`was_cut` tells if that worked, and :func:`values` unpacks it.
     """
-    wanted = "".join(f'"{_literal(name)}": ?({_VALUE})|' for name in names)
-    plain = rf'\{{(?:(?:{wanted}"{_LETTERS}": ?(?:{_VALUE})){_NEXT})++(\}})\z'
+    if not names:
+        return F.when(is_plain(text), "}")
+    if len(names) == 1:
+        return F.regexp_extract(text, _plain_pattern(names), 1)
     groups = _SEPARATOR.join(f"${number + 1}" for number in range(len(names) + 1))
-    return F.split(F.regexp_replace(text, rf"(?s)\A(?:{plain}|.*)", groups), _SEPARATOR)
+    return F.regexp_replace(text, rf"(?s)\A(?:{_plain_pattern(names)}|.*)", groups)
+
+
+def was_cut(packed: Column, names: Sequence[str]) -> Column:
+    """Whether the text was plain and, if only one name was wanted, had it. Never null."""
+    return (packed != "" if len(names) == 1 else packed.endswith("}")).eqNullSafe(True)
 
 
-def was_plain(values: Column) -> Column:
-    """Whether the result of :func:`cut` came from a plain text. Never null."""
-    return F.element_at(values, -1).eqNullSafe("}")
+def values(packed: Column, names: Sequence[str]) -> Column:
+    """An array with the JSON text of each name, empty where it is missing."""
+    return F.split(packed, _SEPARATOR) if len(names) > 1 else F.array(packed)
 
 
-def names(plain: Column) -> Column:
-    """The top-level names of a plain text in their order, repeated ones too."""
+def all_names(plain: Column) -> Column:
+    """The names of a plain text in their order, repeated ones too."""
     return F.regexp_extract_all(plain, F.lit(_MEMBER), 1)
 
 
-def members(plain: Column) -> Column:
-    """The members of a plain text, as :func:`msgflow.functions.json_objects.members` gives them."""
-    values = F.transform(F.regexp_extract_all(plain, F.lit(_MEMBER), 2), null_if_absent)
-    return F.arrays_zip(names(plain).alias("name"), values.alias("json"))
+def all_values(plain: Column) -> Column:
+    """The JSON texts that belong to :func:`all_names`."""
+    return F.regexp_extract_all(plain, F.lit(_MEMBER), 2)
 
 
-def null_if_absent(value: Column) -> Column:
-    """A value that was cut out, with SQL null for a missing one and for a JSON null."""
-    return F.when(~value.isin("", "null"), value)
+def _plain_pattern(names: Sequence[str]) -> str:
+    """Matches plain texts, with a group for each name's last value, then for the final brace."""
+    wanted = "".join(f'{_literal(name)}": *({_VALUE})|' for name in names)
+    member = f'"(?:{wanted}{_LETTERS}": *(?:{_VALUE}))'
+    # Members repeat possessively, which keeps the match linear and off the stack.
+    return rf"\A\{{(?:{member}(?:, *|\}}\z))++\z(?<=(\}}))"
 
 
 def _literal(name: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from msgflow.functions import json_values, messages
 from msgflow.operators.parsing import with_typed
+from msgflow.sources.paths import work_folder
 from msgflow.sources.schemas import POSITION
 
 # Runs are cut at multiples of 65,536, which bounds the windows that find them.
@@ -23,12 +24,18 @@ def successor_links(records: DataFrame) -> DataFrame:
     return rows.dropna(subset="message_id").groupBy("message_id").agg(earliest.alias("target"))
 
 
-def follow_links(links: DataFrame, folder: str, block_bits: int = _RUN_BLOCK_BITS) -> DataFrame:
+def chain_ends(records: DataFrame) -> DataFrame:
+    """For each id, where its successor links end and after how many hops, or that they loop."""
+    return follow_links(successor_links(records))
+
+
+def follow_links(links: DataFrame, block_bits: int = _RUN_BLOCK_BITS) -> DataFrame:
     """For each ``message_id``: the ``end_id`` its links lead to and the ``hops``, or ``loops``.
 
-    A message whose target is null or no known id is an end. Every pass is written under
-    ``folder``, which cuts the lineage and must stay while the result is in use.
+    A message whose target is null or no known id is an end. Every pass is written to the shared
+    checkpoint folder, which cuts the lineage.
     """
+    folder = work_folder(links.sparkSession, "chains")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
@@ -77,8 +84,9 @@ def _advance(ways: DataFrame, onward: DataFrame) -> DataFrame:
         F.col("message_id").alias("target"), F.struct("end_id", "target", "hops").alias("further")
     )
     # Ways that have ended would all meet under the null key; their own ids spread them out.
-    spread = F.coalesce(ways.target, ways.message_id)
-    ways = ways.select("message_id", "end_id", "hops", ways.target.isNotNull().alias("open"), spread.alias("target"))
+    ways = ways.withColumns(
+        {"open": F.isnotnull("target"), "target": F.coalesce("target", "message_id")}
+    )
     step = F.when(F.col("open"), F.col("further"))
     return ways.join(further, "target", "left").select(
         "message_id",

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from msgflow.functions.bitmaps import bit_of, count_from, word_of
 from msgflow.functions.clock import SECOND, message_day, utc_day
 from msgflow.operators import ordered
-from msgflow.operators.joins import join_lookup
+from msgflow.operators.joins import join_lookup, join_salted
 from msgflow.operators.offsets import partition_bounds
-from msgflow.operators.records import count_records
+from msgflow.operators.records import count_records, distinct_records
 from msgflow.sources.paths import checkpointed
-from msgflow.sources.schemas import POSITION
 
 READER = ["group_id", "partition_id"]
 
@@ -82,9 +81,8 @@ def start_positions(groups: DataFrame, commits: DataFrame, records: DataFrame) -
         begin_offset=ordered.lowest("msg_offset"),
         end_offset=ordered.highest(F.col("msg_offset") + 1),
     )
-    # The groups are configuration, a short list that does not grow with the traffic.
-    listed = groups.agg(F.collect_list(F.struct("group_id", "reset_policy"))).scalar()
-    readers = partitions.withColumn("listed", listed).select("*", F.inline("listed"))
+    # The report itself has a row for each group and partition; no record is part of this join.
+    readers = join_salted(partitions, groups, on=[])
     positions = with_backlog(newest_commits(commits), records)
 
     committed = F.col("committed_offset")
@@ -213,12 +211,11 @@ def commit_delay(commits: DataFrame, records: DataFrame) -> DataFrame:
         .select(*READER, "commit_ts", F.coalesce("best", F.lit(-(1 << 63))).alias("low"), "high")
         .where(F.col("low") < F.col("high"))
     )
-    by_word = ["partition_id", "word"]
-    times = records.select(*POSITION, "msg_ts", word_of("msg_offset")).repartition(*by_word)
+    times = distinct_records(records, "msg_ts", word_of("msg_offset"))
     waited = F.greatest(F.unix_micros("commit_ts") - F.unix_micros("msg_ts"), F.lit(0)) / SECOND
     delays = (
         _on_each_word(advances, records)
-        .join(times.distinct(), by_word)
+        .join(times, ["partition_id", "word"])
         .where((F.col("msg_offset") >= F.col("low")) & (F.col("msg_offset") < F.col("high")))
         .groupBy(*READER)
         .agg(

@@ -23,7 +23,8 @@ def both_topics(first: DataFrame, second: DataFrame, in_first: str) -> DataFrame
 def reconcile(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     """The ids whose numbers of raw and enriched records differ, and in which way."""
     rows = identified(both_topics(raw, enriched, "is_raw"))
-    counts = distinct_records(rows, "is_raw", "message_id").groupBy("message_id").agg(
+    records = distinct_records(rows, "is_raw", "message_id")
+    counts = records.groupBy("message_id").agg(
         F.count_if("is_raw").alias("sent"), F.count_if(~F.col("is_raw")).alias("delivered")
     )
     sent, delivered = F.col("sent"), F.col("delivered")
@@ -38,8 +39,9 @@ def reconcile(raw: DataFrame, enriched: DataFrame) -> DataFrame:
 
 def compare_outputs(primary: DataFrame, mirror: DataFrame) -> DataFrame:
     """The payloads, compared as exact text, that two topics do not hold equally often."""
-    rows = both_topics(primary, mirror, "is_primary").dropna(subset="value")
-    counts = distinct_records(rows, "is_primary", payload_text()).groupBy("value").agg(
+    rows = both_topics(primary, mirror, "is_primary").where(F.isnotnull("value"))
+    records = distinct_records(rows, "is_primary", payload_text())
+    counts = records.groupBy("value").agg(
         F.count_if("is_primary").alias("primary_copies"),
         F.count_if(~F.col("is_primary")).alias("mirror_copies"),
     )
@@ -53,7 +55,8 @@ def latency_by_hour(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     of the messages is never gathered in one task.
     """
     is_raw, latency = F.col("is_raw"), F.col("latency")
-    ids = identified(both_topics(raw, enriched, "is_raw")).groupBy("message_id").agg(
+    rows = identified(both_topics(raw, enriched, "is_raw"))
+    ids = rows.groupBy("message_id").agg(
         F.min(F.when(is_raw, F.col("msg_ts"))).alias("sent"),
         F.min(F.when(~is_raw, F.col("msg_ts"))).alias("arrived"),
     )
@@ -80,8 +83,11 @@ def latency_by_hour(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("rank") * 100 >= F.col("delivered") * percent, latency))
 
-    return ranked.join(hours, "hour_start").groupBy(*hours.columns).agg(
-        percentile(50).alias("p50_us"), percentile(95).alias("p95_us"), F.max(latency).alias("max_us")
+    with_totals = ranked.join(hours, "hour_start")
+    return with_totals.groupBy(*hours.columns).agg(
+        percentile(50).alias("p50_us"),
+        percentile(95).alias("p95_us"),
+        F.max(latency).alias("max_us"),
     )
 
 

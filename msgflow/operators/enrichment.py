@@ -24,7 +24,10 @@ APPENDED_PAYLOAD = (
 
 
 def _added_fields(message_id: Column) -> dict[str, Column]:
-    return {"is_even": messages.parity(message_id), "next_message_id": messages.successor(message_id)}
+    return {
+        "is_even": messages.parity(message_id),
+        "next_message_id": messages.successor(message_id),
+    }
 
 
 def _enrich_ids(ids: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def _left_open(replaced: list[str]) -> Column:
     rebuilt = F.transform(json_objects.members(utf8_text("value")), passed_on)
     # Mostly no field has to go, and the sender's own text can stay up to its closing brace.
     all_differ = F.size(F.array_except("names", F.lit(replaced))) == F.size("names")
-    keeps_all = F.col("is_plain") & all_differ & ~parsing.plain_text().contains("null")
+    keeps_all = F.col("is_plain") & all_differ
     kept = F.overlay("value", F.lit(b","), F.octet_length("value")).cast("string")
     return F.when(keeps_all, kept).otherwise(F.concat_ws("", F.lit("{"), rebuilt))
 

@@ -49,8 +49,9 @@ def fit(history: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add ``hour_start``, ``baseline`` and ``forecast`` to rows with an ``hour`` since the epoch."""
-    return hours.select("*", _hour_of_day()).join(model, "hour_of_day").select(
+    """Add ``hour_start``, ``baseline`` and ``forecast`` to rows with an epoch ``hour``."""
+    fitted = hours.select("*", _hour_of_day()).join(model, "hour_of_day")
+    return fitted.select(
         *hours.columns,
         F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
         "baseline",

@@ -7,9 +7,7 @@ from msgflow.functions.clock import message_day
 from msgflow.operators import ordered
 from msgflow.operators.consumers import newest_commits
 from msgflow.operators.enrichment import enrich_history
-from msgflow.operators.joins import join_lookup
-from msgflow.operators.maintenance import from_offsets
-from msgflow.operators.offsets import partition_bounds
+from msgflow.operators.offsets import from_offsets, partition_bounds
 from msgflow.operators.parsing import with_flag
 from msgflow.operators.records import count_records
 from msgflow.sinks.tables import SnapshotTable
@@ -54,7 +52,8 @@ class BacklogEnricher:
         inherited = newest_commits(group_commits.where(F.col("group_id") == self._group))
         own = self.commits.read().withColumnRenamed("committed_offset", "own_offset")
         known = partition_bounds(records).join(own, "partition_id", "full")
-        position, end = F.coalesce("own_offset", "committed_offset"), F.coalesce("end_offset", "own_offset")
+        position = F.coalesce("own_offset", "committed_offset")
+        end = F.coalesce("end_offset", "own_offset")
         # A position beyond the end belongs to an earlier life of the partition: start over.
         start = F.when(position <= end, position).otherwise(F.col("begin_offset"))
         return known.join(inherited, "partition_id", "left").select(
@@ -84,9 +83,9 @@ class DailyCounts:
         """
         stored, load_no = self._table.read(), F.lit(self._table.versions() + 1)
         reached = stored.groupBy("partition_id").agg(F.max("last_offset").alias("reached"))
-        fresh = join_lookup(records, reached, ["partition_id"], "left").where(
-            F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached"))
-        )
+        start = F.coalesce(F.col("reached") + 1, "begin_offset").alias("start_offset")
+        starts = partition_bounds(records).join(reached, "partition_id", "left")
+        fresh = from_offsets(records, starts.select("partition_id", start))
         counts = count_records(
             with_flag(fresh).select("*", message_day()),
             ["msg_day", "partition_id", "flag"],

@@ -20,12 +20,26 @@ def join_lookup(
 
     A plain shuffle join would send all rows of a heavy key to one task. The lookup is computed
     first; if it is small it is broadcast and ``rows`` is not shuffled at all. Beyond that size
-    every key is spread over ``SALTS`` tasks.
+    the join is salted.
     """
-    head = lookup.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows:
-        small = rows.sparkSession.createDataFrame(head, lookup.schema)
-        return rows.join(F.broadcast(small), list(on), how)
+    small = fetch_if_small(lookup, broadcast_rows)
+    if small is None:
+        return join_salted(rows, lookup, on, how)
+    return rows.join(F.broadcast(small), list(on), how)
+
+
+def fetch_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """The rows as a table of literals, or None if there are more than ``max_rows``."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the rows of every key over ``SALTS`` tasks."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

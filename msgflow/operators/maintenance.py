@@ -1,6 +1,6 @@
 """Jobs that rewrite a topic or fold it into a table: merge, dedupe, trim, replay and rekey."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -9,7 +9,7 @@ from msgflow.functions.text import payload_text
 from msgflow.operators import ordered
 from msgflow.operators.consumers import newest_commits
 from msgflow.operators.joins import join_lookup
-from msgflow.operators.offsets import time_span
+from msgflow.operators.offsets import from_offsets, time_span
 from msgflow.operators.parsing import identified, with_id
 from msgflow.operators.records import count_records, distinct_records
 from msgflow.sinks.tables import SnapshotTable
@@ -43,14 +43,13 @@ def merge_messages(stored: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.col("new").isNotNull() & newer, "updated")
         .otherwise("kept")
     )
-    return old.join(candidates, "message_id", "full").select(
-        "message_id",
-        *(
-            F.when(action == "kept", F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
-            for name in ("value", "msg_ts")
-        ),
-        action.alias("last_action"),
-    )
+
+    def merged(name: str) -> Column:
+        return F.when(action == "kept", F.col("old")[name]).otherwise(F.col("new")[name])
+
+    both = old.join(candidates, "message_id", "full")
+    rows = both.select("message_id", merged("value"), merged("msg_ts"), action)
+    return rows.toDF(*MERGED_MESSAGE.names)
 
 
 def merge_into_store(
@@ -94,12 +93,6 @@ def retention_limits(
     )
 
 
-def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows at or above their partition's ``start_offset``, with the columns of ``starts``."""
-    rows = join_lookup(records, starts, ["partition_id"])
-    return rows.where(F.col("msg_offset") >= F.col("start_offset"))
-
-
 def trim(
     records: DataFrame,
     commits: DataFrame,
@@ -114,7 +107,8 @@ def trim(
     """
     limits = checkpointed(retention_limits(records, commits, group, retention_micros))
     output.store(from_offsets(records, limits).select(*RECORD.names).distinct(), "trimmed")
-    kept = join_lookup(output.scan(), limits, ["partition_id"]).groupBy("partition_id").agg(
+    written = join_lookup(output.scan(), limits, ["partition_id"])
+    kept = written.groupBy("partition_id").agg(
         F.count("*").alias("kept"),
         F.count_if(F.col("msg_offset") < F.col("age_limit")).alias("held_back"),
         F.min("msg_offset").alias("first_kept_offset"),
@@ -166,5 +160,6 @@ def rekey_by_id(
             "ts_type",
             origin_headers(),
         )
-        quarantine.store(numbered.where(F.col("target") == set_aside).select(*RECORD.names), "rekey")
+        without_id = numbered.where(F.col("target") == set_aside)
+        quarantine.store(without_id.select(*RECORD.names), "rekey")
         output.store(rekeyed, "rekey")

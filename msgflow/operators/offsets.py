@@ -1,14 +1,19 @@
 """A topic in offset order: arrival times, batch boundaries, lateness and holes."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_start
 from msgflow.functions.text import key_text
 from msgflow.operators import ordered
+from msgflow.operators.joins import fetch_if_small, join_salted
 from msgflow.operators.records import distinct_records
 from msgflow.sources.schemas import POSITION
 
+_FILTER_TERMS = 32
+
 
 def partition_bounds(records: DataFrame) -> DataFrame:
     """Each partition's ``begin_offset`` and its ``end_offset``, one past the last record."""
@@ -24,6 +29,30 @@ def time_span(records: DataFrame) -> tuple[int, int]:
     return first or 0, last or 0
 
 
+def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows at or above their partition's ``start_offset``, with the columns of ``starts``.
+
+    The starts also become a filter on the scan, so that Parquet skips the row groups before them.
+    """
+    small = fetch_if_small(starts)
+    if small is None:
+        rows = join_salted(records, starts, ["partition_id"])
+    else:
+        rows = records.where(_roughly_from(small)).join(F.broadcast(small), "partition_id")
+    return rows.where(F.col("msg_offset") >= F.col("start_offset"))
+
+
+def _roughly_from(starts: DataFrame) -> str:
+    """A condition of bounded length: where there are many partitions, neighbours share a term."""
+    known = sorted(starts.select("partition_id", "start_offset").dropna().collect())
+    terms = (
+        f"partition_id BETWEEN {band[0].partition_id} AND {band[-1].partition_id}"
+        f" AND msg_offset >= {min(start for _, start in band)}"
+        for band in batched(known, len(known) // _FILTER_TERMS + 1)
+    )
+    return " OR ".join(terms) or "false"
+
+
 def with_arrival(rows: DataFrame) -> DataFrame:
     """Add ``arrival``: the greatest message time in the partition up to and including the row.
 

@@ -127,7 +127,8 @@ def each_number(spans: DataFrame, name: str) -> DataFrame:
     first, last = F.col("first"), F.col("last")
     strides = spans.withColumn("first", F.explode(F.sequence(first, last, F.lit(_STRIDE))))
     numbers = F.sequence(first, F.least(first + (_STRIDE - 1), last))
-    return strides.repartition(*spans.columns).withColumn(name, F.explode(numbers)).drop(first, last)
+    dealt_out = strides.repartition(*spans.columns)
+    return dealt_out.withColumn(name, F.explode(numbers)).drop("first", "last")
 
 
 def trailing_sums(points: DataFrame, at: str, width: int, sums: Mapping[str, str]) -> DataFrame:

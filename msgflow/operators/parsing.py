@@ -5,7 +5,7 @@ repeated name takes its last value, and a payload that is no JSON object has no
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,16 +29,20 @@ def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add ``is_object``, ``is_plain`` and, for each ``column: name``, that field's JSON text."""
-    names, found = list(dict.fromkeys(columns.values())), F.col("_fields")
-    read = json_objects.fields(utf8_text("value"), names)
+    names, found = tuple(dict.fromkeys(columns.values())), F.col("_fields")
     rows = rows.withColumn("_fields", json_plain.cut(plain_text(), names))
-    rows = rows.withColumn("is_plain", json_plain.was_plain(found))
-    rows = with_fixed(rows, "_fields", F.when(F.col("is_plain"), found).otherwise(read))
-    fields = {
-        column: json_plain.null_if_absent(found[names.index(name)])
-        for column, name in columns.items()
-    }
-    return rows.withColumns({"is_object": found.isNotNull(), **fields}).drop("_fields")
+    rows = rows.withColumn("is_plain", json_plain.was_cut(found, names))
+    rows = with_fixed(rows, "_fields", _cut_or_read(names))
+    fields = {column: found[names.index(name)] for column, name in columns.items()}
+    present = {column: F.when(json != "", json) for column, json in fields.items()}
+    return rows.withColumns({"is_object": F.isnotnull(found), **present}).drop("_fields")
+
+
+# Cached because building this expression takes several hundred calls into the JVM.
+@cache
+def _cut_or_read(names: tuple[str, ...]) -> Column:
+    cut = json_plain.values(F.col("_fields"), names)
+    return F.when(F.col("is_plain"), cut).otherwise(json_objects.fields(utf8_text("value"), names))
 
 
 def with_typed(rows: DataFrame, **readers: Callable[[Column], Column]) -> DataFrame:
@@ -90,10 +94,11 @@ def with_status(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def with_members(rows: DataFrame) -> DataFrame:
     """Add ``members``: all fields as structs of ``name`` and ``json``, each name once."""
-    cut = json_objects.without_repeats(json_plain.members(plain_text()))
-    read = json_objects.members(utf8_text("value"))
-    found = F.when(F.col("is_plain"), cut).when(F.col("is_object"), read)
-    return with_fixed(with_fields(rows, {}), "members", found)
+    text, names = plain_text(), F.col("members")
+    rows = rows.withColumn("members", F.when(json_plain.is_plain(text), json_plain.all_names(text)))
+    cut = F.arrays_zip(names.alias("name"), json_plain.all_values(text).alias("json"))
+    found = F.when(F.size(F.array_distinct(names)) == F.array_size(names), cut)
+    return with_fixed(rows, "members", found.otherwise(json_objects.members(utf8_text("value"))))
 
 
 def plain_text() -> Column:
@@ -102,9 +107,9 @@ def plain_text() -> Column:
 
 
 def field_names() -> Column:
-    """For parsed rows: the top-level names in their order, repeated ones too; null for no object."""
+    """For parsed rows: the top-level names in order, repeated ones too; null for no object."""
     read = F.when(F.col("is_object"), F.json_object_keys(utf8_text("value")))
-    return F.when(F.col("is_plain"), json_plain.names(plain_text())).otherwise(read)
+    return F.when(F.col("is_plain"), json_plain.all_names(plain_text())).otherwise(read)
 
 
 def is_unreadable() -> Column:

@@ -50,7 +50,9 @@ def learn_centres(habits: DataFrame, profiles: int = 4, seed: int = 1) -> DataFr
             centres = [tuple(row) for row in points.select(*FEATURES).collect()]
         else:
             vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-            means = KMeans(k=profiles, weightCol="senders", seed=seed, maxIter=_MAX_STEPS, tol=_TOLERANCE)
+            means = KMeans(
+                k=profiles, weightCol="senders", seed=seed, maxIter=_MAX_STEPS, tol=_TOLERANCE
+            )
             found = [tuple(centre.tolist()) for centre in means.fit(vectors).clusterCenters()]
             centres = _settle(points, found, profiles)
     finally:
@@ -88,7 +90,8 @@ def _settle(points: DataFrame, centres: list[Point], profiles: int) -> list[Poin
         )
         means = [row[1:] for row in sorted(groups.collect())]
         if len(means) < profiles:
-            means.append(points.agg(F.max_by(F.array(*FEATURES), _nearest(means).distance)).first()[0])
+            worst_served = F.max_by(F.array(*FEATURES), _nearest(means).distance)
+            means.append(points.agg(worst_served).first()[0])
         elif max(map(math.dist, means, centres)) <= _TOLERANCE:
             return means
         centres = [tuple(mean) for mean in means]

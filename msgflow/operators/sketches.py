@@ -36,10 +36,11 @@ def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
 def size_percentiles(
     records: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
-    """Approximate percentiles of each topic's payload lengths, beside the exact count and maximum."""
+    """Approximate percentiles of each topic's payload lengths, with exact count and maximum."""
     length = F.octet_length("value").cast("long")
     fractions = [permille / 1000 for permille in permilles]
-    topics = records.dropna(subset="value").groupBy("topic").agg(
+    payloads = records.where(F.isnotnull("value"))
+    topics = payloads.groupBy("topic").agg(
         F.percentile_approx(length, fractions, _PERCENTILE_ACCURACY).alias("size_bytes"),
         F.count("*").alias("value_count"),
         F.max(length).alias("max_bytes"),
@@ -125,6 +126,6 @@ class IdFilter:
 
 
 def undelivered_ids(raw: DataFrame, delivered: IdFilter) -> DataFrame:
-    """The ids of a raw topic that are certainly not among the delivered, and when they were sent."""
+    """The ids of a raw topic that were certainly not delivered, and when they were sent."""
     sent = identified(raw).groupBy("message_id").agg(F.min("msg_ts").alias("first_sent_ts"))
     return delivered.absent(sent)

@@ -9,6 +9,7 @@ from msgflow.functions import json_objects, json_values
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_number
 from msgflow.operators import ordered, parsing
 from msgflow.operators.records import count_records, distinct_records
+from msgflow.sources.paths import work_folder
 from msgflow.sources.schemas import CORRUPT_FIELD, POSITION
 
 _LEVELS_PER_PASS = 4
@@ -40,7 +41,8 @@ def infer_schema(records: DataFrame) -> DataFrame:
         .when((kinds == "") | kinds.contains(","), "string")
         .otherwise(kinds)
     )
-    return per_field.select("field_name", common_type.alias("inferred_type"), *per_field.columns[1:])
+    name, *figures = per_field.columns
+    return per_field.select(name, common_type.alias("inferred_type"), *figures)
 
 
 def schema_drift(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> DataFrame:
@@ -78,23 +80,25 @@ def schema_drift(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> Data
         exclusive=True,
     )
     old_names = F.coalesce("previous.names", F.array().cast("array<string>"))
-    changed = (F.col("names") != old_names) | ~F.col("id_type").eqNullSafe(F.col("previous.id_type"))
+    old_type = F.col("previous.id_type")
+    changed = (F.col("names") != old_names) | ~F.col("id_type").eqNullSafe(old_type)
     return paired.where(changed).select(
         F.timestamp_micros(F.col("batch") * batch_micros).alias("batch_start"),
         "id_type",
-        F.col("previous.id_type").alias("previous_id_type"),
+        old_type.alias("previous_id_type"),
         F.array_join(F.array_except("names", old_names), ",").alias("added"),
         F.array_join(F.array_except(old_names, "names"), ",").alias("removed"),
     )
 
 
-def flatten(records: DataFrame, folder: str) -> DataFrame:
+def flatten(records: DataFrame) -> DataFrame:
     """One row per leaf of each record's payload, addressed by its JSON pointer (RFC 6901).
 
     Payloads that cannot be nested are flattened on the fly. The others are opened a few levels
-    per pass, without a shuffle, until nothing is left to open. Their nodes are written under
-    ``folder``, which must stay while the result is in use.
+    per pass, without a shuffle, until nothing is left to open. Each pass is written to the shared
+    checkpoint folder.
     """
+    folder = work_folder(records.sparkSession, "leaves")
     may_nest = parsing.plain_text().rlike(r"(?s).[\[{]")
     leaves = [_top_level(records.where(~may_nest))]
     nodes = _top_level(records.where(may_nest))

@@ -32,7 +32,8 @@ def learn_templates(
     it fills no more than ``dominant_share`` of them.
     """
     # Texts can be long, so the word rows refer to them and to their shapes by digest.
-    texts = patterns.select("pattern").distinct().select(
+    texts = patterns.select("pattern").distinct()
+    texts = texts.select(
         "pattern",
         F.unhex(F.sha2("pattern", 256)).alias("text_id"),
         F.split("pattern", _WORD).alias("separators"),
@@ -53,9 +54,10 @@ def learn_templates(
 
     members = words.join(families, "text_id")
     uses = members.groupBy("family", "place", "word").agg(F.count("*").alias("uses"))
+    is_dominated = F.max("uses") > F.sum("uses") * dominant_share
     places = uses.groupBy("family", "place").agg(
         (F.count("*") >= min_variants).alias("varies"),
-        F.when(F.max("uses") > F.sum("uses") * dominant_share, F.max_by("word", "uses")).alias("usual"),
+        F.when(is_dominated, F.max_by("word", "uses")).alias("usual"),
     )
     variable = (
         members.join(places, ["family", "place"])

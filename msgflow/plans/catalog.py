@@ -19,7 +19,19 @@ from msgflow.plans import (
     traffic,
 )
 
-_MODULES = (flow, relays, recovery, live, texts, payloads, storage, delivery, consumers, traffic, estimates)
+_MODULES = (
+    flow,
+    relays,
+    recovery,
+    live,
+    texts,
+    payloads,
+    storage,
+    delivery,
+    consumers,
+    traffic,
+    estimates,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

@@ -8,7 +8,8 @@ from msgflow.plans import sql_terms as sql
 
 
 def _commits_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.table(spark, data_dir, "offset_commits"), inputs.records(spark, data_dir, "inbound")
+    commits = inputs.table(spark, data_dir, "offset_commits")
+    return commits, inputs.records(spark, data_dir, "inbound")
 
 
 def group_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,8 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMIT_REWINDS_SQL = f"""
 WITH steps AS (
     SELECT group_id, partition_id, commit_ts, lag(committed_offset) OVER (
-            PARTITION BY group_id, partition_id ORDER BY commit_ts, committed_offset) AS rewound_from,
-        committed_offset AS rewound_to
+            PARTITION BY group_id, partition_id ORDER BY commit_ts, committed_offset)
+        AS rewound_from, committed_offset AS rewound_to
     FROM {sql.COMMITS})
 SELECT *, (SELECT count(DISTINCT msg_offset) FROM inbound_records r
     WHERE r.partition_id = s.partition_id AND msg_offset >= rewound_to

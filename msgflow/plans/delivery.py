@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from msgflow.operators import chains, delivery
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
-from msgflow.sources.paths import work_folder
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +19,8 @@ SELECT id AS message_id, coalesce(a, 0) AS sent, coalesce(b, 0) AS delivered,
     CASE WHEN b IS NULL THEN 'missing' WHEN a IS NULL THEN 'orphan' WHEN b < a THEN 'short'
         ELSE 'surplus' END AS status
 FROM (SELECT id, count(*) AS a FROM {sql.parsed(sql.records("upstream"))} GROUP BY id)
-FULL JOIN (SELECT id, count(*) AS b FROM {sql.parsed(sql.records("enriched"))} GROUP BY id) USING (id)
-WHERE id IS NOT NULL AND a IS DISTINCT FROM b
+FULL JOIN (SELECT id, count(*) AS b FROM {sql.parsed(sql.records("enriched"))} GROUP BY id)
+USING (id) WHERE id IS NOT NULL AND a IS DISTINCT FROM b
 """
 
 
@@ -51,7 +50,8 @@ ENRICH_LATENCY_SQL = f"""
 WITH ids AS (
     SELECT date_trunc('hour', sent) AS hour_start, epoch_us(arrived) - epoch_us(sent) AS latency
     FROM (SELECT id, min(msg_ts) AS sent FROM {sql.parsed(sql.rows("upstream"))} GROUP BY id)
-    LEFT JOIN (SELECT id, min(msg_ts) AS arrived FROM {sql.parsed(sql.rows("enriched"))} GROUP BY id)
+    LEFT JOIN (SELECT id, min(msg_ts) AS arrived
+        FROM {sql.parsed(sql.rows("enriched"))} GROUP BY id)
     USING (id) WHERE id IS NOT NULL)
 SELECT hour_start, messages, n AS delivered, rising[(n + 1) // 2] AS p50_us,
     rising[(95 * n + 99) // 100] AS p95_us, rising[n] AS max_us
@@ -83,7 +83,8 @@ SELECT msg_day, cause, count(*) AS row_count FROM (
     SELECT msg_ts::DATE AS msg_day, CASE
         WHEN row_number() OVER (PARTITION BY partition_id, msg_offset) > 1 THEN 'redelivered'
         WHEN id IS NULL THEN 'no_id'
-        WHEN rank() OVER (PARTITION BY id ORDER BY msg_ts, partition_id, msg_offset) = 1 THEN 'first'
+        WHEN rank() OVER (PARTITION BY id ORDER BY msg_ts, partition_id, msg_offset) = 1
+            THEN 'first'
         WHEN rank() OVER (PARTITION BY value ORDER BY msg_ts, partition_id, msg_offset) > 1
             THEN 'resent'
         ELSE 'id_reused' END AS cause
@@ -93,9 +94,8 @@ GROUP BY ALL
 
 
 def successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each enriched id, where its successor links end and after how many hops, or that they loop."""
-    links = chains.successor_links(inputs.records(spark, data_dir, "enriched"))
-    return chains.follow_links(links, work_folder(spark, "chains"))
+    """For each enriched id, where and after how many hops its successor links end, if they do."""
+    return chains.chain_ends(inputs.records(spark, data_dir, "enriched"))
 
 
 SUCCESSOR_CHAINS_SQL = f"""
@@ -108,5 +108,6 @@ ending AS (
     WHERE target IS NULL OR target NOT IN (SELECT id FROM links)
     UNION ALL
     SELECT links.id, end_id, hops + 1 FROM ending JOIN links ON links.target = ending.id)
-SELECT id AS message_id, end_id, hops, end_id IS NULL AS loops FROM links LEFT JOIN ending USING (id)
+SELECT id AS message_id, end_id, hops, end_id IS NULL AS loops
+FROM links LEFT JOIN ending USING (id)
 """

@@ -12,7 +12,8 @@ from msgflow.sources.paths import work_folder
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids of the inbound and enriched topics per day and overall, from stored sketches."""
-    daily = sketches.daily_id_sketches(inputs.several_topics(spark, data_dir, "inbound", "enriched"))
+    records = inputs.several_topics(spark, data_dir, "inbound", "enriched")
+    daily = sketches.daily_id_sketches(records)
     return sketches.distinct_id_estimates(stored(daily, work_folder(spark, "id-sketches")))
 
 

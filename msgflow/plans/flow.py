@@ -37,7 +37,8 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     with inputs.playback(spark, "enrich") as play:
         source = play.source(data_dir, "inbound")
         primary, manual = play.output("primary"), play.output("manual")
-        flow.start_enrich(source, [primary, FolderClientOutput(manual)], play.run).awaitTermination()
+        outputs = [primary, FolderClientOutput(manual)]
+        flow.start_enrich(source, outputs, play.run).awaitTermination()
     written = parsing.with_typed(
         inputs.stacked("sink", primary=primary.scan(), manual=manual.scan()),
         message_id=json_values.as_long,
@@ -54,7 +55,7 @@ WITH enriched AS (
     SELECT {sql.ENRICHED}, list_filter(
         coalesce([(names[i], vals[i]) FOR i IN range(1, len(names) + 1)
             IF NOT list_contains(names[i + 1:] || ['is_even', 'next_message_id'], names[i])], [])
-        || [('_corrupt_record', CASE WHEN doc IS NULL AND NOT blank THEN to_json(text)::VARCHAR END),
+        || [('_corrupt_record', if(doc IS NULL AND NOT blank, to_json(text)::VARCHAR, NULL)),
             ('is_even', is_even::VARCHAR), ('next_message_id', next_message_id::VARCHAR)],
         lambda f: f[2] <> 'null') AS fields
     FROM {sql.parsed(sql.rows("inbound"))})
@@ -73,8 +74,8 @@ def stream_enrich_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
     with inputs.playback(spark, "enrich-inferred") as play:
         source, output = play.source(data_dir, "inbound"), play.output("enriched")
         flow.start_enrich(source, [output], play.run, schema_mode="inferred").awaitTermination()
-    written = parsing.with_fields(output.scan(), {name: name for name in enrichment.ENRICHED_FIELDS})
-    return written.select(
+    fields = {name: name for name in enrichment.ENRICHED_FIELDS}
+    return parsing.with_fields(output.scan(), fields).select(
         json_values.kind(F.col("message_id")).alias("id_kind"),
         json_values.as_text(F.col("message_id")).alias("message_id"),
         json_values.as_boolean(F.col("is_even")).alias("is_even"),
@@ -103,8 +104,18 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.appended_messages(output.scan())
 
 
+def append_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The append job's output for the enriched topic's whole history, made in one batch.
+
+    It is stored as a table, so every reader sees the same random buckets.
+    """
+    derived = enrichment.derive_columns(inputs.records(spark, data_dir, "enriched"))
+    return stored(derived, work_folder(spark, "append-backfill"))
+
+
 _DERIVED = """CASE WHEN message_id % 10 >= 0 THEN factorial(abs(message_id % 10))::BIGINT END
-    AS mod_ten_fact, CASE is_even WHEN true THEN 'TrUe' WHEN false THEN 'FaLsE' END AS ind_even_up_low"""
+    AS mod_ten_fact,
+    CASE is_even WHEN true THEN 'TrUe' WHEN false THEN 'FaLsE' END AS ind_even_up_low"""
 
 # The append job's columns that do not depend on chance.
 APPEND_FIXED_COLUMNS_SQL = f"""
@@ -125,7 +136,8 @@ def parity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.parity_totals(inputs.records(spark, data_dir, "enriched"))
 
 
-_SNAPSHOT = """'{"even_counter":' || even_counter || ',"odd_counter":' || odd_counter || '}' AS value"""
+_SNAPSHOT = """'{"even_counter":' || even_counter || ',"odd_counter":' || odd_counter || '}'
+    AS value"""
 
 PARITY_TOTALS_SQL = f"""
 SELECT {sql.COUNTERS}, {_SNAPSHOT} FROM {sql.parsed(sql.rows("enriched"))} HAVING count(*) > 0
@@ -147,8 +159,9 @@ FROM {sql.parsed(sql.rows("enriched"))} GROUP BY 1
 
 
 def message_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals that the flow will reach for the inbound topic: enrich and count, fused in one pass."""
-    return enrichment.parity_totals(enrichment.enrich_declared(inputs.records(spark, data_dir, "inbound")))
+    """The totals that the flow will reach for the inbound topic: enrich and count in one pass."""
+    enriched = enrichment.enrich_declared(inputs.records(spark, data_dir, "inbound"))
+    return enrichment.parity_totals(enriched)
 
 
 MESSAGE_FLOW_TOTALS_SQL = f"""
@@ -170,7 +183,8 @@ def message_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = flow.last_snapshot(snapshots.scan()).first()
     even, odd = (totals.even_counter, totals.odd_counter) if totals else (0, 0)
     parity_total = F.when(F.col("is_even"), even).otherwise(odd).cast("long")
-    return flow.appended_messages(appended.scan()).drop("value").withColumn("parity_total", parity_total)
+    messages = flow.appended_messages(appended.scan())
+    return messages.drop("value").withColumn("parity_total", parity_total)
 
 
 # The whole flow's columns that do not depend on chance.

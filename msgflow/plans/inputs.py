@@ -74,11 +74,7 @@ class Playback:
         source = FolderTopic(self.spark, topic_path(data_dir, topic))
         files = len(source.scan().inputFiles())
         if files < BATCHES:
-            rows = source.read()
-            count = max(rows.count(), 1)
-            tasks = min(count // (BATCHES * _MIN_ROWS_PER_FILE) + 1, self.spark.sparkContext.defaultParallelism)
-            source = FolderTopic(self.spark, f"{self.scratch}/{topic}")
-            rows.write.option("maxRecordsPerFile", math.ceil(count / (BATCHES * tasks))).parquet(source.path)
+            source = _in_smaller_files(source, f"{self.scratch}/{topic}")
             files = len(source.scan().inputFiles())
         limit = max(math.ceil(files / BATCHES), self.run.batch_limit or 1)
         self.run = replace(self.run, batch_limit=limit)
@@ -95,13 +91,22 @@ class Playback:
         return FolderTopic(self.spark, self.path(name)).create()
 
 
+def _in_smaller_files(source: FolderTopic, path: str) -> FolderTopic:
+    """A copy of the topic with the same number of files for each batch, at most one per core."""
+    rows = source.read()
+    count, cores = max(rows.count(), 1), source.spark.sparkContext.defaultParallelism
+    files = BATCHES * min(count // (BATCHES * _MIN_ROWS_PER_FILE) + 1, cores)
+    rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(path)
+    return FolderTopic(source.spark, path)
+
+
 @contextmanager
 def playback(spark: SparkSession, purpose: str) -> Iterator[Playback]:
-    """A draining run from the earliest position. Outputs outlive the block; staged input does not."""
+    """A draining run from the earliest position. Outputs outlive the block, staged input not."""
     folder = work_folder(spark, purpose)
     run = StreamRun(f"{folder}/checkpoint", drain=True, start="earliest")
     with (
-        session.settings(spark, session.single_machine_defaults(spark)),
+        session.settings(spark, session.job_defaults(spark)),
         scratch_folder(spark, f"{purpose}-input") as scratch,
     ):
         yield Playback(spark, run, folder, scratch)

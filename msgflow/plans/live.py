@@ -1,4 +1,4 @@
-"""The stateful streaming jobs over stored topics. Each returns its table once the stream has ended."""
+"""The stateful streaming jobs over stored topics. Each returns its table at the stream's end."""
 
 from dataclasses import replace
 
@@ -73,7 +73,7 @@ GROUP BY 1
 
 
 def stream_bad_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of unreadable inbound messages over a sliding hour, with alerts where it is high."""
+    """The share of unreadable inbound messages over a sliding hour, with alerts if it is high."""
     with inputs.playback(spark, "alerts") as play:
         source = play.source(data_dir, "inbound")
         table = counters.alert_table(spark, play.path("windows"))
@@ -152,7 +152,8 @@ def stream_approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The exact numbers that the hot keys are estimates of.
 ROWS_PER_KEY_SQL = f"""
-SELECT key_text, count(*) AS row_count FROM {sql.rows("inbound")} WHERE key_text IS NOT NULL GROUP BY 1
+SELECT key_text, count(*) AS row_count FROM {sql.rows("inbound")}
+WHERE key_text IS NOT NULL GROUP BY 1
 """
 
 

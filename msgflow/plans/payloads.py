@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from msgflow.operators import parsing, quality, structure, templates
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
-from msgflow.sources.paths import work_folder
 
 EXTRACTED_FIELDS = ("is_even", "note", "meta", "tags")
 
@@ -36,7 +35,8 @@ WITH fields AS (
     FROM (SELECT *, unnest({_LAST_PLACES}) AS i FROM {sql.parsed(sql.records("inbound"))}))
 SELECT field_name,
     CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
-        WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS inferred_type,
+        WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+        ELSE 'string' END AS inferred_type,
     coalesce(string_agg(DISTINCT kind, ',' ORDER BY kind), '') AS kinds, count(*) AS records,
     count(*) FILTER (kind IS NULL) AS null_values, min(msg_ts) AS first_ts, max(msg_ts) AS last_ts
 FROM fields GROUP BY field_name
@@ -52,9 +52,10 @@ SCHEMA_DRIFT_BY_BATCH_SQL = f"""
 WITH batches AS (
     SELECT {sql.bucket("msg_ts", "10 seconds")} AS batch_start,
         list_sort(list_distinct(flatten(list(
-            CASE WHEN doc IS NULL AND NOT blank THEN ['_corrupt_record'] ELSE names END)))) AS fields,
+            if(doc IS NULL AND NOT blank, ['_corrupt_record'], names))))) AS fields,
         CASE WHEN count(id_kind) = 0 THEN 'absent' WHEN bool_and(id_kind = 'bigint') THEN 'bigint'
-            WHEN bool_and(id_kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS id_type
+            WHEN bool_and(id_kind IN ('bigint', 'double')) THEN 'double'
+            ELSE 'string' END AS id_type
     FROM (SELECT *, {sql.kind(sql.field("message_id"))} AS id_kind
         FROM {sql.parsed(sql.rows("inbound"))})
     GROUP BY 1),
@@ -71,7 +72,7 @@ FROM paired WHERE fields <> previous OR id_type IS DISTINCT FROM previous_id_typ
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every inbound record, so that any nested field can be queried."""
-    return structure.flatten(inputs.records(spark, data_dir, "inbound"), work_folder(spark, "leaves"))
+    return structure.flatten(inputs.records(spark, data_dir, "inbound"))
 
 
 FLATTEN_PAYLOADS_SQL = f"""

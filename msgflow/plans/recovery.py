@@ -44,7 +44,7 @@ def _later_half_sql(topic: str) -> str:
 
 
 def stream_copy_stop_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the inbound topic, stop halfway through a stop file, and copy the rest after a restart."""
+    """Copy half of the inbound topic, stop by a stop file, and copy the rest after a restart."""
     with inputs.playback(spark, "stop-file") as play:
         feed = play.feed(inputs.records(spark, data_dir, "inbound"), _any_of(2))
         output = play.output("copy")

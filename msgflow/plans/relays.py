@@ -23,11 +23,13 @@ def bounded_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.read().select(*POSITION, payload_text())
 
 
-BOUNDED_TOPIC_READ_SQL = f"SELECT partition_id, msg_offset, text AS value FROM {sql.rows('inbound')}"
+BOUNDED_TOPIC_READ_SQL = f"""
+SELECT partition_id, msg_offset, text AS value FROM {sql.rows("inbound")}
+"""
 
 
 def stream_rate_limited_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on the inbound topic in eight bounded batches; each record tells which brought it."""
+    """Catch up on the inbound topic in eight bounded batches; each record names its batch."""
     source = FolderTopic(spark, inputs.topic_path(data_dir, "inbound"))
     backlog = count_records(source.read(), []).first().records or 0
     limit = max(catch_up.RECORDS_PER_BATCH, -(-backlog // CATCH_UP_BATCHES))

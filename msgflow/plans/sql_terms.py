@@ -23,7 +23,7 @@ def field(name: str) -> str:
 
 
 def integer(json: str, sql_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({json}, '-?[0-9]+') THEN try_cast({json} AS {sql_type}) END"
+    return f"if(regexp_full_match({json}, '-?[0-9]+'), try_cast({json} AS {sql_type}), NULL)"
 
 
 def boolean(json: str) -> str:
@@ -98,5 +98,6 @@ DECLARED = f"""{integer(field("message_id"), "INTEGER")} AS message_id,
 ENRICHED = """id AS message_id, coalesce(id % 2 = 0, false) AS is_even,
     try_cast(id::HUGEINT + 1 AS BIGINT) AS next_message_id"""
 
-ENRICHED_JSON = """concat('{', '"message_id":' || id || ',', '"is_even":', coalesce(id % 2 = 0, false),
+ENRICHED_JSON = """concat('{', '"message_id":' || id || ',',
+    '"is_even":', coalesce(id % 2 = 0, false),
     ',"next_message_id":' || try_cast(id::HUGEINT + 1 AS BIGINT), '}')"""

@@ -27,7 +27,8 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         for delivery in range(2):
             feed.release(delivery)
             archive.append_stream(feed.topic.read_stream(play.run), play.run).awaitTermination()
-    return archive.read().select("msg_day", *POSITION, "msg_ts", "ts_type", key_text(), payload_text())
+    archived = archive.read()
+    return archived.select("msg_day", *POSITION, "msg_ts", "ts_type", key_text(), payload_text())
 
 
 STREAM_ARCHIVE_SQL = f"""
@@ -47,7 +48,8 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     before = archive.read()
     archive.compact()
     cell = ["msg_day", "partition_id"]
-    after = archive.read().groupBy(*cell).agg(
+    compacted = archive.read()
+    after = compacted.groupBy(*cell).agg(
         F.count("*").alias("rows_after"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
@@ -69,7 +71,7 @@ JOIN (
 
 
 def daily_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load daily totals from the lower half of each enriched partition, then catch up on the rest."""
+    """Load daily totals from the lower half of each enriched partition, then from the rest."""
     records = inputs.records(spark, data_dir, "enriched")
     offset = F.col("msg_offset")
     lower_half = join_lookup(records, partition_bounds(records), ["partition_id"]).where(
@@ -153,7 +155,8 @@ WITH aged AS (
 judged AS (
     SELECT *, NOT bool_or(recent) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS expired,
         expired AND coalesce(msg_offset < committed_offset, false) AS gone
-    FROM aged LEFT JOIN (FROM {sql.NEWEST_COMMITS} WHERE group_id = 'enricher') USING (partition_id))
+    FROM aged
+    LEFT JOIN (FROM {sql.NEWEST_COMMITS} WHERE group_id = 'enricher') USING (partition_id))
 SELECT partition_id, count(*) FILTER (gone) AS removed, count(*) FILTER (NOT gone) AS kept,
     count(*) FILTER (expired AND NOT gone) AS held_back,
     min(msg_offset) FILTER (NOT gone) AS first_kept_offset

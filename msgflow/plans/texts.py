@@ -36,6 +36,7 @@ ALTERNATE_CASE_SQL = """
 SELECT phrase_id, array_to_string(list_transform(regexp_extract_all(my_col, '(?s).'),
     lambda letter, n: CASE WHEN n % 2 = 1
         THEN CASE letter WHEN 'ß' THEN 'SS' WHEN 'ﬁ' THEN 'FI' ELSE upper(letter) END
-        ELSE CASE letter WHEN 'İ' THEN 'i' || chr(775) ELSE lower(letter) END END), '') AS alternated
+        ELSE CASE letter WHEN 'İ' THEN 'i' || chr(775) ELSE lower(letter) END END), '')
+    AS alternated
 FROM phrases
 """

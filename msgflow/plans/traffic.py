@@ -98,14 +98,16 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 _HOURLY_COUNTS = f"""(
     WITH hours AS (SELECT date_trunc('hour', msg_ts) AS seen FROM {sql.records("inbound")})
     SELECT hour_start, count(seen) AS records
-    FROM (SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 HOUR)) AS hour_start FROM hours)
+    FROM (SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 HOUR)) AS hour_start
+        FROM hours)
     LEFT JOIN hours ON seen = hour_start GROUP BY hour_start)"""
 
 TRAFFIC_ANOMALIES_SQL = f"""
 SELECT *, CASE WHEN records - usual > 4 * greatest(spread, 1) THEN 'surge'
     WHEN usual - records > 4 * greatest(spread, 1) THEN 'drop' ELSE 'normal' END AS verdict
 FROM (SELECT *, median(abs(records - usual)) OVER (PARTITION BY hour(hour_start)) AS spread
-FROM (SELECT *, median(records) OVER (PARTITION BY hour(hour_start)) AS usual FROM {_HOURLY_COUNTS}))
+FROM (SELECT *, median(records) OVER (PARTITION BY hour(hour_start)) AS usual
+FROM {_HOURLY_COUNTS}))
 """
 
 

@@ -5,9 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_PLAIN_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Spark's default, INT96, is slower to write and has no statistics that would let readers skip.
+_EVERYWHERE = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# State per sender or id outgrows an executor's heap, where Spark keeps it by default.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# The default checkpoint writer starts a shell for every rename on a local disk.
+_ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @contextmanager
@@ -31,16 +45,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
-    """Streaming settings for a local session, as far as the user has not chosen them.
-
-    State stores are not coalesced like other shuffles, so Spark's 200 partitions would mean 200
-    state files per batch; and its default checkpoint writer starts a shell for every rename on a
-    local disk. On a cluster nothing is changed.
-    """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
-    }
-    unset = (name for name in defaults if is_local(spark) and spark.conf.get(name, None) is None)
-    return {name: defaults[name] for name in unset}
+def job_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that suit these jobs, as far as the user has not chosen them."""
+    if is_local(spark):
+        # State is not coalesced like other shuffles: 200 partitions would be 200 files per batch.
+        partitions = str(spark.sparkContext.defaultParallelism)
+        wanted = {**_EVERYWHERE, **_ON_ONE_MACHINE, "spark.sql.shuffle.partitions": partitions}
+    else:
+        wanted = {**_EVERYWHERE, **_ON_A_CLUSTER}
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}

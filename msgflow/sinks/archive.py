@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.clock import message_day
 from msgflow.operators.joins import join_lookup
+from msgflow.operators.records import count_records
 from msgflow.sinks.segments import Segment, SegmentFolder
 from msgflow.sources.paths import SharedPath
 from msgflow.sources.schemas import POSITION, RECORD, schema_of
@@ -113,8 +114,9 @@ class Archive:
             .parquet(segment.path)
         )
 
-        expected = rows.select("msg_day", *POSITION).distinct().groupBy("msg_day").count()
-        written = self.spark.read.schema(RECORD).parquet(segment.path).groupBy(message_day()).count()
+        expected = count_records(rows, ["msg_day"])
+        new_files = self.spark.read.schema(RECORD).parquet(segment.path)
+        written = new_files.groupBy(message_day()).count()
         if dict(expected.collect()) != dict(written.collect()):
             raise CompactionMismatch(f"record counts per day differ in {segment.path}")
         SharedPath(self.spark, f"{segment.path}/{_REPLACED}").write_json(old_files)

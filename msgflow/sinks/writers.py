@@ -1,5 +1,6 @@
 """Outputs written by user code, with one client for each partition of a batch."""
 
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
@@ -81,7 +82,8 @@ class RecordFileWriter:
     """A :class:`PartitionWriter` that fills one Parquet file of topic records."""
 
     def __init__(self, folder: str, topic: str, first_offset: int, partition_id: int):
-        self._files, folder = FileSystem.from_uri(folder.removeprefix("file:"))
+        address = re.sub("^s3a:", "s3:", folder).removeprefix("file:")
+        self._files, folder = FileSystem.from_uri(address)
         self._files.create_dir(folder)
         # Attempts write under hidden names and finish under one name, so a retry adds no file.
         self._draft = f"{folder}/_{uuid.uuid4().hex}"
@@ -114,7 +116,9 @@ class RecordFileWriter:
 class FolderClientOutput:
     """An output that fills a folder topic through partition writers, exactly once per label."""
 
-    def __init__(self, topic: FolderTopic, writer: Callable[..., PartitionWriter] = RecordFileWriter):
+    def __init__(
+        self, topic: FolderTopic, writer: Callable[..., PartitionWriter] = RecordFileWriter
+    ):
         self._topic = topic
         self._writer = writer
 

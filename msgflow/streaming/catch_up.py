@@ -2,15 +2,16 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.clock import floor_div
 from msgflow.functions.text import payload_text
-from msgflow.operators.ordered import number_rows
+from msgflow.operators import ordered
+from msgflow.operators.joins import join_lookup
+from msgflow.operators.records import count_records
 from msgflow.sinks.tables import AppendTable
-from msgflow.sources.paths import scratch_folder
 from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import ORIGIN, KafkaTopic, Topic
 from msgflow.streaming.feed import Feed
@@ -40,14 +41,27 @@ def catch_up(
 
     pages = Feed(source.spark, run.state_path("pages"))
     if not pages.is_loaded():
-        with scratch_folder(source.spark, "pages") as scratch:
-            numbered = number_rows(
-                source.read().distinct(), "place", keys=[], order=POSITION, scratch=f"{scratch}/sorted"
-            )
-            pages.load(numbered, floor_div(F.col("place"), limit))
+        pages.load(_in_reading_order(source.read()), floor_div(F.col("place"), limit))
     pages.play_to(_start_reading(pages.topic, output, replace(run, drain=False, batch_limit=None)))
 
 
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    """Each record once, with its ``place`` from 0 by partition and then by offset."""
+    through = F.sum("records").over(Window.orderBy("partition_id"))
+    partitions = count_records(rows, ["partition_id"]).select(
+        "partition_id", (through - F.col("records")).alias("first_place")
+    )
+    ranked = ordered.running(
+        rows.distinct(),
+        {"rank": ordered.total(F.lit(1))},
+        keys=["partition_id"],
+        order=F.col("msg_offset"),
+        block_bits=ordered.OFFSET_BLOCK_BITS,
+    )
+    place = F.col("first_place") + F.col("rank") - 1
+    return join_lookup(ranked, partitions, ["partition_id"]).withColumn("place", place)
+
+
 def _start_reading(source: Topic, output: AppendTable, run: StreamRun) -> StreamingQuery:
     def handle(batch: DataFrame, label: str) -> None:
         output.append(batch.withColumn("batch_no", F.lit(batch_number(label)).cast("long")), label)

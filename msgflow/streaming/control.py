@@ -31,7 +31,9 @@ def still_running(queries: Sequence[StreamingQuery]) -> list[StreamingQuery]:
 
 
 def supervise(
-    queries: Sequence[StreamingQuery], *stop_requests: StopRequest, poll_seconds: float = POLL_SECONDS
+    queries: Sequence[StreamingQuery],
+    *stop_requests: StopRequest,
+    poll_seconds: float = POLL_SECONDS,
 ) -> None:
     """Wait until all queries have ended or a stop is requested; a failed query raises its error.
 

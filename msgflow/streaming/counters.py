@@ -39,7 +39,10 @@ def start_unique_counts(source: Topic, output: Topic, run: StreamRun) -> Streami
     )
 
     def publish(state: DataFrame, label: str) -> bool:
-        totals = state.agg(*(F.sum(F.bit_count(kind)).alias(f"{kind}_counter") for kind in ("even", "odd")))
+        totals = state.agg(
+            F.sum(F.bit_count("even")).alias("even_counter"),
+            F.sum(F.bit_count("odd")).alias("odd_counter"),
+        )
         return output.publish(totals.dropna().select(json_message("*")), label)
 
     return run.write_batches(words, publish, mode="complete")
@@ -55,7 +58,8 @@ def start_minute_counts(source: Topic, table: KeyedTable, run: StreamRun) -> Str
     """Keep even, odd and unflagged rows per minute. Late rows correct their minute, however old."""
     rows = parsing.with_flag(source.read_stream(run))
     minutes = rows.groupBy(bucket_start("msg_ts", MINUTE).alias("window_start"))
-    return run.write_batches(minutes.agg(*parity_counters(F.col("flag"))), table.upsert, mode="update")
+    counts = minutes.agg(*parity_counters(F.col("flag")))
+    return run.write_batches(counts, table.upsert, mode="update")
 
 
 def closed_hour_table(spark: SparkSession, path: str) -> AppendTable:

@@ -7,7 +7,7 @@
 """
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -39,20 +39,19 @@ def start_enrich(
     A batch is computed once, and progress is stored only after the last output has it. After a
     crash the batch is offered to all of them again, under the same label.
     """
-    enrich = SCHEMA_MODES[schema_mode]
+    enrich, per_batch = SCHEMA_MODES[schema_mode], schema_mode == "inferred"
     run = run.with_defaults(interval=ENRICH_INTERVAL)
 
     def handle(batch: DataFrame, label: str) -> None:
         if batch.isEmpty():
             return
-        if len(outputs) == 1:
-            outputs[0].publish(enrich(batch), label)
-            return
-        with computed_once(enrich(batch)) as messages:
+        messages = enrich(batch) if per_batch else batch
+        with computed_once(messages) if len(outputs) > 1 else nullcontext():
             for output in outputs:
                 output.publish(messages, label)
 
-    return run.each_batch(source.read_stream(run).select("value"), handle)
+    payloads = source.read_stream(run).select("value")
+    return run.each_batch(payloads if per_batch else enrich(payloads), handle)
 
 
 def start_append(source: Topic, output: Topic, run: StreamRun) -> StreamingQuery:
@@ -75,7 +74,7 @@ def appended_messages(records: DataFrame) -> DataFrame:
 
 def last_snapshot(records: DataFrame) -> DataFrame:
     """The newest totals in a count job's output; no row before its first batch."""
-    newest = records.orderBy(F.desc("msg_offset")).limit(1).select(payload_text())
+    newest = records.orderBy(F.desc("msg_ts"), F.desc("msg_offset")).limit(1).select(payload_text())
     counters = F.from_json("value", "even_counter bigint, odd_counter bigint")
     return newest.select(F.inline(F.array(counters)), "value")
 
@@ -102,9 +101,10 @@ def run_flow(
 
         enrich_run = replace(run, checkpoint=f"{run.checkpoint}/enrich")
         writer = stopped_at_exit(start_enrich(source, [enriched], enrich_run))
+        append_run, count_run = (StreamRun(f"{run.checkpoint}/{n}") for n in ("append", "count"))
         readers = [
-            stopped_at_exit(start_append(enriched, appended, StreamRun(f"{run.checkpoint}/append"))),
-            stopped_at_exit(start_counts(enriched, snapshots, StreamRun(f"{run.checkpoint}/count"))),
+            stopped_at_exit(start_append(enriched, appended, append_run)),
+            stopped_at_exit(start_counts(enriched, snapshots, count_run)),
         ]
 
         def drained() -> bool:

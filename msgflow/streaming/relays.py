@@ -46,7 +46,9 @@ def start_copy(
     return output.publish_stream(source.read_stream(run).select(*columns), run)
 
 
-def start_fan_out(source: Topic, files: AppendTable, output: Topic, run: StreamRun) -> StreamingQuery:
+def start_fan_out(
+    source: Topic, files: AppendTable, output: Topic, run: StreamRun
+) -> StreamingQuery:
     """Deliver every payload both to a Parquet table and to a topic, reading each batch once."""
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -68,7 +70,8 @@ def start_routing(source: Topic, outputs: Mapping[str, Topic], run: StreamRun) -
                 output.publish(batch.where(F.col("route") == route), label)
 
     flagged = with_flag(source.read_stream(run))
-    return run.each_batch(flagged.select(parity_name(F.col("flag")).alias("route"), "value"), handle)
+    routed = flagged.select(parity_name(F.col("flag")).alias("route"), "value")
+    return run.each_batch(routed, handle)
 
 
 def start_validation(
@@ -84,4 +87,5 @@ def start_validation(
 
     raw_text = F.when(~accepted, utf8_text("value")).alias("raw_text")
     checked = with_status(source.read_stream(run), ENRICHED_PAYLOAD)
-    return run.each_batch(checked.select(*POSITION, "status", *ENRICHED_PAYLOAD.names, raw_text), handle)
+    verdicts = checked.select(*POSITION, "status", *ENRICHED_PAYLOAD.names, raw_text)
+    return run.each_batch(verdicts, handle)

@@ -22,7 +22,9 @@ def _keyed_rows(source: Topic, run: StreamRun) -> DataFrame:
 
 def latest_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_latest_by_key` keeps."""
-    schema = "partition_id bigint, key_text string, msg_offset bigint, msg_ts timestamp, value string"
+    schema = (
+        "partition_id bigint, key_text string, msg_offset bigint, msg_ts timestamp, value string"
+    )
     return KeyedTable(spark, path, schema, ["partition_id", "key_text"])
 
 
@@ -43,7 +45,9 @@ def start_latest_by_key(source: Topic, table: KeyedTable, run: StreamRun) -> Str
 
 def progress_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_sender_progress` keeps; read it with :func:`with_silence`."""
-    schema = "key_text string, row_count bigint, last_ts timestamp, highest_id bigint, last_id bigint"
+    schema = (
+        "key_text string, row_count bigint, last_ts timestamp, highest_id bigint, last_id bigint"
+    )
     return KeyedTable(spark, path, schema, ["key_text"])
 
 
@@ -53,7 +57,8 @@ def start_sender_progress(source: Topic, table: KeyedTable, run: StreamRun) -> S
     Keyless rows are kept under the null key, because they too move the stream's clock.
     """
     recency = F.when(F.col("message_id").isNotNull(), F.struct("msg_ts", *POSITION))
-    senders = with_id(source.read_stream(run)).groupBy(key_text()).agg(
+    rows = with_id(source.read_stream(run))
+    senders = rows.groupBy(key_text()).agg(
         F.count("*").alias("row_count"),
         F.max("msg_ts").alias("last_ts"),
         F.max("message_id").alias("highest_id"),
@@ -74,7 +79,10 @@ def with_silence(progress: DataFrame, silence_micros: int = DAY) -> DataFrame:
 
 def burst_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_sender_bursts` keeps."""
-    schema = "key_text string, first_ts timestamp, last_ts timestamp, row_count bigint, value_bytes bigint"
+    schema = (
+        "key_text string, first_ts timestamp, last_ts timestamp, "
+        "row_count bigint, value_bytes bigint"
+    )
     return KeyedTable(spark, path, schema, ["key_text", "first_ts"])
 
 
@@ -109,9 +117,10 @@ def _changed_bursts(fresh: DataFrame, table: KeyedTable, gap_micros: int) -> Dat
     reach = fresh.groupBy(F.col("key_text").alias("sender")).agg(
         (F.min(first) - gap_micros).alias("since"), (F.max(last) + gap_micros).alias("until")
     )
-    in_reach = (F.col("key_text") == F.col("sender")) & (last >= F.col("since")) & (first <= F.col("until"))
+    overlaps = (last >= F.col("since")) & (first <= F.col("until"))
+    in_reach = (F.col("key_text") == F.col("sender")) & overlaps
     nearby = table.read(lambda stored: stored.join(reach, in_reach, "left_semi"))
-    pieces = fresh.withColumn("is_new", F.lit(True)).union(nearby.withColumn("is_new", F.lit(False)))
+    pieces = fresh.withColumn("is_new", F.lit(True)).union(nearby.select("*", F.lit(False)))
 
     # Of pieces that start together the stored one comes first and so stands for the burst.
     in_time = Window.partitionBy("key_text").orderBy("first_ts", "is_new")
@@ -153,7 +162,8 @@ def start_hot_keys(
     def handle(batch: DataFrame, label: str) -> None:
         # The null key counts all rows; it leads the ranking and is never reduced.
         counts = batch.rollup("key_text").agg(F.count("*").alias("estimated_rows"))
-        merged = counts.union(summary.read()).groupBy("key_text").agg(F.sum("estimated_rows").alias("rows"))
+        both = counts.union(summary.read())
+        merged = both.groupBy("key_text").agg(F.sum("estimated_rows").alias("rows"))
         top = dict(merged.orderBy(F.desc("rows"), "key_text").limit(counters + 2).collect())
         seen = top.pop(None, 0)
         cut = min(top.values()) if len(top) > counters else 0

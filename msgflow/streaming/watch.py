@@ -35,8 +35,8 @@ def start_delivery_watch(
     log = AppendTable(raw.spark, run.state_path("events"), events.schema)
     cell = ["message_id", "slot"]
 
-    def handle(batch: DataFrame, label: str) -> None:
-        with computed_once(batch):
+    def handle(rows: DataFrame, label: str) -> None:
+        with computed_once(rows.distinct()) as batch:
             first, last = batch.agg(F.min("micros"), F.max("micros")).first()
             if first is None:
                 return

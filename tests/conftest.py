@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")
-    with session.settings(spark, session.single_machine_defaults(spark)):
+    with session.settings(spark, session.job_defaults(spark)):
         yield spark
     spark.stop()
 

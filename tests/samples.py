@@ -78,10 +78,12 @@ ODD_PAYLOADS = [
     '{"message_id": 23, "message_id": null}',
     '{"message_id": 23, "message_id": "x"}',
     '{"message_id": "x", "is_even": true, "message_id": 24, "is_even": null}',
-    '{"message_id": 25, "is_even": true, "is_even": 7, "next_message_id": 26, "next_message_id": 1.5}',
+    '{"message_id": 25, "is_even": true, "is_even": 7,'
+    + ' "next_message_id": 26, "next_message_id": 1.5}',
     '{"message_id": 26, "_corrupt_record": 5}',
     '{"_corrupt_record": "earlier", "is_even": false}',
-    '{"message_id": 9223372036854775808, "next_message_id": -123456789012345678901234567890123456789012}',
+    '{"message_id": 9223372036854775808,'
+    + ' "next_message_id": -123456789012345678901234567890123456789012}',
     '{"message_id": 27, "": {"": [[], {}, [[null]]]}, "a/b~c": "[not nested]", "q\\" ": "{x}"}',
     '{"message_id": 28, "meta": {"z": 1, "a": [true, "x y", 2.5], "z": {"k": "é"}}, "tags": [ ]}',
     '{"message_id": 29, "deep": ' + '[{"d": ' * 9 + '"bottom"' + "}]" * 9 + "}",
@@ -89,7 +91,10 @@ ODD_PAYLOADS = [
     '{"message_id": 31, "amount": 3, "note": "' + 'long \\" ' * 20_000 + '"}',
 ]
 
-ODD_FLAGS = [True, False, "true", "FALSE", " t ", "\tNo\n", "y", "f", 1, 0, "1", 1.0, 2, "", "unsure", {}]
+ODD_FLAGS = [
+    *(True, False, "true", "FALSE", " t ", "\tNo\n", "y", "f", 1, 0, "1"),
+    *(1.0, 2, "", "unsure", {}),
+]
 
 EXTREME_IDS = [
     *(0, -1, -13, -20),
@@ -100,7 +105,10 @@ EXTREME_IDS = [
 
 KEYS = [None, None, "hot", "hot", "hot", "", " ", "Hot", "hot ", "ключ", "🙂", "￿", "rare"]
 
-PHRASES = [None, "", " ", "null", "true", "FALSE", "straße", "ßßß", "a😀bc", "ΣΣ ΟΣ", "İİıı", "ﬁﬁ", "a\nb'\"c"]
+PHRASES = [
+    *(None, "", " ", "null", "true", "FALSE"),
+    *("straße", "ßßß", "a😀bc", "ΣΣ ΟΣ", "İİıı", "ﬁﬁ", "a\nb'\"c"),
+]
 
 TABLE_SCHEMAS = {
     **{f"{name}_records": schemas.RECORD for name in ("inbound", "upstream", "enriched", "mirror")},
@@ -133,7 +141,9 @@ def numbered(ids: Iterable[int]) -> list[tuple]:
 
 def enriched(ids: Iterable[int]) -> list[tuple]:
     """Correctly enriched messages with the given ids."""
-    return [record(n, {"message_id": n, "is_even": n % 2 == 0, "next_message_id": n + 1}) for n in ids]
+    return [
+        record(n, {"message_id": n, "is_even": n % 2 == 0, "next_message_id": n + 1}) for n in ids
+    ]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -150,7 +160,8 @@ def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """A data folder with the given rows; the tables that are not named are empty."""
     for name, schema in TABLE_SCHEMAS.items():
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -164,7 +175,8 @@ def _moment(chance: random.Random, progress: float) -> float:
 def _payload(chance: random.Random, is_enriched: bool):
     if chance.random() < 0.1:
         return chance.choice(ODD_PAYLOADS[:-1])
-    number = chance.choice([0, chance.randrange(90), chance.randrange(90), chance.choice(EXTREME_IDS)])
+    ordinary = [0, chance.randrange(90), chance.randrange(90)]
+    number = chance.choice([*ordinary, chance.choice(EXTREME_IDS)])
     if not is_enriched:
         return {"message_id": number, **({"revised": True} if chance.random() < 0.2 else {})}
     flag = chance.choice(ODD_FLAGS) if chance.random() < 0.3 else number % 2 == 0

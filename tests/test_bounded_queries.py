@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 from statistics import fmean
 
 from msgflow.plans import estimates, flow, live, payloads, traffic
@@ -20,7 +21,7 @@ def test_distinct_ids_are_within_five_percent(spark, data_dir):
 def test_payload_sizes_have_the_right_rank(spark, data_dir):
     found = rows_of(estimates.approx_payload_sizes(spark, data_dir))
     sizes = dict(rows_of(run_sql(estimates.PAYLOAD_SIZES_SQL, data_dir)))
-    assert [row[:2] for row in found] == [(topic, p) for topic in sizes for p in (500, 900, 990, 999)]
+    assert [row[:2] for row in found] == list(product(sizes, (500, 900, 990, 999)))
     for topic, permille, size, count, largest in found:
         assert (count, largest) == (len(sizes[topic]), sizes[topic][-1])
         lowest, highest = bisect_left(sizes[topic], size) + 1, bisect_right(sizes[topic], size)
@@ -60,7 +61,8 @@ def test_closed_hours_hold_every_timely_row(spark, data_dir):
     bounds = {row[0]: row[1:] for row in rows_of(run_sql(live.CLOSED_WINDOW_BOUNDS_SQL, data_dir))}
     hours = [row[0] for row in found]
     assert len(hours) == len(set(hours))
-    assert {hour for hour, (at_least, _, due) in bounds.items() if due and at_least[0]} <= set(hours)
+    required = {hour for hour, (at_least, _, due) in bounds.items() if due and at_least[0]}
+    assert required <= set(hours)
     for hour, *counts in found:
         at_least, at_most, _ = bounds[hour]
         assert all(low <= n <= high for low, n, high in zip(at_least, counts, at_most, strict=True))

@@ -34,13 +34,15 @@ def test_enriched_messages_match_their_sql_as_json(spark, data_dir):
             (*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows_of(result)
         )
 
-    result, expected = flow.stream_enrich(spark, data_dir), run_sql(flow.STREAM_ENRICH_SQL, data_dir)
+    result = flow.stream_enrich(spark, data_dir)
+    expected = run_sql(flow.STREAM_ENRICH_SQL, data_dir)
     assert result.columns == expected.column_names
     assert normalised(result) == normalised(expected)
 
 
-def test_appended_messages_match_their_sql_and_their_own_json(spark, data_dir):
-    result = flow.stream_append(spark, data_dir)
+@pytest.mark.parametrize("query", [flow.stream_append, flow.append_backfill])
+def test_appended_messages_match_their_sql_and_their_own_json(spark, data_dir, query):
+    result = query(spark, data_dir)
     assert_matches_sql(result.drop("rand_value", "value"), flow.APPEND_FIXED_COLUMNS_SQL, data_dir)
     for row in result.collect():
         fields = {name: row[name] for name in result.columns[:-1] if row[name] is not None}
