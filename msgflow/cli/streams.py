@@ -23,6 +23,7 @@ from msgflow.cli.commands import (
     topic,
 )
 from msgflow.sinks.archive import Archive
+from msgflow.sinks.tables import open_snapshot
 from msgflow.sinks.writers import ClientOutput
 from msgflow.sources.topics import open_topic
 from msgflow.streaming import catch_up, counters, flow, relays, senders, watch
@@ -54,6 +55,8 @@ _TABLES = {
     "bursts": senders.burst_table,
     "hot-keys": senders.hot_key_table,
     "watch": watch.answer_table,
+    "archive": Archive,
+    "snapshot": open_snapshot,
 }
 
 Start = Callable[[SparkSession, Namespace, StreamRun], StreamingQuery]
@@ -207,6 +210,6 @@ def read_backlog(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add("show", option("kind", "job that keeps it", choices=list(_TABLES)), TABLE, *RESULT)
 def show_table(spark: SparkSession, args: Namespace) -> None:
-    """Read the table of a streaming job, which may be running."""
+    """Read a job's table, even while it runs; those of batch jobs are of the kind `snapshot`."""
     rows = _TABLES[args.kind](spark, args.table).read()
     present(senders.with_silence(rows) if args.kind == "progress" else rows, args)

@@ -66,6 +66,14 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def open_snapshot(spark: SparkSession, path: str) -> SnapshotTable:
+    """An existing :class:`SnapshotTable`, under the schema of its newest write."""
+    segments = SegmentFolder(spark, path).segments()
+    if not segments:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return SnapshotTable(spark, path, spark.read.parquet(segments[-1].path).schema)
+
+
 class KeyedTable(_Table):
     """A table with one row per key, changed by upserts and deletes.
 

@@ -169,6 +169,8 @@ class KafkaTopic(Topic):
     ``minPartitions``, which splits a heavy Kafka partition over several tasks.
     """
 
+    FORMAT = "kafka"
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
     ):
@@ -177,13 +179,13 @@ class KafkaTopic(Topic):
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(
+        reader = self.spark.read.format(self.FORMAT).options(
             **self._options, subscribe=self.name, startingOffsets="earliest", endingOffsets="latest"
         )
         return self._as_records(reader.load())
 
     def read_stream(self, run: StreamRun) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(
+        reader = self.spark.readStream.format(self.FORMAT).options(
             **self._options, subscribe=self.name, startingOffsets=run.start or "earliest"
         )
         if run.batch_limit:
@@ -191,14 +193,14 @@ class KafkaTopic(Topic):
         return self._as_records(reader.load())
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
-        writer = self._as_kafka_rows(messages).write.format("kafka").mode("append")
+        writer = self._as_kafka_rows(messages).write.format(self.FORMAT).mode("append")
         writer.options(**self._options, topic=self.name).save()
         return True
 
     def publish_stream(
         self, messages: DataFrame, run: StreamRun, mode: str = "append"
     ) -> StreamingQuery:
-        writer = self._as_kafka_rows(messages).writeStream.format("kafka").outputMode(mode)
+        writer = self._as_kafka_rows(messages).writeStream.format(self.FORMAT).outputMode(mode)
         return run.launch(writer.options(**self._options, topic=self.name))
 
     @staticmethod

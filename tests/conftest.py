@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from msgflow import session
+from msgflow.sources.topics import FolderTopic
+from msgflow.streaming.runs import StreamRun
 from tests import samples
 
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -48,6 +51,18 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def new_topic(spark, tmp_path):
+    """Makes an empty folder topic of the given name."""
+    return lambda name: FolderTopic(spark, str(tmp_path / name)).create()
+
+
+@pytest.fixture
+def run(tmp_path):
+    """A run that takes one file per batch and stops when it has caught up."""
+    return StreamRun(str(tmp_path / "checkpoint"), drain=True, start="earliest", batch_limit=1)
+
+
 @pytest.fixture(autouse=True)
 def no_query_left_running():
     yield

@@ -156,6 +156,15 @@ def deliver(topic: FolderTopic, rows: Iterable[tuple]) -> FolderTopic:
     return topic
 
 
+def payloads_of(topic: FolderTopic) -> list[dict]:
+    """The JSON messages of a topic, in offset order."""
+    return [json.loads(row.value) for row in topic.scan().orderBy("msg_offset").collect()]
+
+
+def ids_of(topic: FolderTopic) -> list[int]:
+    return sorted(message["message_id"] for message in payloads_of(topic))
+
+
 def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """A data folder with the given rows; the tables that are not named are empty."""
     for name, schema in TABLE_SCHEMAS.items():
