@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("msgflow").setLevel(logging.INFO)
+    # This only takes effect where the job starts Spark itself, not under spark-submit.
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     spark = SparkSession.builder.appName(f"msgflow {args.job}").getOrCreate()
     with session.settings(spark, session.job_defaults(spark)):
         args.execute(spark, args)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.functions.clock import HOUR, MINUTE, bucket_start, floor_div, message_day
+from msgflow.functions.clock import HOUR, MINUTE, bucket_start, message_day
 from msgflow.functions.text import payload_text
 from msgflow.operators import ordered
+from msgflow.operators.joins import FREQUENT_ROWS, split_frequent
 from msgflow.operators.parsing import identified, with_id
 from msgflow.operators.records import count_records, distinct_records
 from msgflow.sources.schemas import POSITION
@@ -138,32 +139,52 @@ def delivery_events(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     return rows.select("is_raw", *POSITION, "message_id", F.unix_micros("msg_ts").alias("micros"))
 
 
-def in_slots(events: DataFrame, deadline: int = DELIVERY_DEADLINE) -> DataFrame:
-    """Put :func:`delivery_events` into time slots one deadline wide, as ``slot``.
+def match_deliveries(
+    events: DataFrame,
+    ids: DataFrame,
+    deadline: int = DELIVERY_DEADLINE,
+    frequent_rows: int = FREQUENT_ROWS,
+) -> DataFrame:
+    """The raw :func:`delivery_events`, with how many deliveries met the deadline, and the first.
 
-    A delivery is also put into the slot before its own, so a raw record finds everything that
-    answers it under its own id and slot, and a frequent id is spread over time.
+    The result covers at least the given ``ids``. Sendings and deliveries are never paired: walking
+    back in time, a sending is answered by the deliveries seen so far, less those that came late.
     """
-    own = floor_div(F.col("micros"), deadline)
-    slots = F.when(F.col("is_raw"), F.array(own)).otherwise(F.array(own - 1, own))
-    return events.withColumn("slot", F.explode(slots))
+    rare, frequent = split_frequent(events, "message_id", frequent_rows)
+    wanted = rare.join(ids.select("message_id").distinct(), "message_id", "left_semi")
+    matched = _match_per_id(wanted, deadline)
+    if frequent is not None:
+        matched = matched.unionByName(_match_in_blocks(frequent, deadline))
+    first = F.when(F.col("deliveries") > 0, F.timestamp_micros("next_delivery"))
+    return matched.where("is_raw").withColumn("first_delivery_ts", first)
 
 
-def match_deliveries(slotted: DataFrame, deadline: int = DELIVERY_DEADLINE) -> DataFrame:
-    """For each raw record of :func:`in_slots`, how many deliveries met the deadline, and the first.
-
-    Walking back in time, that is the deliveries seen so far less those that were too late.
-    Sendings and deliveries are never paired, so the work stays linear for a frequent id.
-    """
+def _match_per_id(events: DataFrame, deadline: int) -> DataFrame:
+    """One window per id, for ids whose events fit into a task."""
     delivered_at = F.when(~F.col("is_raw"), F.col("micros"))
-    backwards = Window.partitionBy("message_id", "slot").orderBy(F.desc("micros"))
+    backwards = Window.partitionBy("message_id").orderBy(F.desc("micros"))
     since = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     overdue = backwards.rangeBetween(Window.unboundedPreceding, -deadline - 1)
-    matched = slotted.distinct().withColumns(
+    return events.distinct().withColumns(
         {
             "deliveries": F.count(delivered_at).over(since) - F.count(delivered_at).over(overdue),
-            "next_delivery": F.timestamp_micros(F.min(delivered_at).over(since)),
+            "next_delivery": F.min(delivered_at).over(since),
         }
     )
-    first = F.when(F.col("deliveries") > 0, F.col("next_delivery")).alias("first_delivery_ts")
-    return matched.where("is_raw").select(*POSITION, "message_id", "deliveries", first)
+
+
+def _match_in_blocks(events: DataFrame, deadline: int) -> DataFrame:
+    """The same walk cut into seconds. A delivery counts 1, and -1 where it gets too late."""
+    is_raw, micros, step = F.col("is_raw"), F.col("micros"), F.col("step")
+    steps = F.when(is_raw, F.lit([0])).otherwise(F.lit([1, -1]))
+    folds = {
+        "deliveries": ordered.total(step),
+        "next_delivery": ordered.lowest(F.when(~is_raw, micros)),
+    }
+    return ordered.running(
+        events.distinct().withColumn("step", F.explode(steps)),
+        folds,
+        keys=["message_id"],
+        order=-F.when(step < 0, micros - deadline - 1).otherwise(micros),
+        block_bits=20,
+    ).drop("step")

@@ -1,4 +1,4 @@
-"""Joining a large table to a lookup that is usually, but not provably, small."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 SALTS = 64
 
+# A key with this many rows is worth spreading over several tasks.
+FREQUENT_ROWS = 100_000
+_SAMPLE_HITS = 50
+
 
 def join_lookup(
     rows: DataFrame,
@@ -43,3 +47,23 @@ def join_salted(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def split_frequent(
+    rows: DataFrame, key: str, frequent_rows: int = FREQUENT_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the rare keys, and those of the keys with about ``frequent_rows`` rows or more.
+
+    Each row is in exactly one part, together with all others of its key; a sample only decides in
+    which. The second part is None if no key is frequent. If the frequent keys are too many to
+    broadcast, all keys count as frequent.
+    """
+    hits = min(_SAMPLE_HITS, frequent_rows)
+    counts = rows.select(key).sample(hits / frequent_rows, seed=1).groupBy(key).count()
+    frequent = fetch_if_small(counts.where(F.col("count") >= hits).select(key))
+    if frequent is None:
+        return rows.limit(0), rows
+    if frequent.isEmpty():
+        return rows, None
+    listed = F.broadcast(frequent)
+    return rows.join(listed, key, "left_anti"), rows.join(listed, key, "left_semi")

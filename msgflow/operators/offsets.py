@@ -1,5 +1,6 @@
 """A topic in offset order: arrival times, batch boundaries, lateness and holes."""
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_start
 from msgflow.functions.text import key_text
 from msgflow.operators import ordered
-from msgflow.operators.joins import fetch_if_small, join_salted
+from msgflow.operators.joins import fetch_if_small, join_lookup, join_salted
 from msgflow.operators.records import distinct_records
 from msgflow.sources.schemas import POSITION
 
@@ -53,14 +54,14 @@ def _roughly_from(starts: DataFrame) -> str:
     return " OR ".join(terms) or "false"
 
 
-def with_arrival(rows: DataFrame) -> DataFrame:
+def with_arrival(records: DataFrame) -> DataFrame:
     """Add ``arrival``: the greatest message time in the partition up to and including the row.
 
     Senders' clocks are unreliable, but a record cannot have reached the broker before the ones
     in front of it, so this is the earliest time at which a reader can have seen it.
     """
     return ordered.running(
-        rows,
+        records,
         {"arrival": ordered.highest("msg_ts")},
         keys=["partition_id"],
         order=F.col("msg_offset"),
@@ -68,6 +69,18 @@ def with_arrival(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_arrival_period(rows: DataFrame, borders: Sequence[int]) -> DataFrame:
+    """Add ``period``: how many borders, given in epoch microseconds, the arrival has reached.
+
+    A partition passes a border at its first record that is as recent, so no row is shuffled.
+    """
+    offset = F.col("msg_offset")
+    crossings = (F.min(F.when(F.unix_micros("msg_ts") >= border, offset)) for border in borders)
+    partitions = rows.groupBy("partition_id").agg(F.array(*crossings).alias("crossings"))
+    period = F.size(F.filter("crossings", lambda crossing: crossing <= offset)).alias("period")
+    return join_lookup(rows, partitions, ["partition_id"]).select(*rows.columns, period)
+
+
 def batch_ranges(records: DataFrame, batch_micros: int = BATCH_INTERVAL) -> DataFrame:
     """The offsets that each batch covers in each partition, so that a batch can be redone."""
     arrived = with_arrival(distinct_records(records, "msg_ts"))

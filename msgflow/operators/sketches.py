@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgflow.functions.bitmaps import WORD_BITS, bit_of, word_of
 from msgflow.functions.clock import message_day
 from msgflow.functions.messages import RANDOM_BUCKETS, parity_counters, random_bucket
 from msgflow.operators.parsing import identified, with_flag
@@ -63,16 +64,6 @@ def parity_estimate(sample: DataFrame, percent: int = 10) -> DataFrame:
     return counts.unpivot([], kinds, "parity", "sampled_rows").withColumn("estimated_rows", scaled)
 
 
-def id_word(message_id: Column) -> Column:
-    """Which 64-bit word stands for an id in a bitmap of all ids."""
-    return F.shiftright(message_id, 6)
-
-
-def id_bit(number: Column) -> Column:
-    """The word with only the bit set that the number's low six bits name."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-
 class IdFilter:
     """A stored set of ids that is smaller than their list and never denies a member.
 
@@ -98,7 +89,7 @@ class IdFilter:
                 F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("bits", place) == 1
             )
             unpacked = bitmap.withColumn("place", F.explode(places)).select(
-                (F.shiftleft("word", 6) + F.col("place")).alias("message_id")
+                (F.shiftleft("word", WORD_BITS) + F.col("place")).alias("message_id")
             )
             self.table.replace(self._words(unpacked, members // self._IDS_PER_WORD + 1))
 
@@ -113,10 +104,10 @@ class IdFilter:
     def _address(self, hashed_words: int | None) -> tuple[Column, Column]:
         message_id = F.col("message_id")
         if hashed_words is None:
-            return id_word(message_id), id_bit(message_id)
+            return word_of(message_id), bit_of(message_id)
         digest, mask = F.xxhash64(message_id, F.lit("bits")), F.lit(0).cast("long")
         for part in range(self._HASH_BITS):
-            mask = mask.bitwiseOR(id_bit(F.shiftright(digest, 6 * part)))
+            mask = mask.bitwiseOR(bit_of(F.shiftright(digest, WORD_BITS * part)))
         return F.pmod(F.xxhash64(message_id), F.lit(hashed_words)), mask
 
     def _words(self, ids: DataFrame, hashed_words: int | None) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.functions.clock import floor_div
 from msgflow.operators import offsets
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
@@ -51,9 +50,9 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = inputs.records(spark, data_dir, "enriched")
     first, last = offsets.time_span(records)
-    period = floor_div(F.unix_micros("arrival") - first, (last - first) // inputs.BATCHES + 1)
+    borders = [first + (last - first) * n // inputs.BATCHES for n in range(1, inputs.BATCHES)]
     with inputs.playback(spark, "closed-hours") as play:
-        feed = play.feed(offsets.with_arrival(records), period)
+        feed = play.feed(offsets.with_arrival_period(records, borders), F.col("period"))
         table = counters.closed_hour_table(spark, play.path("hours"))
         feed.play_to(counters.start_closed_hours(feed.topic, table, replace(play.run, drain=False)))
     return table.read()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions import json_values
+from msgflow.functions.bitmaps import bit_of, word_of
 from msgflow.functions.clock import MINUTE, bucket_start
 from msgflow.functions.messages import json_message, parity_counters
 from msgflow.operators import parsing
-from msgflow.operators.sketches import id_bit, id_word
 from msgflow.sinks.tables import AppendTable, KeyedTable
 from msgflow.sources.topics import Topic
 from msgflow.streaming.runs import StreamRun
@@ -32,9 +32,9 @@ def start_unique_counts(source: Topic, output: Topic, run: StreamRun) -> Streami
     )
 
     def seen(flagged: Column) -> Column:
-        return F.bit_or(F.coalesce(F.when(flagged, id_bit(F.col("message_id"))), F.lit(0)))
+        return F.bit_or(F.coalesce(F.when(flagged, bit_of(F.col("message_id"))), F.lit(0)))
 
-    words = rows.groupBy(id_word(F.col("message_id")).alias("word")).agg(
+    words = rows.groupBy(word_of("message_id")).agg(
         seen(F.col("is_even")).alias("even"), seen(~F.col("is_even")).alias("odd")
     )
 

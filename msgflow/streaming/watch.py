@@ -28,23 +28,21 @@ def start_delivery_watch(
 
     A stream-stream join would need a watermark, which drops late rows, and would pair all
     sendings and deliveries of a frequent id. Instead both sides go to an event log in the
-    checkpoint, and each batch recomputes the (id, time slot) cells that it touches. The log is
-    read only around the batch's times, which Parquet statistics turn into skipped files.
+    checkpoint, and each batch matches the ids that it touches again. The log is read only around
+    the batch's times, which Parquet statistics turn into skipped row groups.
     """
     events = delivery.delivery_events(raw.read_stream(run), enriched.read_stream(run))
     log = AppendTable(raw.spark, run.state_path("events"), events.schema)
-    cell = ["message_id", "slot"]
+    micros = F.col("micros")
 
-    def handle(rows: DataFrame, label: str) -> None:
-        with computed_once(rows.distinct()) as batch:
-            first, last = batch.agg(F.min("micros"), F.max("micros")).first()
+    def handle(batch: DataFrame, label: str) -> None:
+        with computed_once(batch):
+            first, last = batch.agg(F.min(micros), F.max(micros)).first()
             if first is None:
                 return
             log.append(batch, label)
-            margin = 2 * deadline_micros
-            around = log.read().where(F.col("micros").between(first - margin, last + margin))
-            touched = delivery.in_slots(batch, deadline_micros).select(*cell).distinct()
-            related = delivery.in_slots(around, deadline_micros).join(touched, cell, "left_semi")
-            table.upsert(delivery.match_deliveries(related, deadline_micros), label)
+            in_reach = micros.between(first - deadline_micros, last + deadline_micros)
+            matched = delivery.match_deliveries(log.read().where(in_reach), batch, deadline_micros)
+            table.upsert(matched.where(micros <= last), label)
 
     return run.each_batch(events, handle)

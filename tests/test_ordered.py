@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.operators import joins, offsets, ordered
+from msgflow.functions.clock import SECOND
+from msgflow.operators import delivery, joins, offsets, ordered
 from msgflow.operators.records import count_records
 from msgflow.sources.schemas import schema_of
 from msgflow.sources.tables import from_rows
 from tests.compare import rows_of
-from tests.samples import EXTREME_IDS, frame, record
+from tests.samples import EXTREME_IDS, START, frame, record
 
 
 def table(spark, rows, *names):
@@ -105,3 +106,25 @@ def test_start_offsets_reach_the_scan_and_stay_exact_for_many_partitions(spark,
     assert rows_of(found.select("partition_id", "msg_offset")) == expected
     plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(msg_offset,1)" in plan
+
+
+@pytest.mark.parametrize("frequent_rows", [1, 50, 10**6], ids=["in blocks", "mixed", "per id"])
+def test_deliveries_match_as_if_they_were_paired(spark, frequent_rows):
+    chance = random.Random(6)
+    sent, delivered = (
+        [(n, chance.choice([0, 0, chance.randrange(40)]), chance.randrange(60)) for n in range(200)]
+        for _ in range(2)
+    )
+    raw, enriched = (
+        frame(spark, [record(n, {"message_id": i}, seconds=s) for n, i, s in side + side[:20]])
+        for side in (sent, delivered)
+    )
+    events = delivery.delivery_events(raw, enriched)
+    found = delivery.match_deliveries(events, events, 5 * SECOND, frequent_rows)
+    first_delivery = F.unix_seconds("first_delivery_ts") - int(START.timestamp())
+
+    expected = []
+    for offset, number, time in sent:
+        answers = [s for _, i, s in delivered if i == number and time <= s <= time + 5]
+        expected.append((offset, len(answers), min(answers, default=None)))
+    assert rows_of(found.select("msg_offset", "deliveries", first_delivery)) == expected
