@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from msgflow import session
-from msgflow.cli import batches, reports, streams
+from msgflow.cli import batches, models, reports, streams
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -18,8 +18,8 @@ def build_parser() -> argparse.ArgumentParser:
         "kafka://host:port/name or the path of a Parquet folder.",
     )
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    streams.COMMANDS.add_to(jobs)
-    batches.COMMANDS.add_to(jobs)
+    for group in (streams, batches, models):
+        group.COMMANDS.add_to(jobs)
     report = jobs.add_parser("report", help="Audit or measure a topic without changing anything.")
     reports.COMMANDS.add_to(report.add_subparsers(metavar="REPORT", required=True))
     return parser

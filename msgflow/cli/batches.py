@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from msgflow.cli.commands import (
     COMMITS,
+    GROUP,
     OUTPUT,
     RESULT,
     SOURCE,
@@ -33,8 +34,6 @@ log = logging.getLogger(__name__)
 
 COMMANDS = Commands()
 
-_GROUP = option("--group", "reader group", default="enricher")
-
 
 def epoch_micros(text: str) -> int:
     """An ISO 8601 time, taken as UTC if it names no zone, in microseconds since the epoch."""
@@ -68,7 +67,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     stored(enrichment.enrich_history(open_topic(spark, args.source).read()), args.table)
 
 
-@COMMANDS.add("resume", SOURCE, OUTPUT, COMMITS, _GROUP, folder("--state", "the job's own commits"))
+@COMMANDS.add("resume", SOURCE, OUTPUT, COMMITS, GROUP, folder("--state", "the job's own commits"))
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Enrich what a reader group left unread, then commit the new positions."""
     records, output = open_topic(spark, args.source).read(), open_topic(spark, args.output).create()
@@ -120,7 +119,7 @@ def daily_counts(spark: SparkSession, args: Namespace) -> None:
     SOURCE,
     folder("--output", "new folder topic for the trimmed copy"),
     COMMITS,
-    _GROUP,
+    GROUP,
     option("--days", "days to keep", type=int, default=maintenance.RETENTION // DAY),
     *RESULT,
 )

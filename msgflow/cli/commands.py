@@ -30,10 +30,12 @@ def folder(flag: str, meaning: str) -> Option:
 
 
 SOURCE = topic("--source", "topic to read")
+ENRICHED = topic("--enriched", "topic that should answer the source")
 OUTPUT = topic("--output", "topic to write")
 TABLE = folder("--table", "table that the job keeps")
 CHECKPOINT = folder("--checkpoint", "progress and state; a restart from it carries on")
 COMMITS = option("--commits", "Parquet table of offset commits", metavar="PATH", required=True)
+GROUP = option("--group", "reader group", default="enricher")
 RESULT = (
     option("--save", "write the whole result to this new Parquet folder", metavar="FOLDER"),
     option("--show", "rows to print if it is not saved", type=int, default=20, metavar="N"),

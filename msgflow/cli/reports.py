@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.cli.commands import COMMITS, RESULT, SOURCE, Command, Commands, option, present, topic
+from msgflow.cli.commands import (
+    COMMITS,
+    ENRICHED,
+    RESULT,
+    SOURCE,
+    Command,
+    Commands,
+    option,
+    present,
+    topic,
+)
 from msgflow.operators import (
     chains,
     consumers,
@@ -25,7 +35,7 @@ from msgflow.sources.topics import open_topic
 
 _OPTIONS = {
     "source": SOURCE,
-    "enriched": topic("--enriched", "topic that should answer the source"),
+    "enriched": ENRICHED,
     "mirror": topic("--mirror", "topic that should equal the source"),
     "commits": COMMITS,
     "groups": option("--groups", "Parquet table of reader groups", metavar="PATH", required=True),

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.cli.commands import (
     CHECKPOINT,
+    ENRICHED,
+    GROUP,
     OUTPUT,
     RESULT,
     SOURCE,
@@ -23,6 +25,7 @@ from msgflow.cli.commands import (
     topic,
 )
 from msgflow.sinks.archive import Archive
+from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.tables import open_snapshot
 from msgflow.sinks.writers import ClientOutput
 from msgflow.sources.topics import open_topic
@@ -90,13 +93,16 @@ def _stream(name: str, *options: Option) -> Callable[[Start], Start]:
     option("--output", "topics to write, in order", metavar="TOPIC", nargs="+", required=True),
     option("--writer", "also write through NAME(label, partition)", metavar="MODULE:NAME"),
     option("--schema", "how fields are typed", choices=list(flow.SCHEMA_MODES), default="open"),
+    option("--commits", "table to append the group's progress to", metavar="PATH"),
+    GROUP,
 )
 def enrich(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Add parity and successor to raw messages, every ten seconds."""
     outputs = [open_topic(spark, address).create() for address in args.output]
     if args.writer:
         outputs.append(ClientOutput(pkgutil.resolve_name(args.writer)))
-    return flow.start_enrich(open_topic(spark, args.source), outputs, run, args.schema)
+    commits = CommitLog(args.commits, args.group) if args.commits else None
+    return flow.start_enrich(open_topic(spark, args.source), outputs, run, args.schema, commits)
 
 
 @_stream("append", OUTPUT)
@@ -188,7 +194,7 @@ _keeps_table("bursts", senders.start_sender_bursts, "Group each sender's message
 _keeps_table("hot-keys", senders.start_hot_keys, "Report the keys that dominate a topic.")
 
 
-@_stream("watch", topic("--enriched", "topic that should answer the source"), TABLE)
+@_stream("watch", ENRICHED, TABLE)
 def delivery_watch(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Tell which raw messages reach the enriched topic within ten minutes."""
     raw, enriched = open_topic(spark, args.source), open_topic(spark, args.enriched)

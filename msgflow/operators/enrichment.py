@@ -36,8 +36,8 @@ def _enrich_ids(ids: DataFrame) -> DataFrame:
 
 
 def enrich_declared(records: DataFrame) -> DataFrame:
-    """One message per row with only id, parity and successor; the cheapest form."""
-    return _enrich_ids(parsing.with_id(records)).select("value")
+    """Replace each payload by its id, parity and successor alone; the cheapest form."""
+    return _enrich_ids(parsing.with_id(records)).select(*records.columns)
 
 
 def enrich_history(records: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def enrich_history(records: DataFrame) -> DataFrame:
 
 
 def enrich_open(records: DataFrame) -> DataFrame:
-    """One message per row with parity and successor, keeping whatever else the sender wrote.
+    """Add parity and successor to each payload, keeping whatever else the sender wrote.
 
     Each payload is rewritten on its own, so unlike under an inferred schema a message's output
     never depends on its neighbours in the batch. Null fields are left out. Text that is no object
@@ -59,7 +59,8 @@ def enrich_open(records: DataFrame) -> DataFrame:
         F.when(parsing.is_unreadable(), utf8_text("value")).alias(CORRUPT_FIELD),
         *(value.alias(name) for name, value in added.items()),
     )
-    return rows.select(F.concat(_left_open([*added]), F.substr(own, F.lit(2))).alias("value"))
+    payload = F.concat(_left_open([*added]), F.substr(own, F.lit(2)))
+    return rows.withColumn("value", payload).select(*records.columns)
 
 
 def _left_open(replaced: list[str]) -> Column:

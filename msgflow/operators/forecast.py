@@ -3,19 +3,47 @@
 The model is ``shape[hour of day] * level[weekday or weekend]``, fitted by alternating medians so
 that surges and outages do not leak into it. A short history holds few weekends, so the fit is
 averaged with the plain mean of each hour of day, which keeps one odd weekend from misleading it.
-All steps work on hourly counts (:func:`msgflow.operators.traffic.hourly_counts`), which grow only
-with the calendar.
+The fit works on hourly counts, which grow only with the calendar.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions.clock import HOUR, floor_div
+from msgflow.operators.traffic import hourly_counts
+from msgflow.sinks.tables import stored
+
+log = logging.getLogger(__name__)
 
 HELD_OUT_HOURS = 24
 MIN_HISTORY_HOURS = 48
 
 
+def next_day(records: DataFrame, folder: str) -> DataFrame:
+    """The ``forecast`` for the 24 hours after the topic's last; the model is stored in the folder.
+
+    Hours of day that the history has not reached yet get no forecast.
+    """
+    counts = stored(hourly_counts(records), f"{folder}/counts")
+    coming = F.sequence(F.max("hour") + 1, F.max("hour") + 24)
+    hours = counts.agg(F.explode(coming).alias("hour"))
+    return predict(stored(fit(counts), f"{folder}/model"), hours).drop("hour")
+
+
+def backtest(records: DataFrame, folder: str) -> DataFrame:
+    """The forecast of the topic's last 24 hours from the earlier ones, beside what really came.
+
+    The model and its held-out error, beside the baseline's, are stored in the folder.
+    """
+    history, held_out = hold_out(stored(hourly_counts(records), f"{folder}/counts"))
+    predicted = predict(stored(fit(history), f"{folder}/model"), held_out)
+    errors = stored(mean_errors(predicted), f"{folder}/errors").first()
+    log.info("model in %s; held-out error %s, of the baseline %s", folder, *errors)
+    return predicted.select("hour_start", F.col("records").alias("actual"), "baseline", "forecast")
+
+
 def _hour_of_day() -> Column:
     return F.pmod("hour", F.lit(24)).alias("hour_of_day")
 

@@ -11,6 +11,7 @@ from msgflow.operators.offsets import from_offsets, partition_bounds
 from msgflow.operators.parsing import with_flag
 from msgflow.operators.records import count_records
 from msgflow.sinks.tables import SnapshotTable
+from msgflow.sources.paths import checkpointed
 from msgflow.sources.topics import Topic, origin_headers
 
 # Each counter with the flag that it counts.
@@ -76,18 +77,20 @@ class DailyCounts:
             "unflagged bigint, last_offset bigint, first_load int, last_load int, loads int",
         )
 
-    def load(self, records: DataFrame, label: str | None = None) -> bool:
+    def load(self, records: DataFrame) -> bool:
         """Count the records beyond the offsets reached, each on its own day however late it is.
 
-        Records seen before change no counter, and a load under a known label is skipped outright.
+        Returns whether there were any; if not, the table stays as it is.
         """
         stored, load_no = self._table.read(), F.lit(self._table.versions() + 1)
         reached = stored.groupBy("partition_id").agg(F.max("last_offset").alias("reached"))
         start = F.coalesce(F.col("reached") + 1, "begin_offset").alias("start_offset")
         starts = partition_bounds(records).join(reached, "partition_id", "left")
-        fresh = from_offsets(records, starts.select("partition_id", start))
+        due = checkpointed(starts.where(start < F.col("end_offset")).select("partition_id", start))
+        if due.isEmpty():
+            return False
         counts = count_records(
-            with_flag(fresh).select("*", message_day()),
+            with_flag(from_offsets(records, due)).select("*", message_day()),
             ["msg_day", "partition_id", "flag"],
             last_offset=ordered.highest("msg_offset"),
         )
@@ -103,7 +106,7 @@ class DailyCounts:
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
         )
-        return self._table.replace(merged.withColumn("loads", load_no), label)
+        return self._table.replace(merged.withColumn("loads", load_no))
 
     def read(self) -> DataFrame:
         """The totals of each day, and whether the last load inserted, updated or kept it."""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from msgflow.functions.text import key_text, payload_bytes
 from msgflow.operators.parsing import field_names, with_id
 from msgflow.operators.records import distinct_records
+from msgflow.sinks.tables import stored
 from msgflow.sources.schemas import schema_of
 from msgflow.sources.tables import from_rows
 
@@ -25,6 +26,12 @@ _TOLERANCE = 1e-9
 Point = Sequence[float]
 
 
+def profile_senders(records: DataFrame, folder: str) -> DataFrame:
+    """Each sender's habits and learned profile; habits and centres are stored in the folder."""
+    habits = stored(sender_habits(records), f"{folder}/habits")
+    return assign_profiles(habits, stored(learn_centres(habits), f"{folder}/centres"))
+
+
 def sender_habits(records: DataFrame) -> DataFrame:
     """Per key: the shares of records without id and with further fields, and the log mean size."""
     has_extra = F.size(F.array_remove(field_names(), "message_id")) > 0

@@ -9,7 +9,7 @@ from msgflow.functions.bitmaps import WORD_BITS, bit_of, word_of
 from msgflow.functions.clock import message_day
 from msgflow.functions.messages import RANDOM_BUCKETS, parity_counters, random_bucket
 from msgflow.operators.parsing import identified, with_flag
-from msgflow.sinks.tables import SnapshotTable
+from msgflow.sinks.tables import SnapshotTable, stored
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -18,17 +18,18 @@ _HLL_BITS = 14
 _PERCENTILE_ACCURACY = 10_000
 
 
-def daily_id_sketches(records: DataFrame) -> DataFrame:
-    """Per topic and day, the rows that have an id and a HyperLogLog ``sketch`` of those ids."""
-    return identified(records).groupBy("topic", message_day()).agg(
+def estimate_distinct_ids(records: DataFrame, path: str) -> DataFrame:
+    """Distinct ids per topic and day and, from the union of the days, for the period ``all``.
+
+    The estimates come from one HyperLogLog sketch per topic and day, stored as a table at the path.
+    """
+    days = identified(records).groupBy("topic", message_day())
+    sketches = days.agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("message_id", _HLL_BITS).alias("sketch")
     )
-
-
-def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct ids per topic and day and, from the union of the days, for the period ``all``."""
-    periods = F.explode(F.array(F.col("msg_day").cast("string"), F.lit("all")))
-    return sketches.withColumn("period", periods).groupBy("topic", "period").agg(
+    day_and_all = F.array(F.col("msg_day").cast("string"), F.lit("all"))
+    periods = stored(sketches, path).withColumn("period", F.explode(day_and_all))
+    return periods.groupBy("topic", "period").agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_ids"),
     )
@@ -51,13 +52,16 @@ def size_percentiles(
     )
 
 
-def bucket_sample(rows: DataFrame, percent: int = 10, seed: int | None = None) -> DataFrame:
-    """The rows that draw a random ``bucket`` below ``percent``, with that bucket."""
-    return rows.withColumn("bucket", random_bucket(seed)).where(F.col("bucket") < percent)
+def estimate_parity(rows: DataFrame, path: str, percent: int = 10) -> DataFrame:
+    """Even, odd and unflagged rows in a sample, and scaled to the whole topic.
 
-
-def parity_estimate(sample: DataFrame, percent: int = 10) -> DataFrame:
-    """Even, odd and unflagged rows in a :func:`bucket_sample`, and scaled to the whole topic."""
+    The sample is the rows that draw a random ``bucket`` below ``percent``. It is stored as a table
+    at the path and counted there, so it is drawn only once.
+    """
+    if not 0 < percent <= RANDOM_BUCKETS:
+        raise ValueError("percent must be from 1 to 100")
+    drawn = rows.withColumn("bucket", random_bucket())
+    sample = stored(drawn.where(F.col("bucket") < percent), path)
     kinds = ["even", "odd", "unflagged"]
     counts = with_flag(sample).agg(*parity_counters(F.col("flag"))).toDF(*kinds)
     scaled = F.rint(F.col("sampled_rows") * RANDOM_BUCKETS / percent).cast("long")
@@ -116,7 +120,12 @@ class IdFilter:
         return words.withColumn("hashed_words", F.lit(hashed_words).cast("long"))
 
 
-def undelivered_ids(raw: DataFrame, delivered: IdFilter) -> DataFrame:
-    """The ids of a raw topic that were certainly not delivered, and when they were sent."""
+def undelivered_ids(raw: DataFrame, enriched: DataFrame, path: str) -> DataFrame:
+    """The ids of a raw topic that were certainly not delivered, and when they were sent.
+
+    The delivered ids are stored at the path as an :class:`IdFilter`, to screen more topics with.
+    """
+    delivered = IdFilter(raw.sparkSession, path)
+    delivered.build(identified(enriched))
     sent = identified(raw).groupBy("message_id").agg(F.min("msg_ts").alias("first_sent_ts"))
     return delivered.absent(sent)

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from msgflow.operators import sketches
-from msgflow.operators.parsing import identified
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
-from msgflow.sinks.tables import stored
 from msgflow.sources.paths import work_folder
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids of the inbound and enriched topics per day and overall, from stored sketches."""
     records = inputs.several_topics(spark, data_dir, "inbound", "enriched")
-    daily = sketches.daily_id_sketches(records)
-    return sketches.distinct_id_estimates(stored(daily, work_folder(spark, "id-sketches")))
+    return sketches.estimate_distinct_ids(records, work_folder(spark, "id-sketches"))
 
 
 DISTINCT_IDS_SQL = " UNION ALL ".join(
@@ -42,9 +39,8 @@ PAYLOAD_SIZES_SQL = " UNION ALL ".join(
 
 def approx_undelivered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upstream ids that a compact summary of the enriched topic proves undelivered."""
-    delivered = sketches.IdFilter(spark, work_folder(spark, "delivered-ids"))
-    delivered.build(identified(inputs.records(spark, data_dir, "enriched")))
-    return sketches.undelivered_ids(inputs.records(spark, data_dir, "upstream"), delivered)
+    raw, enriched = (inputs.records(spark, data_dir, name) for name in ("upstream", "enriched"))
+    return sketches.undelivered_ids(raw, enriched, work_folder(spark, "delivered-ids"))
 
 
 UNDELIVERED_IDS_SQL = f"""
@@ -55,8 +51,8 @@ ANTI JOIN {sql.parsed(sql.rows("enriched"))} USING (id) WHERE id IS NOT NULL GRO
 
 def sampled_parity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Even and odd totals of the enriched topic, estimated from a stored sample of ten percent."""
-    sample = sketches.bucket_sample(inputs.records(spark, data_dir, "enriched"))
-    return sketches.parity_estimate(stored(sample, work_folder(spark, "sample")))
+    rows = inputs.records(spark, data_dir, "enriched")
+    return sketches.estimate_parity(rows, work_folder(spark, "sample"))
 
 
 ROWS_PER_PARITY_SQL = f"""

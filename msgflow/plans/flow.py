@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from msgflow.functions import json_values
 from msgflow.functions.text import payload_text
-from msgflow.operators import enrichment, parsing
+from msgflow.operators import consumers, enrichment, parsing
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
+from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.tables import stored
 from msgflow.sinks.writers import FolderClientOutput
 from msgflow.sources import generator
 from msgflow.sources.paths import work_folder
+from msgflow.sources.schemas import COMMIT
 from msgflow.streaming import flow
 
 
@@ -84,6 +86,27 @@ def stream_enrich_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def stream_enrich_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the inbound stream as a reader group that commits after each batch is published.
+
+    Returns the group's lag report at the end, which shows every partition read to its end.
+    """
+    records = inputs.records(spark, data_dir, "inbound")
+    with inputs.playback(spark, "enrich-commits") as play:
+        feed, outputs = play.feed_by_arrival(records), [play.output("enriched")]
+        commits = CommitLog(work_folder(spark, "commits"), "enricher")
+        feed.play_to(flow.start_enrich(feed.topic, outputs, play.live_run, "declared", commits))
+    return consumers.lag(spark.read.schema(COMMIT).parquet(commits.path), records)
+
+
+STREAM_ENRICH_COMMITS_SQL = """
+SELECT 'enricher' AS group_id, partition_id, max(msg_offset) + 1 AS committed_offset,
+    committed_offset AS end_offset, 0::BIGINT AS offset_lag, 0::BIGINT AS records_behind,
+    NULL::TIMESTAMP AS oldest_pending_ts
+FROM inbound_records GROUP BY partition_id
+"""
+
+
 def enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the inbound topic's whole history in one batch, into a table that a rerun replaces."""
     history = enrichment.enrich_history(inputs.records(spark, data_dir, "inbound"))

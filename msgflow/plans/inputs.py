@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow import session
+from msgflow.operators import offsets
 from msgflow.sources import schemas
 from msgflow.sources.paths import scratch_folder, work_folder
 from msgflow.sources.tables import read_declared
@@ -84,6 +85,21 @@ class Playback:
         """A source whose rows arrive only when the caller releases their delivery."""
         return Feed(self.spark, f"{self.scratch}/feed").load(rows, delivery)
 
+    def feed_at_random(self, rows: DataFrame, deliveries: int = BATCHES) -> Feed:
+        """A feed in which each delivery has rows of all times and partitions."""
+        return self.feed(rows, any_of(deliveries))
+
+    def feed_by_arrival(self, rows: DataFrame) -> Feed:
+        """A feed that delivers the rows as a broker did: period by period, in offset order."""
+        first, last = offsets.time_span(rows)
+        borders = [first + (last - first) * n // BATCHES for n in range(1, BATCHES)]
+        return self.feed(offsets.with_arrival_period(rows, borders), F.col("period"))
+
+    @property
+    def live_run(self) -> StreamRun:
+        """The run's settings for a job that goes on until it is stopped, and never waits."""
+        return replace(self.run, drain=False, interval="0 seconds")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -91,6 +107,11 @@ class Playback:
         return FolderTopic(self.spark, self.path(name)).create()
 
 
+def any_of(deliveries: int) -> Column:
+    """One of so many deliveries for each record, regardless of its time and offset order."""
+    return F.pmod(F.hash(*schemas.POSITION), F.lit(deliveries))
+
+
 def _in_smaller_files(source: FolderTopic, path: str) -> FolderTopic:
     """A copy of the topic with the same number of files for each batch, at most one per core."""
     rows = source.read()

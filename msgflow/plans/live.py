@@ -1,11 +1,7 @@
 """The stateful streaming jobs over stored topics. Each returns its table at the stream's end."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from msgflow.operators import offsets
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
 from msgflow.streaming import counters, senders, watch
@@ -48,13 +44,10 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A watermark depends on the order of the input, so the topic is played back by arrival time.
     """
-    records = inputs.records(spark, data_dir, "enriched")
-    first, last = offsets.time_span(records)
-    borders = [first + (last - first) * n // inputs.BATCHES for n in range(1, inputs.BATCHES)]
     with inputs.playback(spark, "closed-hours") as play:
-        feed = play.feed(offsets.with_arrival_period(records, borders), F.col("period"))
+        feed = play.feed_by_arrival(inputs.records(spark, data_dir, "enriched"))
         table = counters.closed_hour_table(spark, play.path("hours"))
-        feed.play_to(counters.start_closed_hours(feed.topic, table, replace(play.run, drain=False)))
+        feed.play_to(counters.start_closed_hours(feed.topic, table, play.live_run))
     return table.read()
 
 

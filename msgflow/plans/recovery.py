@@ -4,6 +4,7 @@ Each returns what the outputs hold at the end, which must be what an undisturbed
 """
 
 import logging
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -17,8 +18,7 @@ from msgflow.operators.offsets import time_span
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
 from msgflow.sinks.writers import FolderClientOutput
-from msgflow.sources.paths import SharedPath, work_folder
-from msgflow.sources.schemas import POSITION
+from msgflow.sources.paths import SharedPath, scratch_folder, work_folder
 from msgflow.sources.tables import from_rows
 from msgflow.sources.topics import ORIGIN
 from msgflow.streaming import flow
@@ -29,10 +29,6 @@ from msgflow.streaming.runs import batch_number
 log = logging.getLogger(__name__)
 
 
-def _any_of(deliveries: int) -> Column:
-    return F.pmod(F.hash(*POSITION), F.lit(deliveries))
-
-
 def _in_later_half(records: DataFrame) -> Column:
     first, last = time_span(records)
     return F.unix_micros("msg_ts") > (first + last) // 2
@@ -45,15 +41,17 @@ def _later_half_sql(topic: str) -> str:
 
 def stream_copy_stop_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy half of the inbound topic, stop by a stop file, and copy the rest after a restart."""
-    with inputs.playback(spark, "stop-file") as play:
-        feed = play.feed(inputs.records(spark, data_dir, "inbound"), _any_of(2))
+    with inputs.playback(spark, "stop-file") as play, ExitStack() as own_folder:
+        feed = play.feed_at_random(inputs.records(spark, data_dir, "inbound"), 2)
         output = play.output("copy")
-        stop_file = StopFile(spark, play.path("stop"), play.run)
+        # The drill makes the stop file itself, so it also removes it once the job has seen it.
+        path = own_folder.enter_context(scratch_folder(spark, "control")) + "/stop"
+        stop_file = StopFile(spark, path, play.run, when_seen=own_folder.close)
 
         feed.release(0)
-        query = start_copy(feed.topic, output, replace(play.run, drain=False))
+        query = start_copy(feed.topic, output, play.live_run)
         query.processAllAvailable()
-        SharedPath(spark, play.path("stop")).write_json("recovery drill")
+        SharedPath(spark, path).write_json("recovery drill")
         supervise([query], stop_file)
 
         feed.release(1)
@@ -64,11 +62,11 @@ def stream_copy_stop_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_copy_shutdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the inbound topic, shut down just as more input lands, then restart twice."""
     with inputs.playback(spark, "shutdown") as play:
-        feed = play.feed(inputs.records(spark, data_dir, "inbound"), _any_of(3))
+        feed = play.feed_at_random(inputs.records(spark, data_dir, "inbound"), 3)
         output, shutdown = play.output("copy"), Shutdown()
 
         feed.release(0)
-        query = start_copy(feed.topic, output, replace(play.run, drain=False))
+        query = start_copy(feed.topic, output, play.live_run)
         query.processAllAvailable()
         feed.release(1)
         shutdown.request()
@@ -90,7 +88,8 @@ def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = inputs.records(spark, data_dir, "inbound")
     with inputs.playback(spark, "start-latest") as play:
-        feed = play.feed(records, F.when(_in_later_half(records), _any_of(2) + 1).otherwise(0))
+        delivery = F.when(_in_later_half(records), inputs.any_of(2) + 1).otherwise(0)
+        feed = play.feed(records, delivery)
         output, run = play.output("copy"), replace(play.run, start="latest")
 
         feed.release(0)

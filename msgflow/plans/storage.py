@@ -21,8 +21,7 @@ from msgflow.sources.topics import ORIGIN
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the inbound stream by day, in two runs of one checkpoint, and read it back."""
     with inputs.playback(spark, "archive") as play:
-        half = F.pmod(F.hash(*POSITION), F.lit(2))
-        feed = play.feed(inputs.records(spark, data_dir, "inbound"), half)
+        feed = play.feed_at_random(inputs.records(spark, data_dir, "inbound"), 2)
         archive = Archive(spark, play.path("archive"))
         for delivery in range(2):
             feed.release(delivery)
@@ -43,8 +42,9 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns, per day and partition, the rows before and what the archive holds afterwards.
     """
     with inputs.playback(spark, "compaction") as play:
-        source, archive = play.source(data_dir, "inbound"), Archive(spark, play.path("archive"))
-        archive.append_stream(source.read_stream(play.run), play.run).awaitTermination()
+        feed = play.feed_at_random(inputs.records(spark, data_dir, "inbound"))
+        archive, run = Archive(spark, play.path("archive")), play.live_run
+        feed.play_to(archive.append_stream(feed.topic.read_stream(run), run))
     before = archive.read()
     archive.compact()
     cell = ["msg_day", "partition_id"]

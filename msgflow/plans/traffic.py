@@ -1,18 +1,12 @@
 """Reports on a topic's offsets, timing and load, and the models learned from them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from msgflow.operators import forecast, offsets, profiles, traffic
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
-from msgflow.sinks.tables import stored
 from msgflow.sources.paths import work_folder
 
-log = logging.getLogger(__name__)
-
 
 def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that each ten-second batch covers in each inbound partition."""
@@ -111,18 +105,23 @@ FROM {_HOURLY_COUNTS}))
 """
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the inbound topic's last 24 hours from the earlier ones, beside what really came.
+def traffic_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the inbound topic can expect in each of the next 24 hours."""
+    records = inputs.records(spark, data_dir, "inbound")
+    return forecast.next_day(records, work_folder(spark, "outlook"))
+
 
-    The fitted model and its held-out error are stored in the query's work folder.
-    """
-    folder = work_folder(spark, "forecast")
-    counts = traffic.hourly_counts(inputs.records(spark, data_dir, "inbound"))
-    history, held_out = forecast.hold_out(stored(counts, f"{folder}/counts"))
-    predicted = forecast.predict(stored(forecast.fit(history), f"{folder}/model"), held_out)
-    errors = stored(forecast.mean_errors(predicted), f"{folder}/errors").first()
-    log.info("model in %s; held-out error %s, of the baseline %s", folder, *errors)
-    return predicted.select("hour_start", F.col("records").alias("actual"), "baseline", "forecast")
+# The coming hours, without the model's own column.
+OUTLOOK_BASELINE_SQL = f"""
+SELECT max(hour_start) + INTERVAL 1 DAY AS hour_start, avg(records) AS baseline
+FROM {_HOURLY_COUNTS} hours GROUP BY hour(hours.hour_start)
+"""
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the inbound topic's last 24 hours from the earlier ones, beside what really came."""
+    records = inputs.records(spark, data_dir, "inbound")
+    return forecast.backtest(records, work_folder(spark, "forecast"))
 
 
 # The held-out hours, without the model's own column.
@@ -137,11 +136,8 @@ FROM hours QUALIFY held_out AND count(*) OVER () >= 72
 
 def sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inbound sender's payload habits, and which of four learned profiles it belongs to."""
-    folder = work_folder(spark, "profiles")
-    habits = profiles.sender_habits(inputs.records(spark, data_dir, "inbound"))
-    habits = stored(habits, f"{folder}/habits")
-    centres = stored(profiles.learn_centres(habits), f"{folder}/centres")
-    return profiles.assign_profiles(habits, centres)
+    records = inputs.records(spark, data_dir, "inbound")
+    return profiles.profile_senders(records, work_folder(spark, "profiles"))
 
 
 # The features that the profiles are learned from.

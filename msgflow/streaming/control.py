@@ -56,11 +56,19 @@ class StopFile:
 
     The file is the operator's, so the job does not delete it. It uses the request up by leaving
     a receipt in its checkpoint; the next start then carries on although the file is still there.
+    ``when_seen`` tells the file's owner so, before the stream is stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, run: StreamRun):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        run: StreamRun,
+        when_seen: Callable[[], object] = lambda: None,
+    ):
         self._file = SharedPath(spark, path)
         self._receipts = SharedPath(spark, run.state_path("stops"))
+        self._when_seen = when_seen
 
     def __call__(self) -> bool:
         if not self._file.exists():
@@ -69,6 +77,7 @@ class StopFile:
         if receipt.exists():
             return False
         receipt.write_json({"stop_file": str(self._file)})
+        self._when_seen()
         return True
 
 

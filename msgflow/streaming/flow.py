@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.text import payload_text
 from msgflow.operators import enrichment
+from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.writers import Output
+from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import Topic
 from msgflow.streaming.control import StopRequest, supervise
 from msgflow.streaming.runs import StreamRun, computed_once
@@ -32,12 +34,16 @@ SCHEMA_MODES = {
 
 
 def start_enrich(
-    source: Topic, outputs: Sequence[Output], run: StreamRun, schema_mode: str = "open"
+    source: Topic,
+    outputs: Sequence[Output],
+    run: StreamRun,
+    schema_mode: str = "open",
+    commits: CommitLog | None = None,
 ) -> StreamingQuery:
     """Add parity and successor to every message and publish each batch to all outputs.
 
-    A batch is computed once, and progress is stored only after the last output has it. After a
-    crash the batch is offered to all of them again, under the same label.
+    A batch is computed once. Progress is stored, in ``commits`` and in the checkpoint, only after
+    the last output has it. After a crash all outputs are offered it again, under the same label.
     """
     enrich, per_batch = SCHEMA_MODES[schema_mode], schema_mode == "inferred"
     run = run.with_defaults(interval=ENRICH_INTERVAL)
@@ -46,12 +52,14 @@ def start_enrich(
         if batch.isEmpty():
             return
         messages = enrich(batch) if per_batch else batch
-        with computed_once(messages) if len(outputs) > 1 else nullcontext():
+        with computed_once(messages) if len(outputs) > 1 or commits else nullcontext():
             for output in outputs:
                 output.publish(messages, label)
+            if commits:
+                commits.commit(batch)
 
-    payloads = source.read_stream(run).select("value")
-    return run.each_batch(payloads if per_batch else enrich(payloads), handle)
+    rows = source.read_stream(run).select("value", *(POSITION if commits else ()))
+    return run.each_batch(rows if per_batch else enrich(rows), handle)
 
 
 def start_append(source: Topic, output: Topic, run: StreamRun) -> StreamingQuery:

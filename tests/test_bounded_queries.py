@@ -77,6 +77,12 @@ def test_forecast_keeps_up_with_the_baseline(spark, data_dir):
     assert error <= 1 + 1.25 * sum(abs(hour.baseline - hour.actual) for hour in hours) / 24
 
 
+def test_the_outlook_covers_the_day_after_the_last_message(spark, data_dir):
+    result = traffic.traffic_outlook(spark, data_dir)
+    assert_matches_sql(result.drop("forecast"), traffic.OUTLOOK_BASELINE_SQL, data_dir)
+    assert all(math.isfinite(hour.forecast) and hour.forecast >= 0 for hour in result.collect())
+
+
 def test_senders_are_nearest_to_their_own_profile(spark, data_dir):
     result = traffic.sender_profiles(spark, data_dir)
     assert_matches_sql(result.drop("profile_no"), traffic.SENDER_HABITS_SQL, data_dir)

@@ -108,7 +108,7 @@ def test_maintenance_jobs_can_be_run_twice(msgflow, saved, topic):
         return (
             [topic(name).read().count() for name in ("resumed", "rekeyed", "no-id", "trimmed")],
             [len(saved(f"show snapshot --table ~{name}")) for name in tables],
-            [sum(day["unflagged"] for day in days)],
+            sorted(tuple(day.values()) for day in days),
         )
 
     first = outcome()
@@ -147,6 +147,21 @@ def test_reports_take_their_inputs_from_anywhere(saved, report, column):
     assert column in saved(f"report {report}")[0]
 
 
+@pytest.mark.parametrize(
+    ("job", "kept"),
+    [
+        ("forecast", "/model"),
+        ("profiles", "/centres"),
+        ("distinct-ids", ""),
+        ("undelivered --enriched @enriched_records", ""),
+        ("sample --percent 50", ""),
+    ],
+)
+def test_models_and_summaries_are_stored_for_later_use(saved, job, kept):
+    assert saved(f"{job} --source @upstream_records --store ~store")
+    assert saved(f"show snapshot --table ~store{kept}")
+
+
 def test_ready_made_queries_are_listed_and_run(msgflow, saved, stored_dir, capsys):
     msgflow("queries")
     assert "consumer_lag " in capsys.readouterr().out

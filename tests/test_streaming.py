@@ -2,14 +2,17 @@
 
 import os
 import signal
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from msgflow import session
+from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.segments import SegmentFolder
 from msgflow.sinks.writers import FolderClientOutput
 from msgflow.streaming import catch_up, counters, flow, relays, senders, watch
@@ -75,6 +78,22 @@ def test_enrich_survives_a_crash_between_its_outputs(new_topic, run, crash_and_r
     assert ids_of(primary) == ids_of(manual) == [1, 1, 2, 3]
 
 
+def test_enrich_commits_a_batch_only_after_all_outputs_have_it(spark, new_topic, run, tmp_path):
+    source, output = deliver(new_topic("raw"), numbered([4, 5])), new_topic("enriched")
+    commits = CommitLog(str(tmp_path / "commits"), "enricher")
+
+    def committed_after(*outputs):
+        with suppress(StreamingQueryException):
+            flow.start_enrich(source, outputs, run, commits=commits).awaitTermination()
+        return sorted(row.committed_offset for row in spark.read.parquet(commits.path).collect())
+
+    assert committed_after(output) == [6]
+    deliver(source, numbered([8]))
+    assert committed_after(output, SimpleNamespace(publish=lambda *_: 1 / 0)) == [6]
+    assert committed_after(output) == [6, 9]
+    assert ids_of(output) == [4, 5, 8]
+
+
 def test_fan_out_reads_a_batch_once_and_doubles_no_replay(
     spark, new_topic, run, tmp_path, crash_and_restart
 ):
@@ -152,7 +171,7 @@ def test_a_stop_file_stops_one_run_until_it_is_touched_again(spark, new_topic, r
     path.touch()
     supervise([query], stop_file)
     assert not query.isActive
-    assert not StopFile(spark, str(path), run)()
+    assert path.exists() and not StopFile(spark, str(path), run)()
     os.utime(path, (1, 1))
     assert stop_file()
 
