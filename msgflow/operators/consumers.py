@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.bitmaps import bit_of, count_from, word_of
 from msgflow.functions.clock import SECOND, message_day, utc_day
 from msgflow.operators import ordered
-from msgflow.operators.joins import join_lookup, join_salted
+from msgflow.operators.joins import join_lookup, join_salted, never_broadcast
 from msgflow.operators.offsets import partition_bounds
 from msgflow.operators.records import count_records, distinct_records
 from msgflow.sources.paths import checkpointed
@@ -54,7 +54,8 @@ def _offset_index(records: DataFrame, commits: DataFrame, keys: Sequence[str]) -
 
 
 def _look_up(commits: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return commits.select("*", word_of("committed_offset")).join(index, [*keys, "word"])
+    placed = commits.select("*", word_of("committed_offset"))
+    return never_broadcast(placed).join(index, [*keys, "word"])
 
 
 def with_backlog(
@@ -246,4 +247,5 @@ def _on_each_word(moves: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(*moves.columns)
         .agg(F.min("later_words").alias("first"), F.max("later_words").alias("last"))
     )
-    return ordered.each_number(spans, "later_words").join(index, [*keys, "later_words"])
+    ranked = ordered.each_number(spans, "later_words")
+    return never_broadcast(ranked).join(index, [*keys, "later_words"])

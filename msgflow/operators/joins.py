@@ -46,7 +46,12 @@ def join_salted(
     """An inner or left join that spreads the rows of every key over ``SALTS`` tasks."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, which Spark would judge by their unexploded size."""
+    return exploded.hint("merge")
 
 
 def split_frequent(

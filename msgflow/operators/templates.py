@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.operators import quality
+from msgflow.operators.joins import never_broadcast
 from msgflow.sources.paths import checkpointed
 
 WILDCARD = "<*>"
@@ -47,12 +48,13 @@ def learn_templates(
     support = words.groupBy("shape", "place", "word").agg(F.count("*").alias("support"))
     preference = F.struct(F.col("word") != "#", "support", -F.col("place"))
     families = (
-        words.join(support, ["shape", "place", "word"])
+        never_broadcast(words)
+        .join(support, ["shape", "place", "word"])
         .groupBy("text_id")
         .agg(F.max_by(F.struct("shape", "place", "word"), preference).alias("family"))
     )
 
-    members = words.join(families, "text_id")
+    members = never_broadcast(words).join(families, "text_id")
     uses = members.groupBy("family", "place", "word").agg(F.count("*").alias("uses"))
     is_dominated = F.max("uses") > F.sum("uses") * dominant_share
     places = uses.groupBy("family", "place").agg(
