@@ -5,7 +5,7 @@ repeated name takes its last value, and a payload that is no JSON object has no
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,20 +29,20 @@ def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add ``is_object``, ``is_plain`` and, for each ``column: name``, that field's JSON text."""
-    names, found = tuple(dict.fromkeys(columns.values())), F.col("_fields")
-    rows = rows.withColumn("_fields", json_plain.cut(plain_text(), names))
-    rows = rows.withColumn("is_plain", json_plain.was_cut(found, names))
-    rows = with_fixed(rows, "_fields", _cut_or_read(names))
+    names = list(dict.fromkeys(columns.values()))
+    cut, found = F.col("_cut"), F.col("_fields")
+    rows = rows.withColumn("_cut", json_plain.cut(plain_text(), names))
+    rows = rows.withColumn("is_plain", json_plain.was_cut(cut, names))
+    values = F.when(F.col("is_plain"), json_plain.values(cut, names))
+    values = values.otherwise(json_objects.fields(utf8_text("value"), names))
+
     fields = {column: found[names.index(name)] for column, name in columns.items()}
     present = {column: F.when(json != "", json) for column, json in fields.items()}
-    return rows.withColumns({"is_object": F.isnotnull(found), **present}).drop("_fields")
-
-
-# Cached because building this expression takes several hundred calls into the JVM.
-@cache
-def _cut_or_read(names: tuple[str, ...]) -> Column:
-    cut = json_plain.values(F.col("_fields"), names)
-    return F.when(F.col("is_plain"), cut).otherwise(json_objects.fields(utf8_text("value"), names))
+    return (
+        with_fixed(rows, "_fields", values)
+        .withColumns({"is_object": F.isnotnull(found), **present})
+        .drop("_cut", "_fields")
+    )
 
 
 def with_typed(rows: DataFrame, **readers: Callable[[Column], Column]) -> DataFrame:

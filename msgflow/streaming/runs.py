@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -74,7 +75,8 @@ class StreamRun:
         job_id = self.remember(stream.sparkSession, "id", lambda: uuid.uuid4().hex[:16])
 
         def labelled(batch: DataFrame, batch_no: int) -> None:
-            handle(batch, f"{job_id}-{batch_no}")
+            with _brief_when_stopped():
+                handle(batch, f"{job_id}-{batch_no}")
 
         return self.launch(stream.writeStream.outputMode(mode).foreachBatch(labelled))
 
@@ -91,6 +93,22 @@ class StreamRun:
         return self.each_batch(stream, handle, mode)
 
 
+@contextmanager
+def _brief_when_stopped() -> Iterator[None]:
+    """Shorten the error with which a batch ends when its query is stopped.
+
+    Spark tells a stop from a failure by matching a pattern against the error's text, and that
+    match overflows the stack on a whole Java trace. Only the words that it looks for are kept.
+    """
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception.toString().partition("\n")[0]
+        if "Interrupt" not in cause and "SPARK_JOB_CANCELLED" not in cause:
+            raise
+        raise InterruptedError(f"py4j.protocol.Py4JJavaError: {error.errmsg}{cause}") from None
+
+
 def batch_number(label: str) -> int:
     """The number of the micro-batch that a label stands for."""
     return int(label.rpartition("-")[2])

@@ -5,6 +5,7 @@ import signal
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
+from threading import Timer
 from types import SimpleNamespace
 
 import pytest
@@ -186,6 +187,22 @@ def test_a_signal_stops_the_stream_instead_of_the_process(new_topic, run):
     assert signal.getsignal(signal.SIGTERM) == handler
 
 
+def test_a_batch_cut_short_by_a_stop_leaves_no_rows_and_is_done_again(new_topic, run):
+    source, output = deliver(new_topic("raw"), numbered([1, 2])), new_topic("copy")
+    shutdown = Shutdown()
+
+    def stall(batch, label):
+        Timer(1, shutdown.request).start()
+        pause = F.expr("reflect('java.lang.Thread', 'sleep', 60000L)")
+        output.publish(batch.withColumn("msg_key", pause), label)
+
+    query = run.each_batch(source.read_stream(run), stall)
+    supervise([query], shutdown)
+    assert (query.exception(), ids_of(output)) == (None, [])
+    relays.start_copy(source, output, run).awaitTermination()
+    assert ids_of(output) == [1, 2]
+
+
 def test_a_failed_stream_is_reported_instead_of_waited_on(new_topic, run):
     run = replace(run, drain=False)
     rows = deliver(new_topic("raw"), numbered([1])).read_stream(run)
