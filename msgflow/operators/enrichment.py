@@ -74,7 +74,8 @@ def _left_open(replaced: list[str]) -> Column:
     # Mostly no field has to go, and the sender's own text can stay up to its closing brace.
     all_differ = F.size(F.array_except("names", F.lit(replaced))) == F.size("names")
     keeps_all = F.col("is_plain") & all_differ
-    kept = F.overlay("value", F.lit(b","), F.octet_length("value")).cast("string")
+    raw = F.col("value").cast("binary")
+    kept = F.overlay(raw, F.lit(b","), F.length(raw)).cast("string")
     return F.when(keeps_all, kept).otherwise(F.concat_ws("", F.lit("{"), rebuilt))
 
 

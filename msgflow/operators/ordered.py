@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msgflow.functions.clock import floor_div
 from msgflow.operators.joins import join_lookup
+from msgflow.sinks.parquet import parquet_writer
 
 # Blocks of 16,384 offsets: a partition of 10^11 records has six million summary rows.
 OFFSET_BLOCK_BITS = 14
@@ -166,7 +167,7 @@ def number_rows(
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ranged.write.parquet(scratch)
+    parquet_writer(ranged).save(scratch)
     stored = rows.sparkSession.read.schema(ranged.schema).parquet(scratch)
 
     sizes = stored.groupBy(*block).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))

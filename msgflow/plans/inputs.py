@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from msgflow import session
 from msgflow.operators import offsets
+from msgflow.sinks.parquet import parquet_writer
 from msgflow.sources import schemas
 from msgflow.sources.paths import scratch_folder, work_folder
 from msgflow.sources.tables import read_declared
@@ -117,7 +118,7 @@ def _in_smaller_files(source: FolderTopic, path: str) -> FolderTopic:
     rows = source.read()
     count, cores = max(rows.count(), 1), source.spark.sparkContext.defaultParallelism
     files = BATCHES * min(count // (BATCHES * _MIN_ROWS_PER_FILE) + 1, cores)
-    rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(path)
+    parquet_writer(rows).option("maxRecordsPerFile", math.ceil(count / files)).save(path)
     return FolderTopic(source.spark, path)
 
 

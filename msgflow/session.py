@@ -16,8 +16,10 @@ _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The default checkpoint writer starts a shell for every rename on a local disk.
+# Local files are cheap to open, so small ones are worth splitting too; and the default checkpoint
+# writer starts a shell for every rename on a local disk.
 _ON_ONE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msgflow.functions.clock import message_day
 from msgflow.operators.joins import join_lookup
 from msgflow.operators.records import count_records
+from msgflow.sinks.parquet import PARQUET_OPTIONS, parquet_writer
 from msgflow.sinks.segments import Segment, SegmentFolder
 from msgflow.sources.paths import SharedPath
 from msgflow.sources.schemas import POSITION, RECORD, schema_of
@@ -49,7 +50,8 @@ class Archive:
     def append_stream(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start archiving a stream. A late record goes to its own day, however old."""
         writer = records.select("*", message_day()).writeStream.format("parquet")
-        return run.launch(writer.partitionBy("msg_day").option("path", str(self._root)))
+        writer = writer.options(**PARQUET_OPTIONS, path=str(self._root))
+        return run.launch(writer.partitionBy("msg_day"))
 
     def files(self) -> dict[date, list[str]]:
         """The live files of each day, relative to the archive."""
@@ -105,14 +107,13 @@ class Archive:
 
         # One task per planned file, so a day that holds most of the rows is still spread out.
         file_no = F.col("first_file") + F.pmod(F.hash(*POSITION), F.col("files"))
-        (
+        planned = (
             join_lookup(rows.distinct(), from_rows(self.spark, plan, _FILE_PLAN), ["msg_day"])
             .repartitionById(max(file_count, 1), file_no)
             .select(*RECORD.names, "msg_day")
             .sortWithinPartitions("msg_day", *POSITION)
-            .write.partitionBy("msg_day")
-            .parquet(segment.path)
         )
+        parquet_writer(planned).partitionBy("msg_day").save(segment.path)
 
         expected = count_records(rows, ["msg_day"])
         new_files = self.spark.read.schema(RECORD).parquet(segment.path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgflow.sinks.parquet import parquet_writer
 from msgflow.sinks.segments import Segment, SegmentFolder
 from msgflow.sources.tables import from_rows
 
@@ -21,8 +22,8 @@ class _Table:
         self._folder = SegmentFolder(spark, path)
 
     def _write(self, rows: DataFrame, label: str | None) -> bool:
-        declared = rows.select(*self.schema.names)
-        return self._folder.append(lambda segment: declared.write.parquet(segment.path), label)
+        writer = parquet_writer(rows.select(*self.schema.names))
+        return self._folder.append(lambda segment: writer.save(segment.path), label)
 
     def _scan(self, segments: Sequence[Segment], schema: T.StructType) -> DataFrame:
         if not segments:
@@ -111,8 +112,8 @@ class KeyedTable(_Table):
         of a key it must keep the later ones too.
         """
         live = self._live()
-        stored = T.StructType(list(self.schema)).add("deleted", "boolean").add("version", "long")
-        rows = narrow(self._scan(live, stored))
+        schema = T.StructType(list(self.schema)).add("deleted", "boolean").add("version", "long")
+        rows = narrow(self._scan(live, schema))
         if len(live) > 1:
             values = [name for name in (*self.schema.names, "deleted") if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(
@@ -131,7 +132,7 @@ class KeyedTable(_Table):
         def write(segment: Segment) -> None:
             version = F.lit(segment.number).cast("long").alias("version")
             versions = rows.select(*self.schema.names, deleted.alias("deleted"), version)
-            versions.write.parquet(segment.path)
+            parquet_writer(versions).save(segment.path)
 
         return self._folder.append(write, label)
 

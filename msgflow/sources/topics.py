@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from msgflow.sinks.parquet import parquet_writer
 from msgflow.sinks.segments import Segment, SegmentFolder
 from msgflow.sources.schemas import POSITION, RECORD
 from msgflow.sources.tables import check_schema
@@ -111,7 +112,7 @@ class FolderTopic(Topic):
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         def write(segment: Segment) -> None:
             row_number = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS)
-            messages.select(
+            records = messages.select(
                 (row_number + (segment.number << ROW_NUMBER_BITS)).alias("msg_offset"),
                 F.spark_partition_id().cast("long").alias("partition_id"),
                 F.lit(self.name).alias("topic"),
@@ -120,7 +121,8 @@ class FolderTopic(Topic):
                 F.current_timestamp().alias("msg_ts"),
                 F.lit(APPEND_TIME).alias("ts_type"),
                 *(["headers"] if "headers" in messages.columns else []),
-            ).write.parquet(segment.path)
+            )
+            parquet_writer(records).save(segment.path)
 
         return self.folder.append(write, label)
 
@@ -132,7 +134,7 @@ class FolderTopic(Topic):
     def store(self, records: DataFrame, label: str | None = None) -> bool:
         """Append whole records, keeping their positions, times and headers."""
         check_schema(records.schema, RECORD, f"records for {self.path}")
-        return self.folder.append(lambda segment: records.write.parquet(segment.path), label)
+        return self.folder.append(lambda segment: parquet_writer(records).save(segment.path), label)
 
     def _check_schema(self) -> None:
         try:

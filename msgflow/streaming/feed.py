@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from msgflow.sinks.parquet import parquet_writer
 from msgflow.sources.paths import SharedPath
 from msgflow.sources.schemas import RECORD
 from msgflow.sources.topics import FolderTopic
@@ -28,7 +29,7 @@ class Feed:
         """Store the records under the delivery number that the expression gives each."""
         draft = self._folder / f"loading-{uuid.uuid4().hex}"
         numbered = records.select(*RECORD.names, delivery.cast("long").alias("delivery"))
-        numbered.write.partitionBy("delivery").parquet(str(draft))
+        parquet_writer(numbered).partitionBy("delivery").save(str(draft))
         draft.publish_as(self._waiting)
         return self
 
