@@ -17,6 +17,12 @@ from msgflow.functions.json_values import quoted
 # Names in a marked text start with a space, so none can collide with this one.
 _UNPARSED = "unparsed"
 
+# Skips strings and integers up to the next value that is a number with a fraction or an exponent.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*[,\]}])"
+)
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -83,15 +89,22 @@ def _texts(*names: str) -> T.StructType:
 
 
 def _marked(text: Column) -> Column:
-    """The text with a space after every double quote; valid JSON exactly if the text was.
+    """The text with marks that keep Spark's reader from blurring it; valid exactly if it was.
 
-    Asked for a value as text, Spark's reader drops a string's quotes. The space is harmless after
-    a closing quote, and after an opening one it survives to tell that the value was a string.
+    Asked for a value as text, the reader drops a string's quotes. So every quote gets a space after
+    it, which is harmless after a closing quote and after an opening one tells a string. The reader
+    also rounds fractions to doubles. So these travel as strings that start with ``#``.
     """
     # A quote spelled as a Unicode escape must get its mark too, or unmarking could eat a space.
     respelled = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)[\\]u0022", r'$1\\"')
-    plain = F.when(text.contains("u0022"), respelled).otherwise(text)
-    return F.replace(plain, F.lit('"'), F.lit('" '))
+    in_full = F.regexp_replace(_quotes_marked(respelled), _NEXT_FRACTION, '$1"#$2"')
+    # Both patterns are slow, and few texts hold anything that they could match.
+    needs_patterns = text.rlike(r"\d[.eE]") | text.contains("u0022")
+    return F.when(needs_patterns, in_full).otherwise(_quotes_marked(text))
+
+
+def _quotes_marked(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
 def _unmarked(marked: Column) -> Column:
@@ -100,8 +113,10 @@ def _unmarked(marked: Column) -> Column:
 
 def _marked_as_json(value: Column) -> Column:
     """What the reader returns for a value of a marked text, as ordinary JSON."""
-    string = quoted(_unmarked(F.substr(value, F.lit(2))))
-    # The reader respells a number beyond the range of doubles as an unmarked string.
-    numbers_restored = F.regexp_replace(value, '"(-?)Infinity"', "$11e999")
-    other = F.when(value.contains('Infinity"'), numbers_restored).otherwise(value)
-    return F.when(value.startswith(" "), string).otherwise(_unmarked(other))
+    content = F.substr(value, F.lit(2))
+    return (
+        F.when(value.startswith(" "), quoted(_unmarked(content)))
+        .when(value.startswith("#"), content)
+        .when(value.contains('"#'), _unmarked(F.regexp_replace(value, '"#([^"]*)"', "$1")))
+        .otherwise(_unmarked(value))
+    )

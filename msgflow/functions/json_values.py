@@ -57,7 +57,19 @@ def as_string(json: Column) -> Column:
 
 def as_text(json: Column) -> Column:
     """A string's content, or any other value as its JSON text."""
-    return F.coalesce(as_string(json), json)
+    return F.coalesce(as_string(json), with_emoji_unescaped(json))
+
+
+def with_emoji_unescaped(json: Column) -> Column:
+    """The JSON text without the escapes that Spark's reader gives characters beyond U+FFFF."""
+
+    def restored(piece: Column) -> Column:
+        character = as_string(F.concat(F.lit('"'), piece, F.lit('"')))
+        return F.when(piece.startswith(r"\uD"), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(json, F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+"), 0)
+    unescaped = F.array_join(F.transform(pieces, restored), "")
+    return F.when(json.contains(r"\uD"), unescaped).otherwise(json)
 
 
 def as_flag(json: Column) -> Column:
@@ -65,7 +77,7 @@ def as_flag(json: Column) -> Column:
 
     Quotes, case and surrounding white space do not matter.
     """
-    return F.coalesce(as_boolean(json), as_text(json).try_cast("boolean"))
+    return F.coalesce(as_boolean(json), F.coalesce(as_string(json), json).try_cast("boolean"))
 
 
 _READERS = {

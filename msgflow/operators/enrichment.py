@@ -67,7 +67,8 @@ def _left_open(replaced: list[str]) -> Column:
     """A parsed payload without its null and ``replaced`` fields, ready for more: ``{"a":1,``."""
 
     def passed_on(entry: Column) -> Column:
-        pair = F.concat(json_values.quoted(entry["name"]), F.lit(":"), entry["json"], F.lit(","))
+        json = json_values.with_emoji_unescaped(entry["json"])
+        pair = F.concat(json_values.quoted(entry["name"]), F.lit(":"), json, F.lit(","))
         return F.when(~entry["name"].isin(replaced), pair)
 
     rebuilt = F.transform(json_objects.members(utf8_text("value")), passed_on)

@@ -156,6 +156,21 @@ def test_extracted_fields_may_be_named_like_record_columns(spark):
     assert extracted.collect() == [(0, 5, '{"a":[1," x "]}', "no", None)]
 
 
+def test_numbers_and_emoji_keep_their_spelling(spark):
+    amount, meta = "12345678901234567890.25", r'{"🙂":[1.50,-0.0,1E+400,"#2.5 \\uD83D 🚚\"#"]}'
+    rows = frame(spark, [record(0, f'{{"amount": {amount}, "meta": {meta}}}')])
+    assert parsing.extract_fields(rows, ["amount", "meta"]).first()[2:] == (amount, meta)
+    enriched = enrichment.enrich_open(rows).first().value
+    assert enriched == f'{{"amount":{amount},"meta":{meta},"is_even":false}}'
+
+
+def test_a_misplaced_or_misspelled_fraction_is_no_object(spark):
+    # Corrupted on purpose for the test.
+    members = ["1.5: 1", '"a": 01.5', '"a": 1.', '"a": 1.5.5', '"a": 1e', '"a": 1.5 2.5', "1.5"]
+    rows = frame(spark, [record(0, "{" + member + "}") for member in members])
+    assert parsing.with_id(rows).where("is_object").isEmpty()
+
+
 def test_a_filter_on_a_field_does_not_parse_again(spark, stored_dir):
     records = spark.read.parquet(f"{stored_dir}/inbound_records.parquet")
     filtered = parsing.identified(records).where(F.col("message_id") > 5).select("message_id")
