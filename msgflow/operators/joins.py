@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.functions.bitmaps import bit_of
+
 BROADCAST_ROWS = 500_000
 SALTS = 64
 
@@ -49,6 +51,55 @@ def join_salted(
     return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A salted inner or left join to a lookup that may be as large as ``rows``.
+
+    The salt is a hash of the ``spread`` columns. A lookup row is copied only for the salts that its
+    key really has, so a rare key costs no more than in a plain join.
+    """
+    salted = _salted(rows, spread)
+    salts = salted.groupBy(*on).agg(_salts_seen())
+    return _join_by_salt(salted, never_broadcast(salts).join(lookup, list(on)), on, how)
+
+
+def with_summaries(
+    rows: DataFrame,
+    on: Sequence[str],
+    aggregates: Sequence[Column],
+    spread: Sequence[str],
+    having: Column | None = None,
+) -> DataFrame:
+    """Each row with the aggregates of its key: a window function for keys of any weight.
+
+    The aggregates are combined before the shuffle and joined back as in :func:`join_spread`. Rows
+    whose key is null or fails ``having`` are left out. ``rows`` is computed twice.
+    """
+    salted = _salted(rows, spread)
+    summaries = salted.groupBy(*on).agg(*aggregates, _salts_seen())
+    return _join_by_salt(salted, summaries if having is None else summaries.where(having), on)
+
+
+def _salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread, F.lit("salt")), F.lit(SALTS)))
+
+
+def _salts_seen() -> Column:
+    return F.bit_or(bit_of(F.col("_salt"))).alias("_salts")
+
+
+def _join_by_salt(
+    salted: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    copies = (
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .where(F.getbit("_salts", "_salt") == 1)
+        .drop("_salts")
+    )
+    return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Have the next join shuffle these rows, which Spark would judge by their unexploded size."""
     return exploded.hint("merge")

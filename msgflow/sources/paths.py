@@ -1,15 +1,22 @@
 """Paths on the cluster's shared file system, and work folders under its checkpoint folder."""
 
+import atexit
+import io
 import json
+import shutil
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from importlib import resources
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.session import is_local
+from msgflow.session import is_local, settings
+
+_ARCHIVE = "msgflow.zip"
 
 
 class SharedPath:
@@ -74,11 +81,14 @@ class SharedPath:
             stream.close()
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It appears only once it is complete."""
         draft = SharedPath(self.spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.publish_as(self)
@@ -91,10 +101,16 @@ def _shared_root(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not named and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="msgflow-"))
+        context.setCheckpointDir(named or _temporary_folder())
     return named or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="msgflow-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed now and kept in the checkpoint folder for the several uses that follow."""
     _shared_root(rows.sparkSession)
@@ -116,3 +132,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield str(folder)
     finally:
         folder._fs.delete(folder._path, True)
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """The rows, written now as a new table under ``folder`` (a new work folder) and read back.
+
+    This cuts the lineage in a way that outlives executors. The shuffles behind the table are then
+    of no further use, so their files are given up at once.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or work_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this package, unless it was already submitted with the job."""
+    context = spark.sparkContext
+    if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        entries = [("msgflow", resources.files("msgflow"))]
+        while entries:
+            name, entry = entries.pop()
+            if entry.is_dir():
+                entries += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    shipped = SharedPath(spark, work_folder(spark, "library")) / _ARCHIVE
+    shipped.write_bytes(content.getvalue())
+    context.addPyFile(str(shipped))
