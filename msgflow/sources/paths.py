@@ -40,6 +40,11 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with special characters escaped, as ``pyarrow.fs`` takes it."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
