@@ -30,7 +30,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _SHAPE_BUCKETS = 1 << 16
 
 # A feature takes part as far as its association with the grade exceeds so many standard errors.
-_NOISE_LEVEL = 2.5
+_NOISE_LEVEL = 3.0
 
 # Each byte stands for its class in a word's shape. Punctuation is its own class.
 _CLASSES = np.arange(256)
@@ -149,15 +149,14 @@ def fit_ordinal_model(
 
 
 def _relevance(features: Features, grades: np.ndarray) -> np.ndarray:
-    """How far each bucket's texts lie from the mean grade, beyond what chance explains.
+    """The slope of the grade on each bucket alone, less what chance explains.
 
     Features are scaled by this, so that a rare but telling word is not drowned by the penalty.
     """
     centred = (grades - grades.mean()) / (grades.std() or 1.0)
-    mass = np.bincount(features.buckets, features.values, _BUCKETS)
     shift = np.bincount(features.buckets, features.values * centred[features.rows], _BUCKETS)
-    noise = np.sqrt(np.bincount(features.buckets, features.values**2, _BUCKETS))
-    return np.maximum(np.abs(shift) - _NOISE_LEVEL * noise, 0) / np.maximum(mass, 1e-9)
+    energy = np.bincount(features.buckets, features.values**2, _BUCKETS)
+    return np.maximum(np.abs(shift) - _NOISE_LEVEL * np.sqrt(energy), 0) / np.maximum(energy, 1e-12)
 
 
 def _fit(features: Features, grades: np.ndarray, top_grade: int, penalty: float) -> OrdinalModel:
@@ -212,7 +211,7 @@ def _minimize(
         step = direction / max(np.abs(direction).max(), 1.0)
         while (trial := loss(point + step))[0] > value + 1e-4 * gradient @ step:
             step = step / 2
-        if value - trial[0] <= 1e-7 * value:
+        if value - trial[0] <= 1e-6 * value:
             return point + step
         change = trial[1] - gradient
         if step @ change > 0:
