@@ -42,6 +42,16 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return changes.nonzero()[0]
 
 
+def pair_classes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of two 31-bit values, in the order in which they first appear."""
+    return pa.array(one.astype(np.int64) << 32 | other).dictionary_encode().indices.to_numpy()
+
+
+def seen_before(classes: np.ndarray) -> np.ndarray:
+    """For each of some :func:`pair_classes`, whether it has appeared further ahead."""
+    return np.diff(np.maximum.accumulate(classes), prepend=-1) == 0
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as ordered spans that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

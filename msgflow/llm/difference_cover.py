@@ -33,12 +33,6 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(c for c in covers if len({(a - b) % period for a in c for b in c}) == period)
 
 
-def _classes(classes: np.ndarray, refinement: np.ndarray) -> np.ndarray:
-    """Number the distinct pairs of two 32-bit values, in the order in which they first appear."""
-    pairs = pa.array(classes.astype(np.int64) << 32 | refinement)
-    return pairs.dictionary_encode().indices.to_numpy()
-
-
 def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(arrays.lists(words, offsets), pa.scalar(b" "))
 
@@ -83,14 +77,13 @@ class CoverMatcher:
         words = arrays.pack(pieces.data, pieces.bounds).dictionary_encode().indices.to_numpy()
         rightward = [arrays.owners(lanes)[rows]]
         for step in range(self.window):
-            rightward.append(_classes(rightward[-1], words.take(at + step, mode="clip")))
+            rightward.append(arrays.pair_classes(rightward[-1], words.take(at + step, mode="clip")))
         found, leftward = [], rightward[self.anchor_words]
         for step in range(self.period):
             fits = (firsts <= at - step) & (at - step <= lasts)
-            windows = _classes(leftward[fits], rightward[self.window - step][fits])
-            seen = windows[1:] <= np.maximum.accumulate(windows)[:-1]
-            found.append(at[fits][1:][seen] - step)
-            leftward = _classes(leftward, words.take(at - step - 1, mode="clip"))
+            windows = arrays.pair_classes(leftward[fits], rightward[self.window - step][fits])
+            found.append(at[fits][arrays.seen_before(windows)] - step)
+            leftward = arrays.pair_classes(leftward, words.take(at - step - 1, mode="clip"))
         return np.concatenate(found)
 
 

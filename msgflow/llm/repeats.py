@@ -12,7 +12,6 @@ other and how they are compared; this module brings them together in tasks of bo
 4. Such lanes are merged by the 128-bit digests of the windows that came first in their own lane.
 """
 
-from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -38,6 +37,7 @@ from msgflow.sources.paths import scratch_folder, stored
 _BLOCKS_PER_LANE = 32
 _BLOCK_BITS = 12
 _ANCHOR_BATCH_BYTES = 1 << 17
+_DIGESTS_AT_ONCE = 1 << 16
 
 _PLACE = [*IDENTITY, "start"]
 _ANCHORS = "anchor long, doc_key long, start int, windows int"
@@ -213,34 +213,53 @@ def _match_lanes(pieces: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _findings(pieces: pa.RecordBatch, matcher: Matcher) -> Batches:
-    units, starts = matcher.units(pieces["text"]), pieces["start"].to_numpy()
+    # A piece that equals an earlier one of its lane repeats as a whole, and adds nothing to it.
+    lanes = arrays.owners(arrays.run_bounds(pieces["lane"].to_numpy()))
+    texts = pieces["text"].dictionary_encode().indices.to_numpy()
+    is_copy = arrays.seen_before(arrays.pair_classes(lanes, texts))
+    copies, pieces = pieces.filter(is_copy), pieces.filter(~is_copy)
+    yield _spans(copies, np.arange(len(copies)), 0, copies["windows"].to_numpy() + matcher.window - 1)
 
-    def located(firsts: np.ndarray, ends: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
+    units = matcher.units(pieces["text"])
+
+    def spans_at(firsts: np.ndarray, lengths: np.ndarray | int, **more: pa.Array) -> pa.RecordBatch:
         rows = np.searchsorted(units.offsets, firsts, "right") - 1
-        shifts = starts[rows] - units.offsets[rows]
-        return pa.record_batch(
-            {
-                **{name: pieces[name].take(rows) for name in IDENTITY},
-                "start": firsts + shifts,
-                "end": ends + shifts,
-                "digest": digests,
-                **{name: pieces[name].take(rows) for name in ("part", "parts")},
-            }
-        )
+        return _spans(pieces, rows, firsts - units.offsets[rows], lengths, **more)
 
     repeated = np.zeros(units.offsets[-1], bool)
-    repeated[matcher.repeats(units, starts, arrays.run_bounds(pieces["lane"].to_numpy()))] = True
+    lanes = arrays.run_bounds(pieces["lane"].to_numpy())
+    repeated[matcher.repeats(units, pieces["start"].to_numpy(), lanes)] = True
     runs = np.union1d(arrays.run_bounds(repeated), units.offsets)
-    firsts, ends = (side[repeated[runs[:-1]]] for side in (runs[:-1], runs[1:]))
-    yield located(firsts, ends + matcher.window - 1, pa.nulls(len(firsts), pa.binary()))
+    firsts, windows = (column[repeated[runs[:-1]]] for column in (runs[:-1], np.diff(runs)))
+    yield spans_at(firsts, windows + matcher.window - 1)
 
     dealt = pieces["parts"].to_numpy() > 1
     firsts = arrays.ranges(units.offsets[:-1][dealt], pieces["windows"].to_numpy()[dealt])
     firsts = firsts[~repeated[firsts]]
-    for first, end in pairwise([*range(0, len(firsts), 1 << 16), len(firsts)]):
-        some = firsts[first:end]
+    for done in range(0, len(firsts), _DIGESTS_AT_ONCE):
+        some = firsts[done : done + _DIGESTS_AT_ONCE]
         digests = map(xxh3_128_digest, _stretches(units, some, matcher.window))
-        yield located(some, some + matcher.window, pa.array(digests, pa.binary()))
+        yield spans_at(some, matcher.window, digest=pa.array(digests, pa.binary()))
+
+
+def _spans(
+    pieces: pa.RecordBatch,
+    rows: np.ndarray,
+    shifts: np.ndarray | int,
+    lengths: np.ndarray | int,
+    digest: pa.Array | None = None,
+) -> pa.RecordBatch:
+    """Spans that begin so many units into these rows of ``pieces``, as places in the documents."""
+    starts = pieces["start"].to_numpy()[rows] + shifts
+    return pa.record_batch(
+        {
+            **{name: pieces[name].take(rows) for name in IDENTITY},
+            "start": starts,
+            "end": starts + lengths,
+            "digest": pa.nulls(len(rows), pa.binary()) if digest is None else digest,
+            **{name: pieces[name].take(rows) for name in ("part", "parts")},
+        }
+    )
 
 
 def _merge_lanes(firsts: DataFrame, fan_in: int) -> DataFrame:

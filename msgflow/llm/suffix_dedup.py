@@ -23,7 +23,7 @@ WINDOW_BYTES = 100
 LANE_WINDOWS = 1 << 15
 
 _BYTE_HASHES = arrays.scrambled(np.arange(256))
-_COMPARED_AT_ONCE = 1 << 13
+_COMPARED_AT_ONCE = 1 << 11
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
 
 
@@ -66,11 +66,11 @@ class SuffixMatcher:
         suffixes = suffix_arrays(pieces.data, lanes)
         suffixes = suffixes[whole[suffixes]]
         shape = (len(pieces.data) - self.window + 1,)
-        windows = np.ndarray(shape, f"S{self.window}", pieces.data, strides=(1,))
+        windows = np.ndarray(shape, f"V{self.window}", pieces.data, strides=(1,))
         differs = np.ones(len(suffixes), bool)
         for first in range(1, len(suffixes), _COMPARED_AT_ONCE):
-            some = windows[suffixes[first - 1 : first + _COMPARED_AT_ONCE]]
-            differs[first : first + _COMPARED_AT_ONCE] = some[1:] != some[:-1]
+            some = windows[suffixes[first - 1 : first + _COMPARED_AT_ONCE, None]].view(np.uint8)
+            differs[first : first + _COMPARED_AT_ONCE] = (some[1:] != some[:-1]).any(axis=1)
         differs[arrays.offsets_of(whole)[lanes[:-1]]] = True
         runs = differs.nonzero()[0]
         earliest = np.minimum.reduceat(suffixes, runs)
