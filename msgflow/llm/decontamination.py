@@ -201,11 +201,10 @@ class BenchmarkIndex:
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items in it and their smallest edit distances."""
         codes, offsets = self._codes(texts)
-        # Unknown words after each text keep every window and every match from reaching the next.
-        gap = 2 * PASSAGE_WORDS
-        starts = offsets + gap * np.arange(len(offsets))
+        # Margins of unknown words keep each window and each match with one text.
+        starts = offsets + 2 * PASSAGE_WORDS * np.arange(len(offsets))
         words = np.full(starts[-1], _UNKNOWN)
-        words[arrays.ranges(starts[:-1], np.diff(offsets))] = codes
+        words[arrays.ranges(starts[:-1] + PASSAGE_WORDS, np.diff(offsets))] = codes
         rows = arrays.owners(starts)
 
         found = [{} for _ in range(len(texts))]
