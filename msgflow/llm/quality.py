@@ -29,8 +29,9 @@ _BUCKETS = 1 << _BUCKET_BITS
 # The first buckets count word shapes; the others count hashed words.
 _SHAPE_BUCKETS = 1 << 16
 
-# A feature takes part as far as its association with the grade exceeds so many standard errors.
-_NOISE_LEVEL = 3.0
+# The buckets most clearly associated with the grade get a weight, and more ratings afford more.
+_MIN_WEIGHTS = 1000
+_RATINGS_PER_WEIGHT = 16
 
 # Each byte stands for its class in a word's shape. Punctuation is its own class.
 _CLASSES = np.arange(256)
@@ -156,7 +157,10 @@ def _relevance(features: Features, grades: np.ndarray) -> np.ndarray:
     centred = (grades - grades.mean()) / (grades.std() or 1.0)
     shift = np.bincount(features.buckets, features.values * centred[features.rows], _BUCKETS)
     energy = np.bincount(features.buckets, features.values**2, _BUCKETS)
-    return np.maximum(np.abs(shift) - _NOISE_LEVEL * np.sqrt(energy), 0) / np.maximum(energy, 1e-12)
+    error = np.sqrt(energy + 1e-12)
+    significance = np.abs(shift) / error
+    chance = np.sort(significance)[-(_MIN_WEIGHTS + len(grades) // _RATINGS_PER_WEIGHT) :][0]
+    return np.maximum(significance - chance, 0) / error
 
 
 def _fit(features: Features, grades: np.ndarray, top_grade: int, penalty: float) -> OrdinalModel:
