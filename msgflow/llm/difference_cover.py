@@ -20,7 +20,7 @@ from msgflow.llm.repeats import Anchors, Units, merged_spans, with_repeats
 from msgflow.llm.tasks import BATCH_BYTES, arrow_function
 
 WINDOW_WORDS = 20
-LANE_WINDOWS = 1 << 15
+LANE_UNITS = 1 << 14
 
 # Shorter anchors would recur by chance too often; longer periods take long to search a cover for.
 _ANCHOR_WORDS = 8
@@ -40,10 +40,10 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 class CoverMatcher:
     """Finds equal windows of words by their aligned anchors."""
 
-    def __init__(self, window: int, lane_windows: int):
+    def __init__(self, window: int, lane_units: int):
         if window < 1:
             raise ValueError("a window needs at least one word")
-        self.window, self.lane_windows = window, lane_windows
+        self.window, self.lane_units = window, lane_units
         self.period = min(max(window - _ANCHOR_WORDS + 1, 1), _MAX_PERIOD)
         self.anchor_words = window - self.period + 1
         self.in_cover = np.isin(np.arange(self.period), difference_cover(self.period))
@@ -88,7 +88,7 @@ class CoverMatcher:
 
 
 def remove_repeated_words(
-    docs: DataFrame, window: int = WINDOW_WORDS, lane_windows: int = LANE_WINDOWS
+    docs: DataFrame, window: int = WINDOW_WORDS, lane_units: int = LANE_UNITS
 ) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that also start at an earlier place.
 
@@ -97,7 +97,7 @@ def remove_repeated_words(
     input. Every row is returned with ``n_words``, ``n_removed`` and ``kept_text`` (the remaining
     words, one space apart), which replace columns so named. A null text has no words. Rows that
     repeat both id and text are one document, and rows without id come after all others.
-    ``lane_windows`` bounds the work that one group brings to a task, and never changes the result.
+    ``lane_units`` bounds the work that one group brings to a task, and never changes the result.
     """
 
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -115,5 +115,5 @@ def remove_repeated_words(
                 )
 
     result = arrow_function(remove, "n_words long, n_removed long, kept_text string")
-    marked = with_repeats(docs, CoverMatcher(window, lane_windows))
+    marked = with_repeats(docs, CoverMatcher(window, lane_units))
     return unboxed_with_fields(marked.withColumn("result", result("text", "spans")))

@@ -67,10 +67,10 @@ class Anchors(NamedTuple):
 
 
 class Matcher(Protocol):
-    """A way to find equal windows of ``window`` units, in lanes of about ``lane_windows``."""
+    """A way to find equal windows of ``window`` units, in lanes of about ``lane_units``."""
 
     window: int
-    lane_windows: int
+    lane_units: int
 
     def units(self, texts: pa.Array) -> Units:
         """The units of these texts. A stretch of their ``data`` splits into the same units."""
@@ -119,7 +119,7 @@ def merged_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _block_windows(matcher: Matcher) -> int:
-    return max(matcher.lane_windows // _BLOCKS_PER_LANE, 1)
+    return max(matcher.lane_units // _BLOCKS_PER_LANE, 1)
 
 
 def _shared_stretches(texts: DataFrame, matcher: Matcher) -> DataFrame:
@@ -201,9 +201,10 @@ def _match_lanes(pieces: DataFrame, matcher: Matcher) -> DataFrame:
             for first, end in arrays.portions(arrays.unpack(batch["text"])[1][lanes], BATCH_BYTES):
                 yield from _findings(batch[lanes[first] : lanes[end]], matcher)
 
-    sized = with_summaries(pieces, ["home"], [F.sum("windows").alias("load")], _PLACE)
+    load = F.sum(F.col("windows") + matcher.window - 1).alias("load")
     dealt = (
-        sized.withColumn("parts", F.ceil(F.col("load") / matcher.lane_windows))
+        with_summaries(pieces, ["home"], [load], spread=_PLACE)
+        .withColumn("parts", F.ceil(F.col("load") / matcher.lane_units))
         .withColumn("part", F.pmod(F.xxhash64(*_PLACE), F.col("parts")))
         .withColumn("lane", F.xxhash64("home", "part"))
     )

@@ -20,7 +20,7 @@ from msgflow.llm.suffix_array import suffix_arrays
 from msgflow.llm.tasks import BATCH_BYTES, arrow_function
 
 WINDOW_BYTES = 100
-LANE_WINDOWS = 1 << 15
+LANE_UNITS = 1 << 16
 
 _BYTE_HASHES = arrays.scrambled(np.arange(256))
 _COMPARED_AT_ONCE = 1 << 11
@@ -30,10 +30,10 @@ _RESULT = "n_bytes long, n_removed long, spans array<struct<start long, end long
 class SuffixMatcher:
     """Finds equal windows of bytes as neighbours in a suffix array."""
 
-    def __init__(self, window: int, lane_windows: int):
+    def __init__(self, window: int, lane_units: int):
         if window < 1:
             raise ValueError("a window needs at least one byte")
-        self.window, self.lane_windows = window, lane_windows
+        self.window, self.lane_units = window, lane_units
         self.anchor_bytes = max(window * 2 // 5, 1)
 
     def units(self, texts: pa.Array) -> Units:
@@ -97,18 +97,18 @@ def _without(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Arr
     )
 
 
-def _removed(docs: DataFrame, window: int, lane_windows: int, whole_characters: bool) -> DataFrame:
+def _removed(docs: DataFrame, window: int, lane_units: int, whole_characters: bool) -> DataFrame:
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
             for first, end in arrays.portions(arrays.unpack(texts)[1], BATCH_BYTES):
                 yield _without(texts[first:end], spans[first:end], whole_characters)
 
-    marked = with_repeats(docs, SuffixMatcher(window, lane_windows))
+    marked = with_repeats(docs, SuffixMatcher(window, lane_units))
     return marked.withColumn("result", arrow_function(remove, _RESULT)("text", "spans"))
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = WINDOW_BYTES, lane_windows: int = LANE_WINDOWS
+    docs: DataFrame, window: int = WINDOW_BYTES, lane_units: int = LANE_UNITS
 ) -> DataFrame:
     """Remove each byte inside ``window`` bytes of UTF-8 that also start at an earlier place.
 
@@ -117,9 +117,9 @@ def remove_repeated_bytes(
     is returned with ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, half-open) and
     ``kept`` (the remaining bytes), which replace columns so named. A null text is empty. Rows that
     repeat both id and text are one document, and rows without id come after all others.
-    ``lane_windows`` bounds the work that one group brings to a task, and never changes the result.
+    ``lane_units`` bounds the work that one group brings to a task, and never changes the result.
     """
-    return unboxed_with_fields(_removed(docs, window, lane_windows, whole_characters=False))
+    return unboxed_with_fields(_removed(docs, window, lane_units, whole_characters=False))
 
 
 def strip_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -128,7 +128,7 @@ def strip_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES) -> Data
     A character that is partly covered goes as a whole, so texts stay valid. Rows that lose all of
     their text are dropped; rows that lose nothing, such as null and empty ones, are unchanged.
     """
-    marked = _removed(docs, window, LANE_WINDOWS, whole_characters=True)
+    marked = _removed(docs, window, LANE_UNITS, whole_characters=True)
     untouched = F.col("result.n_removed") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(F.col("result.kept").cast("string"))
     remaining = marked.where(untouched | (F.length("result.kept") > 0))
