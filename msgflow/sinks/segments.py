@@ -27,6 +27,11 @@ class Segment(NamedTuple):
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """What its folder is called once it is published."""
+        return f"{self.number:010d}-{self.label}"
+
 
 class SegmentFolder:
     """A folder that grows by numbered, labelled segments."""
@@ -53,5 +58,5 @@ class SegmentFolder:
         draft = Segment(number, label or attempt, str(staging))
         write(draft)
         staging.make_folder()
-        staging.publish_as(self.root / f"{number:010d}-{draft.label}")
+        staging.publish_as(self.root / draft.name)
         return True

@@ -4,31 +4,44 @@ Each write takes an optional label and is skipped, returning False, if that labe
 before. Superseded segments stay in place for readers that still use them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgflow.sinks.parquet import parquet_writer
 from msgflow.sinks.segments import Segment, SegmentFolder
+from msgflow.sources.paths import SharedPath
 from msgflow.sources.tables import from_rows
 
+COMPACT_AFTER = 16
+
+# For each bucket, the name and the level of each segment that holds a part of it, oldest first.
+_Parts = dict[str, list[tuple[str, int]]]
+
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self._options = options or {}
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = SegmentFolder(spark, path)
 
     def _write(self, rows: DataFrame, label: str | None) -> bool:
-        writer = parquet_writer(rows.select(*self.schema.names))
+        writer = parquet_writer(rows.select(*self.schema.names)).options(**self._options)
         return self._folder.append(lambda segment: writer.save(segment.path), label)
 
-    def _scan(self, segments: Sequence[Segment], schema: T.StructType) -> DataFrame:
-        if not segments:
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
             return from_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(segment.path for segment in segments))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class AppendTable(_Table):
@@ -38,7 +51,13 @@ class AppendTable(_Table):
         return self._write(rows, label)
 
     def read(self) -> DataFrame:
-        return self._scan(self._folder.segments(), self.schema)
+        return self._scan([segment.path for segment in self._folder.segments()], self.schema)
+
+    def writes_missing_from(self, other: "AppendTable") -> list[tuple[str, DataFrame]]:
+        """The label and the rows of each write whose label the other table does not have."""
+        done = {segment.label for segment in other._folder.segments()}
+        missing = (segment for segment in self._folder.segments() if segment.label not in done)
+        return [(segment.label, self._scan([segment.path], self.schema)) for segment in missing]
 
 
 class SnapshotTable(_Table):
@@ -48,7 +67,7 @@ class SnapshotTable(_Table):
         return self._write(rows, label)
 
     def read(self) -> DataFrame:
-        return self._scan(self._folder.segments()[-1:], self.schema)
+        return self._scan([segment.path for segment in self._folder.segments()[-1:]], self.schema)
 
     def versions(self) -> int:
         """How many writes the table has had."""
@@ -75,71 +94,154 @@ def open_snapshot(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, spark.read.parquet(segments[-1].path).schema)
 
 
-class KeyedTable(_Table):
-    """A table with one row per key, changed by upserts and deletes.
+class BucketedTable(_Table):
+    """An append table in numbered buckets, for state of which a batch needs only a little.
 
-    A write stores only the changed rows, so its cost follows the batch and not the table.
-    Readers take each key's newest version. Once ``compact_after`` segments are live they are
-    folded into one, so a reader never meets more versions of a key than that.
+    ``bucket`` is a bigint expression over a row, such as its day; without one all rows are in one
+    bucket. A write adds a part to each bucket that it has rows for. Once a bucket ends in
+    ``compact_after`` parts of one level, just these are merged into one of the next level. So a
+    bucket stays in few files, a row is rewritten a logarithmic number of times, and a bucket that
+    gets no rows is never touched.
     """
 
-    _COMPACTED = "compacted-"
+    _INDEX = "_parts.json"
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: T.StructType | str,
-        keys: Sequence[str],
-        compact_after: int = 64,
+        bucket: Column | None = None,
+        compact_after: int = COMPACT_AFTER,
     ):
+        if compact_after < 2:
+            raise ValueError("it takes at least two parts to merge them")
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self._bucket = bucket
         self._compact_after = compact_after
+        self._stored_schema = self.schema
+
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        written = self._add(lambda segment: self._as_stored(rows, segment), label, {})
+        while due := self._due():
+            self._add(lambda _: self._merged(due), None, due)
+        return written
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all. Files of other buckets are not even listed."""
+        return self._scan_parts(self._parts(buckets))
+
+    def superseded(self) -> list[str]:
+        """Folders that new readers no longer open, for a retention job to expire."""
+        live = set(self._folders(self._parts()))
+        segments = (SharedPath(self.spark, segment.path) for segment in self._folder.segments())
+        folders = (f"{segment}/{name}" for segment in segments for name in segment.children())
+        return [folder for folder in folders if folder not in live]
+
+    def _as_stored(self, rows: DataFrame, segment: Segment) -> DataFrame:
+        return rows.select(*self.schema.names)
+
+    def _merged(self, parts: _Parts) -> DataFrame:
+        return self._scan_parts(parts)
+
+    def _parts(self, buckets: Collection[int] | None = None) -> _Parts:
+        newest = self._folder.segments()[-1:]
+        if not newest:
+            return {}
+        parts = SharedPath(self.spark, f"{newest[0].path}/{self._INDEX}").read_json()
+        wanted = parts if buckets is None else {f"bucket={number}" for number in buckets}
+        return {bucket: held for bucket, held in parts.items() if bucket in wanted}
+
+    def _due(self) -> _Parts:
+        tails = {bucket: held[-self._compact_after :] for bucket, held in self._parts().items()}
+        return {
+            bucket: tail
+            for bucket, tail in tails.items()
+            if len(tail) == self._compact_after and tail[0][1] == tail[-1][1]
+        }
+
+    def _folders(self, parts: _Parts) -> list[str]:
+        root = self._folder.root
+        return [f"{root}/{name}/{bucket}" for bucket, held in parts.items() for name, _ in held]
+
+    def _scan_parts(self, parts: _Parts) -> DataFrame:
+        return self._scan(self._folders(parts), self._stored_schema)
+
+    def _add(self, make: Callable[[Segment], DataFrame], label: str | None, merged: _Parts) -> bool:
+        """Publish rows in place of the ``merged`` parts, together with the list of all live ones."""
+
+        def write(segment: Segment) -> None:
+            if self._bucket is None:
+                parquet_writer(make(segment)).save(f"{segment.path}/bucket=0")
+            else:
+                rows = make(segment).withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+                parquet_writer(rows).partitionBy("bucket").save(segment.path)
+            folder, parts = SharedPath(self.spark, segment.path), self._parts()
+            for bucket, tail in merged.items():
+                del parts[bucket][-len(tail) :]
+            for bucket in folder.children():
+                level = merged[bucket][0][1] + 1 if bucket in merged else 0
+                parts.setdefault(bucket, []).append((segment.name, level))
+            (folder / self._INDEX).write_json(parts)
+
+        return self._folder.append(write, label)
+
+
+class KeyedTable(BucketedTable):
+    """A table with one row per key, changed by upserts and deletes.
+
+    A write stores only the changed rows, so its cost follows the batch and not the table. Readers
+    take each key's newest version. The ``bucket`` must depend on nothing but the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
+        bucket: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, bucket, compact_after)
+        self.keys = list(keys)
+        self._stored_schema = T.StructType([*self.schema])
+        self._stored_schema.add("deleted", "boolean").add("version", "long")
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> bool:
         """Apply changes, one per key at most. A true column ``deleted`` removes its key."""
-        written = self._write(changes, label)
-        live = self._live()
-        if len(live) >= self._compact_after:
-            self._write(self.read(), f"{self._COMPACTED}{live[-1].number}")
-        return written
+        return self.append(changes, label)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
+    def read(
+        self,
+        buckets: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows of the given buckets, or of all.
 
         ``narrow`` drops stored versions before they are shuffled. Whenever it keeps a version
         of a key it must keep the later ones too.
         """
-        live = self._live()
-        schema = T.StructType(list(self.schema)).add("deleted", "boolean").add("version", "long")
-        rows = narrow(self._scan(live, schema))
-        if len(live) > 1:
-            values = [name for name in (*self.schema.names, "deleted") if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(
-                *(F.max_by(name, "version").alias(name) for name in values)
-            )
+        parts = self._parts(buckets)
+        rows = narrow(self._scan_parts(parts))
+        if any(len(held) > 1 for held in parts.values()):
+            rows = self._newest(rows)
         return rows.where(~F.col("deleted")).select(*self.schema.names)
 
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer open, for a retention job to expire."""
-        live = self._live()
-        return [old.path for old in self._folder.segments() if old.number < live[0].number]
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self._stored_schema.names if name not in self.keys]
+        newest = (F.max_by(name, "version").alias(name) for name in values)
+        return versions.groupBy(*self.keys).agg(*newest)
 
-    def _write(self, rows: DataFrame, label: str | None) -> bool:
+    def _as_stored(self, rows: DataFrame, segment: Segment) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-
-        def write(segment: Segment) -> None:
-            version = F.lit(segment.number).cast("long").alias("version")
-            versions = rows.select(*self.schema.names, deleted.alias("deleted"), version)
-            parquet_writer(versions).save(segment.path)
-
-        return self._folder.append(write, label)
-
-    def _live(self) -> list[Segment]:
-        live = []
-        for segment in self._folder.segments():
-            if segment.label.startswith(self._COMPACTED):
-                live.clear()
-            live.append(segment)
-        return live
+        version = F.lit(segment.number).cast("long").alias("version")
+        return rows.select(*self.schema.names, deleted.alias("deleted"), version)
+
+    def _merged(self, parts: _Parts) -> DataFrame:
+        """A deletion has to be kept for as long as an older part may hold the key."""
+        live = self._parts()
+        whole = {bucket: held for bucket, held in parts.items() if held == live[bucket]}
+        partly = {bucket: held for bucket, held in parts.items() if bucket not in whole}
+        remaining = self._newest(self._scan_parts(whole)).where(~F.col("deleted"))
+        return remaining.union(self._newest(self._scan_parts(partly)))
