@@ -140,19 +140,15 @@ def delivery_events(raw: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 def match_deliveries(
-    events: DataFrame,
-    ids: DataFrame,
-    deadline: int = DELIVERY_DEADLINE,
-    frequent_rows: int = FREQUENT_ROWS,
+    events: DataFrame, deadline: int = DELIVERY_DEADLINE, frequent_rows: int = FREQUENT_ROWS
 ) -> DataFrame:
     """The raw :func:`delivery_events`, with how many deliveries met the deadline, and the first.
 
-    The result covers at least the given ``ids``. Sendings and deliveries are never paired: walking
-    back in time, a sending is answered by the deliveries seen so far, less those that came late.
+    Sendings and deliveries are never paired: walking back in time, a sending is answered by the
+    deliveries seen so far, less those that came late.
     """
     rare, frequent = split_frequent(events, "message_id", frequent_rows)
-    wanted = rare.join(ids.select("message_id").distinct(), "message_id", "left_semi")
-    matched = _match_per_id(wanted, deadline)
+    matched = _match_per_id(rare, deadline)
     if frequent is not None:
         matched = matched.unionByName(_match_in_blocks(frequent, deadline))
     first = F.when(F.col("deliveries") > 0, F.timestamp_micros("next_delivery"))

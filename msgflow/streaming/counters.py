@@ -4,18 +4,17 @@ All of them aggregate inside each task before the shuffle, so a frequent id or a
 reaches the state store as one row per task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions import json_values
-from msgflow.functions.bitmaps import bit_of, word_of
 from msgflow.functions.clock import MINUTE, bucket_start
 from msgflow.functions.messages import json_message, parity_counters
 from msgflow.operators import parsing
-from msgflow.sinks.tables import AppendTable, KeyedTable
+from msgflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from msgflow.sources.topics import Topic
-from msgflow.streaming.runs import StreamRun
+from msgflow.streaming.runs import StreamRun, with_novelty
 
 _COUNTERS = "even_counter bigint, odd_counter bigint"
 
@@ -23,29 +22,26 @@ _COUNTERS = "even_counter bigint, odd_counter bigint"
 def start_unique_counts(source: Topic, output: Topic, run: StreamRun) -> StreamingQuery:
     """Publish running totals that count each id once per flag, however late a repeat comes.
 
-    That needs every id to be remembered for good. The state is a pair of bitmaps with one row for
-    64 consecutive ids, instead of one per id. In exchange each snapshot scans that state where it
-    lies, adding up its set bits.
+    That needs every id to be remembered for good. A batch looks up its own ids in the state and
+    adds the new ones to the stored totals, so its cost does not grow with what came before.
     """
     rows = parsing.with_typed(
         source.read_stream(run), message_id=json_values.as_long, is_even=json_values.as_flag
     )
+    totals = SnapshotTable(source.spark, run.state_path("totals"), f"{_COUNTERS}, lookups bigint")
+    new_id, is_even = F.col("is_new") & F.isnotnull("message_id"), F.col("is_even")
 
-    def seen(flagged: Column) -> Column:
-        return F.bit_or(F.coalesce(F.when(flagged, bit_of(F.col("message_id"))), F.lit(0)))
-
-    words = rows.groupBy(word_of("message_id")).agg(
-        seen(F.col("is_even")).alias("even"), seen(~F.col("is_even")).alias("odd")
-    )
-
-    def publish(state: DataFrame, label: str) -> bool:
-        totals = state.agg(
-            F.sum(F.bit_count("even")).alias("even_counter"),
-            F.sum(F.bit_count("odd")).alias("odd_counter"),
+    def publish(touched: DataFrame, label: str) -> bool:
+        added = touched.agg(
+            F.count_if(new_id & is_even), F.count_if(new_id & ~is_even), F.count("*")
         )
-        return output.publish(totals.dropna().select(json_message("*")), label)
+        sums = (F.sum(name).alias(name) for name in totals.schema.names)
+        was_due = totals.replace(totals.read().union(added).agg(*sums), label)
+        snapshot = totals.read().where(F.col("lookups") > 0).drop("lookups")
+        output.publish(snapshot.select(json_message("*")), label)
+        return was_due
 
-    return run.write_batches(words, publish, mode="complete")
+    return run.write_batches(with_novelty(rows, ["message_id", "is_even"]), publish, mode="update")
 
 
 def minute_table(spark: SparkSession, path: str) -> KeyedTable:

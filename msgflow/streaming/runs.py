@@ -1,13 +1,14 @@
 """How a streaming job is run: its checkpoint, trigger, start position and batch size."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from msgflow.sources.paths import SharedPath
@@ -24,6 +25,7 @@ class StreamRun:
     interval: time between batches, such as ``"10 seconds"``; unset, batches follow at once.
     start: where a first start begins, ``earliest`` or ``latest``; unset, the job decides.
     batch_limit: most records (Kafka) or files (folder topics) in one batch.
+    offsets: by partition, an offset before which a first start need not read. Kafka seeks there.
     """
 
     checkpoint: str
@@ -31,6 +33,7 @@ class StreamRun:
     interval: str | None = None
     start: str | None = None
     batch_limit: int | None = None
+    offsets: Mapping[int, int] | None = None
 
     def __post_init__(self) -> None:
         if self.start not in (None, *START_POSITIONS):
@@ -56,6 +59,10 @@ class StreamRun:
         note.write_json(value)
         return value
 
+    def job_id(self, spark: SparkSession) -> str:
+        """What the labels of this checkpoint's batches begin with."""
+        return self.remember(spark, "id", lambda: uuid.uuid4().hex[:16])
+
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a configured writer under this run's checkpoint and trigger."""
         if self.drain:
@@ -72,7 +79,7 @@ class StreamRun:
         A replayed batch comes with the same label and no other checkpoint ever uses that label,
         so outputs can skip what they already hold.
         """
-        job_id = self.remember(stream.sparkSession, "id", lambda: uuid.uuid4().hex[:16])
+        job_id = self.job_id(stream.sparkSession)
 
         def labelled(batch: DataFrame, batch_no: int) -> None:
             with _brief_when_stopped():
@@ -122,3 +129,15 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def with_novelty(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The stream grouped by ``keys``, with ``is_new`` true in the batch that first brings a key.
+
+    It is meant for the output mode ``update``, in which a batch looks up only its own keys in the
+    state. Unlike ``dropDuplicates``, it reduces a frequent key to one row per task before the
+    shuffle. A batch is known by its start time, which the checkpoint keeps for a replay.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*keys).agg(is_new, *aggregates)

@@ -1,10 +1,10 @@
 """Stateful jobs per message key. None depends on the order in which rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgflow.functions.clock import DAY, MINUTE, bucket_number
+from msgflow.functions.clock import DAY, MINUTE, bucket_number, floor_div
 from msgflow.functions.text import key_text, payload_bytes, payload_text
 from msgflow.operators.parsing import with_id
 from msgflow.sinks.tables import KeyedTable, SnapshotTable
@@ -15,6 +15,10 @@ from msgflow.streaming.runs import StreamRun, computed_once
 
 BURST_GAP = 10 * MINUTE
 
+# Days are counted from so far back that the number of any timestamp is positive.
+_DAY_BITS = 28
+_EPOCH_DAY = 1 << _DAY_BITS - 1
+
 
 def _keyed_rows(source: Topic, run: StreamRun) -> DataFrame:
     return source.read_stream(run).where(F.col("msg_key").isNotNull())
@@ -77,13 +81,34 @@ def with_silence(progress: DataFrame, silence_micros: int = DAY) -> DataFrame:
     return progress.dropna(subset="key_text").withColumn("silent", silent)
 
 
+def _day(micros: Column) -> Column:
+    return floor_div(micros, DAY) + _EPOCH_DAY
+
+
+def _burst_bucket() -> Column:
+    """The shortest aligned stretch of 1, 2, 4, ... days that holds the burst, named by its middle.
+
+    So the bursts that touch a day are in a handful of buckets, however long they are. A stretch of
+    several days only has those that cross its middle, which is at most one for each sender.
+    """
+    first, last = (_day(F.unix_micros(name)) for name in ("first_ts", "last_ts"))
+    height = F.when(first == last, 0).otherwise(F.length(F.bin(first.bitwiseXOR(last))))
+    days = F.call_function("shiftleft", F.lit(1).cast("long"), height)
+    return 2 * (first - first % days) + days
+
+
+def _buckets_of_day(day: int) -> list[int]:
+    return [2 * (day - day % days) + days for days in (1 << n for n in range(_DAY_BITS + 1))]
+
+
 def burst_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_sender_bursts` keeps."""
     schema = (
         "key_text string, first_ts timestamp, last_ts timestamp, "
         "row_count bigint, value_bytes bigint"
     )
-    return KeyedTable(spark, path, schema, ["key_text", "first_ts"])
+    keys = ["key_text", "first_ts", "last_ts"]
+    return KeyedTable(spark, path, schema, keys, bucket=_burst_bucket())
 
 
 def start_sender_bursts(
@@ -93,7 +118,7 @@ def start_sender_bursts(
 
     Spark's session windows either drop late rows or put out all sessions after every batch. Here
     the table itself is the state, moving in step with the checkpoint through its labels, and a
-    batch replaces only the bursts that it extends or joins.
+    batch reads only the days that it has rows near, and replaces the bursts it extends or joins.
     """
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -114,33 +139,42 @@ def start_sender_bursts(
 
 def _changed_bursts(fresh: DataFrame, table: KeyedTable, gap_micros: int) -> DataFrame:
     first, last = F.unix_micros("first_ts"), F.unix_micros("last_ts")
-    reach = fresh.groupBy(F.col("key_text").alias("sender")).agg(
-        (F.min(first) - gap_micros).alias("since"), (F.max(last) + gap_micros).alias("until")
+    reach = F.explode(F.sequence(_day(first - gap_micros), _day(last + gap_micros)))
+    days = fresh.select(reach).distinct().collect()
+    nearby = table.read(
+        {bucket for (day,) in days for bucket in _buckets_of_day(day)},
+        lambda stored: stored.join(fresh.select("key_text").distinct(), "key_text", "left_semi"),
     )
-    overlaps = (last >= F.col("since")) & (first <= F.col("until"))
-    in_reach = (F.col("key_text") == F.col("sender")) & overlaps
-    nearby = table.read(lambda stored: stored.join(reach, in_reach, "left_semi"))
     pieces = fresh.withColumn("is_new", F.lit(True)).union(nearby.select("*", F.lit(False)))
 
-    # Of pieces that start together the stored one comes first and so stands for the burst.
     in_time = Window.partitionBy("key_text").orderBy("first_ts", "is_new")
     pause = first - F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     burst = Window.partitionBy("key_text", "start")
-    return (
+    merged = (
         pieces.withColumn("opens", F.coalesce(pause > gap_micros, F.lit(True)))
         .withColumn("start", F.max(F.when(F.col("opens"), F.col("first_ts"))).over(in_time))
-        .select(
-            "key_text",
-            "first_ts",
-            F.max("last_ts").over(burst).alias("last_ts"),
-            F.sum("row_count").over(burst).alias("row_count"),
-            F.sum("value_bytes").over(burst).alias("value_bytes"),
-            (~F.col("opens")).alias("deleted"),
-            (F.max("is_new").over(burst) & (F.col("opens") | ~F.col("is_new"))).alias("changed"),
+        .withColumns(
+            {
+                "end": F.max("last_ts").over(burst),
+                "row_count": F.sum("row_count").over(burst),
+                "value_bytes": F.sum("value_bytes").over(burst),
+                "changed": F.max("is_new").over(burst),
+            }
         )
-        .where("changed")
     )
 
+    def change(applies: Column, start: str, end: str, deleted: bool) -> Column:
+        span = F.col(start).alias("first_ts"), F.col(end).alias("last_ts")
+        return F.when(applies, F.struct(*span, F.lit(deleted).alias("deleted")))
+
+    outgrown = (F.col("first_ts") > F.col("start")) | (F.col("last_ts") < F.col("end"))
+    changes = F.array(
+        change(F.col("opens"), "start", "end", deleted=False),
+        change(outgrown & ~F.col("is_new"), "first_ts", "last_ts", deleted=True),
+    )
+    totals = ("key_text", "row_count", "value_bytes")
+    return merged.where("changed").select(*totals, F.inline(F.array_compact(changes)))
+
 
 def hot_key_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The snapshots that :func:`start_hot_keys` publishes."""

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from msgflow.functions.clock import HOUR, floor_div
 from msgflow.operators import delivery
-from msgflow.sinks.tables import AppendTable, KeyedTable
+from msgflow.operators.joins import join_spread
+from msgflow.sinks.tables import BucketedTable, KeyedTable
 from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import ORIGIN, Topic
 from msgflow.streaming.runs import StreamRun, computed_once
 
+LOG_BUCKET = 6 * HOUR
+
 
 def answer_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_delivery_watch` keeps: one row per raw record with an id."""
@@ -23,26 +27,39 @@ def start_delivery_watch(
     table: KeyedTable,
     run: StreamRun,
     deadline_micros: int = delivery.DELIVERY_DEADLINE,
+    bucket_micros: int = LOG_BUCKET,
 ) -> StreamingQuery:
     """Keep, for each raw record, how many enriched records answered it within the deadline.
 
     A stream-stream join would need a watermark, which drops late rows, and would pair all
     sendings and deliveries of a frequent id. Instead both sides go to an event log in the
-    checkpoint, and each batch matches the ids that it touches again. The log is read only around
-    the batch's times, which Parquet statistics turn into skipped row groups.
+    checkpoint, in time buckets whose width is fixed at the first start. A batch opens only the
+    buckets next to its own events, and matches again only its own ids around its own times.
     """
     events = delivery.delivery_events(raw.read_stream(run), enriched.read_stream(run))
-    log = AppendTable(raw.spark, run.state_path("events"), events.schema)
+    width = run.remember(raw.spark, "bucket", lambda: bucket_micros)
     micros = F.col("micros")
+    log = BucketedTable(raw.spark, run.state_path("log"), events.schema, floor_div(micros, width))
+    # A sending is answered in its own slot or in the next one.
+    slot_width = max(deadline_micros, 1)
+    slot = floor_div(micros, slot_width).alias("slot")
 
     def handle(batch: DataFrame, label: str) -> None:
         with computed_once(batch):
-            first, last = batch.agg(F.min(micros), F.max(micros)).first()
-            if first is None:
+            ends = (slot - 1) * slot_width, (slot + 2) * slot_width - 1
+            reached = F.explode(F.sequence(*(floor_div(end, width) for end in ends)))
+            buckets = [bucket for (bucket,) in batch.select(reached).distinct().collect()]
+            if not buckets:
                 return
             log.append(batch, label)
-            in_reach = micros.between(first - deadline_micros, last + deadline_micros)
-            matched = delivery.match_deliveries(log.read().where(in_reach), batch, deadline_micros)
-            table.upsert(matched.where(micros <= last), label)
+            around = (
+                batch.select("message_id", slot, F.explode(F.lit([-1, 0, 1])).alias("step"))
+                .groupBy("message_id", (F.col("slot") + F.col("step")).alias("slot"))
+                .agg((F.min("step") < 1).alias("affected"))
+            )
+            logged = log.read(buckets).select("*", slot)
+            with computed_once(join_spread(logged, around, around.columns[:2], POSITION)) as near:
+                matched = delivery.match_deliveries(near, deadline_micros)
+                table.upsert(matched.where("affected"), label)
 
     return run.each_batch(events, handle)

@@ -120,7 +120,7 @@ def test_deliveries_match_as_if_they_were_paired(spark, frequent_rows):
         for side in (sent, delivered)
     )
     events = delivery.delivery_events(raw, enriched)
-    found = delivery.match_deliveries(events, events, 5 * SECOND, frequent_rows)
+    found = delivery.match_deliveries(events, 5 * SECOND, frequent_rows)
     first_delivery = F.unix_seconds("first_delivery_ts") - int(START.timestamp())
 
     expected = []
