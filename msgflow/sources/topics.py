@@ -1,11 +1,13 @@
 """Topics: Kafka topics, and Parquet folders that stand in for them where there is no broker.
 
 Both kinds deliver rows under :data:`~msgflow.sources.schemas.RECORD`, as a batch or as a stream,
-and accept *messages*: rows with a column ``value`` and, optionally, ``msg_key`` and a struct
-``headers``.
+and accept *messages*: rows with a column ``value`` and, optionally, ``msg_key``, a struct
+``headers`` and a struct ``sent`` of ``msg_ts`` and ``ts_type``. Without that, and always on Kafka,
+whose connector takes no times, a message gets the time at which it is published.
 """
 
 import hashlib
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Self
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.sinks.parquet import parquet_writer
 from msgflow.sinks.segments import Segment, SegmentFolder
+from msgflow.sinks.tables import SnapshotTable
 from msgflow.sources.schemas import POSITION, RECORD
 from msgflow.sources.tables import check_schema
 from msgflow.streaming.runs import StreamRun
@@ -29,6 +32,9 @@ ROW_NUMBER_BITS = 33
 # The ts_type of a time that the topic, not the sender, put on the record.
 APPEND_TIME = 1
 
+# How many files of its history a stream that starts at the end skips by name.
+UNOPENED_FILES = 10_000
+
 ORIGIN = "partition_id bigint, msg_offset bigint"
 
 
@@ -54,6 +60,10 @@ class Topic(ABC):
     def read_stream(self, run: StreamRun) -> DataFrame:
         """The rows as a stream, from the run's start position (earliest if it has none)."""
 
+    @abstractmethod
+    def rows_behind(self, batch: DataFrame) -> DataFrame:
+        """Rows that include each unread record of this topic up to the last of a stream's batch."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         """Append messages. Returns False if the topic knew the label and skipped them."""
@@ -109,17 +119,21 @@ class FolderTopic(Topic):
         pattern = f"{parent}/{{{self.name}}}" if self.folder.root.is_file() else self.path
         return self._without_history(reader.parquet(pattern), run)
 
+    def rows_behind(self, batch: DataFrame) -> DataFrame:
+        # Files come in any order, so earlier records may lie in files that are still to come.
+        return self.scan()
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         def write(segment: Segment) -> None:
             row_number = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS)
+            now = F.current_timestamp().alias("msg_ts"), F.lit(APPEND_TIME).alias("ts_type")
             records = messages.select(
                 (row_number + (segment.number << ROW_NUMBER_BITS)).alias("msg_offset"),
                 F.spark_partition_id().cast("long").alias("partition_id"),
                 F.lit(self.name).alias("topic"),
                 _key_bytes(messages).alias("msg_key"),
                 F.col("value").cast("binary"),
-                F.current_timestamp().alias("msg_ts"),
-                F.lit(APPEND_TIME).alias("ts_type"),
+                *(["sent.*"] if "sent" in messages.columns else now),
                 *(["headers"] if "headers" in messages.columns else []),
             )
             parquet_writer(records).save(segment.path)
@@ -146,21 +160,31 @@ class FolderTopic(Topic):
         check_schema(found, RECORD, self.path)
 
     def _without_history(self, stream: DataFrame, run: StreamRun) -> DataFrame:
-        """Leave out what the topic held when a job first started at ``latest``.
+        """Leave out exactly the files that the topic held when a job first started at ``latest``.
 
-        The filter is on file metadata, so Spark does not open the skipped files.
+        They are listed in a table in the checkpoint. The largest become a filter on file metadata,
+        so that Spark does not open them, and any others are removed by a join.
         """
-        note = "history-" + hashlib.sha256(self.path.encode()).hexdigest()[:16]
-        history = run.remember(
-            self.spark, note, lambda: self.folder.root.children() if run.start == "latest" else []
-        )
-        if not history:
+        name = "history-" + hashlib.sha256(self.path.encode()).hexdigest()[:16]
+        history = SnapshotTable(self.spark, run.state_path(name), "file string, size bigint")
+        # Batch and stream readers spell the same file with different numbers of slashes.
+        file = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "").alias("file")
+
+        def record() -> int:
+            if run.start != "latest":
+                return 0
+            files = self.scan().select(file, F.col("_metadata.file_size").alias("size"))
+            history.replace(files.distinct(), "first-start")
+            return history.read().count()
+
+        listed = run.remember(self.spark, name, record)
+        if not listed:
             return stream
-        # The metadata column spells paths as URIs, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        depth = self.path.count("/") + (1 if self.folder.root.is_file() else 2)
-        entry = F.substring_index(F.substring_index(path, "/", depth), "/", -1)
-        return stream.where(~entry.isin(history))
+        largest = history.read().orderBy(F.desc("size")).limit(UNOPENED_FILES).collect()
+        rest = stream.where(~file.isin([row.file for row in largest]))
+        if listed == len(largest):
+            return rest
+        return rest.select("*", file).join(history.read(), "file", "left_anti").drop("file")
 
 
 class KafkaTopic(Topic):
@@ -187,13 +211,17 @@ class KafkaTopic(Topic):
         return self._as_records(reader.load())
 
     def read_stream(self, run: StreamRun) -> DataFrame:
+        start = json.dumps({self.name: run.offsets}) if run.offsets else run.start or "earliest"
         reader = self.spark.readStream.format(self.FORMAT).options(
-            **self._options, subscribe=self.name, startingOffsets=run.start or "earliest"
+            **self._options, subscribe=self.name, startingOffsets=start
         )
         if run.batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", run.batch_limit)
         return self._as_records(reader.load())
 
+    def rows_behind(self, batch: DataFrame) -> DataFrame:
+        return batch
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         writer = self._as_kafka_rows(messages).write.format(self.FORMAT).mode("append")
         writer.options(**self._options, topic=self.name).save()
