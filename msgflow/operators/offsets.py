@@ -2,18 +2,32 @@
 
 from collections.abc import Sequence
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from msgflow.functions.clock import BATCH_INTERVAL, bucket_start
 from msgflow.functions.text import key_text
 from msgflow.operators import ordered
-from msgflow.operators.joins import fetch_if_small, join_lookup, join_salted
+from msgflow.operators.joins import BROADCAST_ROWS, fetch_if_small, join_lookup, join_salted
 from msgflow.operators.records import distinct_records
 from msgflow.sources.schemas import POSITION
+from msgflow.sources.tables import from_rows
+
+OFFSET_RANGE = "partition_id bigint, start_offset bigint, end_offset bigint"
 
 _FILTER_TERMS = 32
+_LAST_OFFSET = 2**63 - 1
+
+
+class OffsetRange(NamedTuple):
+    """The offsets of a partition from the start to before the end."""
+
+    partition_id: int
+    start_offset: int
+    end_offset: int = _LAST_OFFSET
 
 
 def partition_bounds(records: DataFrame) -> DataFrame:
@@ -39,17 +53,37 @@ def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     if small is None:
         rows = join_salted(records, starts, ["partition_id"])
     else:
-        rows = records.where(_roughly_from(small)).join(F.broadcast(small), "partition_id")
+        known = small.select("partition_id", "start_offset").dropna().collect()
+        rows = records.where(_roughly([OffsetRange(*start) for start in known]))
+        rows = rows.join(F.broadcast(small), "partition_id")
     return rows.where(F.col("msg_offset") >= F.col("start_offset"))
 
 
-def _roughly_from(starts: DataFrame) -> str:
+def within_offsets(records: DataFrame, ranges: Sequence[OffsetRange]) -> DataFrame:
+    """The rows in the ranges, one per partition at most. Parquet skips the other row groups."""
+    rows = records.where(_roughly(ranges))
+    if len(ranges) < _FILTER_TERMS:
+        return rows
+    exact = from_rows(records.sparkSession, ranges, T.StructType.fromDDL(OFFSET_RANGE))
+    inside = F.col("msg_offset").between(F.col("start_offset"), F.col("end_offset") - 1)
+    return join_lookup(rows, exact, ["partition_id"]).where(inside).select(*records.columns)
+
+
+def per_partition(rows: DataFrame) -> list[tuple]:
+    """The rows of a table that has one for each partition of a topic, in order."""
+    small = rows.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(small) > BROADCAST_ROWS:
+        raise ValueError(f"a reader cannot keep its place in over {BROADCAST_ROWS} partitions")
+    return sorted(zip(*small.to_pydict().values()))
+
+
+def _roughly(ranges: Sequence[OffsetRange]) -> str:
     """A condition of bounded length: where there are many partitions, neighbours share a term."""
-    known = sorted(starts.select("partition_id", "start_offset").dropna().collect())
     terms = (
         f"partition_id BETWEEN {band[0].partition_id} AND {band[-1].partition_id}"
-        f" AND msg_offset >= {min(start for _, start in band)}"
-        for band in batched(known, len(known) // _FILTER_TERMS + 1)
+        f" AND msg_offset >= {min(each.start_offset for each in band)}"
+        f" AND msg_offset < {max(each.end_offset for each in band)}"
+        for band in batched(sorted(ranges), len(ranges) // _FILTER_TERMS + 1)
     )
     return " OR ".join(terms) or "false"
 

@@ -1,24 +1,31 @@
 """Reading a topic's whole backlog in batches of bounded size."""
 
-from dataclasses import replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.clock import floor_div
 from msgflow.functions.text import payload_text
 from msgflow.operators import ordered
 from msgflow.operators.joins import join_lookup
-from msgflow.operators.records import count_records
-from msgflow.sinks.tables import AppendTable
+from msgflow.operators.offsets import OFFSET_RANGE, OffsetRange, within_offsets
+from msgflow.operators.records import count_records, distinct_records
+from msgflow.sinks.tables import AppendTable, SnapshotTable
+from msgflow.sources.paths import checkpointed
 from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import ORIGIN, KafkaTopic, Topic
-from msgflow.streaming.feed import Feed
 from msgflow.streaming.runs import StreamRun, batch_number
 
 RECORDS_PER_BATCH = 100
 
+# How far a partition has been read, how many records that was, and the last batch that had any.
+_CURSOR = "partition_id bigint, end_offset bigint, records bigint, batch_no bigint"
+
+
+class OutOfOrder(RuntimeError):
+    """A topic has gained records below an offset up to which it had already been read."""
+
 
 def batch_table(spark: SparkSession, path: str) -> AppendTable:
     """The output of :func:`catch_up`: each record as text, with the batch that delivered it."""
@@ -30,40 +37,66 @@ def catch_up(
 ) -> None:
     """Read from the earliest record to the present end, at most ``limit`` records per batch.
 
-    Each partition is read in offset order, and no reader group's position moves. Kafka bounds
-    the batches itself. Files can be of any size and order, so a folder topic's backlog is cut
-    into pages on the first start; a restart goes on with the pages that are left.
+    Each partition is read in offset order, and no reader group's position moves. A later run from
+    the same checkpoint reads what has arrived since. Kafka bounds the batches itself. Files can be
+    of any size and order, so for a folder topic the batches are planned from the positions alone,
+    and each is then fetched from the source by its offset ranges.
     """
     run = StreamRun(checkpoint, drain=True, start="earliest", batch_limit=limit)
+
+    def write(batch: DataFrame, label: str) -> None:
+        numbered = batch.withColumn("batch_no", F.lit(batch_number(label)).cast("long"))
+        output.append(distinct_records(numbered, payload_text(), "batch_no"), label)
+
     if isinstance(source, KafkaTopic):
-        _start_reading(source, output, run).awaitTermination()
+        run.each_batch(source.read_stream(run), write).awaitTermination()
         return
 
-    pages = Feed(source.spark, run.state_path("pages"))
-    if not pages.is_loaded():
-        pages.load(_in_reading_order(source.read()), floor_div(F.col("place"), limit))
-    pages.play_to(_start_reading(pages.topic, output, replace(run, drain=False, batch_limit=None)))
+    spark, job_id = source.spark, run.job_id(source.spark)
+    cursors = SnapshotTable(spark, run.state_path("cursors"), _CURSOR)
+    plan = SnapshotTable(
+        spark, run.state_path("plan"), f"{OFFSET_RANGE}, records bigint, batch_no bigint"
+    )
+    # A plan that a crash left unfinished is worked off first, under its old labels.
+    is_fresh = False
+    while not is_fresh:
+        records, label = source.read(), f"plan-{cursors.versions()}"
+        is_fresh = plan.versions() == cursors.versions()
+        if is_fresh:
+            plan.replace(_plan_batches(records, cursors.read(), limit), label)
+        planned = plan.read().orderBy("batch_no").toLocalIterator()
+        for batch_no, parts in groupby(planned, lambda part: part.batch_no):
+            ranges = [OffsetRange(*part[:3]) for part in parts]
+            write(within_offsets(records, ranges), f"{job_id}-{batch_no}")
+        both = cursors.read().unionByName(plan.read().drop("start_offset")).groupBy("partition_id")
+        advanced = both.agg(F.max("end_offset"), F.sum("records"), F.max("batch_no"))
+        cursors.replace(advanced.toDF(*cursors.schema.names), label)
+
 
+def _plan_batches(records: DataFrame, cursors: DataFrame, limit: int) -> DataFrame:
+    """Deal the unread records, by partition and then offset, into the next batches' ranges."""
+    reached = cursors.select("partition_id", "end_offset", F.col("records").alias("read"))
+    positions = join_lookup(records.select(*POSITION), reached, ["partition_id"], "left")
+    is_unread = F.coalesce(F.col("msg_offset") >= F.col("end_offset"), F.lit(True))
+    positions = positions.withColumn("is_unread", is_unread)
+    counts = checkpointed(count_records(positions, ["partition_id", "is_unread", "read"]))
+    if overtaken := counts.where(~F.col("is_unread") & (F.col("records") > F.col("read"))).first():
+        raise OutOfOrder(f"partition {overtaken.partition_id} has new records below its cursor")
 
-def _in_reading_order(rows: DataFrame) -> DataFrame:
-    """Each record once, with its ``place`` from 0 by partition and then by offset."""
-    through = F.sum("records").over(Window.orderBy("partition_id"))
-    partitions = count_records(rows, ["partition_id"]).select(
-        "partition_id", (through - F.col("records")).alias("first_place")
-    )
+    earlier = F.sum("records").over(Window.orderBy("partition_id")) - F.col("records")
+    partitions = counts.where("is_unread").select("partition_id", earlier.alias("earlier"))
     ranked = ordered.running(
-        rows.distinct(),
+        distinct_records(positions.where("is_unread")),
         {"rank": ordered.total(F.lit(1))},
         keys=["partition_id"],
         order=F.col("msg_offset"),
         block_bits=ordered.OFFSET_BLOCK_BITS,
     )
-    place = F.col("first_place") + F.col("rank") - 1
-    return join_lookup(ranked, partitions, ["partition_id"]).withColumn("place", place)
-
-
-def _start_reading(source: Topic, output: AppendTable, run: StreamRun) -> StreamingQuery:
-    def handle(batch: DataFrame, label: str) -> None:
-        output.append(batch.withColumn("batch_no", F.lit(batch_number(label)).cast("long")), label)
-
-    return run.each_batch(source.read_stream(run).select(*POSITION, payload_text()), handle)
+    next_batch = cursors.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
+    batch_no = floor_div(F.col("earlier") + F.col("rank") - 1, limit) + next_batch
+    placed = join_lookup(ranked, partitions, ["partition_id"])
+    return placed.groupBy("partition_id", batch_no.alias("batch_no")).agg(
+        F.min("msg_offset").alias("start_offset"),
+        (F.max("msg_offset") + 1).alias("end_offset"),
+        F.count("*").alias("records"),
+    )

@@ -22,9 +22,6 @@ class Feed:
         self._waiting = self._folder / "waiting"
         self.topic = FolderTopic(spark, f"{folder}/topic").create()
 
-    def is_loaded(self) -> bool:
-        return self._waiting.exists()
-
     def load(self, records: DataFrame, delivery: Column) -> "Feed":
         """Store the records under the delivery number that the expression gives each."""
         draft = self._folder / f"loading-{uuid.uuid4().hex}"
