@@ -13,7 +13,7 @@ from msgflow.plans import sql_terms as sql
 from msgflow.sinks.archive import Archive
 from msgflow.sinks.json_lines import export_json_lines, load_json_lines
 from msgflow.sinks.tables import SnapshotTable, stored
-from msgflow.sources.paths import work_folder
+from msgflow.sources.paths import checkpointed, work_folder
 from msgflow.sources.schemas import POSITION, RECORD
 from msgflow.sources.topics import ORIGIN
 
@@ -45,9 +45,9 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         feed = play.feed_at_random(inputs.records(spark, data_dir, "inbound"))
         archive, run = Archive(spark, play.path("archive")), play.live_run
         feed.play_to(archive.append_stream(feed.topic.read_stream(run), run))
-    before = archive.read()
-    archive.compact()
     cell = ["msg_day", "partition_id"]
+    before = checkpointed(archive.read().groupBy(*cell).agg(F.count("*").alias("rows_before")))
+    archive.compact()
     compacted = archive.read()
     after = compacted.groupBy(*cell).agg(
         F.count("*").alias("rows_after"),
@@ -55,7 +55,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("msg_offset").alias("last_offset"),
         F.sum(payload_bytes()).alias("value_bytes"),
     )
-    return before.groupBy(*cell).agg(F.count("*").alias("rows_before")).join(after, cell, "left")
+    return before.join(after, cell, "left")
 
 
 ARCHIVE_COMPACTION_SQL = f"""

@@ -1,17 +1,19 @@
-"""A topic's long-term archive: Parquet in one folder per day, with compaction.
+"""A topic's long-term archive: plain Parquet in one folder per day, with compaction.
 
-A stream appends to ``<archive>/msg_day=.../`` through Spark's file sink, whose log hides
-unfinished batches. Compaction never touches those files. It writes new day folders into a segment
-of ``<archive>/_compacted`` together with the list of files they replace, so a single rename
-switches readers over, and it can run while the stream does.
+Files lie in ``<archive>/msg_day=.../part=N``, where any Parquet reader finds them. A stream's
+batches get the even part numbers. Compacting a day makes one part with the next odd number, which
+replaces all lower ones; these are moved to ``<archive>/_superseded`` and never deleted.
+
+Both writers first finish all their days in a hidden journal, and only then move them into place,
+new parts before old ones. Each starts by completing the moves that an interruption left undone.
+:meth:`Archive.read` is exact even in between, when another reader could see a batch in only some of
+its days, or a day's records twice. Compaction can run beside the stream, but it ends queries that
+are still reading the files which it replaces.
 """
 
 import math
-import re
-from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msgflow.functions.clock import message_day
 from msgflow.operators.joins import join_lookup
 from msgflow.operators.records import count_records
-from msgflow.sinks.parquet import PARQUET_OPTIONS, parquet_writer
+from msgflow.sinks.parquet import parquet_writer
 from msgflow.sinks.segments import Segment, SegmentFolder
 from msgflow.sources.paths import SharedPath
 from msgflow.sources.schemas import POSITION, RECORD, schema_of
@@ -30,8 +32,8 @@ from msgflow.streaming.runs import StreamRun
 
 TARGET_FILE_BYTES = 128 << 20
 
-_REPLACED = "_replaced.json"
-_DAY_FOLDER = re.compile(r"msg_day=([^/]+)/[^/]+$")
+_NOTE = "_compaction.json"
+_STORED = T.StructType([*RECORD]).add("msg_day", "date").add("part", "long")
 _FILE_PLAN = schema_of(msg_day=T.DateType(), first_file=T.IntegerType(), files=T.IntegerType())
 
 
@@ -39,42 +41,36 @@ class CompactionMismatch(RuntimeError):
     """Rewritten files do not hold the records they were to replace; nothing was replaced."""
 
 
+def _value(folder_name: str) -> str:
+    return folder_name.partition("=")[2]
+
+
 class Archive:
     """The archive at a path. Its rows are records, bytes unchanged, plus ``msg_day``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = SharedPath(spark, path)
-        self._compacted = SegmentFolder(spark, f"{self._root}/_compacted")
+        self._batches = SegmentFolder(spark, f"{self._root}/_batches")
+        self._compactions = SegmentFolder(spark, f"{self._root}/_compactions")
 
     def append_stream(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start archiving a stream. A late record goes to its own day, however old."""
-        writer = records.select("*", message_day()).writeStream.format("parquet")
-        writer = writer.options(**PARQUET_OPTIONS, path=str(self._root))
-        return run.launch(writer.partitionBy("msg_day"))
-
-    def files(self) -> dict[date, list[str]]:
-        """The live files of each day, relative to the archive."""
-        folders = [str(self._root), *(segment.path for segment in self._compacted.segments())]
-        replaced = set(self.superseded())
-        by_day = defaultdict(list)
-        for folder in folders:
-            prefix = f"{folder}/".removeprefix(f"{self._root}/")
-            for uri in self.spark.read.schema(RECORD).parquet(folder).inputFiles():
-                tail = _DAY_FOLDER.search(unquote(uri))
-                if prefix + tail[0] not in replaced:
-                    by_day[date.fromisoformat(tail[1])].append(prefix + tail[0])
-        return dict(by_day)
-
-    def superseded(self) -> list[str]:
-        """Files that compaction has replaced, relative to the archive, for retention to expire."""
-        lists = (f"{segment.path}/{_REPLACED}" for segment in self._compacted.segments())
-        return [name for path in lists for name in SharedPath(self.spark, path).read_json()]
+        self._root.make_folder()
+        return run.each_batch(records, self.append)
+
+    def append(self, records: DataFrame, label: str | None = None) -> None:
+        """Add one batch, unless its label has been archived before."""
+        by_day = records.select(*RECORD.names, message_day()).hint("rebalance", "msg_day")
+        writer = parquet_writer(by_day).partitionBy("msg_day")
+        self._place_batch()
+        self._batches.append(lambda segment: writer.save(segment.path), label)
+        self._place_batch()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The archived rows of the given days, or of all."""
-        chosen = [files for day, files in self.files().items() if days is None or day in days]
-        return self._scan([name for files in chosen for name in files])
+        """The archived rows of the given days, or of all. A filter on ``msg_day`` skips folders."""
+        folders = [str(self._root)] if days is None else self._day_folders(days)
+        return self._scan(folders, self._next_part())
 
     def compact(
         self, target_bytes: int = TARGET_FILE_BYTES, days: Collection[date] | None = None
@@ -83,22 +79,69 @@ class Archive:
 
         Days that have received nothing since their last compaction are left alone.
         """
-        due = {
-            day: files
-            for day, files in self.files().items()
-            if (days is None or day in days) and any(name.startswith("msg_day=") for name in files)
-        }
-        old_files = [name for files in due.values() for name in files]
-        if old_files:
-            self._compacted.append(lambda segment: self._rewrite(old_files, target_bytes, segment))
-        return sorted(due)
-
-    def _scan(self, files: list[str]) -> DataFrame:
-        paths = [f"{self._root}/{name}" for name in files]
-        return self.spark.read.schema(RECORD).parquet(*paths).select("*", message_day())
-
-    def _rewrite(self, old_files: list[str], target_bytes: int, segment: Segment) -> None:
-        rows = self._scan(old_files)
+        self._place_compaction()
+        part = self._next_part()
+        due = [
+            folder
+            for folder in self._day_folders(days)
+            if any(old < part and old % 2 == 0 for old in self._parts(folder))
+        ]
+        names = [folder.rpartition("/")[2] for folder in due]
+
+        def write(segment: Segment) -> None:
+            self._rewrite(self._scan(due, part), target_bytes, segment.path)
+            SharedPath(self.spark, f"{segment.path}/{_NOTE}").write_json([part, names])
+
+        if due:
+            self._compactions.append(write)
+            self._place_compaction()
+        return [date.fromisoformat(_value(name)) for name in names]
+
+    def _day_folders(self, days: Collection[date] | None) -> list[str]:
+        return [
+            f"{self._root}/{name}"
+            for name in self._root.children()
+            if days is None or date.fromisoformat(_value(name)) in days
+        ]
+
+    def _parts(self, day_folder: str) -> list[int]:
+        return [int(_value(name)) for name in SharedPath(self.spark, day_folder).children()]
+
+    def _next_part(self) -> int:
+        """The odd number just above the parts of all finished batches."""
+        for batch in self._batches.segments()[-1:]:
+            return 2 * batch.number + (-1 if SharedPath(self.spark, batch.path).children() else 1)
+        return -1
+
+    def _scan(self, folders: list[str], last_part: int) -> DataFrame:
+        reader = self.spark.read.schema(_STORED).option("basePath", str(self._root))
+        rows = reader.parquet(*folders).where(F.col("part") <= last_part)
+        for compaction in self._compactions.segments()[-1:]:
+            journal = SharedPath(self.spark, compaction.path)
+            part, days = (journal / _NOTE).read_json()
+            placed = [date.fromisoformat(_value(day)) for day in {*days} - {*journal.children()}]
+            rows = rows.where(~(F.col("msg_day").isin(placed) & (F.col("part") < part)))
+        return rows.drop("part")
+
+    def _place_batch(self) -> None:
+        for batch in self._batches.segments()[-1:]:
+            journal = SharedPath(self.spark, batch.path)
+            for day in journal.children():
+                (journal / day).publish_as(self._root / f"{day}/part={2 * batch.number}")
+
+    def _place_compaction(self) -> None:
+        for compaction in self._compactions.segments()[-1:]:
+            journal = SharedPath(self.spark, compaction.path)
+            part, days = (journal / _NOTE).read_json()
+            for day in days:
+                if (journal / day).exists():
+                    (journal / day).publish_as(self._root / f"{day}/part={part}")
+                for old in self._parts(f"{self._root}/{day}"):
+                    if old < part:
+                        name = f"{day}/part={old}"
+                        (self._root / name).publish_as(self._root / f"_superseded/{name}")
+
+    def _rewrite(self, rows: DataFrame, target_bytes: int, path: str) -> None:
         sizes = rows.select("msg_day", "_metadata.file_path", "_metadata.file_size").distinct()
         plan, file_count = [], 0
         for day, size in sizes.groupBy("msg_day").sum("file_size").collect():
@@ -113,11 +156,9 @@ class Archive:
             .select(*RECORD.names, "msg_day")
             .sortWithinPartitions("msg_day", *POSITION)
         )
-        parquet_writer(planned).partitionBy("msg_day").save(segment.path)
+        parquet_writer(planned).partitionBy("msg_day").save(path)
 
         expected = count_records(rows, ["msg_day"])
-        new_files = self.spark.read.schema(RECORD).parquet(segment.path)
-        written = new_files.groupBy(message_day()).count()
+        written = self.spark.read.schema(RECORD).parquet(path).groupBy(message_day()).count()
         if dict(expected.collect()) != dict(written.collect()):
-            raise CompactionMismatch(f"record counts per day differ in {segment.path}")
-        SharedPath(self.spark, f"{segment.path}/{_REPLACED}").write_json(old_files)
+            raise CompactionMismatch(f"record counts per day differ in {path}")
