@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions import json_values, messages
+from msgflow.operators.joins import join_spread
 from msgflow.operators.parsing import with_typed
 from msgflow.sources.paths import work_folder
 from msgflow.sources.schemas import POSITION
@@ -88,7 +89,7 @@ def _advance(ways: DataFrame, onward: DataFrame) -> DataFrame:
         {"open": F.isnotnull("target"), "target": F.coalesce("target", "message_id")}
     )
     step = F.when(F.col("open"), F.col("further"))
-    return ways.join(further, "target", "left").select(
+    return join_spread(ways, further, ["target"], spread=["message_id"], how="left").select(
         "message_id",
         F.coalesce(step.end_id, F.col("end_id")).alias("end_id"),
         step.target.alias("target"),

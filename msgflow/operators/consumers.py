@@ -4,7 +4,9 @@ Commits are never joined to all records of their partition. The records are fold
 of offsets, and one running count over its words tells how many lie beyond any committed offset.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.bitmaps import bit_of, count_from, word_of
 from msgflow.functions.clock import SECOND, message_day, utc_day
 from msgflow.operators import ordered
-from msgflow.operators.joins import join_lookup, join_salted, never_broadcast
+from msgflow.operators.joins import join_lookup, join_salted, join_spread, never_broadcast
 from msgflow.operators.offsets import partition_bounds
 from msgflow.operators.records import count_records, distinct_records
 from msgflow.sources.paths import checkpointed
@@ -135,24 +137,38 @@ def lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each group's backlog at the end of every day on which the topic got messages.
 
-    There is a bitmap for each day of message time. All later steps work on day-end positions,
-    whose number depends on the calendar and the groups but not on the traffic.
+    There is a bitmap for each day of message time. A day-end position consults it for the days on
+    which it holds, and for the earlier days that it has read in part. Other earlier days are read
+    in full or not at all, which their lowest and highest offsets show.
     """
     dated = records.select("*", message_day())
-    calendar = dated.select("msg_day").distinct().agg(F.collect_list("msg_day")).scalar()
-    until = F.lead("since").over(Window.partitionBy(*READER).orderBy("since"))
-    # A position holds from `since` to before `until`; the records of all days up to then count.
-    days = F.filter("calendar", lambda day: F.coalesce(day < F.col("until"), F.lit(True)))
-    positions = (
-        newest_commits(commits, utc_day("commit_ts").alias("since"))
-        .withColumn("until", until)
-        .withColumn("calendar", calendar)
-        .select(*READER, "since", "committed_offset", F.explode(days).alias("msg_day"))
+    spans = {"low": ordered.lowest("msg_offset"), "high": ordered.highest("msg_offset")}
+    days = checkpointed(count_records(dated, ["partition_id", "msg_day"], **spans))
+    calendar = days.agg(F.collect_set("msg_day")).scalar()
+    history = F.collect_list(F.struct("msg_day", "records", *spans)).alias("history")
+    offset, since = F.col("committed_offset"), F.col("since")
+
+    def past(keep: Callable[[Column], Column]) -> Column:
+        return F.filter("history", lambda day: (day.msg_day < since) & keep(day))
+
+    unread = F.aggregate(past(lambda day: offset <= day.low).records, F.lit(0).cast("long"), add)
+    begun = past(lambda day: (day.low < offset) & (offset <= day.high)).msg_day
+    until = F.lead("since", default=date.max).over(Window.partitionBy(*READER).orderBy("since"))
+    held = F.filter("calendar", lambda day: (since <= day) & (day < F.col("until")))
+    consulted = F.explode(F.concat(F.coalesce(begun, F.array()), held)).alias("msg_day")
+
+    day_ends = newest_commits(commits, utc_day("commit_ts").alias("since"))
+    day_ends = day_ends.withColumn("until", until)
+    histories = days.groupBy("partition_id").agg(history)
+    positions = checkpointed(
+        join_spread(day_ends, histories, ["partition_id"], spread=["group_id"], how="left")
+        .withColumns({"calendar": calendar, "unread": F.coalesce(unread, F.lit(0))})
+        .select(*READER, "since", offset, "unread", consulted)
     )
     so_far = Window.partitionBy(*READER, "since").orderBy("msg_day")
     return (
         with_backlog(positions, dated, ["partition_id", "msg_day"])
-        .withColumn("pending", F.sum("pending").over(so_far))
+        .withColumn("pending", F.col("unread") + F.sum("pending").over(so_far))
         .where(F.col("msg_day") >= F.col("since"))
         .groupBy("group_id", "msg_day")
         .agg(

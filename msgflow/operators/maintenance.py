@@ -61,14 +61,18 @@ def merge_into_store(
 
 
 def first_per_id(records: DataFrame) -> DataFrame:
-    """Each id's earliest record with its number of ``copies``, and every record without an id."""
-    rows = with_id(distinct_records(records, "msg_ts", "value"))
+    """Each id's earliest record with its number of ``copies``, and every record without an id.
+
+    The choice is made on positions and times. Payloads are shuffled once, to meet the chosen.
+    """
+    rows = distinct_records(with_id(records), "msg_ts", "message_id")
     # Records without id are groups of their own, so they do not pile up under one null key.
     alone = [F.when(F.col("message_id").isNull(), F.col(name)) for name in POSITION]
     groups = rows.groupBy("message_id", *alone).agg(
-        F.min(F.struct(*_TIME_ORDER, "value")).alias("first"), F.count("*").alias("copies")
+        F.min(F.struct(*_TIME_ORDER)).alias("first"), F.count("*").alias("copies")
     )
-    kept = groups.select("first.*", "message_id", "copies")
+    payloads = records.select(*POSITION, "value").dropDuplicates(list(POSITION))
+    kept = groups.select("first.*", "message_id", "copies").join(payloads, list(POSITION))
     return kept.select(*POSITION, "msg_ts", "message_id", payload_text(), "copies")
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.functions.bitmaps import WORD_BITS, bit_of, word_of
+from msgflow.functions.bitmaps import bit_of, word_of
 from msgflow.functions.clock import message_day
 from msgflow.functions.messages import RANDOM_BUCKETS, parity_counters, random_bucket
+from msgflow.operators.joins import join_lookup
 from msgflow.operators.parsing import identified, with_flag
 from msgflow.sinks.tables import SnapshotTable, stored
 
@@ -69,63 +70,46 @@ def estimate_parity(rows: DataFrame, path: str, percent: int = 10) -> DataFrame:
 
 
 class IdFilter:
-    """A stored set of ids that is smaller than their list and never denies a member.
+    """A stored set of ids that is exact and yet smaller than their list.
 
-    It is a table of 64-bit words, joined rather than broadcast, so it can be of any size.
-    Consecutively numbered ids are kept as an exact bitmap of up to 64 ids per word. Ids too
-    scattered for that are folded into a blocked Bloom filter with three ids per word, which takes
-    about one stranger in 500 for a member.
+    It is a sorted table of 64-bit words, joined rather than broadcast, so it can be of any size.
+    Consecutive ids take little more than a bit each. Scattered ones take the bits of the distance
+    to their neighbour, since Parquet's second format version stores the differences.
     """
 
-    _IDS_PER_WORD = 3
-    _HASH_BITS = 7
+    _ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary#word": "false"}
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, "word bigint, bits bigint, hashed_words bigint")
+        self.table = SnapshotTable(spark, path, "word bigint, bits bigint", self._ENCODING)
 
     def build(self, ids: DataFrame) -> None:
         """Replace the set by the values of the column ``message_id``."""
-        self.table.replace(self._words(ids, None))
-        bitmap = self.table.read()
-        words, members = bitmap.agg(F.count("*"), F.sum(F.bit_count("bits"))).first()
-        if words and members < words * self._IDS_PER_WORD:
-            places = F.filter(
-                F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("bits", place) == 1
-            )
-            unpacked = bitmap.withColumn("place", F.explode(places)).select(
-                (F.shiftleft("word", WORD_BITS) + F.col("place")).alias("message_id")
-            )
-            self.table.replace(self._words(unpacked, members // self._IDS_PER_WORD + 1))
+        self.table.replace(_id_words(ids, "bits").orderBy("word"))
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """The rows, one per ``message_id``, whose id is certainly not in the set."""
-        stored = self.table.read()
-        layout = stored.select("hashed_words").first()
-        word, mask = self._address(layout.hashed_words if layout else None)
-        probed = rows.withColumn("word", word).join(stored, "word", "left")
-        return probed.where(~F.col("bits").bitwiseAND(mask).eqNullSafe(mask)).select(*rows.columns)
-
-    def _address(self, hashed_words: int | None) -> tuple[Column, Column]:
-        message_id = F.col("message_id")
-        if hashed_words is None:
-            return word_of(message_id), bit_of(message_id)
-        digest, mask = F.xxhash64(message_id, F.lit("bits")), F.lit(0).cast("long")
-        for part in range(self._HASH_BITS):
-            mask = mask.bitwiseOR(bit_of(F.shiftright(digest, WORD_BITS * part)))
-        return F.pmod(F.xxhash64(message_id), F.lit(hashed_words)), mask
-
-    def _words(self, ids: DataFrame, hashed_words: int | None) -> DataFrame:
-        word, mask = self._address(hashed_words)
-        words = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-        return words.withColumn("hashed_words", F.lit(hashed_words).cast("long"))
+        """The rows whose ``message_id`` is not in the set.
+
+        The two sides are compared word by word. Only the words that differ, usually few, meet the
+        rows, which are then not shuffled at all.
+        """
+        compared = _id_words(rows, "probed").join(self.table.read(), "word", "left").fillna(0)
+        lacking = F.col("probed").bitwiseAND(F.bitwise_not("bits")).alias("lacking")
+        strangers = compared.select("word", lacking).where(F.col("lacking") != 0)
+        suspects = join_lookup(rows.select("*", word_of("message_id")), strangers, ["word"])
+        is_absent = F.col("lacking").bitwiseAND(bit_of(F.col("message_id"))) != 0
+        return suspects.where(is_absent).select(*rows.columns)
+
+
+def _id_words(ids: DataFrame, name: str) -> DataFrame:
+    return ids.groupBy(word_of("message_id")).agg(F.bit_or(bit_of(F.col("message_id"))).alias(name))
 
 
 def undelivered_ids(raw: DataFrame, enriched: DataFrame, path: str) -> DataFrame:
-    """The ids of a raw topic that were certainly not delivered, and when they were sent.
+    """The ids of a raw topic that were not delivered, and when they were first sent.
 
     The delivered ids are stored at the path as an :class:`IdFilter`, to screen more topics with.
     """
     delivered = IdFilter(raw.sparkSession, path)
     delivered.build(identified(enriched))
-    sent = identified(raw).groupBy("message_id").agg(F.min("msg_ts").alias("first_sent_ts"))
-    return delivered.absent(sent)
+    lost = delivered.absent(identified(raw).select("message_id", "msg_ts"))
+    return lost.groupBy("message_id").agg(F.min("msg_ts").alias("first_sent_ts"))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.operators import quality
-from msgflow.operators.joins import never_broadcast
+from msgflow.operators.joins import join_spread, never_broadcast, with_summaries
 from msgflow.sources.paths import checkpointed
+from msgflow.sources.schemas import POSITION
 
 WILDCARD = "<*>"
 
@@ -45,16 +46,15 @@ def learn_templates(
         F.posexplode(F.regexp_extract_all("pattern", F.lit(_WORD), 0)).alias("place", "word"),
     ).withColumn("word", F.ltrim("word", F.lit("-")))
 
-    support = words.groupBy("shape", "place", "word").agg(F.count("*").alias("support"))
+    support = [F.count("*").alias("support")]
     preference = F.struct(F.col("word") != "#", "support", -F.col("place"))
     families = (
-        never_broadcast(words)
-        .join(support, ["shape", "place", "word"])
+        with_summaries(words, ["shape", "place", "word"], support, spread=["text_id"])
         .groupBy("text_id")
         .agg(F.max_by(F.struct("shape", "place", "word"), preference).alias("family"))
     )
 
-    members = never_broadcast(words).join(families, "text_id")
+    members = checkpointed(never_broadcast(words).join(families, "text_id"))
     uses = members.groupBy("family", "place", "word").agg(F.count("*").alias("uses"))
     is_dominated = F.max("uses") > F.sum("uses") * dominant_share
     places = uses.groupBy("family", "place").agg(
@@ -62,7 +62,7 @@ def learn_templates(
         F.when(is_dominated, F.max_by("word", "uses")).alias("usual"),
     )
     variable = (
-        members.join(places, ["family", "place"])
+        join_spread(members, places, ["family", "place"], spread=["text_id"])
         .where(F.col("varies") & ~F.col("word").eqNullSafe(F.col("usual")))
         .groupBy("text_id")
         .agg(F.collect_list("place").alias("variable"))
@@ -86,7 +86,7 @@ def fault_families(records: DataFrame) -> DataFrame:
     faults = quality.unreadable_records(records)
     faults = checkpointed(faults.withColumn("pattern", quality.digits_masked(F.col("text"))))
     return (
-        faults.join(learn_templates(faults), "pattern")
+        join_spread(faults, learn_templates(faults), ["pattern"], spread=POSITION)
         .groupBy("template")
         .agg(F.count_distinct("pattern").alias("patterns"), *quality.fault_summary())
     )

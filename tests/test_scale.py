@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgflow import session
-from msgflow.operators import joins, offsets
+from msgflow.operators import consumers, joins, maintenance, offsets, sketches, templates
+from msgflow.plans import inputs
 from msgflow.plans.catalog import QUERIES
 
 NEVER_READ_PAYLOADS = [
@@ -74,3 +75,63 @@ def test_a_running_maximum_spreads_a_heavy_partition(one_partition):
 def test_a_salted_join_spreads_a_heavy_key(spark, one_partition):
     lookup = spark.range(3).select(F.col("id").alias("partition_id"), "id")
     assert largest_share(joins.join_salted(one_partition, lookup, ["partition_id"]), "id") < 0.25
+
+
+def test_summaries_spread_a_heavy_key(one_partition):
+    size = [F.count("*").alias("size")]
+    rows = joins.with_summaries(one_partition, ["partition_id"], size, spread=["msg_offset"])
+    assert largest_share(rows.where(F.col("size") == 1 << 20), "size") < 0.25
+
+
+def shuffled_columns(rows):
+    """For each shuffle of a plan, the text that lists the columns which go through it."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+
+
+def test_deduplication_shuffles_payloads_once(spark, stored_dir):
+    shuffles = shuffled_columns(maintenance.first_per_id(inputs.records(spark, stored_dir, "enriched")))
+    by_id = [columns for columns in shuffles if "msg_ts#" in columns or "message_id#" in columns]
+    assert len(shuffles) == len(by_id) + 1
+    assert not any("value#" in columns for columns in by_id)
+
+
+def test_screening_shuffles_no_row_that_was_delivered(spark, tmp_path):
+    ids = spark.range(1000).toDF("message_id")
+    delivered = sketches.IdFilter(spark, str(tmp_path))
+    delivered.build(ids.where("message_id != 7"))
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        absent = delivered.absent(ids)
+        assert not shuffled_columns(absent) and absent.collect() == [(7,)]
+
+
+def test_lag_history_looks_up_a_few_days_per_position_not_all_earlier_ones(spark, monkeypatch):
+    days, with_backlog, lookups = 100, consumers.with_backlog, []
+    records = spark.range(10 * days).selectExpr(
+        "0L AS partition_id", "id AS msg_offset", "timestamp_seconds(id * 8640) AS msg_ts"
+    )
+    # The reader manages half of each day's records, so ever more whole days lie ahead of it.
+    commits = records.selectExpr(
+        "'slow' AS group_id",
+        "partition_id",
+        "msg_offset DIV 2 + 1 AS committed_offset",
+        "msg_ts AS commit_ts",
+    )
+
+    def counting(positions, *others):
+        lookups.append(positions.count())
+        return with_backlog(positions, *others)
+
+    monkeypatch.setattr(consumers, "with_backlog", counting)
+    history = consumers.lag_history(commits, records).orderBy("msg_day").collect()
+    assert [day.backlog for day in history] == list(range(5, 5 * days + 1, 5))
+    assert sum(lookups) <= 2 * days
+
+
+def test_template_mining_salts_the_joins_of_its_words(spark, monkeypatch):
+    monkeypatch.setattr(templates, "checkpointed", lambda rows: rows)
+    learned = templates.learn_templates(spark.range(3).selectExpr("concat('a ', id) AS pattern"))
+    joined_on = re.findall(r"Join \[(.*?)\]", learned._jdf.queryExecution().sparkPlan().toString())
+    keys = {re.sub(r"#\d+", "", columns) for columns in joined_on}
+    assert {"shape, place, word, _salt", "family, place, _salt"} <= keys
+    assert "shape, place, word" not in keys
