@@ -24,7 +24,7 @@ MIN_HISTORY_HOURS = 48
 def next_day(records: DataFrame, folder: str) -> DataFrame:
     """The ``forecast`` for the 24 hours after the topic's last; the model is stored in the folder.
 
-    Hours of day that the history has not reached yet get no forecast.
+    Hours of day that the history has not reached yet get the mean level of the others.
     """
     counts = stored(hourly_counts(records), f"{folder}/counts")
     coming = F.sequence(F.max("hour") + 1, F.max("hour") + 24)
@@ -78,7 +78,9 @@ def fit(history: DataFrame) -> DataFrame:
 
 def predict(model: DataFrame, hours: DataFrame) -> DataFrame:
     """Add ``hour_start``, ``baseline`` and ``forecast`` to rows with an epoch ``hour``."""
-    fitted = hours.select("*", _hour_of_day()).join(model, "hour_of_day")
+    fitted = hours.select("*", _hour_of_day()).join(model, "hour_of_day", "left")
+    levels = ("weekday", "weekend", "baseline")
+    fitted = fitted.withColumns({n: F.coalesce(n, model.agg(F.avg(n)).scalar()) for n in levels})
     return fitted.select(
         *hours.columns,
         F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),

@@ -1,5 +1,6 @@
 """Grouping senders by their payload habits with k-means: plain, rich and faulty ones."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from msgflow.sinks.tables import stored
 from msgflow.sources.schemas import schema_of
 from msgflow.sources.tables import from_rows
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("bad_share", "extra_share", "log_size")
 
 CENTRE = schema_of(profile_no=T.IntegerType(), **dict.fromkeys(FEATURES, T.DoubleType()))
@@ -102,4 +105,5 @@ def _settle(points: DataFrame, centres: list[Point], profiles: int) -> list[Poin
         elif max(map(math.dist, means, centres)) <= _TOLERANCE:
             return means
         centres = [tuple(mean) for mean in means]
+    log.warning("the profiles have not converged in %d steps; using the last ones", _MAX_STEPS)
     return centres

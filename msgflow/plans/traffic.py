@@ -113,8 +113,12 @@ def traffic_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The coming hours, without the model's own column.
 OUTLOOK_BASELINE_SQL = f"""
-SELECT max(hour_start) + INTERVAL 1 DAY AS hour_start, avg(records) AS baseline
-FROM {_HOURLY_COUNTS} hours GROUP BY hour(hours.hour_start)
+WITH hours AS {_HOURLY_COUNTS},
+coming AS (
+    SELECT max(hour_start) + to_hours(unnest(range(1, 25))) AS hour_start
+    FROM hours HAVING count(*) > 0)
+SELECT coming.hour_start, coalesce(avg(records), (SELECT avg(records) FROM hours)) AS baseline
+FROM coming LEFT JOIN hours ON hour(hours.hour_start) = hour(coming.hour_start) GROUP BY 1
 """
 
 
