@@ -80,12 +80,24 @@ def _left_open(replaced: list[str]) -> Column:
     return F.when(keeps_all, kept).otherwise(F.concat_ws("", F.lit("{"), rebuilt))
 
 
+def with_enriched_fields(written: DataFrame) -> DataFrame:
+    """Add what enriched payloads hold: the three fields, and all ``field_names`` in order."""
+    typed = parsing.with_typed(
+        written,
+        message_id=json_values.as_long,
+        is_even=json_values.as_boolean,
+        next_message_id=json_values.as_long,
+    )
+    return typed.withColumn("field_names", F.array_join(F.sort_array(parsing.field_names()), ","))
+
+
 def enrich_inferred(batch: DataFrame) -> DataFrame:
     """Enrich one batch under the schema that Spark infers from it; not for streams.
 
     This is for readers that rely on the effects of inference: a field of mixed types is widened
     throughout the batch, a top-level array gives one message per element, and null or blank
-    payloads give none. If ids are widened to text or double, the successor is a double.
+    payloads give none. If ids are widened to text or double, parity and successor are computed on
+    doubles, so an id beyond 53 bits is rounded and always counts as even.
     """
     with session.settings(batch.sparkSession, {"spark.sql.caseSensitive": "true"}):
         parsed = read_inferred(batch.select(payload_text()).dropna())
@@ -115,9 +127,16 @@ def parity_totals(records: DataFrame) -> DataFrame:
 
     Every row counts, redelivered ones too. Before the first row there is no result.
     """
-    counted = parsing.with_flag(records).agg(
-        F.count("*").alias("rows"), *messages.parity_counters(F.col("flag"))
-    )
+    return _totals(parsing.with_flag(records), F.col("flag"))
+
+
+def expected_totals(raw: DataFrame) -> DataFrame:
+    """What :func:`parity_totals` will give once these raw rows have been enriched."""
+    return _totals(parsing.with_id(raw), messages.parity(F.col("message_id")))
+
+
+def _totals(rows: DataFrame, flag: Column) -> DataFrame:
+    counted = rows.agg(F.count("*").alias("rows"), *messages.parity_counters(flag))
     counters = ("even_counter", "odd_counter")
     return counted.where(F.col("rows") > 0).select(*counters, messages.json_message(*counters))
 

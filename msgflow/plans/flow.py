@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.functions import json_values
+from msgflow.functions.clock import DAY, bucket_number
 from msgflow.functions.text import payload_text
 from msgflow.operators import consumers, enrichment, parsing
 from msgflow.plans import inputs
@@ -13,8 +14,8 @@ from msgflow.sinks.tables import stored
 from msgflow.sinks.writers import FolderClientOutput
 from msgflow.sources import generator
 from msgflow.sources.paths import work_folder
-from msgflow.sources.schemas import COMMIT
 from msgflow.streaming import flow
+from msgflow.streaming.groups import start_group_enrich
 
 
 def generate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,41 +42,29 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         primary, manual = play.output("primary"), play.output("manual")
         outputs = [primary, FolderClientOutput(manual)]
         flow.start_enrich(source, outputs, play.run).awaitTermination()
-    written = parsing.with_typed(
-        inputs.stacked("sink", primary=primary.scan(), manual=manual.scan()),
-        message_id=json_values.as_long,
-        is_even=json_values.as_boolean,
-        next_message_id=json_values.as_long,
-    )
-    names = F.array_join(F.sort_array(parsing.field_names()), ",").alias("field_names")
-    return written.select("sink", *enrichment.ENRICHED_FIELDS, names, payload_text())
+    written = inputs.stacked("sink", primary=primary.scan(), manual=manual.scan())
+    fields = enrichment.with_enriched_fields(written)
+    return fields.select("sink", *enrichment.ENRICHED_FIELDS, "field_names", payload_text())
 
 
 # Its column `value` is equal to the query's as JSON, though not always as text.
 STREAM_ENRICH_SQL = f"""
-WITH enriched AS (
-    SELECT {sql.ENRICHED}, list_filter(
-        coalesce([(names[i], vals[i]) FOR i IN range(1, len(names) + 1)
-            IF NOT list_contains(names[i + 1:] || ['is_even', 'next_message_id'], names[i])], [])
-        || [('_corrupt_record', if(doc IS NULL AND NOT blank, to_json(text)::VARCHAR, NULL)),
-            ('is_even', is_even::VARCHAR), ('next_message_id', next_message_id::VARCHAR)],
-        lambda f: f[2] <> 'null') AS fields
-    FROM {sql.parsed(sql.rows("inbound"))})
-SELECT unnest(['primary', 'manual']) AS sink, message_id, is_even, next_message_id,
-    array_to_string(list_sort([f[1] FOR f IN fields]), ',') AS field_names,
-    '{{' || array_to_string([to_json(f[1]) || ':' || f[2] FOR f IN fields], ',') || '}}' AS value
-FROM enriched
+SELECT unnest(['primary', 'manual']) AS sink, message_id, is_even, next_message_id, field_names,
+    written AS value
+FROM {sql.enriched_openly(sql.parsed(sql.rows("inbound")))}
 """
 
 
 def stream_enrich_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the inbound stream under a schema inferred anew for each batch.
 
+    The output depends on where batches are cut, so a batch is one UTC day of message time.
     Returns the published messages, each with the kind of JSON value that its id was widened to.
     """
     with inputs.playback(spark, "enrich-inferred") as play:
-        source, output = play.source(data_dir, "inbound"), play.output("enriched")
-        flow.start_enrich(source, [output], play.run, schema_mode="inferred").awaitTermination()
+        feed = play.feed(inputs.records(spark, data_dir, "inbound"), bucket_number("msg_ts", DAY))
+        output = play.output("enriched")
+        feed.play_to(flow.start_enrich(feed.topic, [output], play.live_run, schema_mode="inferred"))
     fields = {name: name for name in enrichment.ENRICHED_FIELDS}
     return parsing.with_fields(output.scan(), fields).select(
         json_values.kind(F.col("message_id")).alias("id_kind"),
@@ -91,12 +80,12 @@ def stream_enrich_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the group's lag report at the end, which shows every partition read to its end.
     """
-    records = inputs.records(spark, data_dir, "inbound")
     with inputs.playback(spark, "enrich-commits") as play:
-        feed, outputs = play.feed_by_arrival(records), [play.output("enriched")]
-        commits = CommitLog(work_folder(spark, "commits"), "enricher")
-        feed.play_to(flow.start_enrich(feed.topic, outputs, play.live_run, "declared", commits))
-    return consumers.lag(spark.read.schema(COMMIT).parquet(commits.path), records)
+        source, outputs = play.source(data_dir, "inbound"), [play.output("enriched")]
+        commits = CommitLog(spark, play.path("commits"), "enricher")
+        job = start_group_enrich(source, outputs, play.run, commits, schema_mode="declared")
+        job.awaitTermination()
+    return consumers.lag(commits.read(), inputs.records(spark, data_dir, "inbound"))
 
 
 STREAM_ENRICH_COMMITS_SQL = """
@@ -183,8 +172,7 @@ FROM {sql.parsed(sql.rows("enriched"))} GROUP BY 1
 
 def message_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that the flow will reach for the inbound topic: enrich and count in one pass."""
-    enriched = enrichment.enrich_declared(inputs.records(spark, data_dir, "inbound"))
-    return enrichment.parity_totals(enriched)
+    return enrichment.expected_totals(inputs.records(spark, data_dir, "inbound"))
 
 
 MESSAGE_FLOW_TOTALS_SQL = f"""

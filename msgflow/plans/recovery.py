@@ -4,27 +4,33 @@ Each returns what the outputs hold at the end, which must be what an undisturbed
 """
 
 import logging
-from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.text import payload_text
+from msgflow.operators.consumers import newest_commits
+from msgflow.operators.enrichment import ENRICHED_FIELDS, with_enriched_fields
 from msgflow.operators.incremental import BacklogEnricher
+from msgflow.operators.joins import join_lookup
 from msgflow.operators.offsets import time_span
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
+from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.writers import FolderClientOutput
-from msgflow.sources.paths import SharedPath, scratch_folder, work_folder
+from msgflow.sources.paths import checkpointed, work_folder
+from msgflow.sources.schemas import POSITION
 from msgflow.sources.tables import from_rows
 from msgflow.sources.topics import ORIGIN
 from msgflow.streaming import flow
-from msgflow.streaming.control import Shutdown, StopFile, supervise
+from msgflow.streaming.control import OwnStopFile, Shutdown, supervise
+from msgflow.streaming.groups import start_group_enrich, takeover_offsets
 from msgflow.streaming.relays import start_copy
-from msgflow.streaming.runs import batch_number
+from msgflow.streaming.runs import StreamRun, batch_number
 
 log = logging.getLogger(__name__)
 
@@ -40,21 +46,18 @@ def _later_half_sql(topic: str) -> str:
 
 
 def stream_copy_stop_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy half of the inbound topic, stop by a stop file, and copy the rest after a restart."""
-    with inputs.playback(spark, "stop-file") as play, ExitStack() as own_folder:
+    """Copy half of the inbound topic, stop by a stop file as the rest lands, then restart."""
+    with inputs.playback(spark, "stop-file") as play, OwnStopFile(spark, play.run) as stop_file:
         feed = play.feed_at_random(inputs.records(spark, data_dir, "inbound"), 2)
         output = play.output("copy")
-        # The drill makes the stop file itself, so it also removes it once the job has seen it.
-        path = own_folder.enter_context(scratch_folder(spark, "control")) + "/stop"
-        stop_file = StopFile(spark, path, play.run, when_seen=own_folder.close)
 
         feed.release(0)
         query = start_copy(feed.topic, output, play.live_run)
         query.processAllAvailable()
-        SharedPath(spark, path).write_json("recovery drill")
+        stop_file.path.write_json("recovery drill")
+        feed.release(1)
         supervise([query], stop_file)
 
-        feed.release(1)
         supervise([start_copy(feed.topic, output, play.run)], stop_file)
     return output.scan().select(payload_text())
 
@@ -194,3 +197,60 @@ LEFT JOIN (FROM {sql.NEWEST_COMMITS} WHERE group_id = 'enricher') USING (partiti
 QUALIFY committed_offset IS NULL OR msg_offset >= committed_offset
     OR committed_offset > max(msg_offset) OVER (PARTITION BY partition_id) + 1
 """
+
+
+def stream_group_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the group ``enricher`` onto the enrich stream, which then runs on its commits alone.
+
+    The job is stopped as the second half of the backlog lands, and is started twice more, each
+    time without its checkpoint. Returns both outputs, with where each partition began and ended.
+    """
+    records = inputs.records(spark, data_dir, "inbound")
+    inherited = inputs.table(spark, data_dir, "offset_commits")
+    starts = checkpointed(takeover_offsets(records, inherited, "enricher"))
+    offset, start = F.col("msg_offset"), F.col("start_offset")
+    # The first delivery ends on a record past the middle, so that it reaches the group's commit.
+    past_middle = offset - start >= F.col("end_offset") - 1 - offset
+    cuts = join_lookup(records, starts, ["partition_id"]).groupBy("partition_id")
+    cuts = cuts.agg(F.min(F.when(past_middle, offset)).alias("cut"))
+
+    with inputs.playback(spark, "takeover") as play:
+        delivery = F.when(offset > F.col("cut"), 1).otherwise(0)
+        feed = play.feed(join_lookup(records, cuts, ["partition_id"]), delivery)
+        outputs = {sink: play.output(sink) for sink in ("primary", "manual")}
+        commits = CommitLog(spark, play.path("commits"), "enricher")
+
+        def start_afresh(run: StreamRun) -> StreamingQuery:
+            run = replace(run, checkpoint=work_folder(spark, "checkpoint", play.scratch))
+            return start_group_enrich(feed.topic, [*outputs.values()], run, commits, inherited)
+
+        feed.release(0)
+        query = start_afresh(play.live_run)
+        query.processAllAvailable()
+        feed.release(1)
+        query.stop()
+        for _ in range(2):
+            start_afresh(play.run).awaitTermination()
+
+    written = inputs.stacked("sink", **{s: out.scan(headers=ORIGIN) for s, out in outputs.items()})
+    messages = with_enriched_fields(written.select("sink", "headers.*", "value"))
+    progress = starts.join(newest_commits(commits.read()), "partition_id")
+    return join_lookup(messages, progress, ["partition_id"]).select(
+        "sink", *POSITION, "start_offset", *ENRICHED_FIELDS, payload_text(), "committed_offset"
+    )
+
+
+# Its column `value` is equal to the query's as JSON, though not always as text.
+GROUP_TAKEOVER_MESSAGES_SQL = f"""
+WITH starts AS (
+    SELECT partition_id, max(msg_offset) + 1 AS end_offset,
+        if(max(committed_offset) BETWEEN min(msg_offset) AND end_offset,
+            max(committed_offset), min(msg_offset)) AS start_offset
+    FROM inbound_records
+    LEFT JOIN (FROM {sql.NEWEST_COMMITS} WHERE group_id = 'enricher') USING (partition_id)
+    GROUP BY partition_id)
+SELECT unnest(['primary', 'manual']) AS sink, partition_id, msg_offset, start_offset,
+    message_id, is_even, next_message_id, written AS value, end_offset AS committed_offset
+FROM {sql.enriched_openly(sql.parsed(sql.records("inbound")))} JOIN starts USING (partition_id)
+WHERE msg_offset >= start_offset
+"""

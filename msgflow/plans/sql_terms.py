@@ -101,3 +101,18 @@ ENRICHED = """id AS message_id, coalesce(id % 2 = 0, false) AS is_even,
 ENRICHED_JSON = """concat('{', '"message_id":' || id || ',',
     '"is_even":', coalesce(id % 2 = 0, false),
     ',"next_message_id":' || try_cast(id::HUGEINT + 1 AS BIGINT), '}')"""
+
+
+def enriched_openly(parsed_source: str) -> str:
+    """Adds the ``ENRICHED`` columns, the ``written`` object with all other fields, and its names."""
+    return f"""(
+    SELECT *, array_to_string(list_sort([f[1] FOR f IN fields]), ',') AS field_names,
+        '{{' || array_to_string([to_json(f[1]) || ':' || f[2] FOR f IN fields], ',') || '}}'
+            AS written
+    FROM (SELECT *, {ENRICHED}, list_filter(
+        coalesce([(names[i], vals[i]) FOR i IN range(1, len(names) + 1)
+            IF NOT list_contains(names[i + 1:] || ['is_even', 'next_message_id'], names[i])], [])
+        || [('_corrupt_record', if(doc IS NULL AND NOT blank, to_json(text)::VARCHAR, NULL)),
+            ('is_even', is_even::VARCHAR), ('next_message_id', next_message_id::VARCHAR)],
+        lambda f: f[2] <> 'null') AS fields
+    FROM {parsed_source}))"""

@@ -1,29 +1,75 @@
 """A streaming job's progress as offset commits, where the reader-group reports can see it."""
 
-from pyspark.sql import DataFrame
+import hashlib
+import uuid
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.operators.offsets import partition_bounds
+from msgflow.operators.consumers import newest_commits
+from msgflow.operators.offsets import OFFSET_RANGE, OffsetRange, per_partition
+from msgflow.sinks.tables import SnapshotTable
+from msgflow.sources.paths import SharedPath
+from msgflow.sources.schemas import COMMIT
+from msgflow.sources.tables import from_rows
 
 
 class CommitLog:
     """A Parquet table under the schema ``COMMIT`` that one group appends to.
 
-    Spark keeps a stream's progress in its checkpoint and tells no broker. These commits let the
-    job show up in lag reports, hold back retention, and hand over to the batch job ``resume``.
-    They are only meaningful for a source that delivers each partition in offset order.
+    Spark keeps a stream's progress in its checkpoint and tells no broker. These commits let a job
+    show up in lag reports, hold back retention, and carry on when its checkpoint is gone.
+
+    Offset ranges are announced before they are worked on and committed afterwards. After a crash
+    in between, the next start finds the same ranges under the same label.
     """
 
-    def __init__(self, path: str, group: str):
-        self.path = path
-        self.group = group
+    def __init__(self, spark: SparkSession, path: str, group: str):
+        self.spark, self.path, self.group = spark, path, group
+        self._notes = f"{path}/_groups/{hashlib.sha256(group.encode()).hexdigest()[:16]}"
+        self._announced = SnapshotTable(spark, self._notes, OFFSET_RANGE)
+        SharedPath(spark, path).make_folder()
+
+    def read(self) -> DataFrame:
+        """All commits of the group."""
+        commits = self.spark.read.schema(COMMIT).parquet(self.path)
+        return commits.where(F.col("group_id") == self.group)
+
+    def positions(self) -> dict[int, int]:
+        """The next offset to read in each partition that has a commit."""
+        return dict(per_partition(newest_commits(self.read()).drop("group_id")))
+
+    def announce(self, ranges: Sequence[OffsetRange]) -> None:
+        self._announced.replace(self._table(ranges))
 
-    def commit(self, batch: DataFrame) -> None:
-        """Store the next offset to read in each of the batch's partitions; repeats do no harm."""
-        partition_bounds(batch).select(
+    def label(self) -> str:
+        """The name of the ranges that were announced last, which no other ranges ever have."""
+        return f"{self._log_id}-{self._announced.versions()}"
+
+    def unfinished(self) -> list[OffsetRange]:
+        """The ranges that were announced but never committed."""
+        reached = self.read().select("partition_id", F.col("committed_offset").alias("end_offset"))
+        left = self._announced.read().join(reached, reached.columns, "left_anti")
+        return [OffsetRange(*row) for row in per_partition(left.select(*OffsetRange._fields))]
+
+    def commit(self, ranges: Sequence[OffsetRange]) -> None:
+        """Store the ends of the ranges, all at once, as the next offsets to read."""
+        self._table(ranges).select(
             F.lit(self.group).alias("group_id"),
             "partition_id",
             F.col("end_offset").alias("committed_offset"),
             F.current_timestamp().alias("commit_ts"),
-            F.lit(batch.sparkSession.sparkContext.applicationId).alias("member_id"),
+            F.lit(self.spark.sparkContext.applicationId).alias("member_id"),
         ).write.mode("append").parquet(self.path)
+
+    def _table(self, ranges: Sequence[OffsetRange]) -> DataFrame:
+        return from_rows(self.spark, ranges, self._announced.schema).coalesce(1)
+
+    @cached_property
+    def _log_id(self) -> str:
+        note = SharedPath(self.spark, f"{self._notes}/_id.json")
+        if not note.exists():
+            note.write_json(uuid.uuid4().hex[:16])
+        return note.read_json()

@@ -122,17 +122,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir``, which outlives the loss of executors."""
-    folder = SharedPath(spark, f"{_shared_root(spark)}/msgflow/{purpose}-{uuid.uuid4().hex}")
+def work_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new, empty folder, by default under ``spark.checkpoint.dir``, which outlives executors."""
+    parent = parent or f"{_shared_root(spark)}/msgflow"
+    folder = SharedPath(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
     return str(folder)
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A :func:`work_folder` for intermediate data, removed again when the block ends."""
-    folder = SharedPath(spark, work_folder(spark, purpose))
+    folder = SharedPath(spark, work_folder(spark, purpose, parent))
     try:
         yield str(folder)
     finally:

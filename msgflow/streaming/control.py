@@ -4,12 +4,13 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from msgflow.sources.paths import SharedPath
+from msgflow.sources.paths import SharedPath, scratch_folder
 from msgflow.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
@@ -51,24 +52,42 @@ def supervise(
             query.stop()
 
 
+class OwnStopFile:
+    """A stop request that an operator makes by creating the file ``path``, which the job logs.
+
+    The file belongs in a control folder that this run makes for itself in the checkpoint. That
+    folder is removed when the request is seen, before the stream stops, or else on leaving the
+    ``with`` block. So no request outlives the run that it was meant for.
+    """
+
+    def __init__(self, spark: SparkSession, run: StreamRun):
+        self._folder = ExitStack()
+        control = scratch_folder(spark, "run", parent=run.state_path("control"))
+        self.path = SharedPath(spark, self._folder.enter_context(control)) / "stop"
+        log.info("create %s to stop this job", self.path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.close()
+
+    def __call__(self) -> bool:
+        if requested := self.path.exists():
+            self._folder.close()
+        return requested
+
+
 class StopFile:
-    """A stop request that an operator makes by creating, or touching, a file.
+    """A stop request that an operator makes by creating, or touching, a file of their choice.
 
     The file is the operator's, so the job does not delete it. It uses the request up by leaving
     a receipt in its checkpoint; the next start then carries on although the file is still there.
-    ``when_seen`` tells the file's owner so, before the stream is stopped.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        run: StreamRun,
-        when_seen: Callable[[], object] = lambda: None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, run: StreamRun):
         self._file = SharedPath(spark, path)
         self._receipts = SharedPath(spark, run.state_path("stops"))
-        self._when_seen = when_seen
 
     def __call__(self) -> bool:
         if not self._file.exists():
@@ -77,7 +96,6 @@ class StopFile:
         if receipt.exists():
             return False
         receipt.write_json({"stop_file": str(self._file)})
-        self._when_seen()
         return True
 
 

@@ -16,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.text import payload_text
 from msgflow.operators import enrichment
-from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.writers import Output
-from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import Topic
 from msgflow.streaming.control import StopRequest, supervise
 from msgflow.streaming.runs import StreamRun, computed_once
@@ -34,16 +32,12 @@ SCHEMA_MODES = {
 
 
 def start_enrich(
-    source: Topic,
-    outputs: Sequence[Output],
-    run: StreamRun,
-    schema_mode: str = "open",
-    commits: CommitLog | None = None,
+    source: Topic, outputs: Sequence[Output], run: StreamRun, schema_mode: str = "open"
 ) -> StreamingQuery:
     """Add parity and successor to every message and publish each batch to all outputs.
 
-    A batch is computed once. Progress is stored, in ``commits`` and in the checkpoint, only after
-    the last output has it. After a crash all outputs are offered it again, under the same label.
+    A batch is computed once. Progress is stored in the checkpoint only after the last output has
+    it. After a crash all outputs are offered it again, under the same label.
     """
     enrich, per_batch = SCHEMA_MODES[schema_mode], schema_mode == "inferred"
     run = run.with_defaults(interval=ENRICH_INTERVAL)
@@ -52,13 +46,11 @@ def start_enrich(
         if batch.isEmpty():
             return
         messages = enrich(batch) if per_batch else batch
-        with computed_once(messages) if len(outputs) > 1 or commits else nullcontext():
+        with computed_once(messages) if len(outputs) > 1 else nullcontext():
             for output in outputs:
                 output.publish(messages, label)
-            if commits:
-                commits.commit(batch)
 
-    rows = source.read_stream(run).select("value", *(POSITION if commits else ()))
+    rows = source.read_stream(run).select("value")
     return run.each_batch(rows if per_batch else enrich(rows), handle)
 
 
@@ -81,10 +73,13 @@ def appended_messages(records: DataFrame) -> DataFrame:
 
 
 def last_snapshot(records: DataFrame) -> DataFrame:
-    """The newest totals in a count job's output; no row before its first batch."""
-    newest = records.orderBy(F.desc("msg_ts"), F.desc("msg_offset")).limit(1).select(payload_text())
+    """The newest totals in a count job's output; no row before its first batch.
+
+    Totals never fall, so the newest are the greatest, whatever the clock or the partition says.
+    """
     counters = F.from_json("value", "even_counter bigint, odd_counter bigint")
-    return newest.select(F.inline(F.array(counters)), "value")
+    snapshots = records.select(payload_text()).select(F.inline(F.array(counters)), "value")
+    return snapshots.orderBy(F.desc("even_counter"), F.desc("odd_counter")).limit(1)
 
 
 def run_flow(
@@ -109,7 +104,10 @@ def run_flow(
 
         enrich_run = replace(run, checkpoint=f"{run.checkpoint}/enrich")
         writer = stopped_at_exit(start_enrich(source, [enriched], enrich_run))
-        append_run, count_run = (StreamRun(f"{run.checkpoint}/{n}") for n in ("append", "count"))
+        append_run, count_run = (
+            StreamRun(f"{run.checkpoint}/{job}", batch_limit=run.batch_limit)
+            for job in ("append", "count")
+        )
         readers = [
             stopped_at_exit(start_append(enriched, appended, append_run)),
             stopped_at_exit(start_counts(enriched, snapshots, count_run)),
