@@ -20,7 +20,7 @@ from msgflow.cli.commands import (
 )
 from msgflow.functions.clock import DAY
 from msgflow.functions.text import payload_text
-from msgflow.operators import enrichment, maintenance
+from msgflow.operators import enrichment, maintenance, repairs
 from msgflow.operators.incremental import BacklogEnricher, DailyCounts
 from msgflow.plans.catalog import QUERIES
 from msgflow.sinks.archive import TARGET_FILE_BYTES, Archive
@@ -100,6 +100,34 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     maintenance.merge_into_store(open_topic(spark, args.source).read(), base, store, quarantine)
 
 
+@COMMANDS.add("redrive", SOURCE, OUTPUT, folder("--quarantine", "where records without id are kept"))
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the records without id, and republish those that can be repaired."""
+    records, retry = open_topic(spark, args.source).read(), open_topic(spark, args.output).create()
+    repairs.Quarantine(spark, args.quarantine).redrive(records, retry)
+
+
+@COMMANDS.add(
+    "redeliver",
+    SOURCE,
+    option(
+        "--sink",
+        "an enriched topic, and the topic that gets what it lacks; can be repeated",
+        nargs=2,
+        action="append",
+        metavar="TOPIC",
+        required=True,
+    ),
+)
+def redeliver(spark: SparkSession, args: Namespace) -> None:
+    """Enrich and deliver the raw messages that never reached an output."""
+    sinks = [
+        repairs.Continuation(open_topic(spark, old).read(), open_topic(spark, new).create())
+        for old, new in args.sink
+    ]
+    repairs.redeliver_lost(open_topic(spark, args.source).read(), sinks)
+
+
 @COMMANDS.add("dedupe", SOURCE, TABLE)
 def dedupe(spark: SparkSession, args: Namespace) -> None:
     """Write a table with only the first record of each message id."""

@@ -28,9 +28,11 @@ from msgflow.sinks.archive import Archive
 from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.tables import open_snapshot
 from msgflow.sinks.writers import ClientOutput
+from msgflow.sources.schemas import COMMIT
+from msgflow.sources.tables import read_declared
 from msgflow.sources.topics import open_topic
-from msgflow.streaming import catch_up, counters, flow, relays, senders, watch
-from msgflow.streaming.control import Shutdown, StopFile, StopRequest, supervise
+from msgflow.streaming import catch_up, counters, flow, groups, landing, relays, senders, watch
+from msgflow.streaming.control import OwnStopFile, Shutdown, StopFile, StopRequest, supervise
 from msgflow.streaming.runs import START_POSITIONS, StreamRun
 
 COMMANDS = Commands()
@@ -41,12 +43,15 @@ _RUN_OPTIONS = (
     option("--interval", "time between batches, such as '10 seconds'"),
     option("--start", "where the very first start begins", choices=START_POSITIONS),
     option("--batch-limit", "most records (Kafka) or files (folders) per batch", type=int),
-    option("--stop-file", "stop when this file is created or touched", metavar="PATH"),
+    option("--stop-file", "also stop when this file is created or touched", metavar="PATH"),
 )
 
 # How to open the table that each job keeps.
 _TABLES = {
     "fan-out": relays.payload_table,
+    "fan-in": relays.sighting_table,
+    "land": landing.EvolvingTable,
+    "rejects": landing.reject_table,
     "validate": relays.typed_table,
     "quarantine": relays.quarantine_table,
     "catch-up": catch_up.batch_table,
@@ -69,8 +74,8 @@ Start = Callable[[SparkSession, Namespace, StreamRun], StreamingQuery]
 def _run_of(spark: SparkSession, args: Namespace) -> Iterator[tuple[StreamRun, list[StopRequest]]]:
     run = StreamRun(args.checkpoint, args.drain, args.interval, args.start, args.batch_limit)
     stop_files = [StopFile(spark, args.stop_file, run)] if args.stop_file else []
-    with Shutdown().on_signals() as shutdown:
-        yield run, [shutdown, *stop_files]
+    with Shutdown().on_signals() as shutdown, OwnStopFile(spark, run) as own_file:
+        yield run, [shutdown, own_file, *stop_files]
 
 
 def _stream(name: str, *options: Option) -> Callable[[Start], Start]:
@@ -93,7 +98,8 @@ def _stream(name: str, *options: Option) -> Callable[[Start], Start]:
     option("--output", "topics to write, in order", metavar="TOPIC", nargs="+", required=True),
     option("--writer", "also write through NAME(label, partition)", metavar="MODULE:NAME"),
     option("--schema", "how fields are typed", choices=list(flow.SCHEMA_MODES), default="open"),
-    option("--commits", "table to append the group's progress to", metavar="PATH"),
+    option("--commits", "run as a reader group that keeps its commits here", metavar="PATH"),
+    option("--take-over", "with --commits: begin at the group's commits here", metavar="PATH"),
     GROUP,
 )
 def enrich(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
@@ -101,8 +107,14 @@ def enrich(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQue
     outputs = [open_topic(spark, address).create() for address in args.output]
     if args.writer:
         outputs.append(ClientOutput(pkgutil.resolve_name(args.writer)))
-    commits = CommitLog(args.commits, args.group) if args.commits else None
-    return flow.start_enrich(open_topic(spark, args.source), outputs, run, args.schema, commits)
+    source = open_topic(spark, args.source)
+    if not args.commits:
+        if args.take_over:
+            raise ValueError("--take-over needs --commits, a table for the job's own progress")
+        return flow.start_enrich(source, outputs, run, args.schema)
+    commits = CommitLog(spark, args.commits, args.group)
+    inherited = read_declared(spark, args.take_over, COMMIT) if args.take_over else None
+    return groups.start_group_enrich(source, outputs, run, commits, inherited, args.schema)
 
 
 @_stream("append", OUTPUT)
@@ -147,6 +159,21 @@ def fan_out(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQu
     return relays.start_fan_out(source, relays.payload_table(spark, args.table), output, run)
 
 
+@_stream("fan-in", topic("--mirror", "second topic to read"), OUTPUT, TABLE)
+def fan_in(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
+    """Merge two topics into one that holds each payload once."""
+    topics = (open_topic(spark, address) for address in (args.source, args.mirror, args.output))
+    return relays.start_fan_in(*topics, relays.sighting_table(spark, args.table), run)
+
+
+@_stream("land", TABLE, folder("--quarantine", "table of records that hold no object"))
+def land(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
+    """Load a topic into a typed table that gains a column for each new field."""
+    table = landing.EvolvingTable(spark, args.table)
+    quarantine = landing.reject_table(spark, args.quarantine)
+    return landing.start_landing(open_topic(spark, args.source), table, quarantine, run)
+
+
 @_stream("route", *(topic(f"--{name}", f"topic for {name} messages") for name in relays.ROUTES))
 def route(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Split enriched messages into three topics by their parity flag."""

@@ -14,6 +14,7 @@ from msgflow.plans import (
     payloads,
     recovery,
     relays,
+    repairs,
     storage,
     texts,
     traffic,
@@ -23,6 +24,7 @@ _MODULES = (
     flow,
     relays,
     recovery,
+    repairs,
     live,
     texts,
     payloads,

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from msgflow.functions.clock import HOUR
 from msgflow.functions.text import payload_text
 from msgflow.operators import maintenance, offsets
+from msgflow.operators.parsing import with_id
 from msgflow.operators.records import count_records
 from msgflow.plans import inputs
 from msgflow.plans import sql_terms as sql
 from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import FolderTopic
-from msgflow.streaming import catch_up, relays
+from msgflow.streaming import catch_up, landing, relays
 
 REWIND = 72 * HOUR
 CATCH_UP_BATCHES = 8
@@ -79,6 +80,60 @@ SELECT unnest(['files', 'topic']) AS sink, text AS value FROM {sql.rows("enriche
 """
 
 
+def stream_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the enriched topic and its mirror into one topic that has each payload once.
+
+    Returns that topic, and for each payload which of the two had brought it in the end.
+    """
+    with inputs.playback(spark, "fan-in") as play:
+        primary, manual = play.source(data_dir, "enriched"), play.source(data_dir, "mirror")
+        output, sightings = play.output("merged"), relays.sighting_table(spark, play.path("seen"))
+        relays.start_fan_in(primary, manual, output, sightings, play.run).awaitTermination()
+    published = with_id(output.scan()).select(payload_text(), "message_id")
+    return published.join(sightings.read(), "value", "left")
+
+
+STREAM_FAN_IN_SQL = f"""
+SELECT text AS value, any_value(id) AS message_id,
+    if(min(sink) = max(sink), min(sink), 'both') AS seen_in
+FROM (SELECT text, id, 'primary' AS sink FROM {sql.parsed(sql.rows("enriched"))}
+    UNION ALL SELECT text, id, 'manual' FROM {sql.parsed(sql.rows("mirror"))})
+WHERE text IS NOT NULL GROUP BY text
+"""
+
+
+def stream_evolving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the inbound stream in a table that gains a column per field and kind; returns a profile.
+
+    The job is restarted for each period of arrival, so later fields meet a table already written.
+    """
+    with inputs.playback(spark, "landing") as play:
+        feed = play.feed_by_arrival(inputs.records(spark, data_dir, "inbound"))
+        table = landing.EvolvingTable(spark, play.path("table"))
+        quarantine = landing.reject_table(spark, play.path("quarantine"))
+        for delivery in feed.waiting():
+            feed.release(delivery)
+            landing.start_landing(feed.topic, table, quarantine, play.run).awaitTermination()
+    return table.profile()
+
+
+STREAM_EVOLVING_TABLE_SQL = f"""
+WITH objects AS (FROM {sql.parsed(sql.rows("inbound"))} WHERE doc IS NOT NULL),
+members AS (
+    SELECT unnest([{{'field_name': names[i], 'json': vals[i]}} FOR i IN range(1, len(names) + 1)
+        IF NOT list_contains(names[i + 1:], names[i])], recursive := true) FROM objects),
+typed AS (
+    SELECT *, regexp_replace({sql.kind("json")}, 'struct|array', 'json') AS kind
+    FROM members WHERE json <> 'null')
+SELECT field_name, kind, count(*) AS filled_rows,
+    (SELECT count(*) FROM objects) - count(*) AS null_rows,
+    sum(CASE kind WHEN 'bigint' THEN json::BIGINT WHEN 'boolean' THEN (json = 'true')::INT
+        WHEN 'string' THEN length(json::JSON ->> '$') END)::DECIMAL(38, 0) AS total,
+    max(CASE kind WHEN 'double' THEN json::DOUBLE END) AS max_number
+FROM typed GROUP BY field_name, kind
+"""
+
+
 def stream_route_by_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the enriched stream by flag into an even, an odd and an unflagged topic."""
     with inputs.playback(spark, "route") as play:

@@ -1,4 +1,4 @@
-"""Stateless jobs that pass messages on: copy, fan out, route and validate."""
+"""Jobs that pass messages on: copy, fan out, fan in, route and validate."""
 
 from collections.abc import Mapping
 
@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.messages import parity_name
 from msgflow.functions.text import payload_text, utf8_text
+from msgflow.operators.delivery import both_topics
 from msgflow.operators.parsing import with_flag, with_status
-from msgflow.sinks.tables import AppendTable
+from msgflow.sinks.tables import AppendTable, KeyedTable
 from msgflow.sources.schemas import ENRICHED_PAYLOAD, POSITION
 from msgflow.sources.topics import ORIGIN, Topic, origin_headers
-from msgflow.streaming.runs import StreamRun, computed_once
+from msgflow.streaming.runs import StreamRun, computed_once, with_novelty
 
 ROUTES = ("even", "odd", "unflagged")
 
@@ -59,6 +60,32 @@ def start_fan_out(
     return run.each_batch(source.read_stream(run).select("value"), handle)
 
 
+def sighting_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_fan_in` keeps: which topics have brought each payload."""
+    return KeyedTable(spark, path, "value string, seen_in string", ["value"])
+
+
+def start_fan_in(
+    primary: Topic, manual: Topic, output: Topic, sightings: KeyedTable, run: StreamRun
+) -> StreamingQuery:
+    """Merge two topics into one that has each payload once, compared as exact text.
+
+    A payload is published when either topic first brings it, and is remembered for good, so no
+    watermark lets a silent topic hold the other back. Null payloads are ignored.
+    """
+    rows = both_topics(primary.read_stream(run), manual.read_stream(run), "is_primary")
+    seen_in = F.when(F.min("is_primary"), "primary").when(F.max("is_primary"), "both")
+    payloads = rows.select("is_primary", payload_text()).dropna()
+
+    def handle(touched: DataFrame, label: str) -> bool:
+        with computed_once(touched):
+            output.publish(touched.where("is_new"), label)
+            return sightings.upsert(touched, label)
+
+    merged = with_novelty(payloads, ["value"], seen_in.otherwise("manual").alias("seen_in"))
+    return run.write_batches(merged, handle, mode="update")
+
+
 def start_routing(source: Topic, outputs: Mapping[str, Topic], run: StreamRun) -> StreamingQuery:
     """Send each payload unchanged to the output for its flag, one for each of ``ROUTES``."""
     if set(outputs) != set(ROUTES):
