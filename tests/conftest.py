@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from msgflow import session
+from msgflow.sinks.segments import SegmentFolder
 from msgflow.sources.topics import FolderTopic
 from msgflow.streaming.runs import StreamRun
 from tests import samples
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def stored_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -63,6 +67,28 @@ def run(tmp_path):
     return StreamRun(str(tmp_path / "checkpoint"), drain=True, start="earliest", batch_limit=1)
 
 
+@pytest.fixture
+def crash_and_restart(monkeypatch):
+    """Runs a job until its nth write has been published but not yet committed, then again."""
+
+    def drill(job, nth_write):
+        append, writes = SegmentFolder.append, []
+
+        def failing(*args):
+            writes.append(append(*args))
+            if len(writes) == nth_write:
+                raise RuntimeError("planned crash")
+            return writes[-1]
+
+        monkeypatch.setattr(SegmentFolder, "append", failing)
+        with pytest.raises((StreamingQueryException, RuntimeError), match="planned crash"):
+            job()
+        job()
+        assert False in writes, "the batch was not replayed"
+
+    return drill
+
+
 @pytest.fixture(autouse=True)
 def no_query_left_running():
     yield

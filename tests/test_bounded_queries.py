@@ -6,8 +6,11 @@ from collections import defaultdict
 from itertools import product
 from statistics import fmean
 
+import pytest
+
 from msgflow.plans import estimates, flow, live, payloads, traffic
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.samples import frame, record
 
 
 def test_distinct_ids_are_within_five_percent(spark, data_dir):
@@ -104,10 +107,21 @@ def test_fault_families_cover_every_unreadable_record(spark, data_dir):
     assert sum(family.records for family in families) == sum(patterns["records"].to_pylist())
 
 
-def test_inferred_enrichment_flags_every_message_by_its_widened_id(spark, data_dir):
-    for message in flow.stream_enrich_inferred_types(spark, data_dir).collect():
+def test_inferred_enrichment_flags_every_message_by_its_widened_id(spark, data_dir, empty_dir):
+    messages = flow.stream_enrich_inferred_types(spark, data_dir).collect()
+    assert bool(messages) == (data_dir != empty_dir)
+    for message in messages:
         assert message.is_even is not None
         if message.next_message_id is not None:
             assert float(message.next_message_id) == float(message.message_id) + 1
-            if abs(float(message.message_id)) < 2**53:
-                assert message.is_even == (float(message.message_id) % 2 == 0)
+            widened = (int if message.id_kind == "bigint" else float)(message.message_id)
+            assert message.is_even == (widened % 2 == 0)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_each_day_infers_its_own_types_however_the_table_is_laid_out(spark, tmp_path, files):
+    ids = [1, 2, 3, "4"]
+    rows = [record(n, {"message_id": ids[n]}, seconds=n // 2 * 86_400) for n in range(4)]
+    frame(spark, rows).repartition(files).write.parquet(f"{tmp_path}/inbound_records.parquet")
+    found = flow.stream_enrich_inferred_types(spark, str(tmp_path)).select("message_id", "id_kind")
+    assert rows_of(found) == [("1", "bigint"), ("2", "bigint"), ("3", "string"), ("4", "string")]

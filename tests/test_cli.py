@@ -2,7 +2,9 @@
 
 import re
 import shlex
+import time
 from pathlib import Path
+from threading import Thread
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,17 +70,36 @@ def test_each_relay_on_its_own(msgflow, saved, topic):
         "fan-out --source ~enriched --table ~files --output ~fanned",
         "route --source ~enriched --even ~even --odd ~odd --unflagged ~rest",
         "validate --source ~raw --table ~typed --quarantine ~rejected",
+        "enrich --source ~raw --output ~followed --commits ~commits --take-over @offset_commits",
+        "fan-in --source ~enriched --mirror ~mirror --output ~merged --table ~seen",
+        "land --source ~raw --table ~landed --quarantine ~no-objects",
         "watch --source ~raw --enriched ~enriched --table ~answers",
     ]
     for number, job in enumerate(jobs):
         msgflow(f"{job} --checkpoint ~checkpoint{number} --drain")
-    for name in ("appended", "copy", "fanned"):
+    for name in ("appended", "copy", "fanned", "followed", "merged"):
         assert ids_of(topic(name)) == [1, 2, 3]
     assert (ids_of(topic("even")), ids_of(topic("odd"))) == ([2], [1, 3])
     assert payloads_of(topic("totals")) == [{"even_counter": 1, "odd_counter": 2}]
     rejected = saved("show quarantine --table ~rejected")
     assert [row["status"] for row in rejected] == ["incomplete"] * 3
     assert [row["deliveries"] for row in saved("show watch --table ~answers")] == [1] * 3
+    assert len(saved("show land --table ~landed")) == 3
+    lag = saved("report lag --source ~raw --commits ~commits")
+    assert {row["records_behind"] for row in lag} == {0}
+
+
+def test_a_job_removes_the_stop_file_in_its_own_control_folder(msgflow, tmp_path):
+    control = tmp_path / "checkpoint/job/control"
+
+    def ask_to_stop():
+        while not (folders := [*control.glob("run-*")]):
+            time.sleep(0.1)
+        (folders[0] / "stop").touch()
+
+    Thread(target=ask_to_stop, daemon=True).start()
+    msgflow("copy --source @inbound_records --output ~copy --checkpoint ~checkpoint")
+    assert not [*control.iterdir()]
 
 
 @pytest.mark.parametrize(
@@ -98,7 +119,10 @@ def test_maintenance_jobs_can_be_run_twice(msgflow, saved, topic):
         f"merge {source} --table ~store --quarantine ~set-aside",
         f"backfill {source} --table ~history",
         f"dedupe {source} --table ~deduped",
+        f"redrive {source} --output ~retry --quarantine ~held",
+        f"redeliver {source} --sink @enriched_records ~redelivered",
     ]
+    topics = ("resumed", "rekeyed", "no-id", "trimmed", "retry", "redelivered")
     tables = ("store", "history", "deduped")
 
     def outcome():
@@ -106,7 +130,7 @@ def test_maintenance_jobs_can_be_run_twice(msgflow, saved, topic):
             msgflow(job)
         days = saved(f"daily-counts {source} --table ~days")
         return (
-            [topic(name).read().count() for name in ("resumed", "rekeyed", "no-id", "trimmed")],
+            [topic(name).read().count() for name in topics],
             [len(saved(f"show snapshot --table ~{name}")) for name in tables],
             sorted(tuple(day.values()) for day in days),
         )

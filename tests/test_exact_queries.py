@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from msgflow.plans import catalog, flow, recovery
+from msgflow.plans import catalog, flow, recovery, repairs
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
 SHARED_STATEMENTS = {
@@ -28,14 +28,25 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(catalog.QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-def test_enriched_messages_match_their_sql_as_json(spark, data_dir):
-    def normalised(result):
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (flow.stream_enrich, flow.STREAM_ENRICH_SQL),
+        (recovery.stream_group_takeover, recovery.GROUP_TAKEOVER_MESSAGES_SQL),
+        (repairs.redeliver_lost_messages, repairs.REDELIVERED_MESSAGES_SQL),
+    ],
+    ids=["stream", "takeover", "redelivery"],
+)
+def test_enriched_messages_match_their_sql_as_json(spark, data_dir, query, statement):
+    def normalised(rows):
+        at = result.columns.index("value")
         return Counter(
-            (*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows_of(result)
+            (*row[:at], json.dumps(json.loads(row[at]), sort_keys=True), *row[at + 1 :])
+            for row in rows_of(rows)
         )
 
-    result = flow.stream_enrich(spark, data_dir)
-    expected = run_sql(flow.STREAM_ENRICH_SQL, data_dir)
+    result = query(spark, data_dir)
+    expected = run_sql(statement, data_dir)
     assert result.columns == expected.column_names
     assert normalised(result) == normalised(expected)
 

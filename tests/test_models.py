@@ -36,15 +36,15 @@ def test_chains_end_where_walking_them_ends(spark):
     assert found == [(node, *walk(node)) for node in links]
 
 
-@pytest.mark.parametrize("spacing", [1, 1_000_003])
+@pytest.mark.parametrize("spacing", [1, 22, 1_000_003, 10**14])
 def test_id_filter_is_small_and_denies_no_member(spark, tmp_path, spacing):
     ids = spark.range(-30_000, 30_000).select("id", (F.col("id") * spacing).alias("message_id"))
     known = sketches.IdFilter(spark, str(tmp_path))
     known.build(ids.where("id % 3 != 0"))
     absent = known.absent(ids)
     assert absent.where("id % 3 != 0").isEmpty()
-    assert absent.count() >= 0.99 * 20_000
-    assert known.table.read().count() <= 40_000 / 3 + 1
+    assert absent.count() == 20_000
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40_000 * 8 * 0.8
 
 
 def test_forecast_learns_quiet_weekends_and_shrugs_off_a_surge(spark):
@@ -61,6 +61,12 @@ def test_forecast_learns_quiet_weekends_and_shrugs_off_a_surge(spark):
     assert errors.forecast_error < 0.6 * errors.baseline_error
 
 
+def test_the_outlook_has_every_hour_although_the_history_is_short(spark, tmp_path):
+    records = frame(spark, [record(n, seconds=n * 1200) for n in range(18)])
+    hours = forecast.next_day(records, str(tmp_path)).collect()
+    assert [(hour.baseline, hour.forecast) for hour in hours] == [(3, 3)] * 24
+
+
 def test_profiles_separate_distinct_habits_and_place_new_senders(spark):
     chance = random.Random(4)
     habits = [(0.0, 0.0, 1.4), (0.0, 1.0, 2.0), (0.0, 1.0, 4.0), (0.9, 0.0, 1.4)]
@@ -111,8 +117,12 @@ def test_templates_keep_the_wording_and_mask_what_varies(spark):
             ['{"Message_ID": 2}', "no object"],
             ['{"Message_ID":2,"is_even":false}', '{"_corrupt_record":"no object","is_even":false}'],
         ),
+        (
+            ['{"message_id": "10000000000000001"}'],
+            ['{"message_id":"10000000000000001","is_even":true,"next_message_id":1.0E16}'],
+        ),
     ],
-    ids=["arrays are unpacked", "mixed types widen", "a batch without ids"],
+    ids=["arrays are unpacked", "mixed types widen", "a batch without ids", "text ids are rounded"],
 )
 def test_enrichment_under_an_inferred_schema(spark, payloads, expected):
     batch = frame(spark, [record(0, payload) for payload in payloads])

@@ -177,3 +177,10 @@ def test_a_filter_on_a_field_does_not_parse_again(spark, stored_dir):
     plan = filtered._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("from_json("), plan.count("regexp_extract(")) == (1, 1)
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+@pytest.mark.parametrize(("size", "expected"), [(900, 1), (1100, None)])
+def test_an_object_beyond_the_limits_of_the_json_reader_is_unreadable(spark, size, expected):
+    extras = "[" * size + "]" * size, f"[{'9' * size}]"
+    rows = frame(spark, [record(0, f'{{"message_id": 1, "extra": {extra}}}') for extra in extras])
+    assert [row.message_id for row in parsing.with_id(rows).collect()] == [expected] * 2

@@ -1,8 +1,11 @@
 """Tables, the archive, exports and partition writers, with writes that fail or are repeated."""
 
 import json
+from contextlib import contextmanager
 from datetime import date
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +16,9 @@ from msgflow.sinks.archive import Archive, CompactionMismatch
 from msgflow.sinks.json_lines import DamagedExport, export_json_lines, load_json_lines
 from msgflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from msgflow.sinks.writers import ClientOutput, FolderClientOutput, RecordFileWriter
+from msgflow.sources.paths import SharedPath
 from msgflow.sources.tables import from_rows
+from msgflow.sources.topics import FolderTopic
 from tests.compare import rows_of
 from tests.samples import deliver, frame, ids_of, numbered, record
 
@@ -51,6 +56,25 @@ def test_keyed_table_gives_the_same_rows_however_often_it_compacts(spark, tmp_pa
     assert bool(table.superseded()) == (compact_after < 64)
 
 
+def test_only_the_newest_parts_of_a_changed_bucket_are_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], 2, bucket=F.floor(F.col("id") / 10))
+    table.upsert(spark.range(20))
+    untouched = table.read([1]).inputFiles()
+    for _ in range(3):
+        table.upsert(spark.range(1))
+    [merged] = table.read([0]).inputFiles()
+    for number in (3, 4):
+        table.upsert(spark.range(number, number + 1).withColumn("deleted", F.lit(True)))
+
+    assert table.read([1]).inputFiles() == untouched
+    assert len(files := table.read([0]).inputFiles()) == 2 and merged in files
+    assert rows_of(table.read()) == [(n,) for n in range(20) if n not in (3, 4)]
+
+
+def files_per_day(folder):
+    return [len([*day.rglob("*.parquet")]) for day in sorted(folder.glob("archive/msg_day=*"))]
+
+
 @pytest.fixture
 def archived(spark, new_topic, run, tmp_path):
     """An archive of two days in three batches that repeat each other, and a way to add to it."""
@@ -65,31 +89,72 @@ def archived(spark, new_topic, run, tmp_path):
     return archive, add
 
 
-def test_compaction_keeps_each_record_once_and_redoes_only_changed_days(archived):
+def test_compaction_keeps_each_record_once_and_redoes_only_changed_days(spark, archived, tmp_path):
     archive, add = archived
     records = rows_of(archive.read().distinct())
     assert archive.compact() == [date(2025, 3, 3), date(2025, 3, 4)]
     assert rows_of(archive.read()) == records
-    assert [len(files) for files in archive.files().values()] == [1, 1]
+    assert files_per_day(tmp_path) == [1, 1]
+    path = str(tmp_path / "archive")
+    others = spark.read.parquet(path).count(), FolderTopic(spark, path).read().count()
+    assert {*others, pq.read_table(path).num_rows} == {len(records)}
     assert archive.compact() == []
 
     add([record(0, "same"), record(100, "late")])
     assert archive.compact(target_bytes=1500) == [date(2025, 3, 3)]
-    assert len(archive.files()[date(2025, 3, 3)]) > 1
+    assert files_per_day(tmp_path)[0] > 1
     assert archive.read().count() == len(records) + 1
     assert archive.read([date(2025, 3, 4)]).count() == 35
 
 
-def test_a_compaction_that_loses_records_replaces_nothing(archived, monkeypatch):
+def test_a_compaction_that_loses_records_replaces_nothing(archived, monkeypatch, tmp_path):
     archive, _ = archived
-    before, join = archive.files(), archive_module.join_lookup
+    before, join = files_per_day(tmp_path), archive_module.join_lookup
     monkeypatch.setattr(archive_module, "join_lookup", lambda *args: join(*args).limit(69))
     with pytest.raises(CompactionMismatch):
         archive.compact()
-    assert archive.files() == before
+    assert files_per_day(tmp_path) == before
     assert archive.read().count() == 90
 
 
+def test_a_filter_on_the_day_skips_the_other_folders(archived, tmp_path):
+    # The files of the first day are corrupted on purpose, so that opening one would fail.
+    for file in tmp_path.glob("archive/msg_day=2025-03-03/*/*.parquet"):
+        file.write_text("not Parquet")
+    assert archived[0].read().where("msg_day = DATE '2025-03-04'").count() == 45
+
+
+@contextmanager
+def interrupted_at_move(number, monkeypatch):
+    """The block must be cut short just before it moves that many-th part of a day."""
+    move, moves = SharedPath.publish_as, count(1)
+
+    def failing(source, target):
+        if "part=" in target.name and next(moves) == number:
+            raise OSError("interrupted")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(SharedPath, "publish_as", failing)
+        yield
+
+
+@pytest.mark.parametrize("move", [1, 3, 5])
+def test_interrupted_writers_neither_lose_nor_double_a_record(spark, tmp_path, monkeypatch, move):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    two_days = [frame(spark, [record(n), record(n + 1, seconds=86400)]) for n in (0, 2)]
+    archive.append(two_days[0], "first")
+    with interrupted_at_move(2, monkeypatch):
+        archive.append(two_days[1], "second")
+    assert archive.read().count() == 2
+    archive.append(two_days[1], "second")
+    with interrupted_at_move(move, monkeypatch):
+        archive.compact()
+    assert rows_of(archive.read().select("msg_offset")) == [(0,), (1,), (2,), (3,)]
+    archive.compact()
+    assert (files_per_day(tmp_path), pq.read_table(tmp_path / "archive").num_rows) == ([1, 1], 4)
+
+
 @pytest.mark.parametrize(
     ("extra_line", "message"),
     [

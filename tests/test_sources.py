@@ -7,7 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+)
 from pyspark.sql.datasource import WriterCommitMessage as Written
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,7 +21,7 @@ from msgflow.sources import generator, paths, schemas
 from msgflow.sources.tables import SchemaMismatch, from_rows, name_values, read_declared
 from msgflow.sources.topics import FolderTopic, KafkaTopic, open_topic, origin_headers
 from tests.compare import rows_of
-from tests.samples import START, frame, ids_of, numbered, record
+from tests.samples import START, deliver, frame, ids_of, numbered, record
 
 KAFKA_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -106,6 +111,12 @@ def connector(spark, monkeypatch):
         def writer(self, schema, overwrite):
             return self
 
+        def streamWriter(self, schema, overwrite):
+            class Batches(DataSourceStreamWriter):
+                write = staticmethod(self.write)
+
+            return Batches()
+
         def read(self, partition):
             yield b"sender", json.dumps(dict(self.options)).encode(), "numbers", 3, 7, sent_at, 1
 
@@ -143,6 +154,17 @@ def test_kafka_gets_keys_values_and_headers(spark, connector, tmp_path):
     assert json.loads(journal.read_text()) == [["numbers", message]]
 
 
+def test_a_stream_reaches_kafka_and_a_restart_sends_only_what_is_new(
+    spark, connector, new_topic, run, tmp_path
+):
+    journal, source = tmp_path / "sent.json", new_topic("raw")
+    output = open_topic(spark, f"{ADDRESS}&journal={journal}")
+    for text in ("first", "second"):
+        deliver(source, [record(0, text, key="sender")])
+        output.publish_stream(source.read_stream(run), run).awaitTermination()
+        assert json.loads(journal.read_text()) == [["numbers", {"key": "sender", "value": text}]]
+
+
 def test_a_kafka_stream_gets_the_runs_start_and_batch_limit(spark, run, monkeypatch):
     given = {}
 
@@ -156,3 +178,5 @@ def test_a_kafka_stream_gets_the_runs_start_and_batch_limit(spark, run, monkeypa
     open_topic(spark, ADDRESS).read_stream(replace(run, start="latest", batch_limit=100))
     assert given["subscribe"] == "numbers"
     assert (given["startingOffsets"], given["maxOffsetsPerTrigger"]) == ("latest", 100)
+    open_topic(spark, ADDRESS).read_stream(replace(run, offsets={0: 5, 1: 2}))
+    assert json.loads(given["startingOffsets"]) == {"numbers": {"0": 5, "1": 2}}

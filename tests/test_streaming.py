@@ -2,53 +2,30 @@
 
 import os
 import signal
-from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from threading import Timer
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from msgflow import session
-from msgflow.sinks.commits import CommitLog
-from msgflow.sinks.segments import SegmentFolder
+from msgflow.functions.clock import DAY
+from msgflow.sinks.tables import BucketedTable, open_snapshot
 from msgflow.sinks.writers import FolderClientOutput
-from msgflow.streaming import catch_up, counters, flow, relays, senders, watch
+from msgflow.sources import topics
+from msgflow.streaming import catch_up, counters, flow, landing, relays, senders, watch
 from msgflow.streaming.control import Shutdown, StopFile, supervise
 from msgflow.streaming.runs import StreamRun
 from tests.compare import rows_of
-from tests.samples import at, deliver, enriched, ids_of, numbered, payloads_of, record
+from tests.samples import at, deliver, enriched, frame, ids_of, numbered, payloads_of, record
 
 
 def naive(seconds: float) -> datetime:
     return at(seconds).replace(tzinfo=None)
 
 
-@pytest.fixture
-def crash_and_restart(monkeypatch):
-    """Runs a job until its nth write has been published but not yet committed, then again."""
-
-    def drill(job, nth_write):
-        append, writes = SegmentFolder.append, []
-
-        def failing(*args):
-            writes.append(append(*args))
-            if len(writes) == nth_write:
-                raise RuntimeError("planned crash")
-            return writes[-1]
-
-        monkeypatch.setattr(SegmentFolder, "append", failing)
-        with pytest.raises(StreamingQueryException, match="planned crash"):
-            job()
-        job()
-        assert False in writes, "the batch was not replayed"
-
-    return drill
-
-
 def test_run_settings_are_checked():
     with pytest.raises(ValueError, match="earliest or latest"):
         StreamRun("anywhere", start="middle")
@@ -79,22 +56,6 @@ def test_enrich_survives_a_crash_between_its_outputs(new_topic, run, crash_and_r
     assert ids_of(primary) == ids_of(manual) == [1, 1, 2, 3]
 
 
-def test_enrich_commits_a_batch_only_after_all_outputs_have_it(spark, new_topic, run, tmp_path):
-    source, output = deliver(new_topic("raw"), numbered([4, 5])), new_topic("enriched")
-    commits = CommitLog(str(tmp_path / "commits"), "enricher")
-
-    def committed_after(*outputs):
-        with suppress(StreamingQueryException):
-            flow.start_enrich(source, outputs, run, commits=commits).awaitTermination()
-        return sorted(row.committed_offset for row in spark.read.parquet(commits.path).collect())
-
-    assert committed_after(output) == [6]
-    deliver(source, numbered([8]))
-    assert committed_after(output, SimpleNamespace(publish=lambda *_: 1 / 0)) == [6]
-    assert committed_after(output) == [6, 9]
-    assert ids_of(output) == [4, 5, 8]
-
-
 def test_fan_out_reads_a_batch_once_and_doubles_no_replay(
     spark, new_topic, run, tmp_path, crash_and_restart
 ):
@@ -164,6 +125,19 @@ def test_a_failing_job_stops_the_whole_flow(new_topic, run, monkeypatch):
         flow.run_flow(deliver(raw, numbered([1])), *outputs, replace(run, drain=False))
 
 
+def test_the_flow_bounds_the_batches_of_all_three_jobs(new_topic, run):
+    raw, between, appended, snapshots = map(new_topic, ("raw", "enriched", "appended", "snapshots"))
+    for ids in ([1], [2], [3]):
+        deliver(between, enriched(ids))
+    flow.run_flow(raw, between, appended, snapshots, run)
+    assert [len(topic.folder.segments()) for topic in (appended, snapshots)] == [3, 3]
+
+
+def test_the_last_snapshot_is_found_although_the_clock_stepped_back(spark):
+    totals = [record(n, {"even_counter": 1, "odd_counter": n}, seconds=-n) for n in range(3)]
+    assert flow.last_snapshot(frame(spark, totals)).first()[:2] == (1, 2)
+
+
 def test_a_stop_file_stops_one_run_until_it_is_touched_again(spark, new_topic, run, tmp_path):
     path = tmp_path / "stop"
     stop_file = StopFile(spark, str(path), run)
@@ -220,6 +194,43 @@ def test_a_copy_starts_at_the_end_and_a_restart_follows_the_checkpoint(new_topic
     assert ids_of(output) == [2, 3]
 
 
+@pytest.mark.parametrize("unopened_files", [1, 100])
+def test_a_copy_from_the_end_gets_new_files_in_old_folders(
+    spark, new_topic, run, monkeypatch, unopened_files
+):
+    monkeypatch.setattr(topics, "UNOPENED_FILES", unopened_files)
+    source, output = new_topic("raw"), new_topic("copy")
+
+    def add(number, day):
+        rows = frame(spark, numbered([number])).coalesce(1)
+        rows.write.mode("append").parquet(f"{source.path}/day={day}")
+
+    for number in (1, 2, 3):
+        add(number, day=1)
+    query = relays.start_copy(source, output, replace(run, start="latest", drain=False))
+    add(4, day=1)
+    query.processAllAvailable()
+    query.stop()
+    add(5, day=1)
+    add(6, day=2)
+    relays.start_copy(source, output, replace(run, start="latest")).awaitTermination()
+    assert ids_of(output) == [4, 5, 6]
+
+
+def test_catching_up_again_reads_only_what_is_new_and_stages_nothing(spark, new_topic, tmp_path):
+    source, state = deliver(new_topic("raw"), numbered([1, 2, 5])), tmp_path / "state"
+    table = catch_up.batch_table(spark, str(tmp_path / "batches"))
+    catch_up.catch_up(source, table, str(state), 2)
+    deliver(source, [*numbered([5, 6]), record(0, partition=1), record(4, partition=1)])
+    catch_up.catch_up(source, table, str(state), 2)
+
+    delivered = [(0, 1, 0), (0, 2, 0), (0, 5, 1), (0, 6, 2), (1, 0, 2), (1, 4, 3)]
+    assert rows_of(table.read().drop("value")) == delivered
+    assert not any(b"message_id" in file.read_bytes() for file in state.rglob("*.parquet"))
+    with pytest.raises(catch_up.OutOfOrder):
+        catch_up.catch_up(deliver(source, numbered([3])), table, str(state), 2)
+
+
 def test_catching_up_keeps_its_limit_across_a_crash(spark, new_topic, tmp_path, crash_and_restart):
     rows = [record(n * 3, partition=p) for n in range(5) for p in (1, 0)]
     source = deliver(new_topic("raw"), rows[::-1] * 2)
@@ -265,6 +276,33 @@ def test_a_late_row_joins_two_bursts(table_after):
     assert rows == [("k", naive(50), naive(1300), 4, 3), ("k", alone, alone, 1, 1)]
 
 
+def test_a_burst_grows_across_midnights_in_both_directions(table_after):
+    day = 86_400
+    batches = ([record(0, "a", key="k", seconds=s * day)] for s in (0.5, 1.5, -0.5, 9))
+    rows = table_after(senders.start_sender_bursts, senders.burst_table, *batches, gap_micros=DAY)
+    assert [row[1:4] for row in rows] == [
+        (naive(-0.5 * day), naive(1.5 * day), 3),
+        (naive(9 * day), naive(9 * day), 1),
+    ]
+
+
+def test_a_sender_that_starts_over_keeps_its_highest_id(table_after):
+    rows = table_after(
+        senders.start_sender_progress,
+        senders.progress_table,
+        [record(0, {"message_id": 7}, key="k", seconds=1)],
+        [record(2, {"message_id": 1}, key="k", seconds=3)],
+        [record(1, {"message_id": 8}, key="k", seconds=2)],
+    )
+    assert rows == [("k", 3, naive(3), 8, 1)]
+
+
+def test_an_alert_counts_each_batch_once(table_after):
+    batches = numbered(range(17)), [record(0, "bad")] * 2, [record(0, None)]
+    rows = table_after(counters.start_bad_message_alerts, counters.alert_table, *batches)
+    assert rows == [(naive(start), 20, 3, True) for start in (-2700, -1800, -900, 0)]
+
+
 def test_a_late_row_corrects_its_minute(table_after):
     even, odd = {"is_even": True}, {"is_even": "no"}
     rows = table_after(
@@ -309,3 +347,109 @@ def test_deliveries_are_matched_whichever_topic_runs_ahead(spark, new_topic, run
     assert arrive(raw, (0, 1, 599), (1, 2, 0)) == [(1, 1, naive(1199)), (2, 0, None)]
     late = arrive(answers, (3, 2, 600), (4, 1, 599), (0, 1, 1199))
     assert late == [(1, 2, naive(599)), (2, 1, naive(600))]
+
+
+def test_routing_survives_a_crash_between_its_outputs(new_topic, run, crash_and_restart):
+    source, outputs = new_topic("enriched"), {name: new_topic(name) for name in relays.ROUTES}
+    deliver(deliver(source, enriched([1, 2])), [*enriched([3, 4]), *numbered([5])])
+    crash_and_restart(lambda: relays.start_routing(source, outputs, run).awaitTermination(), 4)
+    assert [ids_of(output) for output in outputs.values()] == [[2, 4], [1, 3], [5]]
+
+
+def test_validation_survives_a_crash_between_its_outputs(
+    spark, new_topic, run, tmp_path, crash_and_restart
+):
+    source = deliver(deliver(new_topic("enriched"), enriched([1])), [*enriched([2]), record(3, "?")])
+    typed = relays.typed_table(spark, str(tmp_path / "typed"))
+    rest = relays.quarantine_table(spark, str(tmp_path / "quarantine"))
+    crash_and_restart(lambda: relays.start_validation(source, typed, rest, run).awaitTermination(), 3)
+    assert rows_of(typed.read()) == [(0, 1, 1, False, 2), (0, 2, 2, True, 3)]
+    assert rows_of(rest.read()) == [(0, 3, "malformed", None, None, None, "?")]
+
+
+def test_fan_in_publishes_a_payload_when_it_first_comes_and_never_again(
+    spark, new_topic, run, tmp_path, crash_and_restart
+):
+    primary, manual, output = map(new_topic, ("primary", "manual", "merged"))
+    seen = relays.sighting_table(spark, str(tmp_path / "seen"))
+
+    def job():
+        relays.start_fan_in(primary, manual, output, seen, run).awaitTermination()
+
+    deliver(primary, [*numbered([1, 1, 2]), record(9, None)])
+    job()
+    assert ids_of(output) == [1, 2]
+    deliver(deliver(manual, numbered([2, 3])), numbered([3]))
+    crash_and_restart(job, 1)
+    assert ids_of(output) == [1, 2, 3]
+    assert [where for _, where in rows_of(seen.read())] == ["primary", "both", "manual"]
+
+
+@pytest.mark.parametrize("max_columns", [100, 2])
+def test_a_landing_table_gains_columns_and_loses_no_value(
+    spark, new_topic, run, tmp_path, crash_and_restart, max_columns
+):
+    source = deliver(new_topic("raw"), [record(0, {"n": 1, "gone": None}), record(1, "plain text")])
+    deliver(source, [record(2, {"n": "é🙂", "N": 0.5}), record(3, {"n": 2, "a:`b": [1]})])
+    table = landing.EvolvingTable(spark, str(tmp_path / "table"), max_columns)
+    rest = landing.reject_table(spark, str(tmp_path / "quarantine"))
+
+    crash_and_restart(lambda: landing.start_landing(source, table, rest, run).awaitTermination(), 5)
+
+    assert table.columns()[:2] == [("n_bigint_0", "n", "bigint"), ("N_double_1", "N", "double")]
+    typed = table.read().select("msg_offset", "n_bigint_0", "N_double_1")
+    assert rows_of(typed) == [(0, 1, None), (2, None, 0.5), (3, 2, None)]
+    assert rows_of(table.profile()) == [
+        ("N", "double", 1, 2, None, 0.5),
+        ("a:`b", "json", 1, 2, None, None),
+        ("n", "bigint", 2, 1, 3, None),
+        ("n", "string", 1, 2, 2, None),
+    ]
+    assert rows_of(rest.read().select("value")) == [(b"plain text",)]
+
+
+def test_unique_counts_look_up_only_the_ids_of_the_batch(new_topic, run):
+    source = deliver(deliver(new_topic("enriched"), enriched(range(3000))), enriched([5, 9000]))
+    output = new_topic("snapshots")
+    counters.start_unique_counts(source, output, run).awaitTermination()
+    totals = open_snapshot(source.spark, run.state_path("totals"))
+    assert rows_of(totals.read()) == [(1501, 1500, 3000 + 2)]
+
+
+@pytest.fixture
+def state_rows_opened(monkeypatch):
+    """For each read of a bucketed table, how many rows the files that it opens hold."""
+    scan, opened = BucketedTable._scan_parts, []
+
+    def counting(table, parts):
+        opened.append(scan(table, parts).count())
+        return scan(table, parts)
+
+    monkeypatch.setattr(BucketedTable, "_scan_parts", counting)
+    return opened
+
+
+def noon_messages(days):
+    return [record(n, {"message_id": n}, key="k", seconds=(n + 0.5) * 86_400) for n in days]
+
+
+def test_a_very_late_delivery_opens_only_its_own_part_of_the_log(
+    spark, new_topic, run, tmp_path, state_rows_opened
+):
+    raw, answers = deliver(new_topic("raw"), noon_messages(range(30))), new_topic("enriched")
+    table = watch.answer_table(spark, str(tmp_path / "table"))
+    watch.start_delivery_watch(raw, answers, table, run).awaitTermination()
+    deliver(answers, noon_messages([0, 29]))
+    watch.start_delivery_watch(raw, answers, table, run).awaitTermination()
+    assert state_rows_opened == [30, 4]
+    assert rows_of(table.read().where("deliveries = 1").select("message_id")) == [(0,), (29,)]
+
+
+def test_a_very_late_row_opens_only_the_bursts_of_its_day(
+    spark, new_topic, run, tmp_path, state_rows_opened
+):
+    source = deliver(deliver(new_topic("raw"), noon_messages(range(30))), noon_messages([0, 29]))
+    table = senders.burst_table(spark, str(tmp_path / "table"))
+    senders.start_sender_bursts(source, table, run).awaitTermination()
+    assert state_rows_opened == [0, 2]
+    assert [row[3] for row in rows_of(table.read())] == [2, *[1] * 28, 2]
