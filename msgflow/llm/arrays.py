@@ -17,6 +17,11 @@ def byte_set(members: bytes) -> np.ndarray:
 WHITE_SPACE = byte_set(b"\t\n\v\f\r ")
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 single bytes, without widening the data to indices."""
+    return np.frombuffer(bytearray(data).translate(table.tobytes()), table.dtype)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -105,14 +110,13 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     """The longest runs of bytes that are not ``separators``."""
     data, offsets = unpack(texts)
-    inside = (~separators).take(data)
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    text_starts = offsets[offsets < len(data)]
-    opens[text_starts] = inside[text_starts]
-    letters = data[inside]
-    bounds = np.append(opens[inside].nonzero()[0], len(letters))
-    return Words(pack(letters, bounds), np.searchsorted(opens.nonzero()[0], offsets))
+    inside = translated(data, ~separators)
+    edges = np.ones(len(data) + 1, bool)
+    np.not_equal(inside[1:], inside[:-1], out=edges[1:-1])
+    edges[offsets] = True
+    bounds = edges.nonzero()[0]
+    runs = inside[bounds[:-1]].nonzero()[0]
+    return Words(pack(data, bounds).take(runs), np.searchsorted(runs, bounds.searchsorted(offsets)))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

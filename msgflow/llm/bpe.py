@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from msgflow.llm.arrays import offsets_of, pack, portions, unpack
+from msgflow.llm.arrays import offsets_of, pack, portions, structs, unpack
+from msgflow.llm.documents import with_fields
 from msgflow.llm.tasks import BATCH_BYTES, arrow_function, map_texts
 from msgflow.llm.tokenizing import PieceEncoder, broadcast_tokenizer
 
@@ -95,13 +96,14 @@ class BacktrackingEncoder:
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word of byte symbols."""
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest = [_NONE] * (len(word) + 1)
+        size = len(word)
+        longest = [_NONE] * (size + 1)
         for last, token in self._automaton.iter(word[:-1] + chr(ord(word[-1]) + self._end_shift)):
             longest[last + 1 - lengths[token]] = token
 
         tokens, dead_ends = [], set()
         place, token = 0, longest[0]
-        while place < len(word):
+        while place < size:
             if token == _NONE:
                 dead_ends.add(place)
                 place -= lengths[tokens[-1]]
@@ -204,3 +206,15 @@ def decode(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ids = F.col("token_ids").cast("array<int>")
     return sequences.withColumn("decoded", arrow_function(decode_batches, "string")(ids))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one pass through one worker process."""
+    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = text_encoder(definition.value)(texts)
+        decoded = _offset_table(definition.value).decode(ids.values.to_numpy(), ids.offsets)
+        return structs(token_ids=ids, decoded=decoded)
+
+    return with_fields(docs, map_texts(both, "token_ids array<int>, decoded string"))

@@ -117,8 +117,7 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids`` under the word tokenizer, their digest and the decoding's."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(docs.select("doc_id", "text"), tokenizer_path(WORD_TOKENIZER))
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",

@@ -13,11 +13,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from msgflow.llm.arrays import WHITE_SPACE, byte_set, lists, pack, unpack
+from msgflow.llm.arrays import WHITE_SPACE, byte_set, lists, pack, translated, unpack
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 690_000
 _CACHED_PIECE_BYTES = 48
 
 # The bytes with which the UTF-8 of a white-space or separator character can begin.
@@ -63,7 +63,7 @@ class PieceEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = unpack(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = WHITE_SPACE.take(data[:-1]) & self._opens_word.take(data[1:])
+        cuts[:-2] = translated(data[:-1], WHITE_SPACE) & translated(data[1:], self._opens_word)
         cuts[offsets - 1] = False
         cuts[offsets] = True
         bounds = cuts.nonzero()[0]
