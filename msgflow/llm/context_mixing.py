@@ -3,12 +3,12 @@
 A text is read as its lower-cased words, each followed by a space, and a line feed for its end.
 Every bit of that is predicted in four steps:
 
-1. Five hashed contexts (the last one to four bytes, and the word so far) each look up how often
-   they were followed by a 0 and by a 1 in the training texts.
+1. Four hashed contexts (the last one, two and four bytes, and the word so far) each look up how
+   often they were followed by a 0 and by a 1 in the training texts.
 2. A logistic mixer combines their log-odds. A gate picks its weights by the bit's place and by how
    well known the longest contexts are.
 3. An adaptive map refines the result, separately for each partial byte and range of odds.
-4. A last mixer goes on learning while it reads the document, and so leans on the short contexts
+4. A last mixer goes on learning while it reads the document, and so leans on the shortest context
    where the text is unlike the corpus. It starts afresh for each document.
 
 All three are trained online: they predict some bits and only then learn from them. A byte together
@@ -21,35 +21,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.llm import arrays
 from msgflow.llm.count_tables import Increments, count_cells
 from msgflow.llm.documents import with_fields
-from msgflow.llm.tasks import (
-    BATCH_BYTES,
-    Batches,
-    by_bytes,
-    map_groups,
-    map_partitions,
-    map_texts,
-    text_bytes,
-)
+from msgflow.llm.tasks import Batches, by_bytes, map_groups, map_partitions, map_texts, text_bytes
 from msgflow.sources.paths import scratch_folder, stored
 
 TABLE_BITS = 23
 
 # From the top, an event holds a 24-bit hash of the word so far, four bytes of history and its byte.
 # A context is some of these bits.
-_CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00], np.uint64)
+_CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00], np.uint64)
 _CONTEXT_FACTORS = arrays.scrambled(np.arange(len(_CONTEXTS))) | np.uint64(1)
-_LETTER_HASHES = arrays.scrambled(np.arange(1 << 16)).astype(np.uint32)
+_PAIR_HASHES = arrays.scrambled(np.arange(1 << 16)).astype(np.uint32)
+
+_SPACE, _END = b" \n"
+_AS_READ = np.where(arrays.WHITE_SPACE, _SPACE, np.frombuffer(bytes(range(256)).lower(), np.uint8))
 
 # By place and byte: the bit, and the bits before it in the byte and in the nibble, after a 1.
 _PLACES = np.arange(8)[:, None]
 _BITS = np.arange(256) >> 7 - _PLACES & 1
+_SIGNS = (2 * _BITS - 1).astype(np.float32)
 _PARTIAL_BYTES = np.arange(256, 512) >> 8 - _PLACES
 _PARTIAL_NIBBLES = _PARTIAL_BYTES & (1 << _PLACES % 4) - 1 | 1 << _PLACES % 4
 
@@ -61,32 +56,46 @@ _ODDS_RANGES = 12
 _EVENTS_AT_ONCE = 2048
 _EVENTS_PER_SHARD = 200_000
 
-# The document's own mixer sees the refined odds and those of these contexts.
-_SHORT_CONTEXTS = [0, 2]
-_LEARNING_BYTES = 64
-_LEARNING_RATE = np.float32(0.0005)
+# Events are made from few bytes at a time, which fit the processor's cache, and pooled from many.
+_EVENT_BYTES = 1 << 17
+_POOLED_BYTES = 1 << 23
+
+_TEXTS_AT_ONCE = 16
+_LEARNING_BYTES = 256
+_LEARNING_RATE = np.float32(0.0001)
+
+
+def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the model reads for these texts, and their offsets."""
+    data, offsets = arrays.unpack(texts)
+    endings = np.tile([_SPACE, _END], len(texts))
+    data = np.insert(arrays.translated(data, _AS_READ), offsets[1:].repeat(2), endings)
+    spare = data == _SPACE
+    spare[1:] &= spare[:-1] | (data[:-1] == _END)
+    data = data[~spare]
+    return data, np.append(0, (data == _END).nonzero()[0] + 1)
 
 
 def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The event of each byte that the model reads, and the offsets of the texts among them."""
-    words = arrays.split_words(pc.ascii_lower(texts.view(pa.string())))
-    spaced = pc.binary_join_element_wise(words.values, pa.scalar(b""), pa.scalar(b" "))
-    data, bounds = arrays.unpack(spaced)
-    ends = bounds[words.offsets[1:]]
-    data = np.insert(data, ends, ord("\n"))
-    offsets = np.append(0, ends + np.arange(1, len(ends) + 1))
-
-    sizes = np.insert(np.diff(bounds), words.offsets[1:], 1)
-    word_starts = arrays.offsets_of(sizes)[:-1].astype(np.uint32)
-    places = np.arange(len(data), dtype=np.uint32) - word_starts.repeat(sizes)
-    letters = _LETTER_HASHES.take(places.astype(np.uint16) << 8 | data)
-    sums = letters.cumsum(dtype=np.uint32) - letters
-    events = (sums - sums[word_starts].repeat(sizes)).astype("<u8") << np.uint64(40)
-    history = events.view(np.uint8).reshape(-1, 8)
-    for back in range(5):
-        history[back:, back] = data[: max(len(data) - back, 0)]
-        history[arrays.ranges(offsets[:-1], np.minimum(np.diff(offsets), back)), back] = 0
-    return events, offsets
+    bounds = arrays.unpack(texts)[1]
+    events, offsets = np.empty(bounds[-1] + 2 * len(texts), np.uint64), np.zeros_like(bounds)
+    for first, end in arrays.portions(bounds, _EVENT_BYTES):
+        data, starts = _as_read(texts[first:end])
+        offsets[first : end + 1] = offsets[first] + starts
+        own = events[offsets[first] : offsets[end]]
+        last_eight = np.ndarray(len(data), ">u8", np.pad(data, (7, 0)), strides=(1,))
+        np.bitwise_and(last_eight, np.uint64(2**40 - 1), out=own)
+        # Before its start, a text has a single space in place of the end of its neighbour.
+        for place in range(4):
+            early, reach = starts[:-1][np.diff(starts) > place] + place, 1 << 8 * (place + 1)
+            own[early] = own[early] % reach + _SPACE * reach
+
+        pairs = _PAIR_HASHES.take(own.view(np.int64) & 0xFFFF)
+        sums = pairs.cumsum(dtype=np.uint32) - pairs
+        words = np.append(0, ((data == _SPACE) | (data == _END)).nonzero()[0] + 1)
+        own |= (sums - sums[words[:-1]].repeat(np.diff(words))).astype(np.uint64) << np.uint64(40)
+    return events[: offsets[-1]], offsets
 
 
 def _slots(events: np.ndarray, table_bits: int) -> np.ndarray:
@@ -114,7 +123,7 @@ class GatedMixer:
         self.precision = np.tile(prior_precision * np.eye(len(initial)), (gates, 1, 1))
 
     def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return (self.weights.take(gates, axis=1) * inputs).sum(axis=0)
+        return sum(weights.take(gates) * row for weights, row in zip(self.weights, inputs))
 
     def learn(
         self, inputs: np.ndarray, gates: np.ndarray, bits: np.ndarray, counts: np.ndarray
@@ -170,49 +179,51 @@ class ContextModel(NamedTuple):
         mixed = self.mixer.learn(*inputs, bits, counts)
         self.refiner.learn(*_refiner_inputs(mixed, events), bits, counts)
 
-    def _opinions(self, events: np.ndarray) -> Iterator[np.ndarray]:
-        """By event and place, the log-odds of the true bit: refined, and by the short contexts."""
+    def _opinions(self, events: np.ndarray) -> np.ndarray:
+        """The log-odds of each event's true bits: refined, and by the shortest context alone.
+
+        One more row of zeros follows, with which texts are padded.
+        """
+        opinions = np.zeros((2, len(events) + 1, 8), np.float32)
         for first in range(0, len(events), _EVENTS_AT_ONCE):
             some = events[first : first + _EVENTS_AT_ONCE]
             odds, gates = _mixer_inputs(*self._counts(some))
             refined = self.refiner.mix(*_refiner_inputs(self.mixer.mix(odds, gates), some))
-            signs = 2 * _BITS.take(some.astype(np.uint8), axis=1).astype(np.float32) - 1
-            yield np.ascontiguousarray((np.stack([refined, *odds[_SHORT_CONTEXTS]]) * signs).T)
+            signs = _SIGNS.take(some.astype(np.uint8), axis=1)
+            opinions[:, first : first + len(some)] = (np.stack([refined, odds[0]]) * signs).mT
+        return opinions
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bits that the model needs for it and the bytes that it read."""
         events, offsets = text_events(texts)
-        sizes = np.diff(offsets)
-        nats = np.zeros(len(texts))
-        weights = np.zeros((len(texts), 1 + len(_SHORT_CONTEXTS), 1), np.float32)
-        weights[:, 0] = 1
-        # A text that is longer than a batch is read a batch at a time.
-        for done in range(0, sizes.max(), BATCH_BYTES):
-            lengths = np.clip(sizes - done, 0, BATCH_BYTES)
-            nats += self._read(events[arrays.ranges(offsets[:-1] + done, lengths)], lengths, weights)
-        return nats / math.log(2), sizes
+        nats, weights = np.zeros(len(texts)), np.float32([[1], [0]]).repeat(len(texts), axis=1)
+        # A text that is longer than the pool is read in several goes, and keeps its weights.
+        for first, end in arrays.portions(offsets, _POOLED_BYTES):
+            for start in range(offsets[first], offsets[end], _POOLED_BYTES):
+                bounds = offsets[first : end + 1].clip(start, start + _POOLED_BYTES)
+                some = events[bounds[0] : bounds[-1]]
+                nats[first:end] += self._read(some, np.diff(bounds), weights[:, first:end])
+        return nats / math.log(2), np.diff(offsets)
 
     def _read(self, events: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The nats for each text's events. All texts advance together, each with its own mixer."""
         coded = pa.array(events).dictionary_encode()
-        # The last row pads the texts; it is predicted for certain, so costs and teaches nothing.
-        padding = np.zeros((1, 8, weights.shape[1]), np.float32)
-        opinions = np.concatenate([*self._opinions(coded.dictionary.to_numpy()), padding])
-        chunks = -(-lengths // _LEARNING_BYTES)
-        firsts = arrays.offsets_of(chunks)
-        codes = np.full((firsts[-1], _LEARNING_BYTES), -1, np.int32)
-        codes.ravel()[arrays.ranges(firsts[:-1] * _LEARNING_BYTES, lengths)] = coded.indices
-
-        nats = np.zeros(len(lengths))
+        opinions = self._opinions(coded.dictionary.to_numpy())
+        chunks, padding = -(-lengths // _LEARNING_BYTES), -lengths % _LEARNING_BYTES
+        codes = np.insert(coded.indices.to_numpy(), lengths.cumsum().repeat(padding), -1)
+        codes, firsts = codes.reshape(-1, _LEARNING_BYTES), arrays.offsets_of(chunks)
+
+        # Padding teaches nothing, and costs exactly one bit per bit.
+        nats = -8 * math.log(2) * padding
         for chunk in range(chunks.max()):
-            reading = (chunks > chunk).nonzero()[0]
-            present = codes[firsts[reading] + chunk]
-            inputs = opinions.take(present, axis=0).reshape(len(reading), -1, weights.shape[1])
-            odds = (inputs @ weights[reading]).reshape(*present.shape, 8)
-            odds[present < 0] = np.inf
-            against = np.exp(-np.maximum(odds, -60)).reshape(len(reading), 1, -1)
-            nats[reading] += np.log1p(against).sum(axis=(1, 2))
-            weights[reading] += _LEARNING_RATE * (against / (1 + against) @ inputs).mT
+            unfinished = (chunks > chunk).nonzero()[0]
+            for reading in np.array_split(unfinished, len(unfinished) // _TEXTS_AT_ONCE + 1):
+                inputs = opinions.take(codes[firsts[reading] + chunk], axis=1)
+                inputs = inputs.reshape(2, len(reading), -1)
+                against = np.exp(np.einsum("it,itb->tb", -weights[:, reading], inputs).clip(max=60))
+                inverse_chance = against + 1
+                nats[reading] += np.log(inverse_chance).sum(axis=1)
+                weights[:, reading] += _LEARNING_RATE * np.vecdot(inputs, against / inverse_chance)
         return nats
 
 
@@ -231,9 +242,12 @@ def _refiner_inputs(mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray,
 
 def _event_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for batch in by_bytes(batches, 2 * BATCH_BYTES):
-            events, counts = np.unique(text_events(batch["text"])[0], return_counts=True)
-            yield pa.record_batch({"event": events.view(np.int64), "count": counts})
+        for batch in by_bytes(batches, 2 * _POOLED_BYTES):
+            events = text_events(batch["text"])[0].view(np.int64)
+            events.sort()
+            bounds = arrays.run_bounds(events)
+            events = events[bounds[:-1]]
+            yield pa.record_batch({"event": events, "count": np.diff(bounds)})
 
     partial = map_partitions(docs.select(text_bytes().alias("text")), count, "event long, count long")
     return partial.groupBy("event").agg(F.sum("count").alias("count"))
@@ -304,4 +318,6 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
         bits, sizes = shared.value.code_lengths(texts)
         return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
 
-    return with_fields(docs, map_texts(score, "score double, bits_per_byte double"))
+    # The ends of the texts add a little to a batch, which should still fit one pool.
+    scores = map_texts(score, "score double, bits_per_byte double", "text", _POOLED_BYTES * 9 // 10)
+    return with_fields(docs, scores)

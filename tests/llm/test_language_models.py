@@ -57,7 +57,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     events, _ = context_mixing.text_events(pa.array([prose(30, "start").encode()]))
     endings = events[-5] >> np.uint64(8) << np.uint64(8) | np.arange(256, dtype=np.uint64)
     texts = [events[:-5], *(np.append(events[:-5], ending) for ending in endings)]
-    weights = np.tile(np.float32([[1], [0], [0]]), (257, 1, 1))
+    weights = np.float32([[1], [0]]).repeat(257, axis=1)
     nats = model._read(np.concatenate(texts), np.array([*map(len, texts)]), weights)
     assert np.exp(nats[0] - nats[1:]).sum() == pytest.approx(1, abs=1e-3)
 
@@ -65,7 +65,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model):
 def test_a_score_depends_on_neither_neighbours_nor_batch_size(spark, model, monkeypatch):
     docs = with_clashes(table(spark, odd_documents()), "score", "bits_per_byte")
     rows = score_texts(docs, model).collect()
-    monkeypatch.setattr(context_mixing, "BATCH_BYTES", 4096)
+    monkeypatch.setattr(context_mixing, "_POOLED_BYTES", 4096)
     assert len(rows) == len(odd_documents())
     for row in rows:
         assert row.score < 0
