@@ -62,7 +62,7 @@ _POOLED_BYTES = 1 << 23
 
 _TEXTS_AT_ONCE = 16
 _LEARNING_BYTES = 256
-_LEARNING_RATE = np.float32(0.0001)
+_LEARNING_RATE = np.float32(0.0003)
 
 
 def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -290,12 +290,13 @@ def fit_context_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextM
 
         def train(shard: pa.Table) -> pa.Table:
             learner = ContextModel.untrained(counters.value)
-            for step in _steps(shard.sort_by("lot")):
+            for step in _steps(shard.sort_by("event").sort_by("lot")):
                 learner.learn(*step)
             evidence = np.append(learner.mixer.evidence(), learner.refiner.evidence())
             return pa.table({"cell": np.arange(len(evidence)), "evidence": evidence})
 
-        dealt = events.withColumn("lot", F.xxhash64("event"))
+        # All outcomes of a context come in the same step. Alone, each would look certain.
+        dealt = events.withColumn("lot", F.xxhash64(F.shiftright("event", 8)))
         dealt = dealt.withColumn("shard", F.pmod("lot", F.lit(shards)))
         learned = map_groups(dealt, ["shard"], train, "cell long, evidence double")
         summed = learned.groupBy("cell").agg(F.sum("evidence").alias("evidence")).toArrow()
