@@ -27,7 +27,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A failure is raised, so the process ends with a status other than 0."""
-    args = build_parser().parse_args(argv)
+    execute(build_parser().parse_args(argv))
+
+
+def execute(args: argparse.Namespace) -> None:
+    """Run a parsed command in a session with the jobs' default settings."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("msgflow").setLevel(logging.INFO)
     # This only takes effect where the job starts Spark itself, not under spark-submit.

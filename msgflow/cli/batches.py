@@ -100,7 +100,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     maintenance.merge_into_store(open_topic(spark, args.source).read(), base, store, quarantine)
 
 
-@COMMANDS.add("redrive", SOURCE, OUTPUT, folder("--quarantine", "where records without id are kept"))
+@COMMANDS.add("redrive", SOURCE, OUTPUT, folder("--quarantine", "keeps the records without id"))
 def redrive(spark: SparkSession, args: Namespace) -> None:
     """Quarantine the records without id, and republish those that can be repaired."""
     records, retry = open_topic(spark, args.source).read(), open_topic(spark, args.output).create()

@@ -24,9 +24,8 @@ def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.redrive(inputs.records(spark, data_dir, "inbound"), retry)
     republished = retry.scan(headers=repairs.RETRY_HEADERS).select("headers.*", "value")
     left = quarantine.remaining.read().select(*POSITION, F.lit(None), "value", F.lit(None))
-    both = inputs.stacked(
-        "status", redriven=with_id(republished).select(*republished.columns, "message_id"), kept=left
-    )
+    redriven = with_id(republished).select(*republished.columns, "message_id")
+    both = inputs.stacked("status", redriven=redriven, kept=left)
     return both.select(*POSITION, "status", "message_id", "repairs", payload_text())
 
 
@@ -56,6 +55,7 @@ WITH latest AS (
         PARTITION BY id ORDER BY msg_ts DESC, partition_id DESC, msg_offset DESC) = 1)
 SELECT sink, message_id, partition_id, msg_offset, is_even, next_message_id, field_names,
     written AS value
-FROM (SELECT 'primary' AS sink, * FROM latest ANTI JOIN {sql.parsed(sql.rows("enriched"))} USING (id)
+FROM (
+    SELECT 'primary' AS sink, * FROM latest ANTI JOIN {sql.parsed(sql.rows("enriched"))} USING (id)
     UNION ALL SELECT 'manual', * FROM latest ANTI JOIN {sql.parsed(sql.rows("mirror"))} USING (id))
 """

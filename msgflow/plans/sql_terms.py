@@ -104,7 +104,7 @@ ENRICHED_JSON = """concat('{', '"message_id":' || id || ',',
 
 
 def enriched_openly(parsed_source: str) -> str:
-    """Adds the ``ENRICHED`` columns, the ``written`` object with all other fields, and its names."""
+    """Adds the ``ENRICHED`` columns, the ``written`` object with all fields, and their names."""
     return f"""(
     SELECT *, array_to_string(list_sort([f[1] FOR f IN fields]), ',') AS field_names,
         '{{' || array_to_string([to_json(f[1]) || ':' || f[2] FOR f IN fields], ',') || '}}'

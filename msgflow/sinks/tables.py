@@ -168,7 +168,7 @@ class BucketedTable(_Table):
         return self._scan(self._folders(parts), self._stored_schema)
 
     def _add(self, make: Callable[[Segment], DataFrame], label: str | None, merged: _Parts) -> bool:
-        """Publish rows in place of the ``merged`` parts, together with the list of all live ones."""
+        """Publish rows in place of the ``merged`` parts, along with the list of all live ones."""
 
         def write(segment: Segment) -> None:
             if self._bucket is None:

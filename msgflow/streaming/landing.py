@@ -135,7 +135,8 @@ class EvolvingTable:
                 readable = re.sub("[^0-9A-Za-z]+", "_", name)[:40]
                 columns.append(FieldColumn(f"{readable}_{kind}_{len(columns)}", name, kind))
             listed = [(place, *each) for place, each in enumerate(columns)]
-            self._catalogue.replace(from_rows(self.spark, listed, self._catalogue.schema).coalesce(1))
+            catalogue = from_rows(self.spark, listed, self._catalogue.schema)
+            self._catalogue.replace(catalogue.coalesce(1))
         return columns
 
 

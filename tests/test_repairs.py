@@ -73,7 +73,8 @@ def test_the_redrive_query_against_a_plain_reading(spark, data_dir):
     rows = repairs.records_without_id(inputs.records(spark, data_dir, "inbound"))
     texts = rows_of(rows.selectExpr("partition_id", "msg_offset", "make_valid_utf8(string(value))"))
     found = rows_of(quarantine_redrive(spark, data_dir))
-    for (*position, text), (*same, status, number, applied, value) in zip(texts, found, strict=True):
+    for (*position, text), row in zip(texts, found, strict=True):
+        *same, status, number, applied, value = row
         assert (same, number) == (position, certain_id(text))
         if number is None:
             assert (status, applied, value) == ("kept", None, text)
@@ -97,7 +98,7 @@ def test_a_redrive_keeps_keys_times_and_fields_and_republishes_nothing(
     assert rows_of(quarantine.remaining.read().select("value")) == [(b"\xff?",)]
 
 
-def test_redelivery_after_a_failure_between_the_sinks_doubles_nothing(spark, new_topic, monkeypatch):
+def test_redelivery_after_a_failure_between_sinks_doubles_nothing(spark, new_topic, monkeypatch):
     raw = frame(spark, [*numbered([1, 2, 2, 3]), record(0, {"message_id": 3, "new": 1}, seconds=1)])
     first, second = new_topic("first"), new_topic("second")
     sinks = [
@@ -108,5 +109,6 @@ def test_redelivery_after_a_failure_between_the_sinks_doubles_nothing(spark, new
         patch.setattr(second, "publish", lambda *_: True)
         repairs.redeliver_lost(raw, sinks)
     repairs.redeliver_lost(raw, sinks)
-    assert payloads_of(first) == [{"message_id": 3, "new": 1, "is_even": False, "next_message_id": 4}]
+    latest = {"message_id": 3, "new": 1, "is_even": False, "next_message_id": 4}
+    assert payloads_of(first) == [latest]
     assert ids_of(second) == [1, 2]

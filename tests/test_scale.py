@@ -32,10 +32,14 @@ MOST_SHUFFLES = {
 }
 
 
+def explained(rows):
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def plan_of(spark, name, data_dir):
     """A query's physical plan, which may neither pair all rows nor run Python."""
-    execution = QUERIES[name](spark, data_dir)._jdf.queryExecution()
-    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    plan = explained(QUERIES[name](spark, data_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     return plan
 
@@ -85,12 +89,12 @@ def test_summaries_spread_a_heavy_key(one_partition):
 
 def shuffled_columns(rows):
     """For each shuffle of a plan, the text that lists the columns which go through it."""
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", explained(rows), re.MULTILINE)
 
 
 def test_deduplication_shuffles_payloads_once(spark, stored_dir):
-    shuffles = shuffled_columns(maintenance.first_per_id(inputs.records(spark, stored_dir, "enriched")))
+    records = inputs.records(spark, stored_dir, "enriched")
+    shuffles = shuffled_columns(maintenance.first_per_id(records))
     by_id = [columns for columns in shuffles if "msg_ts#" in columns or "message_id#" in columns]
     assert len(shuffles) == len(by_id) + 1
     assert not any("value#" in columns for columns in by_id)

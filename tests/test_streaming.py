@@ -359,10 +359,13 @@ def test_routing_survives_a_crash_between_its_outputs(new_topic, run, crash_and_
 def test_validation_survives_a_crash_between_its_outputs(
     spark, new_topic, run, tmp_path, crash_and_restart
 ):
-    source = deliver(deliver(new_topic("enriched"), enriched([1])), [*enriched([2]), record(3, "?")])
+    source = deliver(new_topic("enriched"), enriched([1]))
+    deliver(source, [*enriched([2]), record(3, "?")])
     typed = relays.typed_table(spark, str(tmp_path / "typed"))
     rest = relays.quarantine_table(spark, str(tmp_path / "quarantine"))
-    crash_and_restart(lambda: relays.start_validation(source, typed, rest, run).awaitTermination(), 3)
+    crash_and_restart(
+        lambda: relays.start_validation(source, typed, rest, run).awaitTermination(), 3
+    )
     assert rows_of(typed.read()) == [(0, 1, 1, False, 2), (0, 2, 2, True, 3)]
     assert rows_of(rest.read()) == [(0, 3, "malformed", None, None, None, "?")]
 
