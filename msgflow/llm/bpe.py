@@ -159,7 +159,8 @@ class OffsetTable:
         symbols, self._separator = (_byte_symbols(), b"") if kind else ({}, b" ")
         entries = [b""] * (max(names) + 2)
         for number, name in names.items():
-            content = bytes(map(symbols.get, name)) if set(name) <= symbols.keys() else name.encode()
+            is_bytes = set(name) <= symbols.keys()
+            content = bytes(map(symbols.get, name)) if is_bytes else name.encode()
             entries[number] = self._separator + content
         self._entries = pa.array(entries, pa.binary())
 

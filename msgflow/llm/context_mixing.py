@@ -249,7 +249,8 @@ def _event_counts(docs: DataFrame) -> DataFrame:
             events = events[bounds[:-1]]
             yield pa.record_batch({"event": events, "count": np.diff(bounds)})
 
-    partial = map_partitions(docs.select(text_bytes().alias("text")), count, "event long, count long")
+    texts = docs.select(text_bytes().alias("text"))
+    partial = map_partitions(texts, count, "event long, count long")
     return partial.groupBy("event").agg(F.sum("count").alias("count"))
 
 

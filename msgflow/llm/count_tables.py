@@ -17,7 +17,9 @@ _STRIPES_PER_BATCH = 32
 Increments = Iterable[tuple[np.ndarray, np.ndarray | int]]
 
 
-def count_cells(rows: DataFrame, size: int, increments: Callable[[Batches], Increments]) -> np.ndarray:
+def count_cells(
+    rows: DataFrame, size: int, increments: Callable[[Batches], Increments]
+) -> np.ndarray:
     """The sums, in single precision, of the ``increments`` (cells and amounts) of all partitions.
 
     Each task counts into a table of its own and sends on what is not zero. The tables are added
@@ -38,7 +40,7 @@ def count_cells(rows: DataFrame, size: int, increments: Callable[[Batches], Incr
                 {
                     "stripe": stripes,
                     "cells": [some.tobytes() for some in cells],
-                    "counts": [table[stripe, some].tobytes() for stripe, some in zip(stripes, cells)],
+                    "counts": [table[place].tobytes() for place in zip(stripes, cells)],
                 }
             )
 

@@ -196,7 +196,8 @@ class BenchmarkIndex:
                 hits = (keys.take(lows, mode="clip") == probes).nonzero()[0]
                 sizes = np.searchsorted(keys, probes[hits], "right") - lows[hits]
                 found = passages[arrays.ranges(lows[hits], sizes)]
-                yield from set(zip(starts[hits % len(starts)].repeat(sizes).tolist(), found.tolist()))
+                windows = starts[hits % len(starts)].repeat(sizes)
+                yield from set(zip(windows.tolist(), found.tolist()))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items in it and their smallest edit distances."""

@@ -67,7 +67,9 @@ def _codes(passes: int) -> Column:
     return arrow_function(project, "array<long>")("embedding")
 
 
-def _tiles(vectors: DataFrame, passes: int, prefix_bits: int, window: int, scratch: str) -> DataFrame:
+def _tiles(
+    vectors: DataFrame, passes: int, prefix_bits: int, window: int, scratch: str
+) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, in which it is compared."""
     coded = vectors.select("vec_id", *_SPACE, _codes(passes).alias("codes"))
     entries = stored(coded, scratch).select("vec_id", *_SPACE, F.posexplode("codes"))

@@ -12,6 +12,7 @@
 Long texts decide for themselves; the other evidence settles short, mixed and empty pages.
 """
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -175,7 +176,7 @@ def identify_languages(
 
     def others(level: str) -> Column:
         """The votes of the other pages that agree with this one in ``level``."""
-        rest = F.zip_with(f"by_{level}", "votes", lambda all, own: F.greatest(all - own, F.lit(0.0)))
+        rest = F.zip_with(f"by_{level}", "votes", lambda total, own: F.abs(total - own))
         return F.coalesce(rest, F.array_repeat(F.lit(0.0), len(numbers)))
 
     def smoothed(counts: Column, expected: Column | str) -> Column:
@@ -201,7 +202,7 @@ def identify_languages(
         rows = rows.withColumn("by_crawl", F.lit(evidence.agg(votes).first()[0]))
 
         even = F.array_repeat(F.lit(1 / len(numbers)), len(numbers))
-        countries = F.map_from_arrays(F.lit([*SUFFIX_LANGUAGES]), F.lit([*SUFFIX_LANGUAGES.values()]))
+        countries = F.create_map(*map(F.lit, chain(*SUFFIX_LANGUAGES.items())))
         rows = _with_shares(rows, "prior", smoothed(others("crawl"), even))
         rows = rows.withColumn(
             "prior", favouring(countries[F.col("suffix")], _SUFFIX_SHARE, F.col("prior"))
@@ -209,8 +210,9 @@ def identify_languages(
         for level in ("suffix", "domain", "host"):
             rows = _with_shares(rows, "prior", smoothed(others(level), "prior"))
 
-        tagged = smoothed(others("declared"), favouring(F.col("declared"), _DECLARED_ACCURACY, even))
-        by_tag = F.zip_with(tagged, others("crawl"), lambda part, all: part / (all + smoothing))
+        trusting = favouring(F.col("declared"), _DECLARED_ACCURACY, even)
+        tagged = smoothed(others("declared"), trusting)
+        by_tag = F.zip_with(tagged, others("crawl"), lambda part, total: part / (total + smoothing))
         joint = F.col("by_text")
         for factor in (F.col("prior"), F.when(F.isnull("declared"), even).otherwise(by_tag)):
             joint = F.zip_with(joint, factor, lambda one, other: one * other)

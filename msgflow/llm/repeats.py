@@ -219,7 +219,8 @@ def _findings(pieces: pa.RecordBatch, matcher: Matcher) -> Batches:
     texts = pieces["text"].dictionary_encode().indices.to_numpy()
     is_copy = arrays.seen_before(arrays.pair_classes(lanes, texts))
     copies, pieces = pieces.filter(is_copy), pieces.filter(~is_copy)
-    yield _spans(copies, np.arange(len(copies)), 0, copies["windows"].to_numpy() + matcher.window - 1)
+    sizes = copies["windows"].to_numpy() + matcher.window - 1
+    yield _spans(copies, np.arange(len(copies)), 0, sizes)
 
     units = matcher.units(pieces["text"])
 

@@ -103,7 +103,8 @@ def unigram_scores(
         )
         joined = rows.withColumn("rare", F.size("rare")).join(gains, "serial", "left").fillna(0)
         unknown = F.col("rare") - F.col("rare_known")
-        log_counts = F.col("log_counts") + F.col("rare_log_counts") + unknown * math.log10(SMOOTHING)
+        of_known = F.col("log_counts") + F.col("rare_log_counts")
+        log_counts = of_known + unknown * math.log10(SMOOTHING)
         log_total = math.log10(total + SMOOTHING * (distinct + 1))
         scores = unboxed(
             joined,

@@ -19,7 +19,8 @@ def clusters(sizes, noise):
 
 def linked_by_brute_force(vectors, labels):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    comparable = (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    return comparable & (units @ units.T >= 0.98)
 
 
 def search(spark, vectors, labels, window):

@@ -52,7 +52,8 @@ def test_each_stage_catches_its_own_case_and_spares_the_rest(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = stored(stage(spark, docs, folder))
-        planted.append({row.doc_id: row for row in docs.where("doc_id BETWEEN 10 AND 15").collect()})
+        rows = docs.where("doc_id BETWEEN 10 AND 15").collect()
+        planted.append({row.doc_id: row for row in rows})
 
     gone = [sorted({*range(10, 16)} - rows.keys()) for rows in planted]
     assert gone == [[11], [11, 12], [11, 12], [11, 12, 15], [11, 12, 15]]

@@ -62,8 +62,8 @@ def test_keys_get_longer_as_the_corpus_grows():
 def test_a_dense_cluster_is_tiled_without_losing_links(spark):
     pick = random.Random(3)
     centres = [pick.getrandbits(64) - 2**63 for _ in range(3)]
-    flips = (sum(1 << bit for bit in pick.sample(range(63), pick.randint(1, 5))) for _ in range(600))
-    values = {pick.choice(centres) ^ flip for flip in flips}
+    flips = (pick.sample(range(63), pick.randint(1, 5)) for _ in range(600))
+    values = {pick.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips}
     prints = table(spark, [(value,) for value in values], "fingerprint long")
 
     links = simhash.fingerprint_links(prints, part_rows=8).collect()
