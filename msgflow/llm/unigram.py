@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from msgflow.llm import arrays
 from msgflow.llm.documents import unboxed
 from msgflow.llm.tasks import BATCH_BYTES, Batches, by_bytes, map_partitions, map_texts, text_bytes
-from msgflow.operators.joins import never_broadcast
+from msgflow.operators.joins import join_spread, never_broadcast, split_frequent
 from msgflow.sources.paths import scratch_folder, stored
 
 SHARED_TOKENS = 300_000
@@ -73,6 +73,15 @@ def _frequent_part(vocabulary: DataFrame, shared_tokens: int) -> Column:
     return map_texts(look_up, returns, batch_bytes=4 * BATCH_BYTES)
 
 
+def _with_counts(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The uses of known tokens. One that was not sent to the executors can still be hot here."""
+    rare, hot = split_frequent(uses, "token")
+    known = never_broadcast(rare).join(vocabulary, "token")
+    if hot is None:
+        return known
+    return known.unionByName(join_spread(hot, vocabulary, ["token"], spread=["serial"]))
+
+
 def unigram_scores(
     docs: DataFrame, training: DataFrame, shared_tokens: int = SHARED_TOKENS
 ) -> DataFrame:
@@ -91,15 +100,10 @@ def unigram_scores(
         serial = F.monotonically_increasing_id().alias("serial")
         rows = stored(looked_up.select("row", "part.*", serial), scratch)
 
-        rare = rows.select("serial", F.explode("rare").alias("token"))
-        gains = (
-            never_broadcast(rare)
-            .join(vocabulary, "token")
-            .groupBy("serial")
-            .agg(
-                F.count("*").alias("rare_known"),
-                F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
-            )
+        rare = _with_counts(rows.select("serial", F.explode("rare").alias("token")), vocabulary)
+        gains = rare.groupBy("serial").agg(
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
         )
         joined = rows.withColumn("rare", F.size("rare")).join(gains, "serial", "left").fillna(0)
         unknown = F.col("rare") - F.col("rare_known")
