@@ -3,6 +3,7 @@
 import atexit
 import io
 import json
+import re
 import shutil
 import tempfile
 import uuid
@@ -43,7 +44,7 @@ class SharedPath:
     @property
     def uri(self) -> str:
         """The path with special characters escaped, as ``pyarrow.fs`` takes it."""
-        return self._path.toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
