@@ -88,7 +88,7 @@ def unpack(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The binary array that :func:`unpack` would take apart like this."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

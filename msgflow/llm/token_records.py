@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -169,15 +170,16 @@ def read_token_records(
     fetched from its offset.
     """
     source = SharedPath(spark, folder)
-    address = source.uri
     shards = spark.read.schema(_SHARDS).parquet(f"{source}/manifest")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     # A manifest row stands for a whole shard, so Spark must not judge the work by its size.
     shards = shards.withColumn("start", start).repartition(max(shards.count(), 1))
-    locations = map_partitions(shards, lambda batches: _locate(address, batches), _LOCATIONS)
-    if shuffle_seed is not None:
-        locations = locations.orderBy(F.xxhash64(F.lit(shuffle_seed), "start"), "start")
-    return map_partitions(locations, lambda batches: _fetch(address, batches), _RECORDS)
+    locate, fetch = partial(_locate, source.uri), partial(_fetch, source.uri)
+    if shuffle_seed is None:
+        return map_partitions(shards, lambda batches: fetch(locate(batches)), _RECORDS)
+    lot = F.xxhash64(F.lit(shuffle_seed), "start")
+    locations = map_partitions(shards, locate, _LOCATIONS).orderBy(lot, "start")
+    return map_partitions(locations, fetch, _RECORDS)
 
 
 def _locate(address: str, shards: Batches) -> Batches:

@@ -2,22 +2,23 @@
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from msgflow.llm.arrays import WHITE_SPACE, byte_set, lists, pack, translated, unpack
+from msgflow.llm.arrays import WHITE_SPACE, byte_set, lists, pack, string_hashes, translated, unpack
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_CACHED_PIECES = 690_000
+_CACHED_PIECES = 1 << 21
+_CACHED_BYTES = 48 << 20
 _CACHED_PIECE_BYTES = 48
 
 # The bytes with which the UTF-8 of a white-space or separator character can begin.
@@ -46,6 +47,28 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+class _GrowingStrings:
+    """A binary array that is filled bit by bit within a fixed space. Its row 0 is empty."""
+
+    def __init__(self) -> None:
+        self.rows = 1
+        self._data = np.empty(_CACHED_BYTES, np.uint8)
+        self._offsets = np.zeros(_CACHED_PIECES + 1, np.int32)
+
+    def has_room_for(self, strings: pa.Array) -> bool:
+        size = self._offsets[self.rows] + strings.nbytes
+        return self.rows + len(strings) <= _CACHED_PIECES and size <= _CACHED_BYTES
+
+    def extend(self, strings: pa.Array) -> None:
+        (data, offsets), used = unpack(strings), self._offsets[self.rows]
+        self._data[used : used + len(data)] = data
+        self._offsets[self.rows : self.rows + len(offsets)] = used + offsets
+        self.rows += len(strings)
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        return pack(self._data, self._offsets[: self.rows + 1]).take(rows)
+
+
 class PieceEncoder:
     """Turns texts into lists of ids, given a function that does so for single pieces of text.
 
@@ -56,7 +79,9 @@ class PieceEncoder:
 
     def __init__(self, config: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        # By a piece's hash, the row in which the first piece with that hash and its ids are kept.
+        self._rows = np.zeros(4 * _CACHED_PIECES, np.int32)
+        self._pieces, self._ids = _GrowingStrings(), _GrowingStrings()
         added = b"".join(token["content"].encode()[:1] for token in config["added_tokens"])
         self._opens_word = ~byte_set(_MAYBE_SPACE + added) & _splits_before_words(config)
 
@@ -72,14 +97,24 @@ class PieceEncoder:
         return lists(ids.view(np.int32), ends[np.searchsorted(bounds, offsets)] // 4)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([pieces[place].decode() for place in missing])):
-            encoded[place] = array("i", ids).tobytes()
-            if len(self._known) < _CACHED_PIECES and len(pieces[place]) <= _CACHED_PIECE_BYTES:
-                self._known[pieces[place]] = encoded[place]
-        return pa.array(encoded, pa.binary())
+        """The ids of each piece, as the bytes of 32-bit integers."""
+        slots = (string_hashes(distinct) % len(self._rows)).astype(np.int64)
+        rows = self._rows[slots]
+        is_new = pc.not_equal(self._pieces.take(rows), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        flat, ends = [], [0]
+        for ids in self._encode(new.view(pa.string()).to_numpy(zero_copy_only=False).tolist()):
+            flat += ids
+            ends.append(len(flat))
+        encoded = pack(np.array(flat, np.int32).view(np.uint8), 4 * np.array(ends))
+
+        worth = (rows[is_new] == 0) & (np.diff(unpack(new)[1]) <= _CACHED_PIECE_BYTES)
+        additions = (self._pieces, new.filter(worth)), (self._ids, encoded.filter(worth))
+        if all(column.has_room_for(strings) for column, strings in additions):
+            self._rows[slots[is_new][worth]] = self._ids.rows + np.arange(worth.sum())
+            for column, strings in additions:
+                column.extend(strings)
+        return pc.replace_with_mask(self._ids.take(rows), is_new, encoded)
 
 
 def _splits_before_words(config: dict) -> bool:
