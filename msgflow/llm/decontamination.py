@@ -36,7 +36,8 @@ PASSAGE_WORDS = 64
 
 _SAMPLED_STEPS = 4
 _TRIALS = 1000
-_WALKERS_AT_ONCE = 1 << 17
+_PAIR_BITS = 23
+_WALKERS_AT_ONCE = 1 << 15
 
 # The code of every word that the benchmark lacks. The code 0 pads a window and stops a walk.
 _UNKNOWN = np.uint32(0x9E3779B9)
@@ -144,6 +145,10 @@ def _normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.values, arrays.ranges(starts, sizes), arrays.offsets_of(sizes)[chunks.offsets]
 
 
+def _pair_slots(words: np.ndarray) -> np.ndarray:
+    return (words[:-1] * np.uint32(0x85EBCA6B) + words[1:]) >> 32 - _PAIR_BITS
+
+
 class BenchmarkIndex:
     """The keys of one block of benchmark items."""
 
@@ -153,6 +158,8 @@ class BenchmarkIndex:
         self.item_ids, self.max_edit_rate = item_ids, max_edit_rate
         self.vocabulary = _normal_words(texts)[0].unique()
         codes, offsets = self._codes(texts)
+        self.known_pairs = np.zeros(1 << _PAIR_BITS, bool)
+        self.known_pairs[_pair_slots(codes)] = True
         self.items, self.passages = [], []
         for item, (start, end) in enumerate(pairwise(offsets)):
             if end > start:
@@ -184,10 +191,12 @@ class BenchmarkIndex:
 
     def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a window's start and a passage that have a key in common."""
-        strangers = arrays.offsets_of(words == _UNKNOWN).astype(np.uint8)
+        strangers = arrays.offsets_of(~self.known_pairs.take(_pair_slots(words))).astype(np.uint8)
         for width, edits, walks, keys, passages in self.classes:
-            # Each word that the benchmark lacks costs an edit, which rules out most windows.
-            possible = (strangers[width:] - strangers[:-width] <= edits).nonzero()[0]
+            # An edit makes at most two pairs of neighbours that the benchmark lacks. A window with
+            # more cannot be a leak, so its walks are spared.
+            unknown = strangers[width - 1 :] - strangers[: len(strangers) - width + 1]
+            possible = (unknown <= 2 * edits).nonzero()[0]
             at_once = max(_WALKERS_AT_ONCE // walks.coins.shape[1], 1)
             for first in range(0, len(possible), at_once):
                 starts = possible[first : first + at_once]
