@@ -13,6 +13,7 @@ Long texts decide for themselves; the other evidence settles short, mixed and em
 """
 
 from itertools import chain
+from operator import add, mul
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from msgflow.llm import arrays
 from msgflow.llm.count_tables import Increments, count_cells
 from msgflow.llm.tasks import Batches, by_bytes, map_texts, text_bytes
-from msgflow.operators.joins import join_spread
+from msgflow.operators.joins import join_lookup, join_spread
 from msgflow.sources.paths import scratch_folder, stored
 
 MAX_LANGUAGES = 256
@@ -42,6 +43,7 @@ SUFFIX_LANGUAGES = {
 }
 
 _BUCKET_BITS = 16
+_BROADCAST_TALLIES = 20_000
 
 # Each byte is part of three trigrams, whose evidence is therefore not independent.
 _OVERLAP = 3
@@ -141,16 +143,64 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     return read.select("*", "text.*").drop("text").withColumns(places)
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _with_tallies(evidence: DataFrame, languages: int, scratch: str) -> DataFrame:
+    """Add the summed votes of the page's host, domain, suffix, declaration and whole crawl."""
+
+    def tally(votes: str, level: str) -> Column:
+        sums = (F.coalesce(F.sum(F.col(votes)[n]), F.lit(0.0)) for n in range(languages))
+        return F.array(*sums).alias(f"by_{level}")
+
+    hosts = evidence.groupBy("host", "domain", "suffix").agg(tally("votes", "host"))
+    hosts = stored(hosts, scratch)
+    domains, suffixes = (hosts.groupBy(n).agg(tally("by_host", n)) for n in ("domain", "suffix"))
+    places = join_spread(hosts, domains, ["domain"], spread=["host"], how="left")
+    places = join_lookup(places, suffixes, ["suffix"], "left", _BROADCAST_TALLIES)
+    pages = join_spread(evidence, places.drop("domain", "suffix"), ["host"], ["lot"], "left")
+    declarations = evidence.groupBy("declared").agg(tally("votes", "declared"))
+    pages = join_lookup(pages, declarations, ["declared"], "left", _BROADCAST_TALLIES)
+    return pages.withColumn("by_crawl", F.lit(hosts.agg(tally("by_host", "crawl")).first()[0]))
 
 
 def _with_shares(rows: DataFrame, name: str, weights: Column) -> DataFrame:
     """Add the array ``name``: the weights, scaled to add up to 1."""
-    rows = rows.withColumn(name, weights).withColumn("total", _sum(F.col(name)))
+    rows = rows.withColumn(name, weights).withColumn("total", F.aggregate(name, F.lit(0.0), add))
     return rows.withColumn(name, F.transform(name, lambda weight: weight / F.col("total")))
 
 
+def _with_posterior(rows: DataFrame, names: list[str], smoothing: float) -> DataFrame:
+    """Fuse each page's text with its tallies, from which its own votes are left out."""
+    languages = F.lit(names)
+    even, nothing = (F.array_repeat(F.lit(share), len(names)) for share in (1 / len(names), 0.0))
+
+    def others(level: str) -> Column:
+        rest = F.zip_with(f"by_{level}", "votes", lambda total, own: F.abs(total - own))
+        return F.coalesce(rest, nothing)
+
+    def smoothed(level: str, expected: Column | str) -> Column:
+        return F.zip_with(others(level), expected, lambda votes, share: votes + smoothing * share)
+
+    def favouring(language: Column, share: float, otherwise: Column) -> Column:
+        """The shares ``otherwise``, with so much of the whole moved to a language, if known."""
+
+        def moved(name: Column, usual: Column) -> Column:
+            return share * (name == language).cast("int") + (1 - share) * usual
+
+        is_known = F.array_contains(languages, language)
+        return F.when(is_known, F.zip_with(languages, otherwise, moved)).otherwise(otherwise)
+
+    country = F.create_map(*map(F.lit, chain(*SUFFIX_LANGUAGES.items())))[F.col("suffix")]
+    rows = _with_shares(rows, "prior", smoothed("crawl", even))
+    rows = rows.withColumn("prior", favouring(country, _SUFFIX_SHARE, F.col("prior")))
+    for level in ("suffix", "domain", "host"):
+        rows = _with_shares(rows, "prior", smoothed(level, "prior"))
+
+    tagged = smoothed("declared", favouring(F.col("declared"), _DECLARED_ACCURACY, even))
+    by_tag = F.zip_with(tagged, others("crawl"), lambda part, total: part / (total + smoothing))
+    by_tag = F.when(F.isnull("declared"), even).otherwise(by_tag)
+    joint = F.zip_with(F.zip_with("by_text", by_tag, mul), "prior", mul)
+    return _with_shares(rows, "posterior", joint)
+
+
 def identify_languages(
     pages: DataFrame, model: TextModel, smoothing: float = SMOOTHING_PAGES
 ) -> DataFrame:
@@ -160,63 +210,19 @@ def identify_languages(
     ``declared_lang`` and ``text_lang``, the choice by text alone. Whatever a page lacks, be it a
     readable address, a declaration or any letters, is null there and gives no evidence. Ties go to
     the language that sorts first. Repeated rows each count as a page, and other columns are
-    ignored. A model without languages gives null for every language and confidence.
+    ignored. With a model that knows no language, every page is ``und``, for undetermined.
     """
     if not model.languages:
-        unknown = TextModel(["und"], np.zeros((1, 1 << _BUCKET_BITS)))
-        nothing = {"lang": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return identify_languages(pages, unknown, smoothing).withColumns(nothing)
-
-    languages = F.lit(model.languages)
-    numbers = range(len(model.languages))
-    votes = F.array(*(F.coalesce(F.sum(F.col("votes")[n]), F.lit(0.0)) for n in numbers))
+        model = TextModel(["und"], np.zeros((1, 1 << _BUCKET_BITS)))
 
     def best(shares: str) -> Column:
-        return F.get(languages, (F.array_position(shares, F.array_max(shares)) - 1).cast("int"))
-
-    def others(level: str) -> Column:
-        """The votes of the other pages that agree with this one in ``level``."""
-        rest = F.zip_with(f"by_{level}", "votes", lambda total, own: F.abs(total - own))
-        return F.coalesce(rest, F.array_repeat(F.lit(0.0), len(numbers)))
-
-    def smoothed(counts: Column, expected: Column | str) -> Column:
-        return F.zip_with(counts, expected, lambda count, share: count + smoothing * share)
-
-    def favouring(language: Column, share: float, otherwise: Column) -> Column:
-        """The shares ``otherwise``, with so much of the whole moved to a language, if known."""
-        return F.when(
-            F.array_contains(languages, language),
-            F.zip_with(
-                languages,
-                otherwise,
-                lambda name, usual: share * (name == language).cast("int") + (1 - share) * usual,
-            ),
-        ).otherwise(otherwise)
+        place = F.array_position(shares, F.array_max(shares))
+        return F.element_at(F.lit(model.languages), place.cast("int"))
 
     with scratch_folder(pages.sparkSession, "language") as scratch:
-        rows = evidence = stored(_evidence(pages, model), scratch)
-        for level in ("host", "domain", "suffix", "declared"):
-            known = evidence.where(F.isnotnull(level))
-            totals = known.groupBy(level).agg(votes.alias(f"by_{level}"))
-            rows = stored(join_spread(rows, totals, [level], ["lot"], "left"), scratch)
-        rows = rows.withColumn("by_crawl", F.lit(evidence.agg(votes).first()[0]))
-
-        even = F.array_repeat(F.lit(1 / len(numbers)), len(numbers))
-        countries = F.create_map(*map(F.lit, chain(*SUFFIX_LANGUAGES.items())))
-        rows = _with_shares(rows, "prior", smoothed(others("crawl"), even))
-        rows = rows.withColumn(
-            "prior", favouring(countries[F.col("suffix")], _SUFFIX_SHARE, F.col("prior"))
-        )
-        for level in ("suffix", "domain", "host"):
-            rows = _with_shares(rows, "prior", smoothed(others(level), "prior"))
-
-        trusting = favouring(F.col("declared"), _DECLARED_ACCURACY, even)
-        tagged = smoothed(others("declared"), trusting)
-        by_tag = F.zip_with(tagged, others("crawl"), lambda part, total: part / (total + smoothing))
-        joint = F.col("by_text")
-        for factor in (F.col("prior"), F.when(F.isnull("declared"), even).otherwise(by_tag)):
-            joint = F.zip_with(joint, factor, lambda one, other: one * other)
-        fused = _with_shares(rows, "posterior", joint).select(
+        evidence = stored(_evidence(pages, model), scratch)
+        tallied = _with_tallies(evidence, len(model.languages), scratch)
+        fused = _with_posterior(tallied, model.languages, smoothing).select(
             "page_id",
             best("posterior").alias("lang"),
             F.array_max("posterior").alias("confidence"),

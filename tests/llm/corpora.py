@@ -36,7 +36,7 @@ def odd_documents():
         (6, prose(40, "tie")),
         (None, f"{passage} {prose(5, 'none')}"),
         (None, None),
-        (-(2**63), "ÀΣ İstanbul ΟΔΟΣ é a b c\x1c\x85d \x00 😀😀 it's <|endoftext|>"),
+        (-(2**63), "ÀΣ İstanbul ΟΔΟΣ e\u0301 a\u00a0b\u2003c\x1c\x85d \x00 😀😀 it's <|endoftext|>"),
         (2**63 - 2, "a" * 700 + " " + "ab " * 300),
         (7, f"{prose(9000, 'long')} {passage} {prose(9000, 'long')}"),
     ]

@@ -13,8 +13,8 @@ from msgflow.llm import bpe, queries
 from msgflow.llm.tokenizing import library_encoder, tokenizer_path
 from tests.llm.corpora import in_any_order, odd_documents, table, with_clashes
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x1c", "a", "The", "'s", "'", "1", ".", "Σ"]
-FRAGMENTS += ["İ", "́", "é", "😀", "<", "<|endoftext|>", "<|startoftext|>", "</w>", "aaaa"]
+FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "The", "'s", "'", "1", ".", "Σ"]
+FRAGMENTS += ["İ", "\u0301", "é", "😀", "<", "<|endoftext|>", "<|startoftext|>", "</w>", "aaaa"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
 
 
