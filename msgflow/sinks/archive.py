@@ -109,14 +109,14 @@ class Archive:
 
     def _next_part(self) -> int:
         """The odd number just above the parts of all finished batches."""
-        for batch in self._batches.segments()[-1:]:
+        if batch := self._batches.newest():
             return 2 * batch.number + (-1 if SharedPath(self.spark, batch.path).children() else 1)
         return -1
 
     def _scan(self, folders: list[str], last_part: int) -> DataFrame:
         reader = self.spark.read.schema(_STORED).option("basePath", str(self._root))
         rows = reader.parquet(*folders).where(F.col("part") <= last_part)
-        for compaction in self._compactions.segments()[-1:]:
+        if compaction := self._compactions.newest():
             journal = SharedPath(self.spark, compaction.path)
             part, days = (journal / _NOTE).read_json()
             placed = [date.fromisoformat(_value(day)) for day in {*days} - {*journal.children()}]
@@ -124,13 +124,13 @@ class Archive:
         return rows.drop("part")
 
     def _place_batch(self) -> None:
-        for batch in self._batches.segments()[-1:]:
+        if batch := self._batches.newest():
             journal = SharedPath(self.spark, batch.path)
             for day in journal.children():
                 (journal / day).publish_as(self._root / f"{day}/part={2 * batch.number}")
 
     def _place_compaction(self) -> None:
-        for compaction in self._compactions.segments()[-1:]:
+        if compaction := self._compactions.newest():
             journal = SharedPath(self.spark, compaction.path)
             part, days = (journal / _NOTE).read_json()
             for day in days:

@@ -38,25 +38,41 @@ class SegmentFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = SharedPath(spark, path)
+        self._by_label: dict[str, Segment] = {}
 
     def segments(self) -> list[Segment]:
         """The published segments, oldest first."""
         names = filter(None, map(_SEGMENT_NAME.fullmatch, self.root.children()))
         return [Segment(int(name[1]), name[2], f"{self.root}/{name[0]}") for name in names]
 
+    def newest(self) -> Segment | None:
+        """The last published segment.
+
+        Every write leaves an empty staging folder named after its number. So the folder is listed
+        again only if another writer has been here, and a long-running job lists it just once.
+        """
+        known = next(reversed(self._by_label.values()), None)
+        if known is None or self._staging(known.number + 1).exists():
+            self._by_label = {segment.label: segment for segment in self.segments()}
+        return next(reversed(self._by_label.values()), None)
+
     def append(self, write: Callable[[Segment], object], label: str | None = None) -> bool:
         """Let ``write`` fill the next segment, then publish it.
 
         Returns False, without calling ``write``, if the label has been published before.
         """
-        published = self.segments()
-        if any(segment.label == label for segment in published):
+        newest = self.newest()
+        if label in self._by_label:
             return False
         attempt = uuid.uuid4().hex[:16]
-        number = published[-1].number + 1 if published else 0
-        staging = self.root / f"_staging/{attempt}"
+        number = newest.number + 1 if newest else 0
+        staging = self._staging(number) / attempt
         draft = Segment(number, label or attempt, str(staging))
         write(draft)
         staging.make_folder()
         staging.publish_as(self.root / draft.name)
+        self._by_label[draft.label] = draft._replace(path=f"{self.root}/{draft.name}")
         return True
+
+    def _staging(self, number: int) -> SharedPath:
+        return self.root / f"_staging/{number}"

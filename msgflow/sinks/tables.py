@@ -67,12 +67,13 @@ class SnapshotTable(_Table):
         return self._write(rows, label)
 
     def read(self) -> DataFrame:
-        return self._scan([segment.path for segment in self._folder.segments()[-1:]], self.schema)
+        newest = self._folder.newest()
+        return self._scan([newest.path] if newest else [], self.schema)
 
     def versions(self) -> int:
         """How many writes the table has had."""
-        segments = self._folder.segments()
-        return segments[-1].number + 1 if segments else 0
+        newest = self._folder.newest()
+        return newest.number + 1 if newest else 0
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open, for a retention job to expire."""
@@ -88,10 +89,10 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 
 def open_snapshot(spark: SparkSession, path: str) -> SnapshotTable:
     """An existing :class:`SnapshotTable`, under the schema of its newest write."""
-    segments = SegmentFolder(spark, path).segments()
-    if not segments:
+    newest = SegmentFolder(spark, path).newest()
+    if not newest:
         raise FileNotFoundError(f"no table has been published at {path}")
-    return SnapshotTable(spark, path, spark.read.parquet(segments[-1].path).schema)
+    return SnapshotTable(spark, path, spark.read.parquet(newest.path).schema)
 
 
 class BucketedTable(_Table):
@@ -145,10 +146,10 @@ class BucketedTable(_Table):
         return self._scan_parts(parts)
 
     def _parts(self, buckets: Collection[int] | None = None) -> _Parts:
-        newest = self._folder.segments()[-1:]
+        newest = self._folder.newest()
         if not newest:
             return {}
-        parts = SharedPath(self.spark, f"{newest[0].path}/{self._INDEX}").read_json()
+        parts = SharedPath(self.spark, f"{newest.path}/{self._INDEX}").read_json()
         wanted = parts if buckets is None else {f"bucket={number}" for number in buckets}
         return {bucket: held for bucket, held in parts.items() if bucket in wanted}
 

@@ -4,6 +4,7 @@ import json
 from contextlib import contextmanager
 from datetime import date
 from itertools import count
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 from msgflow.sinks import archive as archive_module
 from msgflow.sinks.archive import Archive, CompactionMismatch
 from msgflow.sinks.json_lines import DamagedExport, export_json_lines, load_json_lines
+from msgflow.sinks.segments import SegmentFolder
 from msgflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from msgflow.sinks.writers import ClientOutput, FolderClientOutput, RecordFileWriter
 from msgflow.sources.paths import SharedPath
@@ -40,6 +42,15 @@ def test_failed_and_repeated_writes_leave_no_trace(spark, tmp_path, kind, write,
     assert rows_of(table.read()) == expected
 
 
+def test_a_writer_lists_its_folder_again_only_after_another_has_written(spark, tmp_path):
+    one, other = (SegmentFolder(spark, str(tmp_path)) for _ in range(2))
+    one.segments = Mock(wraps=one.segments)
+    for writer, label in ((one, "a"), (one, "b"), (one, "a"), (other, "c"), (one, "c"), (one, "d")):
+        writer.append(lambda _: None, label)
+    assert [segment[:2] for segment in other.segments()] == list(enumerate("abcd"))
+    assert one.segments.call_count == 2
+
+
 @pytest.mark.parametrize("compact_after", [2, 3, 64])
 def test_keyed_table_gives_the_same_rows_however_often_it_compacts(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_after)
