@@ -113,9 +113,9 @@ def test_inferred_enrichment_flags_every_message_by_its_widened_id(spark, data_d
     for message in messages:
         assert message.is_even is not None
         if message.next_message_id is not None:
-            assert float(message.next_message_id) == float(message.message_id) + 1
-            widened = (int if message.id_kind == "bigint" else float)(message.message_id)
-            assert message.is_even == (widened % 2 == 0)
+            widened = int if message.id_kind == "bigint" else float
+            assert widened(message.next_message_id) == widened(message.message_id) + 1
+            assert message.is_even == (widened(message.message_id) % 2 == 0)
 
 
 @pytest.mark.parametrize("files", [1, 4])
