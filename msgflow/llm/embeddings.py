@@ -11,6 +11,7 @@ it meets. So the union over the passes needs no list of pairs: tasks emit counts
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +68,10 @@ def _codes(passes: int) -> Column:
     return arrow_function(project, "array<long>")("embedding")
 
 
-def _tiles(
+def _seated(
     vectors: DataFrame, passes: int, prefix_bits: int, window: int, scratch: str
 ) -> DataFrame:
-    """Each vector once for every pair of blocks, ``low`` and ``high``, in which it is compared."""
+    """Add ``seats``: by pass, the vector's rank, its prefix, and the blocks which that spans."""
     coded = vectors.select("vec_id", *_SPACE, _codes(passes).alias("codes"))
     entries = stored(coded, scratch).select("vec_id", *_SPACE, F.posexplode("codes"))
     order = ["pass", *_SPACE, "code", "vec_id"]
@@ -86,18 +87,23 @@ def _tiles(
         .groupBy("vec_id")
         .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
     )
-    others = F.sequence(F.least("first", block - 1), F.greatest("last", block + 1))
+    return vectors.join(never_broadcast(seats), "vec_id")
+
+
+def _tiles(seated: DataFrame, this_pass: int, window: int) -> DataFrame:
+    """Each vector once for every pair of blocks, ``low`` and ``high``, in which it is compared."""
+    seat, so_far = F.col("seats")[this_pass], F.slice("seats", 1, this_pass + 1)
+    block = F.floor(seat["rank"] / window)
+    others = F.sequence(F.least(seat["first"], block - 1), F.greatest(seat["last"], block + 1))
     return (
-        vectors.join(never_broadcast(seats), "vec_id")
-        .withColumns({"ranks": F.col("seats.rank"), "prefixes": F.col("seats.prefix")})
-        .select(*vectors.columns, "ranks", "prefixes", F.inline("seats"))
+        seated.withColumns({"ranks": so_far["rank"], "prefixes": so_far["prefix"]})
         .withColumn("other", F.explode(F.array_remove(others, block)))
         .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
-        .drop("rank", "prefix", "first", "last", "other")
+        .drop("seats", "other")
     )
 
 
-def _compare(tiles: DataFrame, min_cosine: float, window: int) -> DataFrame:
+def _compare(seated: DataFrame, this_pass: int, min_cosine: float, window: int) -> DataFrame:
     """For each tile, the new links of each ``node`` as a count, and the ``root`` they lead to."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -106,7 +112,7 @@ def _compare(tiles: DataFrame, min_cosine: float, window: int) -> DataFrame:
             pc.list_flatten(tile[name]).to_numpy().reshape(len(ids), -1).T
             for name in ("ranks", "prefixes")
         )
-        this_pass, low, high = (tile[name][0].as_py() for name in ("pass", "low", "high"))
+        low, high = (tile[name][0].as_py() for name in ("low", "high"))
         vectors, rank = _unit_vectors(tile["embedding"]), ranks[this_pass]
         lower = (rank // window == low).nonzero()[0]
         one, other = (vectors[lower] @ vectors.T >= min_cosine).nonzero()
@@ -126,8 +132,8 @@ def _compare(tiles: DataFrame, min_cosine: float, window: int) -> DataFrame:
         forest = pa.table(stars(ids[one], ids[other]))
         return pa.concat_tables([counts, forest], promote_options="default")
 
-    tile = ["pass", *_SPACE, "low", "high"]
-    return map_groups(tiles, tile, compare, "node long, links long, root long")
+    tiles = _tiles(seated, this_pass, window)
+    return map_groups(tiles, [*_SPACE, "low", "high"], compare, "node long, links long, root long")
 
 
 def near_duplicate_vectors(
@@ -166,8 +172,11 @@ def near_duplicate_vectors(
 
         most = distinct.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
         prefix_bits, passes = pass_plan(most, min_cosine, window, recall)
-        tiles = _tiles(distinct, passes, prefix_bits, window, scratch)
-        found = stored(_compare(tiles, min_cosine, window), scratch)
+        with scratch_folder(embeddings.sparkSession, "ranks") as ranks:
+            seated = stored(_seated(distinct, passes, prefix_bits, window, ranks), scratch)
+        # A pass shuffles two copies of each vector, so only one pass is under way at a time.
+        by_pass = (stored(_compare(seated, n, min_cosine, window), scratch) for n in range(passes))
+        found = reduce(DataFrame.union, by_pass)
         roots = connected_components(found.select("node", "root").dropna(), scratch)
         nodes = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
 
