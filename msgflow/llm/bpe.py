@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from msgflow.llm.arrays import offsets_of, pack, portions, structs, unpack
 from msgflow.llm.documents import with_fields
 from msgflow.llm.tasks import BATCH_BYTES, arrow_function, map_texts
-from msgflow.llm.tokenizing import PieceEncoder, broadcast_tokenizer
+from msgflow.llm.tokenizing import PieceEncoder, broadcast_tokenizer, pre_tokenizers
 
 # A symbol that ends a word is spelled as its character, moved to a private-use plane.
 _WORD_END = 0xF0000
@@ -124,6 +124,8 @@ def text_encoder(definition: str) -> PieceEncoder:
     config = json.loads(definition)
     if any(token[option] for token in config["added_tokens"] for option in _UNSUPPORTED_ADDED):
         raise ValueError(f"added tokens must not be {', '.join(_UNSUPPORTED_ADDED)}")
+    if "ByteLevel" not in (step["type"] for step in pre_tokenizers(config)):
+        raise ValueError("the tokenizer must split texts into byte symbols")
     words = BacktrackingEncoder(config["model"])
     added = {token["content"]: token["id"] for token in config["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"

@@ -100,6 +100,24 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", digest)
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS content, count(*) OVER ahead = 20 AS whole
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+    FROM (SELECT *, whole AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
+        AS repeated FROM windows))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the runs of 100 bytes that the corpus had before."""
     kept = remove_repeated_bytes(corpus_table(spark, data_dir).select("doc_id", "text"))

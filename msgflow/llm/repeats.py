@@ -93,7 +93,7 @@ def with_repeats(docs: DataFrame, matcher: Matcher, fan_in: int = 1 << 15) -> Da
     ``fan_in`` is the number of lanes that are merged in one step.
     """
     texts = docs.select(*identity(), text_bytes().alias("text"))
-    texts = texts.withColumn("doc_key", F.xxhash64(*IDENTITY))
+    texts = texts.withColumn("doc_key", _document_key())
     with scratch_folder(docs.sparkSession, "repeats") as scratch:
         shared = stored(_shared_stretches(texts, matcher), scratch)
         pieces = stored(_pieces(texts, shared, matcher), scratch)
@@ -118,6 +118,11 @@ def merged_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return rows, starts - bases[rows], ends - bases[rows]
 
 
+def _document_key() -> Column:
+    """What stands for a document in the many anchor rows. A collision only adds candidates."""
+    return F.xxhash64(*IDENTITY)
+
+
 def _block_windows(matcher: Matcher) -> int:
     return max(matcher.lane_units // _BLOCKS_PER_LANE, 1)
 
@@ -150,42 +155,47 @@ def _shared_stretches(texts: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _pieces(texts: DataFrame, shared: DataFrame, matcher: Matcher) -> DataFrame:
     """The text of the shared stretches, joined up where they have the same home."""
-    longest = 2 * _block_windows(matcher)
 
     def cut(batches: Batches) -> Batches:
-        for batch in by_bytes(batches):
-            units = matcher.units(batch["text"])
-            stretches = batch["stretches"]
-            rows = arrays.owners(arrays.offsets_of(stretches.value_lengths().to_numpy()))
-            homes, starts, windows = (field.to_numpy() for field in stretches.flatten().flatten())
-            # Each pair of home and text gets a number line of its own, on which stretches merge.
-            homes, numbers = np.unique(homes, return_inverse=True)
-            line = np.diff(units.offsets).max() + 1
-            starts = (numbers * len(batch) + rows) * line + starts
-            starts, ends = arrays.merge_spans(starts, starts + windows)
-            cuts = -((starts - ends) // longest)
-            starts = starts.repeat(cuts) + longest * arrays.ranges(np.zeros_like(cuts), cuts)
-            windows = np.minimum(ends.repeat(cuts) - starts, longest)
-            lines, starts = np.divmod(starts, line)
-            numbers, rows = np.divmod(lines, len(batch))
-            firsts = units.offsets[rows] + starts
-            yield pa.record_batch(
-                {
-                    "home": homes[numbers],
-                    **{name: batch[name].take(rows) for name in IDENTITY},
-                    "start": starts,
-                    "windows": windows,
-                    "text": pa.array(
-                        _stretches(units, firsts, windows + matcher.window - 1), pa.binary()
-                    ),
-                }
-            )
+        return (_cut(batch, matcher) for batch in by_bytes(batches))
 
     once = texts.groupBy("doc_key").agg(F.collect_set(F.struct(*IDENTITY, "text")).alias("docs"))
     wanted = once.join(never_broadcast(shared), "doc_key").select(F.inline("docs"), "stretches")
     return map_partitions(wanted, cut, _PIECES)
 
 
+def _cut(docs: pa.RecordBatch, matcher: Matcher) -> pa.RecordBatch:
+    units, stretches = matcher.units(docs["text"]), docs["stretches"]
+    rows = arrays.owners(arrays.offsets_of(stretches.value_lengths().to_numpy()))
+    homes, starts, windows = (field.to_numpy() for field in stretches.flatten().flatten())
+    # Documents whose keys collide get each other's stretches, which need not fit.
+    sizes = np.diff(units.offsets)
+    windows = np.minimum(windows, sizes[rows] - matcher.window + 1 - starts)
+
+    # Each pair of home and text gets a number line of its own, on which its stretches merge.
+    homes, numbers = np.unique(homes, return_inverse=True)
+    line = sizes.max() + 1
+    starts = ((numbers * len(docs) + rows) * line + starts)[windows > 0]
+    starts, ends = arrays.merge_spans(starts, starts + windows[windows > 0])
+
+    longest = 2 * _block_windows(matcher)
+    cuts = -((starts - ends) // longest)
+    starts = starts.repeat(cuts) + longest * arrays.ranges(np.zeros_like(cuts), cuts)
+    windows = np.minimum(ends.repeat(cuts) - starts, longest)
+    lines, starts = np.divmod(starts, line)
+    numbers, rows = np.divmod(lines, len(docs))
+    texts = _stretches(units, units.offsets[rows] + starts, windows + matcher.window - 1)
+    return pa.record_batch(
+        {
+            "home": homes[numbers],
+            **{name: docs[name].take(rows) for name in IDENTITY},
+            "start": starts,
+            "windows": windows,
+            "text": pa.array(texts, pa.binary()),
+        }
+    )
+
+
 def _stretches(units: Units, firsts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
     data = units.data.tobytes()
     spans = zip(units.bounds[firsts].tolist(), units.bounds[firsts + lengths].tolist())

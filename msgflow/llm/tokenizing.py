@@ -123,7 +123,7 @@ def _splits_before_words(config: dict) -> bool:
     if any(letter.isspace() for token in config["added_tokens"] for letter in token["content"]):
         return False
     normalizers = _steps(config["normalizer"], "normalizers")
-    match _steps(config["pre_tokenizer"], "pretokenizers"):
+    match pre_tokenizers(config):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
             return not normalizers
         case [
@@ -134,6 +134,11 @@ def _splits_before_words(config: dict) -> bool:
     return False
 
 
+def pre_tokenizers(config: dict) -> list[dict]:
+    """The steps by which a tokenizer cuts a text into words."""
+    return _steps(config["pre_tokenizer"], "pretokenizers")
+
+
 def _steps(step: dict | None, sequence: str) -> list[dict]:
     return step.get(sequence, [step]) if step else []
 

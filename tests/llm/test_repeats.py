@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from msgflow.llm import queries
+from msgflow.llm import queries, repeats
 from msgflow.llm.difference_cover import difference_cover, remove_repeated_words
-from msgflow.llm.repeats import with_repeats
 from msgflow.llm.suffix_array import suffix_arrays
 from msgflow.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes, strip_repeated_passages
+from tests.compare import assert_matches_sql
 from tests.llm.corpora import in_any_order, odd_documents, prose, table, with_clashes
 
 
@@ -108,12 +109,18 @@ def test_repeated_bytes_at_every_alignment(spark, window, lane_units):
 def test_a_passage_in_very_many_lanes_is_merged_in_two_steps(spark):
     passage = prose(40, "everywhere")
     docs = table(spark, [(doc_id, passage) for doc_id in range(60)])
-    marked = with_repeats(docs, SuffixMatcher(100, lane_units=512), fan_in=3)
+    marked = repeats.with_repeats(docs, SuffixMatcher(100, lane_units=512), fan_in=3)
     for doc_id, spans in marked.select("row.doc_id", "spans").collect():
         covered = {place for span in spans or [] for place in range(*span)}
         assert len(covered) == (len(passage.encode()) if doc_id else 0)
 
 
+def test_documents_with_the_same_key_get_their_own_results(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_document_key", lambda: F.col("doc_order") % 4)
+    rows = patchwork("colliding")
+    assert found_bytes(table(spark, rows), window=31) == in_any_order(plain_bytes(rows, 31))
+
+
 def test_odd_rows(spark):
     docs = with_clashes(table(spark, odd_documents()), "n_removed", "spans", "kept", "doc_key")
     assert found_words(docs) == in_any_order(plain_words(odd_documents()))
@@ -134,5 +141,7 @@ def test_the_queries_on_stored_documents(spark, stored_dir):
     rows = queries.corpus_table(spark, stored_dir).select("doc_id", "text").collect()
     by_words = [(*n, hashlib.sha256(kept.encode()).hexdigest()) for *n, kept in plain_words(rows)]
     by_bytes = [(*n, hashlib.sha256(kept).hexdigest()) for *n, kept in plain_bytes(rows)]
-    assert sorted(queries.substring_dedup(spark, stored_dir).collect()) == sorted(by_words)
+    without_words = queries.substring_dedup(spark, stored_dir)
+    assert sorted(without_words.collect()) == sorted(by_words)
+    assert_matches_sql(without_words, queries.SUBSTRING_DEDUP_SQL, stored_dir)
     assert sorted(queries.suffix_array_dedup(spark, stored_dir).collect()) == sorted(by_bytes)
