@@ -1,3 +1,3 @@
 """Jobs for topics of numbered JSON messages: produce, enrich, count, store and audit them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

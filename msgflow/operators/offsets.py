@@ -1,10 +1,10 @@
 """A topic in offset order: arrival times, batch boundaries, lateness and holes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,12 @@ def within_offsets(records: DataFrame, ranges: Sequence[OffsetRange]) -> DataFra
     return join_lookup(rows, exact, ["partition_id"]).where(inside).select(*records.columns)
 
 
+def possibly_unread(positions: Mapping[int, int]) -> Column:
+    """A filter that keeps all rows from these positions on, and lets Parquet skip most others."""
+    known = F.expr(_roughly([OffsetRange(*position) for position in positions.items()]))
+    return known | ~F.col("partition_id").isin([*positions])
+
+
 def per_partition(rows: DataFrame) -> list[tuple]:
     """The rows of a table that has one for each partition of a topic, in order."""
     small = rows.limit(BROADCAST_ROWS + 1).toArrow()

@@ -196,6 +196,7 @@ class KafkaTopic(Topic):
     """
 
     FORMAT = "kafka"
+    _EARLIEST = -2
 
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
@@ -211,7 +212,11 @@ class KafkaTopic(Topic):
         return self._as_records(reader.load())
 
     def read_stream(self, run: StreamRun) -> DataFrame:
-        start = json.dumps({self.name: run.offsets}) if run.offsets else run.start or "earliest"
+        start = run.start or "earliest"
+        if run.offsets:
+            # The connector wants every partition named, and fails if the last ones are missing.
+            every = {n: run.offsets.get(n, self._EARLIEST) for n in range(max(run.offsets) + 1)}
+            start = json.dumps({self.name: every})
         reader = self.spark.readStream.format(self.FORMAT).options(
             **self._options, subscribe=self.name, startingOffsets=start
         )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.operators.consumers import newest_commits
-from msgflow.operators.offsets import OffsetRange, partition_bounds, per_partition, within_offsets
+from msgflow.operators.offsets import (
+    OffsetRange,
+    partition_bounds,
+    per_partition,
+    possibly_unread,
+    within_offsets,
+)
 from msgflow.operators.records import distinct_records
 from msgflow.sinks.commits import CommitLog
 from msgflow.sinks.writers import Output
@@ -17,6 +23,8 @@ from msgflow.sources.topics import Topic, origin_headers
 from msgflow.streaming.flow import ENRICH_INTERVAL, SCHEMA_MODES
 from msgflow.streaming.runs import StreamRun, computed_once
 
+_BEGINNING = -(2**63)
+
 
 def takeover_offsets(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Each partition's bounds and ``start_offset``: the group's commit, or else its beginning.
@@ -68,7 +76,7 @@ def start_group_enrich(
     def handle(batch: DataFrame, _: str) -> None:
         with computed_once(batch):
             bounds = per_partition(partition_bounds(batch))
-            ranges = [OffsetRange(each, positions.get(each, 0), end) for each, _, end in bounds]
+            ranges = [OffsetRange(p, positions.get(p, _BEGINNING), end) for p, _, end in bounds]
             if due := [each for each in ranges if each.start_offset < each.end_offset]:
                 commits.announce(due)
                 work_off(source.rows_behind(batch), due)
@@ -77,4 +85,5 @@ def start_group_enrich(
     readable = {partition: max(positions[partition], begin) for partition, begin, *_ in starts}
     run = replace(run, start="earliest", offsets=positions | readable)
     run = run.with_defaults(interval=ENRICH_INTERVAL)
-    return run.each_batch(source.read_stream(run).select(*POSITION, "value"), handle)
+    rows = source.read_stream(run).where(possibly_unread(positions))
+    return run.each_batch(rows.select(*POSITION, "value"), handle)

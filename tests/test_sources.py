@@ -178,5 +178,5 @@ def test_a_kafka_stream_gets_the_runs_start_and_batch_limit(spark, run, monkeypa
     open_topic(spark, ADDRESS).read_stream(replace(run, start="latest", batch_limit=100))
     assert given["subscribe"] == "numbers"
     assert (given["startingOffsets"], given["maxOffsetsPerTrigger"]) == ("latest", 100)
-    open_topic(spark, ADDRESS).read_stream(replace(run, offsets={0: 5, 1: 2}))
-    assert json.loads(given["startingOffsets"]) == {"numbers": {"0": 5, "1": 2}}
+    open_topic(spark, ADDRESS).read_stream(replace(run, offsets={0: 5, 2: 7}))
+    assert json.loads(given["startingOffsets"]) == {"numbers": {"0": 5, "1": -2, "2": 7}}
