@@ -49,7 +49,7 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 def pair_classes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of two 31-bit values, in the order in which they first appear."""
-    return pa.array(one.astype(np.int64) << 32 | other).dictionary_encode().indices.to_numpy()
+    return pa.array((one.astype(np.int64) << 32) | other).dictionary_encode().indices.to_numpy()
 
 
 def seen_before(classes: np.ndarray) -> np.ndarray:
@@ -133,7 +133,7 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     data, offsets = unpack(strings)
     places = ranges(np.zeros(len(strings), np.int64), np.diff(offsets))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(scrambled(places << 8 | data), out=sums[1:])
+    np.cumsum(scrambled((places << 8) | data), out=sums[1:])
     return scrambled(np.diff(sums[offsets]))
 
 

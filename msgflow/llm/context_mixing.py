@@ -43,10 +43,10 @@ _AS_READ = np.where(arrays.WHITE_SPACE, _SPACE, np.frombuffer(bytes(range(256)).
 
 # By place and byte: the bit, and the bits before it in the byte and in the nibble, after a 1.
 _PLACES = np.arange(8)[:, None]
-_BITS = np.arange(256) >> 7 - _PLACES & 1
+_BITS = (np.arange(256) >> (7 - _PLACES)) & 1
 _SIGNS = (2 * _BITS - 1).astype(np.float32)
-_PARTIAL_BYTES = np.arange(256, 512) >> 8 - _PLACES
-_PARTIAL_NIBBLES = _PARTIAL_BYTES & (1 << _PLACES % 4) - 1 | 1 << _PLACES % 4
+_PARTIAL_BYTES = np.arange(256, 512) >> (8 - _PLACES)
+_PARTIAL_NIBBLES = (_PARTIAL_BYTES & ((1 << (_PLACES % 4)) - 1)) | (1 << (_PLACES % 4))
 
 _PSEUDO_COUNT = np.float32(0.2)
 _MAX_COUNT = np.iinfo(np.uint16).max
@@ -88,7 +88,7 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.bitwise_and(last_eight, np.uint64(2**40 - 1), out=own)
         # Before its start, a text has a single space in place of the end of its neighbour.
         for place in range(4):
-            early, reach = starts[:-1][np.diff(starts) > place] + place, 1 << 8 * (place + 1)
+            early, reach = starts[:-1][np.diff(starts) > place] + place, 1 << (8 * (place + 1))
             own[early] = own[early] % reach + _SPACE * reach
 
         pairs = _PAIR_HASHES.take(own.view(np.int64) & 0xFFFF)
@@ -101,8 +101,8 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _slots(events: np.ndarray, table_bits: int) -> np.ndarray:
     """The counter for each context, bit place and event. Those of a nibble lie close together."""
     byte = events.astype(np.uint8)
-    nibbles = np.stack([np.zeros_like(byte), byte >> 4 | 16])
-    keys = (events & _CONTEXTS[:, None, None] | nibbles) * _CONTEXT_FACTORS[:, None, None]
+    nibbles = np.stack([np.zeros_like(byte), (byte >> 4) | 16])
+    keys = ((events & _CONTEXTS[:, None, None]) | nibbles) * _CONTEXT_FACTORS[:, None, None]
     lines = (arrays.scrambled(keys) >> np.uint64(64 - table_bits)).view(np.int64)
     return lines.repeat(4, axis=1) ^ _PARTIAL_NIBBLES.take(byte, axis=1)
 

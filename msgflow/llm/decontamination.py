@@ -102,17 +102,18 @@ def substring_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     """The fewest edits that turn ``pattern`` into some stretch of ``text`` (Myers, 1999)."""
     matches = {}
     for place, word in enumerate(pattern):
-        matches[word] = matches.get(word, 0) | 1 << place
-    last, every = 1 << len(pattern) - 1, (1 << len(pattern)) - 1
+        matches[word] = matches.get(word, 0) | (1 << place)
+    last, every = 1 << (len(pattern) - 1), (1 << len(pattern)) - 1
     rises, falls = every, 0
     best = distance = len(pattern)
     for word in text:
         equal = matches.get(word, 0)
-        unchanged = ((equal & rises) + rises ^ rises) | equal | falls
+        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
         gains, losses = falls | ~(unchanged | rises), rises & unchanged
         distance += bool(gains & last) - bool(losses & last)
         best = min(best, distance)
-        rises, falls = (losses << 1 | ~(unchanged | gains << 1)) & every, gains << 1 & unchanged
+        rises = ((losses << 1) | ~(unchanged | (gains << 1))) & every
+        falls = (gains << 1) & unchanged
     return best
 
 
@@ -129,7 +130,7 @@ class _SizeClass(NamedTuple):
 def _class_width(words: int) -> int:
     """The length rounded down to its three leading bits, that is by less than a fifth."""
     spare = max(words.bit_length() - 3, 0)
-    return words >> spare << spare
+    return (words >> spare) << spare
 
 
 def _normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -146,7 +147,7 @@ def _normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return (words[:-1] * np.uint32(0x85EBCA6B) + words[1:]) >> 32 - _PAIR_BITS
+    return (words[:-1] * np.uint32(0x85EBCA6B) + words[1:]) >> (32 - _PAIR_BITS)
 
 
 class BenchmarkIndex:

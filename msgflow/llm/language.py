@@ -78,10 +78,10 @@ class TextModel(NamedTuple):
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and bucket of each three bytes around a letter, with other ASCII as spaces."""
     data, offsets = arrays.unpack(pc.utf8_lower(texts.view(pa.string())))
-    letters = (data >= 128) | (data >= ord("a")) & (data <= ord("z"))
+    letters = (data >= 128) | ((data >= ord("a")) & (data <= ord("z")))
     spaced = np.insert(np.where(letters, data, ord(" ")), offsets, ord(" ")).astype(np.uint32)
-    trigrams = (spaced[:-2] << 16 | spaced[1:-1] << 8 | spaced[2:])[spaced[1:-1] != ord(" ")]
-    buckets = trigrams * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
+    trigrams = ((spaced[:-2] << 16) | (spaced[1:-1] << 8) | spaced[2:])[spaced[1:-1] != ord(" ")]
+    buckets = (trigrams * np.uint32(0x9E3779B1)) >> (32 - _BUCKET_BITS)
     return arrays.owners(offsets)[letters], buckets.astype(np.int64)
 
 
@@ -97,7 +97,7 @@ def fit_text_model(docs: DataFrame) -> TextModel:
         for batch in by_bytes(batches):
             numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
             rows, buckets = _trigrams(batch["text"])
-            yield numbers[rows] << _BUCKET_BITS | buckets, 1
+            yield (numbers[rows] << _BUCKET_BITS) | buckets, 1
 
     counts = count_cells(labelled, len(languages) << _BUCKET_BITS, increments).astype(np.float64)
     counts = counts.reshape(len(languages), 1 << _BUCKET_BITS)

@@ -63,11 +63,11 @@ def text_features(texts: pa.Array) -> Features:
     data, offsets = arrays.unpack(coded.dictionary)
     starts, ends = offsets[:-1], offsets[1:]
     first, middle, last = (_CLASSES[data[at]] for at in (starts, (starts + ends) // 2, ends - 1))
-    shape_buckets = arrays.scrambled(first << 16 | middle << 8 | last) % (_SHAPE_BUCKETS // 2) * 2
-    shapes = shape_buckets.astype(np.int64)[codes]
+    shape_hashes = arrays.scrambled((first << 16) | (middle << 8) | last)
+    shapes = (shape_hashes % (_SHAPE_BUCKETS // 2) * 2).astype(np.int64)[codes]
     shapes[1:] += (codes[1:] == codes[:-1]) & (rows[1:] == rows[:-1])
 
-    cells = rows << _BUCKET_BITS | np.stack([stem_buckets.astype(np.int64)[codes], shapes])
+    cells = (rows << _BUCKET_BITS) | np.stack([stem_buckets.astype(np.int64)[codes], shapes])
     cells, counts = np.unique(cells, return_counts=True)
     rows = cells >> _BUCKET_BITS
     return Features(rows, cells & (_BUCKETS - 1), np.sqrt(counts / np.diff(words.offsets)[rows]))

@@ -45,7 +45,7 @@ class _Groups:
         self.of, self.end, self.ending_at, self.list_start, self.list_size = np.empty(
             (5, size + 1), np.int32
         )
-        ordered = np.sort(symbols << 32 | np.arange(size))
+        ordered = np.sort((symbols << 32) | np.arange(size))
         bounds = run_bounds(ordered >> 32)
         self._create(ordered & 0xFFFFFFFF, bounds, bounds[:-1])
 
@@ -66,7 +66,7 @@ class _Groups:
 
     def promote(self, suffixes: np.ndarray, heights: np.ndarray) -> None:
         """Move suffixes to the top of their groups' intervals, into one new group per height."""
-        keys = self.of.take(suffixes).astype(np.int64) << 32 | heights
+        keys = (self.of.take(suffixes).astype(np.int64) << 32) | heights
         order = keys.argsort(kind="stable")
         keys = keys.take(order)
         bounds = run_bounds(keys)
@@ -119,12 +119,12 @@ def suffix_arrays(data: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     """
     guards = lanes + np.arange(len(lanes))
     lane_of = np.arange(len(lanes)).repeat(np.diff(guards, append=guards[-1] + 1))
-    steps = _lyndon_groups(lane_of << 9 | np.insert(data.astype(np.int16) + 1, lanes, 0), guards)
+    steps = _lyndon_groups((lane_of << 9) | np.insert(data.astype(np.int16) + 1, lanes, 0), guards)
     ranks = np.zeros(len(lane_of), np.int32)
     suffixes = np.empty(len(lane_of), np.int32)
     while steps:
         members, slots, order, rest = steps.pop()
-        ordered = members.take((order.astype(np.int64) << 32 | ranks.take(rest)).argsort())
+        ordered = members.take(((order.astype(np.int64) << 32) | ranks.take(rest)).argsort())
         ranks.put(ordered, slots)
         suffixes.put(slots, ordered)
     return np.delete(suffixes - lane_of - 1, guards)

@@ -61,7 +61,7 @@ class Record(NamedTuple):
 
 def _masked_checksum(data: bytes) -> bytes:
     crc = zlib.crc32(data)
-    return _CHECKSUM.pack(((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF)
+    return _CHECKSUM.pack((((crc >> 15) | (crc << 17)) + _MASK_DELTA) & 0xFFFFFFFF)
 
 
 def frame(record: Record) -> bytes:

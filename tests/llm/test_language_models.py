@@ -55,7 +55,7 @@ def test_a_document_unlike_the_corpus_gets_cheaper_as_it_is_read(model, monkeypa
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     events, _ = context_mixing.text_events(pa.array([prose(30, "start").encode()]))
-    endings = events[-5] >> np.uint64(8) << np.uint64(8) | np.arange(256, dtype=np.uint64)
+    endings = ((events[-5] >> np.uint64(8)) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
     texts = [events[:-5], *(np.append(events[:-5], ending) for ending in endings)]
     weights = np.float32([[1], [0]]).repeat(257, axis=1)
     nats = model._read(np.concatenate(texts), np.array([*map(len, texts)]), weights)

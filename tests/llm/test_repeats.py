@@ -24,7 +24,7 @@ def removal_marks(rows, units_of, window):
 
     def order(row):
         doc_id, text = row
-        signed_order = xxh64_intdigest((text or "").encode(), 42) ^ 1 << 63
+        signed_order = xxh64_intdigest((text or "").encode(), 42) ^ (1 << 63)
         return 2**63 if doc_id is None else doc_id, signed_order
 
     seen, marks = set(), {}

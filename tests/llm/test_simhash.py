@@ -18,7 +18,8 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - 3, 1) if words else 0)
     hashes = [xxh64_intdigest(" ".join(words[at : at + 4]).encode(), 42) for at in starts]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    votes = [sum((value >> bit) & 1 for value in hashes) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
 
 
 def close_pairs(values, distance=4):
