@@ -17,7 +17,7 @@ BURST_GAP = 10 * MINUTE
 
 # Days are counted from so far back that the number of any timestamp is positive.
 _DAY_BITS = 28
-_EPOCH_DAY = 1 << _DAY_BITS - 1
+_EPOCH_DAY = 1 << (_DAY_BITS - 1)
 
 
 def _keyed_rows(source: Topic, run: StreamRun) -> DataFrame:
