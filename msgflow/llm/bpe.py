@@ -26,8 +26,9 @@ from msgflow.llm.tokenizing import PieceEncoder, broadcast_tokenizer, pre_tokeni
 
 # A symbol that ends a word is spelled as its character, moved to a private-use plane.
 _WORD_END = 0xF0000
-_COMPATIBILITY_ENTRIES = 1 << 18
+_COMPATIBILITY_ENTRIES = 1 << 17
 _NONE = -1
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 _UNSUPPORTED_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
@@ -130,7 +131,8 @@ def text_encoder(definition: str) -> PieceEncoder:
     added = {token["content"]: token["id"] for token in config["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
     around_added = re.compile(f"({longest_first})").split
-    steps = Tokenizer.from_str(definition)
+    # The library only normalizes and splits here, so it is not even given the vocabulary.
+    steps = Tokenizer.from_str(json.dumps(config | {"model": _NO_MODEL, "added_tokens": []}))
     normalize = steps.normalizer.normalize_str if config["normalizer"] else str
     split = steps.pre_tokenizer.pre_tokenize_str
 

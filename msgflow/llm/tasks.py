@@ -31,6 +31,8 @@ def map_texts(
         for texts in batches:
             for first, end in portions(unpack(texts)[1], batch_bytes):
                 yield compute(texts[first:end])
+        # The worker lives on, and its next task may need the memory outside of Arrow.
+        pa.default_memory_pool().release_unused()
 
     return arrow_function(over_batches, returns)(text_bytes(text))
 

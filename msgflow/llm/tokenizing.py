@@ -17,8 +17,8 @@ from msgflow.llm.arrays import WHITE_SPACE, byte_set, lists, pack, string_hashes
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_CACHED_PIECES = 1 << 21
-_CACHED_BYTES = 48 << 20
+_CACHED_PIECES = 1 << 20
+_CACHED_BYTES = 24 << 20
 _CACHED_PIECE_BYTES = 48
 
 # The bytes with which the UTF-8 of a white-space or separator character can begin.
