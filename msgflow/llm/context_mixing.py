@@ -17,6 +17,7 @@ with its contexts is an *event*. Events recur a lot, so steps 1 to 3 run once pe
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +59,8 @@ _EVENTS_PER_SHARD = 200_000
 
 # Events are made from few bytes at a time, which fit the processor's cache, and pooled from many.
 _EVENT_BYTES = 1 << 17
-_POOLED_BYTES = 1 << 23
+_POOLED_BYTES = 1 << 22
+_POOLS_COUNTED_TOGETHER = 5
 
 _TEXTS_AT_ONCE = 16
 _LEARNING_BYTES = 256
@@ -241,13 +243,17 @@ def _refiner_inputs(mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray,
 
 
 def _event_counts(docs: DataFrame) -> DataFrame:
+    def distinct(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(text_events(batch["text"])[0].view(np.int64), return_counts=True)
+
     def count(batches: Batches) -> Batches:
-        for batch in by_bytes(batches, 2 * _POOLED_BYTES):
-            events = text_events(batch["text"])[0].view(np.int64)
-            events.sort()
-            bounds = arrays.run_bounds(events)
-            events = events[bounds[:-1]]
-            yield pa.record_batch({"event": events, "count": np.diff(bounds)})
+        pools = map(distinct, by_bytes(batches, _POOLED_BYTES))
+        for some in batched(pools, _POOLS_COUNTED_TOGETHER):
+            events, counts = map(np.concatenate, zip(*some))
+            order = events.argsort(kind="stable")
+            firsts = arrays.run_bounds(events[order])[:-1]
+            totals = np.add.reduceat(counts[order], firsts)
+            yield pa.record_batch({"event": events[order[firsts]], "count": totals})
 
     texts = docs.select(text_bytes().alias("text"))
     partial = map_partitions(texts, count, "event long, count long")

@@ -10,6 +10,7 @@ from msgflow.llm import bpe, quality
 from msgflow.llm.context_mixing import fit_context_model, score_texts
 from msgflow.llm.decontamination import find_leaks
 from msgflow.llm.difference_cover import remove_repeated_words
+from msgflow.llm.documents import IDENTITY, identity
 from msgflow.llm.embeddings import near_duplicate_vectors
 from msgflow.llm.language import fit_text_model, identify_languages
 from msgflow.llm.simhash import near_duplicate_classes
@@ -17,6 +18,7 @@ from msgflow.llm.suffix_dedup import remove_repeated_bytes
 from msgflow.llm.token_records import read_token_records, write_token_records
 from msgflow.llm.tokenizing import tokenizer_path
 from msgflow.llm.unigram import unigram_scores
+from msgflow.operators.joins import never_broadcast
 from msgflow.plans.inputs import table_path
 from msgflow.sources.paths import work_folder
 
@@ -39,9 +41,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     show how they do on new text. A document without id is not held out.
     """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
-    docs = corpus_table(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    docs = corpus_table(spark, data_dir).withColumn("held_out", held_out)
+    docs = docs.select("doc_id", "text", "held_out", *identity())
     training = docs.where(~F.col("held_out"))
-    scores = unigram_scores(score_texts(docs, fit_context_model(training)), training)
+    mixed = score_texts(docs, fit_context_model(training))
+    mixed = mixed.select(*IDENTITY, "score", "bits_per_byte").dropDuplicates(IDENTITY)
+    scores = unigram_scores(docs, training).join(never_broadcast(mixed), IDENTITY)
     counts = ("n_tokens", "n_known", "train_tokens")
     return scores.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
