@@ -47,7 +47,9 @@ _PLACES = np.arange(8)[:, None]
 _BITS = (np.arange(256) >> (7 - _PLACES)) & 1
 _SIGNS = (2 * _BITS - 1).astype(np.float32)
 _PARTIAL_BYTES = np.arange(256, 512) >> (8 - _PLACES)
-_PARTIAL_NIBBLES = (_PARTIAL_BYTES & ((1 << (_PLACES % 4)) - 1)) | (1 << (_PLACES % 4))
+_PARTIAL_NIBBLES = _PARTIAL_BYTES % 2 ** (_PLACES % 4) + 2 ** (_PLACES % 4)
+# What a partial byte adds to a context's hash. Within a nibble, only the last four bits differ.
+_NODES = (arrays.scrambled(_PARTIAL_BYTES >> (_PLACES % 4)).view(np.int64) << 4) | _PARTIAL_NIBBLES
 
 _PSEUDO_COUNT = np.float32(0.2)
 _MAX_COUNT = np.iinfo(np.uint16).max
@@ -65,6 +67,7 @@ _POOLS_COUNTED_TOGETHER = 5
 _TEXTS_AT_ONCE = 16
 _LEARNING_BYTES = 256
 _LEARNING_RATE = np.float32(0.0003)
+_MAX_SURPRISE = np.float32(60)
 
 
 def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,11 +105,10 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _slots(events: np.ndarray, table_bits: int) -> np.ndarray:
     """The counter for each context, bit place and event. Those of a nibble lie close together."""
-    byte = events.astype(np.uint8)
-    nibbles = np.stack([np.zeros_like(byte), (byte >> 4) | 16])
-    keys = ((events & _CONTEXTS[:, None, None]) | nibbles) * _CONTEXT_FACTORS[:, None, None]
-    lines = (arrays.scrambled(keys) >> np.uint64(64 - table_bits)).view(np.int64)
-    return lines.repeat(4, axis=1) ^ _PARTIAL_NIBBLES.take(byte, axis=1)
+    byte = events.view(np.int64) & 0xFF
+    contexts = arrays.scrambled((events & _CONTEXTS[:, None]) * _CONTEXT_FACTORS[:, None])
+    lines = (contexts >> np.uint64(64 - table_bits)).view(np.int64)
+    return lines[:, None] ^ (_NODES & ((1 << table_bits) - 1)).take(byte, axis=1)
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -171,7 +173,8 @@ class ContextModel(NamedTuple):
 
     def _counts(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = self.counters.take(_slots(events, len(self.counters).bit_length() - 1))
-        return (pairs & _MAX_COUNT).astype(np.float32), (pairs >> 16).astype(np.float32)
+        zeros, ones = pairs.astype(np.uint16), (pairs >> 16).view(np.int32)
+        return zeros.astype(np.float32), ones.astype(np.float32)
 
     def learn(self, events: np.ndarray, counts: np.ndarray) -> None:
         """One online step. Each bit is left out of its own counters, as it would be in new text."""
@@ -219,10 +222,12 @@ class ContextModel(NamedTuple):
         nats = -8 * math.log(2) * padding
         for chunk in range(chunks.max()):
             unfinished = (chunks > chunk).nonzero()[0]
-            for reading in np.array_split(unfinished, len(unfinished) // _TEXTS_AT_ONCE + 1):
+            for first in range(0, len(unfinished), _TEXTS_AT_ONCE):
+                reading = unfinished[first : first + _TEXTS_AT_ONCE]
                 inputs = opinions.take(codes[firsts[reading] + chunk], axis=1)
                 inputs = inputs.reshape(2, len(reading), -1)
-                against = np.exp(np.einsum("it,itb->tb", -weights[:, reading], inputs).clip(max=60))
+                against = np.einsum("it,itb->tb", -weights[:, reading], inputs)
+                np.exp(np.minimum(against, _MAX_SURPRISE, out=against), out=against)
                 inverse_chance = against + 1
                 nats[reading] += np.log(inverse_chance).sum(axis=1)
                 weights[:, reading] += _LEARNING_RATE * np.vecdot(inputs, against / inverse_chance)
@@ -231,8 +236,8 @@ class ContextModel(NamedTuple):
 
 def _mixer_inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each context's log-odds, and the gate: the place, and how often the longest were seen."""
-    levels = np.minimum(np.log2(zeros[-2:] + ones[-2:] + 1) / 2, _LEVELS - 1).astype(np.int64)
-    gates = (_PLACES * _LEVELS + levels[0]) * _LEVELS + levels[1]
+    levels = np.minimum(np.log2(zeros[-2:] + ones[-2:] + 1).astype(np.int32) >> 1, _LEVELS - 1)
+    gates = _PLACES * _LEVELS**2 + (levels[0] * _LEVELS + levels[1])
     return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), gates
 
 
