@@ -3,12 +3,12 @@
 A text is read as its lower-cased words, each followed by a space, and a line feed for its end.
 Every bit of that is predicted in four steps:
 
-1. Four hashed contexts (the last one, two and four bytes, and the word so far) each look up how
-   often they were followed by a 0 and by a 1 in the training texts.
+1. Five hashed contexts (the last one to four bytes, and the word so far) each look up how often
+   they were followed by a 0 and by a 1 in the training texts.
 2. A logistic mixer combines their log-odds. A gate picks its weights by the bit's place and by how
    well known the longest contexts are.
 3. An adaptive map refines the result, separately for each partial byte and range of odds.
-4. A last mixer goes on learning while it reads the document, and so leans on the shortest context
+4. A last mixer goes on learning while it reads the document, and so leans on the short contexts
    where the text is unlike the corpus. It starts afresh for each document.
 
 All three are trained online: they predict some bits and only then learn from them. A byte together
@@ -17,11 +17,13 @@ with its contexts is an *event*. Events recur a lot, so steps 1 to 3 run once pe
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ TABLE_BITS = 23
 
 # From the top, an event holds a 24-bit hash of the word so far, four bytes of history and its byte.
 # A context is some of these bits.
-_CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00], np.uint64)
+_CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00], np.uint64)
 _CONTEXT_FACTORS = arrays.scrambled(np.arange(len(_CONTEXTS))) | np.uint64(1)
 _PAIR_HASHES = arrays.scrambled(np.arange(1 << 16)).astype(np.uint32)
 
@@ -64,9 +66,17 @@ _EVENT_BYTES = 1 << 17
 _POOLED_BYTES = 1 << 22
 _POOLS_COUNTED_TOGETHER = 5
 
-_TEXTS_AT_ONCE = 16
-_LEARNING_BYTES = 256
-_LEARNING_RATE = np.float32(0.0003)
+# No event holds a tab, since that is read as a space.
+_NO_EVENT = ord("\t")
+_REMEMBERED_EVENTS = 1 << 20
+_HASH_BITS = 22
+
+# The document's own mixer sees the refined odds and those of these contexts.
+_SHORT_CONTEXTS = [0, 2]
+_OPINIONS = 1 + len(_SHORT_CONTEXTS)
+_TEXTS_AT_ONCE = 64
+_LEARNING_BYTES = 64
+_LEARNING_RATE = np.float32(0.0005)
 _MAX_SURPRISE = np.float32(60)
 
 
@@ -184,39 +194,67 @@ class ContextModel(NamedTuple):
         mixed = self.mixer.learn(*inputs, bits, counts)
         self.refiner.learn(*_refiner_inputs(mixed, events), bits, counts)
 
-    def _opinions(self, events: np.ndarray) -> np.ndarray:
-        """The log-odds of each event's true bits: refined, and by the shortest context alone.
+    def opinions(self, events: np.ndarray) -> np.ndarray:
+        """The log-odds of each event's true bits: refined, and by each short context alone."""
+        odds, gates = _mixer_inputs(*self._counts(events))
+        refined = self.refiner.mix(*_refiner_inputs(self.mixer.mix(odds, gates), events))
+        signs = _SIGNS.take(events.astype(np.uint8), axis=1)
+        return (np.stack([refined, *odds[_SHORT_CONTEXTS]]) * signs).T
 
-        One more row of zeros follows, with which texts are padded.
-        """
-        opinions = np.zeros((2, len(events) + 1, 8), np.float32)
-        for first in range(0, len(events), _EVENTS_AT_ONCE):
-            some = events[first : first + _EVENTS_AT_ONCE]
-            odds, gates = _mixer_inputs(*self._counts(some))
-            refined = self.refiner.mix(*_refiner_inputs(self.mixer.mix(odds, gates), some))
-            signs = _SIGNS.take(some.astype(np.uint8), axis=1)
-            opinions[:, first : first + len(some)] = (np.stack([refined, odds[0]]) * signs).mT
-        return opinions
+
+class Reader:
+    """Reads texts under a model, and remembers its opinions of a bounded number of events."""
+
+    def __init__(self, model: ContextModel):
+        self._model = model
+        # Events lie in the order in which they came, so those of one word are fetched together.
+        self._events = np.full(_REMEMBERED_EVENTS, _NO_EVENT, np.uint64)
+        self._rows_by_hash = np.zeros(1 << _HASH_BITS, np.int32)
+        self._remembered = 0
+        # After the remembered events come the others of one pool, and last the zeros of padding.
+        self._opinions = np.zeros((_REMEMBERED_EVENTS + _POOLED_BYTES + 1, 8, _OPINIONS), "f4")
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bits that the model needs for it and the bytes that it read."""
         events, offsets = text_events(texts)
-        nats, weights = np.zeros(len(texts)), np.float32([[1], [0]]).repeat(len(texts), axis=1)
+        nats, weights = np.zeros(len(texts)), np.zeros((len(texts), 1, _OPINIONS), np.float32)
+        weights[..., 0] = 1
         # A text that is longer than the pool is read in several goes, and keeps its weights.
         for first, end in arrays.portions(offsets, _POOLED_BYTES):
             for start in range(offsets[first], offsets[end], _POOLED_BYTES):
                 bounds = offsets[first : end + 1].clip(start, start + _POOLED_BYTES)
                 some = events[bounds[0] : bounds[-1]]
-                nats[first:end] += self._read(some, np.diff(bounds), weights[:, first:end])
+                nats[first:end] += self._read(some, np.diff(bounds), weights[first:end])
         return nats / math.log(2), np.diff(offsets)
 
+    def _rows(self, events: np.ndarray) -> np.ndarray:
+        """Where the opinions of these events are, once those of the new ones have been added."""
+        rows, missing = np.empty(len(events), np.int32), np.empty(len(events), bool)
+        for first in range(0, len(events), _EVENT_BYTES):
+            some = slice(first, first + _EVENT_BYTES)
+            rows[some] = self._rows_by_hash.take(_hashes(events[some]))
+            missing[some] = self._events.take(rows[some]) != events[some]
+        missing = missing.nonzero()[0]
+        coded = pa.array(events[missing]).dictionary_encode()
+        new, free = coded.dictionary.to_numpy(), self._remembered
+        rows[missing] = free + coded.indices.to_numpy()
+        for first in range(0, len(new), _EVENTS_AT_ONCE):
+            opinions = self._model.opinions(new[first : first + _EVENTS_AT_ONCE])
+            self._opinions[free + first : free + first + len(opinions)] = opinions
+
+        kept = new[: _REMEMBERED_EVENTS - free]
+        self._remembered += len(kept)
+        self._events[free : self._remembered] = kept
+        # Of the events with one hash the earliest, which is likely the most frequent, stays.
+        unclaimed = (self._rows_by_hash[_hashes(kept)] == 0).nonzero()[0][::-1]
+        self._rows_by_hash[_hashes(kept[unclaimed])] = free + unclaimed
+        return rows
+
     def _read(self, events: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The nats for each text's events. All texts advance together, each with its own mixer."""
-        coded = pa.array(events).dictionary_encode()
-        opinions = self._opinions(coded.dictionary.to_numpy())
         chunks, padding = -(-lengths // _LEARNING_BYTES), -lengths % _LEARNING_BYTES
-        codes = np.insert(coded.indices.to_numpy(), lengths.cumsum().repeat(padding), -1)
-        codes, firsts = codes.reshape(-1, _LEARNING_BYTES), arrays.offsets_of(chunks)
+        rows = np.insert(self._rows(events), lengths.cumsum().repeat(padding), -1)
+        rows, firsts = rows.reshape(-1, _LEARNING_BYTES), arrays.offsets_of(chunks)
 
         # Padding teaches nothing, and costs exactly one bit per bit.
         nats = -8 * math.log(2) * padding
@@ -224,16 +262,21 @@ class ContextModel(NamedTuple):
             unfinished = (chunks > chunk).nonzero()[0]
             for first in range(0, len(unfinished), _TEXTS_AT_ONCE):
                 reading = unfinished[first : first + _TEXTS_AT_ONCE]
-                inputs = opinions.take(codes[firsts[reading] + chunk], axis=1)
-                inputs = inputs.reshape(2, len(reading), -1)
-                against = np.einsum("it,itb->tb", -weights[:, reading], inputs)
+                inputs = self._opinions.take(rows[firsts[reading] + chunk], axis=0)
+                inputs = inputs.reshape(len(reading), -1, _OPINIONS).mT
+                against = -weights[reading] @ inputs
                 np.exp(np.minimum(against, _MAX_SURPRISE, out=against), out=against)
                 inverse_chance = against + 1
-                nats[reading] += np.log(inverse_chance).sum(axis=1)
-                weights[:, reading] += _LEARNING_RATE * np.vecdot(inputs, against / inverse_chance)
+                against /= inverse_chance
+                nats[reading] += np.log(inverse_chance, out=inverse_chance).sum(axis=(1, 2))
+                weights[reading] += _LEARNING_RATE * (against @ inputs.mT)
         return nats
 
 
+def _hashes(events: np.ndarray) -> np.ndarray:
+    return ((events * _CONTEXT_FACTORS[0]) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+
+
 def _mixer_inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each context's log-odds, and the gate: the place, and how often the longest were seen."""
     levels = np.minimum(np.log2(zeros[-2:] + ones[-2:] + 1).astype(np.int32) >> 1, _LEVELS - 1)
@@ -319,18 +362,28 @@ def fit_context_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextM
     return model
 
 
+class _Scorer:
+    """Travels with a task, and gets its own reader only there."""
+
+    def __init__(self, model: Broadcast):
+        self._model = model
+
+    @cached_property
+    def _reader(self) -> Reader:
+        return Reader(self._model.value)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        bits, sizes = self._reader.code_lengths(texts)
+        return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
+
+
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add or replace ``score``, the log10 probability of the whole text, and ``bits_per_byte``.
 
     A null or blank text consists of its end alone. A score depends on nothing but the model and
     the row's own text, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        bits, sizes = shared.value.code_lengths(texts)
-        return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
-
+    score = _Scorer(docs.sparkSession.sparkContext.broadcast(model))
     # The ends of the texts add a little to a batch, which should still fit one pool.
     scores = map_texts(score, "score double, bits_per_byte double", "text", _POOLED_BYTES * 9 // 10)
     return with_fields(docs, scores)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from msgflow.llm import context_mixing, queries
-from msgflow.llm.context_mixing import ContextModel, fit_context_model, score_texts
+from msgflow.llm.context_mixing import ContextModel, Reader, fit_context_model, score_texts
 from msgflow.llm.unigram import unigram_scores
 from tests.llm.corpora import odd_documents, prose, table, with_clashes
 
@@ -26,7 +26,7 @@ def plain_unigram(texts, training):
 
 
 def bits_per_byte(model, *texts):
-    bits, sizes = model.code_lengths(pa.array([text.encode() for text in texts]))
+    bits, sizes = Reader(model).code_lengths(pa.array([text.encode() for text in texts]))
     return bits / sizes
 
 
@@ -57,8 +57,8 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     events, _ = context_mixing.text_events(pa.array([prose(30, "start").encode()]))
     endings = ((events[-5] >> np.uint64(8)) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
     texts = [events[:-5], *(np.append(events[:-5], ending) for ending in endings)]
-    weights = np.float32([[1], [0]]).repeat(257, axis=1)
-    nats = model._read(np.concatenate(texts), np.array([*map(len, texts)]), weights)
+    weights = np.tile(np.float32([1, 0, 0]), (257, 1, 1))
+    nats = Reader(model)._read(np.concatenate(texts), np.array([*map(len, texts)]), weights)
     assert np.exp(nats[0] - nats[1:]).sum() == pytest.approx(1, abs=1e-3)
 
 
