@@ -64,17 +64,17 @@ _EVENTS_PER_SHARD = 200_000
 # Events are made from few bytes at a time, which fit the processor's cache, and pooled from many.
 _EVENT_BYTES = 1 << 17
 _POOLED_BYTES = 1 << 22
-_POOLS_COUNTED_TOGETHER = 5
+_POOLS_COUNTED_TOGETHER = 8
 
 # No event holds a tab, since that is read as a space.
 _NO_EVENT = ord("\t")
-_REMEMBERED_EVENTS = 1 << 20
-_HASH_BITS = 22
+_REMEMBERED_EVENTS = 3 << 19
+_HASH_BITS = 23
 
 # The document's own mixer sees the refined odds and those of these contexts.
 _SHORT_CONTEXTS = [0, 2]
 _OPINIONS = 1 + len(_SHORT_CONTEXTS)
-_TEXTS_AT_ONCE = 64
+_TEXTS_AT_ONCE = 128
 _LEARNING_BYTES = 64
 _LEARNING_RATE = np.float32(0.0005)
 _MAX_SURPRISE = np.float32(60)
@@ -156,7 +156,9 @@ class GatedMixer:
             self.precision[:, one, other] += by_gate(curvature * (inputs[one] * inputs[other]))
             self.precision[:, other, one] = self.precision[:, one, other]
         gradient = np.stack([by_gate(row) for row in counts * error * inputs], axis=1)
-        self.weights += np.linalg.solve(self.precision, gradient[..., None])[..., 0].T
+        used = gradient.any(axis=1)
+        steps = np.linalg.solve(self.precision[used], gradient[used, :, None])
+        self.weights[:, used] += steps[..., 0].T
         return odds
 
     def evidence(self) -> np.ndarray:
@@ -254,23 +256,31 @@ class Reader:
         """The nats for each text's events. All texts advance together, each with its own mixer."""
         chunks, padding = -(-lengths // _LEARNING_BYTES), -lengths % _LEARNING_BYTES
         rows = np.insert(self._rows(events), lengths.cumsum().repeat(padding), -1)
-        rows, firsts = rows.reshape(-1, _LEARNING_BYTES), arrays.offsets_of(chunks)
+        rows = rows.reshape(-1, _LEARNING_BYTES)
+        # The longest texts come first, so that the unfinished ones are always at the front.
+        order = np.argsort(-chunks)
+        firsts, ordered = arrays.offsets_of(chunks)[order], weights[order]
+        unfinished = len(chunks) - np.bincount(chunks).cumsum()
 
         # Padding teaches nothing, and costs exactly one bit per bit.
-        nats = -8 * math.log(2) * padding
-        for chunk in range(chunks.max()):
-            unfinished = (chunks > chunk).nonzero()[0]
-            for first in range(0, len(unfinished), _TEXTS_AT_ONCE):
-                reading = unfinished[first : first + _TEXTS_AT_ONCE]
-                inputs = self._opinions.take(rows[firsts[reading] + chunk], axis=0)
-                inputs = inputs.reshape(len(reading), -1, _OPINIONS).mT
-                against = -weights[reading] @ inputs
-                np.exp(np.minimum(against, _MAX_SURPRISE, out=against), out=against)
-                inverse_chance = against + 1
-                against /= inverse_chance
-                nats[reading] += np.log(inverse_chance, out=inverse_chance).sum(axis=(1, 2))
-                weights[reading] += _LEARNING_RATE * (against @ inputs.mT)
-        return nats
+        nats = -8 * math.log(2) * padding[order]
+        for chunk, texts in enumerate(unfinished.tolist()):
+            for first in range(0, texts, _TEXTS_AT_ONCE):
+                some = slice(first, min(first + _TEXTS_AT_ONCE, texts))
+                inputs = self._opinions.take(rows.take(firsts[some] + chunk, axis=0), axis=0)
+                nats[some] += _mix_online(inputs.reshape(len(inputs), -1, _OPINIONS), ordered[some])
+        weights[order] = ordered
+        return nats[order.argsort()]
+
+
+def _mix_online(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The nats for each text's next bits under its weights, which then learn from those bits."""
+    against = -weights @ inputs.mT
+    np.exp(np.minimum(against, _MAX_SURPRISE, out=against), out=against)
+    inverse_chance = against + 1
+    against /= inverse_chance
+    weights += _LEARNING_RATE * (against @ inputs)
+    return np.log(inverse_chance, out=inverse_chance).sum(axis=(1, 2))
 
 
 def _hashes(events: np.ndarray) -> np.ndarray:
@@ -305,7 +315,8 @@ def _event_counts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(text_bytes().alias("text"))
     partial = map_partitions(texts, count, "event long, count long")
-    return partial.groupBy("event").agg(F.sum("count").alias("count"))
+    # Each task has combined its events already, so Spark need not try again before the shuffle.
+    return partial.repartition("event").groupBy("event").agg(F.sum("count").alias("count"))
 
 
 def _steps(events: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
