@@ -6,7 +6,7 @@ contradict each other, and a selection can use the expected grade or any tail pr
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,9 +26,12 @@ MAX_TRAINING_BYTES = 48 << 20
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 
-# The first buckets count word shapes; the others count hashed words.
+# The first buckets count word shapes; the others count hashed words and stems.
 _SHAPE_BUCKETS = 1 << 16
 
+# A word's first letters stand for its stem, in any language that inflects at the end.
+_STEM_LETTERS = (4, 5)
+
 # The buckets most clearly associated with the grade get a weight, and more ratings afford more.
 _MIN_WEIGHTS = 1000
 _RATINGS_PER_WEIGHT = 16
@@ -48,29 +51,47 @@ class Features(NamedTuple):
     values: np.ndarray
 
 
-def text_features(texts: pa.Array) -> Features:
-    """The square roots of the shares of a text's words and word shapes, which suit any length.
+def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
+    """The square roots of the shares of a text's words, stems and shapes, which suit any length.
 
-    A word counts in lower case and without punctuation at its ends. Its shape is the classes of
-    its first, middle and last byte, and whether it repeats the word before it.
+    A word counts in lower case and without punctuation at its ends. Through its stems, ratings of
+    one form carry over to the others. Its shape is the classes of its first, middle and last byte,
+    and whether it repeats the word before it. ``wanted`` masks the buckets to count.
     """
     words = arrays.split_words(texts)
+    cells = []
+    for rows, buckets in _occurrences(words):
+        counted = slice(None) if wanted is None else wanted[buckets]
+        cells.append((rows[counted] << _BUCKET_BITS) | buckets[counted])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    rows = cells >> _BUCKET_BITS
+    return Features(rows, cells & (_BUCKETS - 1), np.sqrt(counts / np.diff(words.offsets)[rows]))
+
+
+def _occurrences(words: arrays.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the row and the bucket of every word that has it."""
     coded = words.values.dictionary_encode()
     codes, rows = coded.indices.to_numpy(), arrays.owners(words.offsets)
 
-    stems = pc.ascii_trim(pc.utf8_lower(coded.dictionary.view(pa.string())), string.punctuation)
-    stem_buckets = arrays.string_hashes(stems) % (_BUCKETS - _SHAPE_BUCKETS) + _SHAPE_BUCKETS
+    bare = pc.ascii_trim(pc.utf8_lower(coded.dictionary.view(pa.string())), string.punctuation)
+    yield rows, _spelling_buckets(bare, kind=0)[codes]
+    lengths = pc.utf8_length(bare).to_numpy()[codes]
+    for letters in _STEM_LETTERS:
+        stems = _spelling_buckets(pc.utf8_slice_codeunits(bare, 0, letters), kind=letters)
+        yield rows[lengths >= letters], stems[codes[lengths >= letters]]
+
     data, offsets = arrays.unpack(coded.dictionary)
     starts, ends = offsets[:-1], offsets[1:]
     first, middle, last = (_CLASSES[data[at]] for at in (starts, (starts + ends) // 2, ends - 1))
     shape_hashes = arrays.scrambled((first << 16) | (middle << 8) | last)
     shapes = (shape_hashes % (_SHAPE_BUCKETS // 2) * 2).astype(np.int64)[codes]
     shapes[1:] += (codes[1:] == codes[:-1]) & (rows[1:] == rows[:-1])
+    yield rows, shapes
 
-    cells = (rows << _BUCKET_BITS) | np.stack([stem_buckets.astype(np.int64)[codes], shapes])
-    cells, counts = np.unique(cells, return_counts=True)
-    rows = cells >> _BUCKET_BITS
-    return Features(rows, cells & (_BUCKETS - 1), np.sqrt(counts / np.diff(words.offsets)[rows]))
+
+def _spelling_buckets(spellings: pa.Array, kind: int) -> np.ndarray:
+    hashes = arrays.string_hashes(spellings) + np.uint64(kind)
+    return (hashes % (_BUCKETS - _SHAPE_BUCKETS) + _SHAPE_BUCKETS).astype(np.int64)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -85,7 +106,7 @@ class OrdinalModel(NamedTuple):
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probabilities of a grade of at least 1, at least 2, and so on."""
-        rows, buckets, values = text_features(texts)
+        rows, buckets, values = text_features(texts, self.weights != 0)
         scores = np.bincount(rows, self.weights[buckets] * values, len(texts))
         return _sigmoid(scores[:, None] - self.thresholds)
 

@@ -40,6 +40,32 @@ def test_held_out_texts_get_their_grades(model):
     assert np.mean((tails[:, 1] >= 0.5) == np.equal(grades, 2)) > 0.99
 
 
+def test_a_rude_stem_is_caught_in_forms_that_no_rating_has(spark):
+    def text(number):
+        # Made up for the test: every fourth text has a rude stem, each with an ending of its own.
+        plain = words(120, number)
+        if number % 4 == 0:
+            plain[::40] = ["grumph" + "".join(words(4, -number))] * 3
+        return " ".join(plain)
+
+    rows = [(number, text(number), 2 if number % 4 else 1) for number in range(1, 300)]
+    rated = table(spark, rows, "doc_id long, text string, grade int")
+    unseen = np.arange(1000, 1200)
+
+    tails = quality.fit_ordinal_model(rated, rated).tails(
+        pa.array([text(number).encode() for number in unseen.tolist()])
+    )
+
+    assert np.array_equal(tails[:, 1] < 0.5, unseen % 4 == 0)
+
+
+def test_leaving_out_the_buckets_without_weight_changes_no_score(model):
+    texts = pa.array([(text or "").encode() for _, text in odd_documents()])
+    rows, buckets, values = quality.text_features(texts)
+    scores = np.bincount(rows, model.weights[buckets] * values, len(texts))
+    assert model.tails(texts) == pytest.approx(1 / (1 + np.exp(model.thresholds - scores[:, None])))
+
+
 def test_the_model_depends_on_neither_partitions_nor_repeated_rows(rated, model):
     doubled = rated.union(rated).repartition(7)
     assert np.array_equal(quality.fit_ordinal_model(doubled, doubled).weights, model.weights)
