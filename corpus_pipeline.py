@@ -16,8 +16,11 @@ from msgflow.sources.paths import scratch_folder, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents. If ``labels`` rates none of ``docs``, all of them stay."""
-    return drop_low_grades(docs, quality_model(spark, docs, sf_dir))
+    """Drop junk and toxic documents, by a model of the folder's rated ``documents``.
+
+    So ``docs`` may be new texts, under any ids. If the folder has no ratings, all of them stay.
+    """
+    return drop_low_grades(docs, quality_model(spark, corpus_table(spark, sf_dir), sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
