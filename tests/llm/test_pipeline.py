@@ -63,6 +63,23 @@ def test_each_stage_catches_its_own_case_and_spares_the_rest(spark, tmp_path):
     assert all(len(row.token_ids) == row.n_tokens > 100 for row in planted[4].values())
 
 
+def test_new_texts_are_graded_by_the_stored_ratings_whatever_their_ids(spark, tmp_path):
+    rated = [(number, *rated_text(number)) for number in range(300)]
+    folder = write_tables(
+        spark,
+        tmp_path,
+        documents=[(doc_id, text, None, "web", len(text)) for doc_id, text, _ in rated],
+        labels=[(doc_id, int(grade > 0), int(grade < 2)) for doc_id, _, grade in rated],
+    )
+    id_with_grade = {grade: doc_id for doc_id, _, grade in rated}
+    clean, junk = prose(80, "clean"), prose(80, "junk").upper().replace(" ", "!! ")
+    new = [(id_with_grade[0], clean), (id_with_grade[2], junk), (900, clean), (901, junk)]
+
+    kept = corpus_pipeline.keep_good_documents(spark, table(spark, new), folder)
+
+    assert sorted(kept.collect()) == new[::2]
+
+
 @pytest.mark.parametrize(
     "query",
     [
