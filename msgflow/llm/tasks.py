@@ -1,6 +1,10 @@
 """Running batch code inside Spark tasks, on a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
+from inspect import isgeneratorfunction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +35,32 @@ def map_texts(
         for texts in batches:
             for first, end in portions(unpack(texts)[1], batch_bytes):
                 yield compute(texts[first:end])
-        # The worker lives on, and its next task may need the memory outside of Arrow.
-        pa.default_memory_pool().release_unused()
 
     return arrow_function(over_batches, returns)(text_bytes(text))
 
 
+def _releasing(compute: Callable[[Iterator], Iterable]) -> Callable[[Iterator], Iterator]:
+    """The same task, which at its end hands the memory that it has freed back to the system.
+
+    A worker lives on for later stages. Arrow's allocator and the C library's, which NumPy uses,
+    would otherwise each keep as much as their hungriest task needed.
+    """
+
+    @wraps(compute)
+    def task(batches: Iterator) -> Iterator:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return task
+
+
 def arrow_function(compute: Callable, returns: str) -> Callable[..., Column]:
     """An Arrow function that Spark will not copy into filters, and so evaluates once per row."""
     ship_library(SparkSession.active())
-    return F.arrow_udf(compute, returns).asNondeterministic()
+    task = _releasing(compute) if isgeneratorfunction(compute) else compute
+    return F.arrow_udf(task, returns).asNondeterministic()
 
 
 def map_partitions(
@@ -48,7 +68,7 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(_releasing(compute), schema)
 
 
 def map_groups(
