@@ -25,6 +25,7 @@ MAX_TRAINING_BYTES = 48 << 20
 
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
+_FEATURES_AT_ONCE = 1 << 20
 
 # The first buckets count word shapes; the others count hashed words and stems.
 _SHAPE_BUCKETS = 1 << 16
@@ -165,7 +166,7 @@ def fit_ordinal_model(
         .toArrow()
         .sort_by("lot")
     )
-    rows = pc.list_parent_indices(sample["buckets"]).to_numpy()
+    rows = np.arange(len(sample), dtype=np.int32).repeat(pc.list_value_length(sample["buckets"]))
     buckets, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("buckets", "values"))
     return _fit(Features(rows, buckets, values), sample["grade"].to_numpy(), top_grade, penalty)
 
@@ -176,8 +177,11 @@ def _relevance(features: Features, grades: np.ndarray) -> np.ndarray:
     Features are scaled by this, so that a rare but telling word is not drowned by the penalty.
     """
     centred = (grades - grades.mean()) / (grades.std() or 1.0)
-    shift = np.bincount(features.buckets, features.values * centred[features.rows], _BUCKETS)
-    energy = np.bincount(features.buckets, features.values**2, _BUCKETS)
+    shift, energy = np.zeros((2, _BUCKETS))
+    for first in range(0, len(features.rows), _FEATURES_AT_ONCE):
+        rows, buckets, values = (part[first : first + _FEATURES_AT_ONCE] for part in features)
+        shift += np.bincount(buckets, values * centred[rows], _BUCKETS)
+        energy += np.bincount(buckets, values**2, _BUCKETS)
     error = np.sqrt(energy + 1e-12)
     significance = np.abs(shift) / error
     chance = np.sort(significance)[-(_MIN_WEIGHTS + len(grades) // _RATINGS_PER_WEIGHT) :][0]
