@@ -68,7 +68,7 @@ _POOLS_COUNTED_TOGETHER = 8
 
 # No event holds a tab, since that is read as a space.
 _NO_EVENT = ord("\t")
-_REMEMBERED_EVENTS = 3 << 19
+_REMEMBERED_EVENTS = 1 << 20
 _HASH_BITS = 23
 
 # The document's own mixer sees the refined odds and those of these contexts.
@@ -395,6 +395,6 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     the row's own text, and nothing is shuffled.
     """
     score = _Scorer(docs.sparkSession.sparkContext.broadcast(model))
-    # The ends of the texts add a little to a batch, which should still fit one pool.
-    scores = map_texts(score, "score double, bits_per_byte double", "text", _POOLED_BYTES * 9 // 10)
+    # Half a pool at a time leaves room in the worker for the remembered opinions.
+    scores = map_texts(score, "score double, bits_per_byte double", "text", _POOLED_BYTES // 2)
     return with_fields(docs, scores)
