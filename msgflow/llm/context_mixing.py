@@ -3,7 +3,7 @@
 A text is read as its lower-cased words, each followed by a space, and a line feed for its end.
 Every bit of that is predicted in four steps:
 
-1. Five hashed contexts (the last one to four bytes, and the word so far) each look up how often
+1. Five contexts (the last one to four bytes, and a hash of the word so far) each look up how often
    they were followed by a 0 and by a 1 in the training texts.
 2. A logistic mixer combines their log-odds. A gate picks its weights by the bit's place and by how
    well known the longest contexts are.
@@ -23,14 +23,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.llm import arrays
-from msgflow.llm.count_tables import Increments, count_cells
-from msgflow.llm.documents import with_fields
+from msgflow.llm.context_counts import (
+    PARCELS,
+    Blocks,
+    Counters,
+    RareCounts,
+    block_parcels,
+    count_contexts,
+    summed,
+)
+from msgflow.llm.documents import boxed, unboxed_with_fields, with_fields
 from msgflow.llm.tasks import Batches, by_bytes, map_groups, map_partitions, map_texts, text_bytes
+from msgflow.operators.joins import never_broadcast
 from msgflow.sources.paths import scratch_folder, stored
 
 TABLE_BITS = 23
@@ -49,12 +58,8 @@ _PLACES = np.arange(8)[:, None]
 _BITS = (np.arange(256) >> (7 - _PLACES)) & 1
 _SIGNS = (2 * _BITS - 1).astype(np.float32)
 _PARTIAL_BYTES = np.arange(256, 512) >> (8 - _PLACES)
-_PARTIAL_NIBBLES = _PARTIAL_BYTES % 2 ** (_PLACES % 4) + 2 ** (_PLACES % 4)
-# What a partial byte adds to a context's hash. Within a nibble, only the last four bits differ.
-_NODES = (arrays.scrambled(_PARTIAL_BYTES >> (_PLACES % 4)).view(np.int64) << 4) | _PARTIAL_NIBBLES
 
 _PSEUDO_COUNT = np.float32(0.2)
-_MAX_COUNT = np.iinfo(np.uint16).max
 _LEVELS = 6
 _ODDS_RANGES = 12
 
@@ -65,6 +70,7 @@ _EVENTS_PER_SHARD = 200_000
 _EVENT_BYTES = 1 << 17
 _POOLED_BYTES = 1 << 22
 _POOLS_COUNTED_TOGETHER = 8
+_STEPS_COUNTED_TOGETHER = 256
 
 # No event holds a tab, since that is read as a space.
 _NO_EVENT = ord("\t")
@@ -79,6 +85,8 @@ _LEARNING_BYTES = 64
 _LEARNING_RATE = np.float32(0.0005)
 _MAX_SURPRISE = np.float32(60)
 
+_SCORES = "score double, bits_per_byte double"
+
 
 def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that the model reads for these texts, and their offsets."""
@@ -113,12 +121,32 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return events[: offsets[-1]], offsets
 
 
-def _slots(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """The counter for each context, bit place and event. Those of a nibble lie close together."""
-    byte = events.view(np.int64) & 0xFF
-    contexts = arrays.scrambled((events & _CONTEXTS[:, None]) * _CONTEXT_FACTORS[:, None])
-    lines = (contexts >> np.uint64(64 - table_bits)).view(np.int64)
-    return lines[:, None] ^ (_NODES & ((1 << table_bits) - 1)).take(byte, axis=1)
+def _long_keys(events: np.ndarray) -> list[np.ndarray]:
+    """The events' keys under the last four bytes and under the word. The top bits tell which."""
+    word = ((events >> np.uint64(40)) << np.uint64(16)) | (events & np.uint64(0xFFFF))
+    return [(events.view(np.int64) & (2**40 - 1)) | (3 << 40), word.view(np.int64) | (4 << 40)]
+
+
+def _keys(events: np.ndarray) -> np.ndarray:
+    """The key of the counts for each context and event."""
+    short = (events & (_CONTEXTS[:3, None] | np.uint64(0xFF))).view(np.int64)
+    return np.vstack([short | (np.arange(3)[:, None] << 40), *_long_keys(events)])
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[arrays.run_bounds(values)[:-1]]
+
+
+def _lacking(counters: Counters, events: np.ndarray) -> np.ndarray:
+    """The distinct keys of these events whose contexts are not among the frequent ``counters``."""
+    lacking = []
+    for some in np.array_split(events, len(events) // _EVENT_BYTES + 1):
+        # Where the last four bytes are frequent, the last one to three are too.
+        doubtful = some[np.logical_or(*map(counters.may_lack, _long_keys(some)))]
+        keys = _distinct(_keys(doubtful).ravel())
+        lacking.append(keys[counters.lacks(keys)])
+    return _distinct(np.concatenate(lacking))
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -172,33 +200,41 @@ class GatedMixer:
 
 
 class ContextModel(NamedTuple):
-    """Two 16-bit counts for each slot, the mixer of the contexts, and the map that refines it."""
+    """The frequent contexts' counts, their mixer, the map that refines it, and all other counts."""
 
-    counters: np.ndarray
+    counters: Counters
     mixer: GatedMixer
     refiner: GatedMixer
+    rare: RareCounts | None = None
 
     @classmethod
-    def untrained(cls, counters: np.ndarray) -> "ContextModel":
+    def untrained(cls, counters: Counters) -> "ContextModel":
         mixer = GatedMixer(8 * _LEVELS**2, [1 / len(_CONTEXTS)] * len(_CONTEXTS), 20.0)
         return cls(counters, mixer, GatedMixer(256 * _ODDS_RANGES, [1.0, 0.0], 200.0))
 
-    def _counts(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = self.counters.take(_slots(events, len(self.counters).bit_length() - 1))
+    def _counts(self, events: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
+        keys = _keys(events).ravel()
+        pairs = self.counters.look_up(keys)
+        if joined is not None:
+            lacking = (pairs[:, 0] == 0).nonzero()[0]
+            pairs[lacking] = joined.look_up(keys[lacking])
+        elif self.rare:
+            raise ValueError("a part of this model is a Spark table; read texts with score_texts")
+        pairs = np.ascontiguousarray(pairs.reshape(len(_CONTEXTS), -1, 8).mT)
         zeros, ones = pairs.astype(np.uint16), (pairs >> 16).view(np.int32)
         return zeros.astype(np.float32), ones.astype(np.float32)
 
-    def learn(self, events: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, events: np.ndarray, counts: np.ndarray, joined: Counters | None = None) -> None:
         """One online step. Each bit is left out of its own counters, as it would be in new text."""
         bits = _BITS.take(events.astype(np.uint8), axis=1).astype(np.float32)
-        zeros, ones = self._counts(events)
+        zeros, ones = self._counts(events, joined)
         inputs = _mixer_inputs(np.maximum(zeros + bits - 1, 0), np.maximum(ones - bits, 0))
         mixed = self.mixer.learn(*inputs, bits, counts)
         self.refiner.learn(*_refiner_inputs(mixed, events), bits, counts)
 
-    def opinions(self, events: np.ndarray) -> np.ndarray:
+    def opinions(self, events: np.ndarray, joined: Counters | None = None) -> np.ndarray:
         """The log-odds of each event's true bits: refined, and by each short context alone."""
-        odds, gates = _mixer_inputs(*self._counts(events))
+        odds, gates = _mixer_inputs(*self._counts(events, joined))
         refined = self.refiner.mix(*_refiner_inputs(self.mixer.mix(odds, gates), events))
         signs = _SIGNS.take(events.astype(np.uint8), axis=1)
         return (np.stack([refined, *odds[_SHORT_CONTEXTS]]) * signs).T
@@ -208,7 +244,7 @@ class Reader:
     """Reads texts under a model, and remembers its opinions of a bounded number of events."""
 
     def __init__(self, model: ContextModel):
-        self._model = model
+        self._model, self._joined = model, None
         # Events lie in the order in which they came, so those of one word are fetched together.
         self._events = np.full(_REMEMBERED_EVENTS, _NO_EVENT, np.uint64)
         self._rows_by_hash = np.zeros(1 << _HASH_BITS, np.int32)
@@ -216,8 +252,14 @@ class Reader:
         # After the remembered events come the others of one pool, and last the zeros of padding.
         self._opinions = np.zeros((_REMEMBERED_EVENTS + _POOLED_BYTES + 1, 8, _OPINIONS), "f4")
 
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the bits that the model needs for it and the bytes that it read."""
+    def code_lengths(
+        self, texts: pa.Array, joined: Counters | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the bits that the model needs for it and the bytes that it read.
+
+        If the model has rare contexts, ``joined`` holds the counts of all those in the texts.
+        """
+        self._joined = joined
         events, offsets = text_events(texts)
         nats, weights = np.zeros(len(texts)), np.zeros((len(texts), 1, _OPINIONS), np.float32)
         weights[..., 0] = 1
@@ -241,7 +283,7 @@ class Reader:
         new, free = coded.dictionary.to_numpy(), self._remembered
         rows[missing] = free + coded.indices.to_numpy()
         for first in range(0, len(new), _EVENTS_AT_ONCE):
-            opinions = self._model.opinions(new[first : first + _EVENTS_AT_ONCE])
+            opinions = self._model.opinions(new[first : first + _EVENTS_AT_ONCE], self._joined)
             self._opinions[free + first : free + first + len(opinions)] = opinions
 
         kept = new[: _REMEMBERED_EVENTS - free]
@@ -325,52 +367,72 @@ def _steps(events: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.n
         yield some["event"].to_numpy().view(np.uint64), some["count"].to_numpy()
 
 
-def _counters(events: DataFrame, table_bits: int) -> np.ndarray:
-    def increments(batches: Batches) -> Increments:
-        for batch in batches:
-            for some, counts in _steps(batch):
-                cells = 2 * _slots(some, table_bits) + _BITS.take(some.astype(np.uint8), axis=1)
-                yield cells.ravel(), np.tile(counts, cells.size // len(counts))
+def _increments(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    steps = (step for batch in batches for step in _steps(batch))
+    for some in batched(steps, _STEPS_COUNTED_TOGETHER):
+        events, counts = map(np.concatenate, zip(*some))
+        yield tuple(map(np.concatenate, zip(*(summed(keys, counts) for keys in _keys(events)))))
+
+
+def _evidence(
+    events: DataFrame, shards: int, counters: Broadcast, rare: RareCounts | None, scratch: str
+) -> DataFrame:
+    """What the mixers learn from each shard of the events, cell by cell."""
+    buckets = rare and rare.buckets
+
+    def in_order(shard: pa.Table) -> pa.RecordBatch:
+        ordered = shard.sort_by([("lot", "ascending"), ("event", "ascending")])
+        return ordered.select(["event", "count"]).combine_chunks().to_batches()[0]
+
+    def train(blocks: Blocks) -> Batches:
+        for shard, joined in blocks:
+            learner = ContextModel.untrained(counters.value)
+            for step in _steps(shard):
+                learner.learn(*step, joined)
+            evidence = np.append(learner.mixer.evidence(), learner.refiner.evidence())
+            yield pa.record_batch({"cell": np.arange(len(evidence)), "evidence": evidence})
+
+    def train_alone(shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(train([(in_order(shard), None)]))
+
+    def ask(shard: pa.Table) -> pa.Table:
+        keys = _lacking(counters.value, shard["event"].to_numpy().view(np.uint64))
+        return pa.table(block_parcels(shard["shard"][0].as_py(), in_order(shard), keys, buckets))
 
-    pairs = count_cells(events, 2 << table_bits, increments).reshape(-1, 2)
-    full = (pairs > _MAX_COUNT).any(axis=1)
-    pairs[full] *= _MAX_COUNT / pairs[full].max(axis=1, keepdims=True)
-    return np.rint(pairs, out=pairs).astype("<u2").view("<u4").ravel()
+    # All outcomes of a context come in the same step. Alone, each would look certain.
+    dealt = events.withColumn("lot", F.xxhash64(F.shiftright("event", 8)))
+    dealt = dealt.withColumn("shard", F.pmod("lot", F.lit(shards)))
+    schema = "cell long, evidence double"
+    if not rare:
+        return map_groups(dealt, ["shard"], train_alone, schema)
+    parcels = stored(map_groups(dealt, ["shard"], ask, PARCELS), scratch)
+    return stored(rare.map_blocks(parcels, train, schema), scratch)
 
 
 def fit_context_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextModel:
     """Learn from every whole ``text``, a repeated row as often as it is there. Null is empty.
 
-    The corpus is reduced to its distinct events with their counts. These fill a table of
-    ``2 ** table_bits`` counters, and then train the mixers, in shards of bounded size that do not
-    depend on how the input is partitioned. Without any rows, every bit is a coin toss.
+    The corpus is reduced to its distinct events with their counts. These give every context its
+    own counters, and then train the mixers, in shards of bounded size that do not depend on how the
+    input is partitioned. At most ``2 ** table_bits`` counters are sent to the executors and the
+    rest are joined, which has no bearing on any score. Without any rows, every bit is a coin toss.
     """
     spark = docs.sparkSession
     with scratch_folder(spark, "context-model") as scratch:
         events = stored(_event_counts(docs), scratch)
-        model = ContextModel.untrained(_counters(events, table_bits))
         shards = math.ceil(events.count() / _EVENTS_PER_SHARD)
         if not shards:
-            return model
-        counters = spark.sparkContext.broadcast(model.counters)
-
-        def train(shard: pa.Table) -> pa.Table:
-            learner = ContextModel.untrained(counters.value)
-            for step in _steps(shard.sort_by("event").sort_by("lot")):
-                learner.learn(*step)
-            evidence = np.append(learner.mixer.evidence(), learner.refiner.evidence())
-            return pa.table({"cell": np.arange(len(evidence)), "evidence": evidence})
-
-        # All outcomes of a context come in the same step. Alone, each would look certain.
-        dealt = events.withColumn("lot", F.xxhash64(F.shiftright("event", 8)))
-        dealt = dealt.withColumn("shard", F.pmod("lot", F.lit(shards)))
-        learned = map_groups(dealt, ["shard"], train, "cell long, evidence double")
-        summed = learned.groupBy("cell").agg(F.sum("evidence").alias("evidence")).toArrow()
+            return ContextModel.untrained(Counters.unpacked([]))
+        frequent, rare = count_contexts(events, _increments, shards, (1 << table_bits) // 8)
+        counters = spark.sparkContext.broadcast(frequent)
+        learned = _evidence(events, shards, counters, rare, scratch)
+        totals = learned.groupBy("cell").agg(F.sum("evidence").alias("evidence")).toArrow()
         counters.unpersist()
-    evidence = summed.sort_by("cell")["evidence"].to_numpy()
-    for mixer, part in zip(model[1:], np.split(evidence, [len(model.mixer.evidence())])):
+    model = ContextModel.untrained(frequent)
+    evidence = totals.sort_by("cell")["evidence"].to_numpy()
+    for mixer, part in zip(model[1:3], np.split(evidence, [len(model.mixer.evidence())])):
         mixer.adopt(part)
-    return model
+    return model._replace(rare=rare)
 
 
 class _Scorer:
@@ -383,18 +445,45 @@ class _Scorer:
     def _reader(self) -> Reader:
         return Reader(self._model.value)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        bits, sizes = self._reader.code_lengths(texts)
+    def __call__(self, texts: pa.Array, joined: Counters | None = None) -> pa.Array:
+        bits, sizes = self._reader.code_lengths(texts, joined)
         return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
 
 
+def _joined_scores(texts: DataFrame, model: Broadcast, rare: RareCounts) -> DataFrame:
+    """The ``result`` for each distinct ``digest`` of a ``text``, with the rare counts joined in."""
+    buckets = rare.buckets
+
+    def ask(batches: Batches) -> Batches:
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(by_bytes(batches, _POOLED_BYTES), first):
+            keys = _lacking(model.value.counters, text_events(batch["text"])[0])
+            yield block_parcels(block, batch, keys, buckets)
+
+    def read(blocks: Blocks) -> Batches:
+        score = _Scorer(model)
+        for block, joined in blocks:
+            for batch in by_bytes([block], _POOLED_BYTES // 2):
+                result = score(batch["text"], joined)
+                yield pa.record_batch({"digest": batch["digest"], "result": result})
+
+    with scratch_folder(texts.sparkSession, "context-scores") as scratch:
+        parcels = stored(map_partitions(texts, ask, PARCELS), scratch)
+        scores = rare.map_blocks(parcels, read, f"digest binary, result struct<{_SCORES}>")
+        return stored(scores.dropDuplicates(["digest"]))
+
+
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add or replace ``score``, the log10 probability of the whole text, and ``bits_per_byte``.
 
     A null or blank text consists of its end alone. A score depends on nothing but the model and
-    the row's own text, and nothing is shuffled.
+    the row's own text. If the model has no rare contexts, nothing is shuffled. If it has, the texts
+    are scored at once, and ``docs`` is read a second time to be joined to its scores.
     """
-    score = _Scorer(docs.sparkSession.sparkContext.broadcast(model))
-    # Half a pool at a time leaves room in the worker for the remembered opinions.
-    scores = map_texts(score, "score double, bits_per_byte double", "text", _POOLED_BYTES // 2)
-    return with_fields(docs, scores)
+    shared = docs.sparkSession.sparkContext.broadcast(model._replace(rare=None))
+    if not model.rare:
+        # Half a pool at a time leaves room in the worker for the remembered opinions.
+        return with_fields(docs, map_texts(_Scorer(shared), _SCORES, "text", _POOLED_BYTES // 2))
+    digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
+    scores = _joined_scores(docs.select(digest, text_bytes().alias("text")), shared, model.rare)
+    return unboxed_with_fields(boxed(docs, digest).join(never_broadcast(scores), "digest", "left"))

@@ -72,6 +72,37 @@ def test_a_score_depends_on_neither_neighbours_nor_batch_size(spark, model, monk
         assert row.bits_per_byte == pytest.approx(bits_per_byte(model, row.text or "")[0], rel=1e-4)
 
 
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(model):
+    def events_of(*texts):
+        return context_mixing.text_events(pa.array([text.encode() for text in texts]))[0]
+
+    def bits_of(events):
+        for mask in context_mixing._CONTEXTS.tolist():
+            for place in range(8):
+                for event in events.tolist():
+                    yield (mask, event & mask, place), (event & 0xFF) >> (7 - place)
+
+    seen = Counter(bits_of(events_of(*(prose(200, n) for n in range(150)))))
+    events = events_of(prose(100, "held out"), prose(100, "held out")[::-1])
+    zeros, ones = model._counts(events, None)
+    assert zeros.ravel().tolist() == [seen[node, bits & ~1] for node, bits in bits_of(events)]
+    assert ones.ravel().tolist() == [seen[node, bits | 1] for node, bits in bits_of(events)]
+
+
+@pytest.mark.parametrize("table_bits", [0, 14])
+def test_scores_are_the_same_when_the_contexts_outgrow_the_table(spark, monkeypatch, table_bits):
+    monkeypatch.setattr(context_mixing, "_EVENTS_PER_SHARD", 4000)
+    training = table(spark, [(n, prose(200, n)) for n in range(30)])
+    rows = [*odd_documents(), (100, prose(200, 3)), (101, prose(200, "held out")[::-1])]
+    docs = with_clashes(table(spark, rows), "score", "digest")
+
+    def scores(*bits):
+        scored = score_texts(docs, fit_context_model(training, *bits)).collect()
+        return [row.score for row in sorted(scored, key=lambda row: row.text or "")]
+
+    assert scores(table_bits) == pytest.approx(scores(), rel=1e-5)
+
+
 @pytest.mark.parametrize("shared_tokens", [0, 50])
 def test_unigram_scores_of_odd_rows(spark, shared_tokens):
     docs = with_clashes(table(spark, odd_documents()), "n_tokens", "token", "serial")
