@@ -7,25 +7,29 @@ Hamming distance between their outputs. A few sampled steps of a walk are thus a
 key. Walks are repeated until the keys reach the wanted recall, and each window that shares a key
 with an item is verified by its exact edit distance.
 
-The benchmark's index goes to the documents, so these are never shuffled.
+A small benchmark's index goes to the documents, so these are not shuffled. The keys of a larger one
+stay in a table and are joined to those of the windows. Both ways find the same leaks.
 """
 
 import math
+import pickle
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.llm import arrays
 from msgflow.llm.documents import boxed, unboxed
-from msgflow.llm.tasks import map_texts, text_bytes
-from msgflow.sources.paths import stored
+from msgflow.llm.tasks import Batches, by_bytes, map_partitions, map_texts, text_bytes
+from msgflow.operators.joins import join_spread, never_broadcast
+from msgflow.sources.paths import scratch_folder, stored
 
 MAX_EDIT_RATE = 0.15
 TARGET_RECALL = 0.98
@@ -37,15 +41,17 @@ PASSAGE_WORDS = 64
 _SAMPLED_STEPS = 4
 _TRIALS = 1000
 _PAIR_BITS = 23
+_MAX_PAIR_BITS = 28
 _WALKERS_AT_ONCE = 1 << 15
 
-# The code of every word that the benchmark lacks. The code 0 pads a window and stops a walk.
+# The code of a word that the benchmark lacks. The code 0 pads a window and stops a walk.
 _UNKNOWN = np.uint32(0x9E3779B9)
 
 _SEPARATORS = ~arrays.byte_set(
     (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 )
 _LEAKS = "array<struct<item_id long, edit_distance int>>"
+_PASSAGES = "item long, item_id long, words array<binary>, width long, edits long"
 
 
 class Walks(NamedTuple):
@@ -117,16 +123,6 @@ def substring_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
-class _SizeClass(NamedTuple):
-    """The sorted keys of all passages that are compared with windows of one width."""
-
-    width: int
-    edits: int
-    walks: Walks
-    keys: np.ndarray
-    passages: np.ndarray
-
-
 def _class_width(words: int) -> int:
     """The length rounded down to its three leading bits, that is by less than a fifth."""
     spare = max(words.bit_length() - 3, 0)
@@ -146,124 +142,250 @@ def _normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.values, arrays.ranges(starts, sizes), arrays.offsets_of(sizes)[chunks.offsets]
 
 
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return (words[:-1] * np.uint32(0x85EBCA6B) + words[1:]) >> (32 - _PAIR_BITS)
+def _codes(spellings: pa.Array) -> np.ndarray:
+    """A hash of each word, never 0. Words that share one can only add candidates."""
+    return arrays.string_hashes(spellings).astype(np.uint32) | 1
+
+
+def _with_margins(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts between margins of unknown words, which keep each window with one text."""
+    starts = offsets + 2 * PASSAGE_WORDS * np.arange(len(offsets))
+    words = np.full(starts[-1], _UNKNOWN)
+    words[arrays.ranges(starts[:-1] + PASSAGE_WORDS, np.diff(offsets))] = codes
+    return words, starts
+
+
+def _passages(items: pa.Array, item_ids: pa.Array, texts: pa.Array, rate: float) -> pa.RecordBatch:
+    """The ``_PASSAGES`` of some items, each with the number of edits that it allows."""
+    spellings, indices, offsets = _normal_words(texts)
+    lengths = np.diff(offsets)
+    parts = -(-lengths // PASSAGE_WORDS)
+    rows = np.arange(len(parts)).repeat(parts)
+    least, longer = np.divmod(lengths[rows], parts[rows])
+    sizes = least + (arrays.ranges(np.zeros_like(parts), parts) < longer)
+    return pa.record_batch(
+        {
+            "item": items.take(rows),
+            "item_id": item_ids.take(rows),
+            "words": arrays.lists(spellings.take(indices), arrays.offsets_of(sizes)),
+            "width": pa.array(map(_class_width, sizes.tolist()), pa.int64()),
+            "edits": (sizes * rate + 1e-9).astype(np.int64),
+        }
+    )
+
+
+def _passage_codes(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words = passages["words"]
+    return _codes(words.flatten()), arrays.offsets_of(words.value_lengths().to_numpy())
+
+
+def _passage_keys(
+    passages: pa.RecordBatch, classes: list[tuple[int, int, Walks]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each width: the rows of its passages, and their keys in each walk."""
+    codes, offsets = _passage_codes(passages)
+    for width, _, walks in classes:
+        rows = (passages["width"].to_numpy() == width).nonzero()[0]
+        yield width, rows, walks.keys(codes[offsets[rows, None] + np.arange(width)])
+
+
+def _pair_bits(words: int) -> int:
+    """The size of the filter of known pairs. A crowded one costs walks, but loses no leak."""
+    return min(max((8 * words).bit_length(), _PAIR_BITS), _MAX_PAIR_BITS)
+
+
+def _pair_slots(words: np.ndarray, bits: int) -> np.ndarray:
+    return (words[:-1] * np.uint32(0x85EBCA6B) + words[1:]) >> (32 - bits)
+
+
+def _known_pairs(passages: Batches, bits: int) -> np.ndarray:
+    """A bit for each slot, which is set if two neighbours in some passage fall into it."""
+    known = np.zeros(1 << (bits - 3), np.uint8)
+    for codes, offsets in map(_passage_codes, passages):
+        slots = np.delete(_pair_slots(codes, bits), offsets[1:-1] - 1)
+        np.bitwise_or.at(known, slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+    return known
+
+
+def _window_keys(
+    words: np.ndarray, known_pairs: np.ndarray, classes: list[tuple[int, int, Walks]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A width, the starts of some windows that could be a leak, and their keys in each walk."""
+    slots = _pair_slots(words, len(known_pairs).bit_length() + 2)
+    known = known_pairs.take(slots >> 3) >> (slots.astype(np.uint8) & 7)
+    strangers = arrays.offsets_of(~known & 1).astype(np.uint8)
+    for width, edits, walks in classes:
+        # An edit makes at most two pairs of neighbours that the benchmark lacks. A window with
+        # more cannot be a leak, so its walks are spared.
+        unknown = strangers[width - 1 :] - strangers[: len(strangers) - width + 1]
+        possible = (unknown <= 2 * edits).nonzero()[0]
+        at_once = max(_WALKERS_AT_ONCE // walks.coins.shape[1], 1)
+        for first in range(0, len(possible), at_once):
+            starts = possible[first : first + at_once]
+            yield width, starts, walks.keys(words[starts[:, None] + np.arange(width)])
+
+
+def _verified(candidates: Iterable[tuple[int, int, dict]], words: tuple) -> pa.Array:
+    """Each text's leaks, from candidates (text, start, passage) and its :func:`_normal_words`."""
+    spellings, indices, offsets = words
+    found, spelled = [{} for _ in offsets[1:]], {}
+    for row, start, passage in candidates:
+        best, item, edits = found[row], (passage["item"], passage["item_id"]), passage["edits"]
+        if best.get(item) != 0:
+            if row not in spelled:
+                spelled[row] = spellings.take(indices[offsets[row] : offsets[row + 1]]).to_pylist()
+            end = start + len(passage["words"]) + 2 * edits
+            around = spelled[row][max(start - 2 * edits, 0) : max(end, 0)]
+            distance = substring_distance(passage["words"], around)
+            if distance <= min(edits, best.get(item, edits)):
+                best[item] = distance
+    item_ids = pa.array([item_id for best in found for _, item_id in best], pa.int64())
+    distances = pa.array([value for best in found for value in best.values()], pa.int32())
+    return arrays.lists(
+        arrays.structs(item_id=item_ids, edit_distance=distances),
+        arrays.offsets_of([len(best) for best in found]),
+    )
 
 
 class BenchmarkIndex:
-    """The keys of one block of benchmark items."""
+    """The passages of a small benchmark, and their sorted keys for each width of window."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, max_edit_rate: float, recall: float):
-        if not (0 <= max_edit_rate <= 0.25 and 0 < recall < 1):
-            raise ValueError("the edit rate must be from 0 to 0.25, and the recall between 0 and 1")
-        self.item_ids, self.max_edit_rate = item_ids, max_edit_rate
-        self.vocabulary = _normal_words(texts)[0].unique()
-        codes, offsets = self._codes(texts)
-        self.known_pairs = np.zeros(1 << _PAIR_BITS, bool)
-        self.known_pairs[_pair_slots(codes)] = True
-        self.items, self.passages = [], []
-        for item, (start, end) in enumerate(pairwise(offsets)):
-            if end > start:
-                parts = np.array_split(codes[start:end], math.ceil((end - start) / PASSAGE_WORDS))
-                self.passages += parts
-                self.items += [item] * len(parts)
-        widths = np.array([_class_width(len(passage)) for passage in self.passages], int)
-        self.classes = [
-            self._size_class(width, (widths == width).nonzero()[0], recall)
-            for width in np.unique(widths).tolist()
-        ]
-
-    def _codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A code for each word, different for each word of the benchmark, and their offsets."""
-        spellings, indices, offsets = _normal_words(texts)
-        numbers = pc.index_in(spellings, self.vocabulary).fill_null(-1).to_numpy()
-        return ((numbers + 2).astype(np.uint32) * _UNKNOWN)[indices], offsets
-
-    def _edits(self, passage: int) -> int:
-        return int(len(self.passages[passage]) * self.max_edit_rate + 1e-9)
-
-    def _size_class(self, width: int, members: np.ndarray, recall: float) -> _SizeClass:
-        edits = max(map(self._edits, members))
-        walks = calibrated_walks(width, edits, recall)
-        keys = walks.keys(np.array([self.passages[member][:width] for member in members])).ravel()
-        order = keys.argsort()
-        passages = members[order % len(members)].astype(np.int32)
-        return _SizeClass(width, edits, walks, keys[order], passages)
+        self.passages = _passages(pa.array(np.arange(len(texts))), item_ids, texts, max_edit_rate)
+        bits = _pair_bits(len(self.passages["words"].values))
+        self.known_pairs = _known_pairs([self.passages], bits)
+        widths, edits = (self.passages[name].to_pylist() for name in ("width", "edits"))
+        most_edits = dict(sorted(zip(widths, edits)))
+        self.classes = [(*size, calibrated_walks(*size, recall)) for size in most_edits.items()]
+        self.keys = {}
+        for width, rows, keys in _passage_keys(self.passages, self.classes):
+            order = keys.argsort(axis=None)
+            self.keys[width] = keys.take(order), rows[order % len(rows)].astype(np.int32)
 
     def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a window's start and a passage that have a key in common."""
-        strangers = arrays.offsets_of(~self.known_pairs.take(_pair_slots(words))).astype(np.uint8)
-        for width, edits, walks, keys, passages in self.classes:
-            # An edit makes at most two pairs of neighbours that the benchmark lacks. A window with
-            # more cannot be a leak, so its walks are spared.
-            unknown = strangers[width - 1 :] - strangers[: len(strangers) - width + 1]
-            possible = (unknown <= 2 * edits).nonzero()[0]
-            at_once = max(_WALKERS_AT_ONCE // walks.coins.shape[1], 1)
-            for first in range(0, len(possible), at_once):
-                starts = possible[first : first + at_once]
-                probes = walks.keys(words[starts[:, None] + np.arange(width)]).ravel()
-                lows = np.searchsorted(keys, probes)
-                hits = (keys.take(lows, mode="clip") == probes).nonzero()[0]
-                sizes = np.searchsorted(keys, probes[hits], "right") - lows[hits]
-                found = passages[arrays.ranges(lows[hits], sizes)]
-                windows = starts[hits % len(starts)].repeat(sizes)
-                yield from set(zip(windows.tolist(), found.tolist()))
+        for width, starts, probes in _window_keys(words, self.known_pairs, self.classes):
+            (keys, passages), probes = self.keys[width], probes.ravel()
+            lows = np.searchsorted(keys, probes)
+            hits = (keys.take(lows, mode="clip") == probes).nonzero()[0]
+            sizes = np.searchsorted(keys, probes[hits], "right") - lows[hits]
+            found = passages[arrays.ranges(lows[hits], sizes)]
+            windows = starts[hits % len(starts)].repeat(sizes)
+            yield from set(zip(windows.tolist(), found.tolist()))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items in it and their smallest edit distances."""
-        codes, offsets = self._codes(texts)
-        # Margins of unknown words keep each window and each match with one text.
-        starts = offsets + 2 * PASSAGE_WORDS * np.arange(len(offsets))
-        words = np.full(starts[-1], _UNKNOWN)
-        words[arrays.ranges(starts[:-1] + PASSAGE_WORDS, np.diff(offsets))] = codes
-        rows = arrays.owners(starts)
-
-        found = [{} for _ in range(len(texts))]
-        for start, passage in self._candidates(words):
-            best, item, edits = found[rows[start]], self.items[passage], self._edits(passage)
-            if best.get(item) != 0:
-                pattern = self.passages[passage].tolist()
-                around = words[max(start - 2 * edits, 0) : start + len(pattern) + 2 * edits]
-                distance = substring_distance(pattern, around.tolist())
-                if distance <= min(edits, best.get(item, edits)):
-                    best[item] = distance
-        items = pa.array([item for best in found for item in best], pa.int64())
-        distances = pa.array([value for best in found for value in best.values()], pa.int32())
-        return arrays.lists(
-            arrays.structs(item_id=self.item_ids.take(items), edit_distance=distances),
-            arrays.offsets_of([len(best) for best in found]),
+        spellings, indices, offsets = words = _normal_words(texts)
+        codes, starts = _with_margins(_codes(spellings)[indices], offsets)
+        rows, firsts = arrays.owners(starts), starts + PASSAGE_WORDS
+        passage = cache(lambda number: self.passages.slice(number, 1).to_pylist()[0])
+        candidates = (
+            (rows[start], start - firsts[rows[start]], passage(number))
+            for start, number in self._candidates(codes)
         )
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in blocks of at most ``block_bytes``, plus the longest item of each."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
-    size = F.length("text") + 8
-    for doublings in count():
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 << doublings)).alias("block")
-        loads = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("load")).collect()
-        if all(row.load <= block_bytes for row in loads):
-            break
-    for number in sorted(row.block for row in loads):
-        yield items.where(block == number).toArrow().sort_by("text")
-
-
-def _leaks_of(index: BenchmarkIndex, docs: DataFrame) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return map_texts(lambda texts: shared.value.leaks(texts), _LEAKS, "row.text")
+        return _verified(candidates, words)
+
+
+def _shared_leaks(docs: DataFrame, items: DataFrame, rate: float, recall: float) -> DataFrame:
+    """The boxed rows with their ``leaks``, for items so few that one task can index them."""
+
+    def index(batches: Batches) -> Batches:
+        built = BenchmarkIndex(*pa.concat_batches([*batches]).columns, rate, recall)
+        yield pa.record_batch({"index": [pickle.dumps(built)]})
+
+    [built] = map_partitions(items.repartition(1), index, "index binary").collect()
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.loads(built[0]))
+    found = map_texts(lambda texts: shared.value.leaks(texts), _LEAKS, "row.text")
+    return boxed(docs).withColumn("leaks", found)
+
+
+def _key_rows(width: int, keys: np.ndarray, **owners: np.ndarray) -> pa.RecordBatch:
+    columns = {"width": np.full(keys.size, width), "key": keys.ravel().view(np.int64)}
+    return pa.record_batch(columns | {name: np.tile(of, len(keys)) for name, of in owners.items()})
+
+
+def _joined_hits(texts: DataFrame, passages: DataFrame, recall: float, scratch: str) -> DataFrame:
+    """For a text's ``serial`` and a ``passage``: the ``starts`` of the windows that share a key."""
+    sizes = passages.groupBy("width").agg(F.max("edits"), F.sum(F.size("words"))).collect()
+    classes = [(width, edits, calibrated_walks(width, edits, recall)) for width, edits, _ in sizes]
+    bits = _pair_bits(sum(words for _, _, words in sizes))
+
+    def mark(batches: Batches) -> Batches:
+        cells = _known_pairs(batches, bits).view(np.int64)
+        yield pa.record_batch({"cell": cells.nonzero()[0], "bits": cells[cells != 0]})
+
+    marked = map_partitions(passages.select("words"), mark, "cell long, bits long")
+    cells, values = marked.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
+    known_pairs = np.zeros(1 << (bits - 6), np.int64)
+    known_pairs[cells.to_numpy()] = values.to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(known_pairs.view(np.uint8))
+
+    def of_passages(batches: Batches) -> Batches:
+        for batch in batches:
+            for width, rows, keys in _passage_keys(batch, classes):
+                yield _key_rows(width, keys, passage=batch["passage"].to_numpy()[rows])
+
+    def of_windows(batches: Batches) -> Batches:
+        for batch in by_bytes(batches):
+            spellings, indices, offsets = _normal_words(batch["text"])
+            codes, bounds = _with_margins(_codes(spellings)[indices], offsets)
+            for width, starts, keys in _window_keys(codes, shared.value, classes):
+                rows = bounds.searchsorted(starts, "right") - 1
+                places = starts - bounds[rows] - PASSAGE_WORDS
+                yield _key_rows(width, keys, serial=batch["serial"].to_numpy()[rows], start=places)
+
+    keys = map_partitions(passages, of_passages, "width long, key long, passage long")
+    probes = map_partitions(texts, of_windows, "width long, key long, serial long, start long")
+    met = join_spread(stored(probes, scratch), stored(keys, scratch), ["width", "key"], ["serial"])
+    hits = met.groupBy("serial", "passage").agg(F.collect_set("start").alias("starts"))
+    return stored(hits, scratch)
+
+
+def _joined_leaks(docs: DataFrame, items: DataFrame, rate: float, recall: float) -> DataFrame:
+    """The boxed rows with their ``leaks``, which are null without a candidate, for any items."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in by_bytes(batches):
+            yield _passages(batch["item"], batch["item_id"], batch["text"], rate)
+
+    def verify(batches: Batches) -> Batches:
+        for batch in by_bytes(batches):
+            candidates = (
+                (row, start, passage)
+                for row, passages in enumerate(batch["passages"])
+                for passage in passages.as_py()
+                for start in passage["starts"]
+            )
+            leaks = _verified(candidates, _normal_words(batch["text"]))
+            yield pa.record_batch({"serial": batch["serial"], "leaks": leaks})
+
+    serial = F.monotonically_increasing_id()
+    rows = stored(boxed(docs, serial.alias("serial")))
+    texts = rows.select("serial", text_bytes("row.text").alias("text"))
+    with scratch_folder(docs.sparkSession, "leaks") as scratch:
+        passages = map_partitions(items.withColumn("item", serial), cut, _PASSAGES)
+        passages = stored(passages.withColumn("passage", serial), scratch)
+        hits = _joined_hits(texts, passages, recall, scratch)
+        hits = join_spread(hits, passages, ["passage"], ["serial"])
+        passage = F.struct("item", "item_id", "words", "edits", "starts")
+        suspects = hits.groupBy("serial").agg(F.collect_list(passage).alias("passages"))
+        suspects = texts.join(never_broadcast(suspects), "serial")
+        found = stored(map_partitions(suspects, verify, f"serial long, leaks {_LEAKS}"))
+    return rows.join(found, "serial", "left")
 
 
 def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, max_edit_rate: float, recall: float, block_bytes: int
 ) -> DataFrame:
-    rows = boxed(docs, F.array().cast(_LEAKS).alias("leaks"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Each block has a pass of its own, so that no executor holds more than one index.
-        rows = stored(rows) if number else rows
-        ids, texts = (column.combine_chunks() for column in block.columns)
-        found = _leaks_of(BenchmarkIndex(ids, texts, max_edit_rate, recall), docs)
-        rows = rows.withColumn("leaks", F.sort_array(F.array_union("leaks", found)))
-    return rows
+    if not (0 <= max_edit_rate <= 0.25 and 0 < recall < 1):
+        raise ValueError("the edit rate must be from 0 to 0.25, and the recall between 0 and 1")
+    items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
+    size, none = items.agg(F.sum(F.length("text") + 8)).first()[0], F.array().cast(_LEAKS)
+    if not size:
+        return boxed(docs, none.alias("leaks"))
+    search = _shared_leaks if size <= block_bytes else _joined_leaks
+    rows = search(docs, items, max_edit_rate, recall)
+    return rows.withColumn("leaks", F.sort_array(F.array_distinct(F.coalesce("leaks", none))))
 
 
 def find_leaks(
@@ -282,7 +404,7 @@ def find_leaks(
 
     Texts and items that are null or have no words match nothing. Repeated items count once, and an
     item without id is reported with a null id. Rows are independent of each other. A benchmark of
-    more than ``block_bytes`` is searched in several passes over the documents.
+    more than ``block_bytes`` is joined to the documents instead of being sent to the executors.
     """
     rows = _with_leaks(docs, benchmark, max_edit_rate, recall, block_bytes)
     return unboxed(rows, leaks=F.col("leaks"), contaminated=F.size("leaks") > 0)

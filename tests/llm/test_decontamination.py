@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from msgflow.llm import queries
+from msgflow.llm import decontamination, queries
 from msgflow.llm.decontamination import (
     MAX_EDIT_RATE,
     TARGET_RECALL,
@@ -78,6 +78,27 @@ def test_odd_rows_and_odd_items(spark, block_bytes):
     assert in_any_order(leaks) == in_any_order(expected)
 
 
+def test_a_large_benchmark_finds_the_same_with_one_copy_of_the_corpus(spark, monkeypatch):
+    pick = random.Random(7)
+    items = [words(pick.choice([20, 40, 81]), n) for n in range(40)]
+    benchmark = table(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    # The edits are made up for the test.
+    texts = [[*words(n % 5, "a"), *with_edits(item, n % 7, pick)] for n, item in enumerate(items)]
+    docs = table(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    store, copies = decontamination.stored, []
+
+    def counting(rows, *folder):
+        copies.append("row" in rows.columns)
+        return store(rows, *folder)
+
+    monkeypatch.setattr(decontamination, "stored", counting)
+    joined = sorted(find_leaks(docs, benchmark, block_bytes=2000).collect())
+
+    assert sum(copies) == 1
+    assert joined == sorted(find_leaks(docs, benchmark).collect())
+    assert sum(row.contaminated for row in joined) >= 30
+
+
 def test_a_match_never_spans_two_documents(spark):
     item = words(30, "split")
     rows = [(1, " ".join(item[:15])), (2, " ".join(item[15:])), (3, " ".join(item))]
