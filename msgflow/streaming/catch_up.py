@@ -1,15 +1,13 @@
 """Reading a topic's whole backlog in batches of bounded size."""
 
-from itertools import groupby
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions.clock import floor_div
 from msgflow.functions.text import payload_text
 from msgflow.operators import ordered
 from msgflow.operators.joins import join_lookup
-from msgflow.operators.offsets import OFFSET_RANGE, OffsetRange, within_offsets
+from msgflow.operators.offsets import OFFSET_RANGE, from_offsets
 from msgflow.operators.records import count_records, distinct_records
 from msgflow.sinks.tables import AppendTable, SnapshotTable
 from msgflow.sources.paths import checkpointed
@@ -22,6 +20,10 @@ RECORDS_PER_BATCH = 100
 # How far a partition has been read, how many records that was, and the last batch that had any.
 _CURSOR = "partition_id bigint, end_offset bigint, records bigint, batch_no bigint"
 
+# A planned range lies within one stretch of offsets, so a record meets only a few ranges in a join.
+_PLAN = f"{OFFSET_RANGE}, records bigint, batch_no bigint, stretch bigint"
+_STRETCH_BITS = 10
+
 
 class OutOfOrder(RuntimeError):
     """A topic has gained records below an offset up to which it had already been read."""
@@ -40,7 +42,7 @@ def catch_up(
     Each partition is read in offset order, and no reader group's position moves. A later run from
     the same checkpoint reads what has arrived since. Kafka bounds the batches itself. Files can be
     of any size and order, so for a folder topic the batches are planned from the positions alone,
-    and each is then fetched from the source by its offset ranges.
+    and all batches of a run are then published in one write, each record with its batch's number.
     """
     run = StreamRun(checkpoint, drain=True, start="earliest", batch_limit=limit)
 
@@ -54,25 +56,38 @@ def catch_up(
 
     spark, job_id = source.spark, run.job_id(source.spark)
     cursors = SnapshotTable(spark, run.state_path("cursors"), _CURSOR)
-    plan = SnapshotTable(
-        spark, run.state_path("plan"), f"{OFFSET_RANGE}, records bigint, batch_no bigint"
-    )
-    # A plan that a crash left unfinished is worked off first, under its old labels.
+    plan = SnapshotTable(spark, run.state_path("plan"), _PLAN)
+    # A plan that a crash left unfinished is worked off first, under its old label.
     is_fresh = False
     while not is_fresh:
         records, label = source.read(), f"plan-{cursors.versions()}"
         is_fresh = plan.versions() == cursors.versions()
         if is_fresh:
             plan.replace(_plan_batches(records, cursors.read(), limit), label)
-        planned = plan.read().orderBy("batch_no").toLocalIterator()
-        for batch_no, parts in groupby(planned, lambda part: part.batch_no):
-            ranges = [OffsetRange(*part[:3]) for part in parts]
-            write(within_offsets(records, ranges), f"{job_id}-{batch_no}")
-        both = cursors.read().unionByName(plan.read().drop("start_offset")).groupBy("partition_id")
+        planned = plan.read()
+        ranges, placed = planned.agg(F.count("*"), F.count("stretch")).first()
+        if placed < ranges:
+            raise ValueError("an older version left this checkpoint mid-run, and has to finish it")
+        if ranges:
+            output.append(_planned_records(records, planned), f"{job_id}-{label}")
+        both = cursors.read().union(planned.select(*cursors.schema.names)).groupBy("partition_id")
         advanced = both.agg(F.max("end_offset"), F.sum("records"), F.max("batch_no"))
         cursors.replace(advanced.toDF(*cursors.schema.names), label)
 
 
+def _stretch() -> Column:
+    return F.shiftright("msg_offset", _STRETCH_BITS).alias("stretch")
+
+
+def _planned_records(records: DataFrame, plan: DataFrame) -> DataFrame:
+    """The records in the planned ranges, as text and with their ``batch_no``."""
+    starts = plan.groupBy("partition_id").agg(F.min("start_offset").alias("start_offset"))
+    unread = from_offsets(records, starts).select(*POSITION, "value", _stretch())
+    inside = F.col("msg_offset").between(F.col("start_offset"), F.col("end_offset") - 1)
+    numbered = unread.join(plan, ["partition_id", "stretch"]).where(inside)
+    return distinct_records(numbered, payload_text(), "batch_no")
+
+
 def _plan_batches(records: DataFrame, cursors: DataFrame, limit: int) -> DataFrame:
     """Deal the unread records, by partition and then offset, into the next batches' ranges."""
     reached = cursors.select("partition_id", "end_offset", F.col("records").alias("read"))
@@ -95,7 +110,7 @@ def _plan_batches(records: DataFrame, cursors: DataFrame, limit: int) -> DataFra
     next_batch = cursors.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
     batch_no = floor_div(F.col("earlier") + F.col("rank") - 1, limit) + next_batch
     placed = join_lookup(ranked, partitions, ["partition_id"])
-    return placed.groupBy("partition_id", batch_no.alias("batch_no")).agg(
+    return placed.groupBy("partition_id", batch_no.alias("batch_no"), _stretch()).agg(
         F.min("msg_offset").alias("start_offset"),
         (F.max("msg_offset") + 1).alias("end_offset"),
         F.count("*").alias("records"),

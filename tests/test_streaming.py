@@ -231,6 +231,18 @@ def test_catching_up_again_reads_only_what_is_new_and_stages_nothing(spark, new_
         catch_up.catch_up(deliver(source, numbered([3])), table, str(state), 2)
 
 
+def test_catching_up_publishes_all_batches_of_a_run_in_one_write(spark, new_topic, tmp_path):
+    offsets = [0, 1, 1022, 1023, 1024, 1025, 5000, 2**40, 2**40 + 1, 2**50]
+    source = deliver(new_topic("raw"), [record(offset, seconds=0) for offset in offsets] * 2)
+    table = catch_up.batch_table(spark, str(tmp_path / "batches"))
+    for _ in range(2):
+        catch_up.catch_up(source, table, str(tmp_path / "state"), 3)
+
+    expected = [(0, offset, place // 3) for place, offset in enumerate(offsets)]
+    assert rows_of(table.read().drop("value")) == expected
+    assert len([*tmp_path.glob("batches/[0-9]*")]) == 1
+
+
 def test_catching_up_keeps_its_limit_across_a_crash(spark, new_topic, tmp_path, crash_and_restart):
     rows = [record(n * 3, partition=p) for n in range(5) for p in (1, 0)]
     source = deliver(new_topic("raw"), rows[::-1] * 2)
