@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgflow import session
 from msgflow.functions.clock import HOUR, MINUTE, bucket_start, message_day
 from msgflow.functions.text import payload_text
 from msgflow.operators import ordered
 from msgflow.operators.joins import FREQUENT_ROWS, split_frequent
 from msgflow.operators.parsing import identified, with_id
 from msgflow.operators.records import count_records, distinct_records
+from msgflow.sources.paths import checkpointed
 from msgflow.sources.schemas import POSITION
 
 DELIVERY_DEADLINE = 10 * MINUTE
@@ -104,7 +106,8 @@ def duplicate_causes(rows: DataFrame) -> DataFrame:
 
     Rows thin out to records, records to distinct payloads and payloads to distinct ids, each
     counted on the day it first appears. What a day loses in one of these steps is one cause, so
-    the rows of a frequent id never have to be put in order.
+    the rows of a frequent id never have to be put in order. Nearly every row has a payload and an
+    id of its own, so the report is computed at once, in as many tasks as the rows call for.
     """
 
     def entry(cause: Column | str, count: Column | int) -> Column:
@@ -130,7 +133,9 @@ def duplicate_causes(rows: DataFrame) -> DataFrame:
         .union(booked(ids, entry("id_reused", -is_first), entry("first", is_first)))
     )
     counts = ledger.groupBy("msg_day", "cause").agg(F.sum("row_count").alias("row_count"))
-    return counts.where(F.col("row_count") > 0)
+    spark = rows.sparkSession
+    with session.settings(spark, session.sized_for_keys(spark, rows.count())):
+        return checkpointed(counts.where(F.col("row_count") > 0))
 
 
 def delivery_events(raw: DataFrame, enriched: DataFrame) -> DataFrame:

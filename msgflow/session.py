@@ -1,10 +1,14 @@
 """Session settings that jobs need for a while, without leaving them behind."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task that groups rows holds each of its keys in memory, at 100 to 300 bytes a key.
+KEYS_PER_TASK = 500_000
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Spark's default, INT96, is slower to write and has no statistics that would let readers skip.
@@ -47,6 +51,24 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def sized_for_keys(spark: SparkSession, keys: int) -> dict[str, str]:
+    """The settings that spread a grouping by so many keys over tasks of a bounded size.
+
+    Spark sizes tasks by compressed bytes, and would give one of them ten million short keys.
+    Unlike a ``repartition``, these settings let a frequent key be combined before the shuffle.
+    """
+    tasks = max(math.ceil(keys / KEYS_PER_TASK), spark.sparkContext.defaultParallelism)
+    shuffled = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The shortest keys take about this much in a shuffle; tasks with longer ones get fewer.
+    task_bytes = 8 * KEYS_PER_TASK
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(shuffled),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(task_bytes // 4),
+    }
+
+
 def job_defaults(spark: SparkSession) -> dict[str, str]:
     """The settings that suit these jobs, as far as the user has not chosen them."""
     if is_local(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgflow import session
-from msgflow.operators import consumers, joins, maintenance, offsets, sketches, templates
+from msgflow.operators import consumers, delivery, joins, maintenance, offsets, sketches, templates
 from msgflow.plans import inputs
 from msgflow.plans.catalog import QUERIES
 
@@ -87,6 +87,29 @@ def test_summaries_spread_a_heavy_key(one_partition):
     assert largest_share(rows.where(F.col("size") == 1 << 20), "size") < 0.25
 
 
+def test_duplicate_causes_take_more_tasks_for_more_ids(spark, monkeypatch):
+    monkeypatch.setattr(session, "KEYS_PER_TASK", 500)
+    context, earlier = spark.sparkContext, spark.conf.getAll
+    rows = spark.range(0, 20_000, numPartitions=2).selectExpr(
+        "0L AS partition_id",
+        "id AS msg_offset",
+        "timestamp_seconds(id) AS msg_ts",
+        "binary(to_json(struct(id AS message_id))) AS value",
+    )
+    context.setLocalProperty("spark.jobGroup.id", "causes")
+    try:
+        assert [row[1:] for row in delivery.duplicate_causes(rows).collect()] == [("first", 20_000)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("causes"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    # One stage groups the payloads and one the ids.
+    assert sum(stage.numCompletedTasks >= 30 for stage in stages) >= 2
+    assert spark.conf.getAll == earlier
+
+
 def shuffled_columns(rows):
     """For each shuffle of a plan, the text that lists the columns which go through it."""
     return re.findall(r"^\(\d+\) Exchange\nInput (.*)", explained(rows), re.MULTILINE)
