@@ -10,6 +10,9 @@ from msgflow.sources.paths import SharedPath
 from msgflow.sources.schemas import RECORD
 from msgflow.sources.topics import FolderTopic
 
+# Readers cannot split a row group, and one file per writing task would have millions of rows in it.
+ROWS_PER_FILE = 100_000
+
 
 class Feed:
     """Numbered deliveries of records that wait in a folder until they are released to ``topic``.
@@ -26,7 +29,8 @@ class Feed:
         """Store the records under the delivery number that the expression gives each."""
         draft = self._folder / f"loading-{uuid.uuid4().hex}"
         numbered = records.select(*RECORD.names, delivery.cast("long").alias("delivery"))
-        parquet_writer(numbered).partitionBy("delivery").save(str(draft))
+        writer = parquet_writer(numbered).option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy("delivery").save(str(draft))
         draft.publish_as(self._waiting)
         return self
 

@@ -165,4 +165,11 @@ def start_landing(
             quarantine.append(batch.where(F.isnull("fields")), label)
 
     parsed = with_members(source.read_stream(run))
-    return run.each_batch(parsed.select(*RECORD.names, _keyed_values().alias("fields")), handle)
+    # Only the quarantine needs keys and payloads, so a batch does not keep them beside the fields.
+    rejected = (
+        F.when(F.isnull("members"), F.col(name)).alias(name)
+        for name in RECORD.names
+        if name not in _ENVELOPE
+    )
+    kept = parsed.select(*_ENVELOPE, *rejected, _keyed_values().alias("fields"))
+    return run.each_batch(kept, handle)

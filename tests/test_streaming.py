@@ -17,7 +17,8 @@ from msgflow.sinks.writers import FolderClientOutput
 from msgflow.sources import topics
 from msgflow.streaming import catch_up, counters, flow, landing, relays, senders, watch
 from msgflow.streaming.control import Shutdown, StopFile, supervise
-from msgflow.streaming.runs import StreamRun
+from msgflow.streaming.feed import Feed
+from msgflow.streaming.runs import StreamRun, computed_once
 from tests.compare import rows_of
 from tests.samples import at, deliver, enriched, frame, ids_of, numbered, payloads_of, record
 
@@ -423,6 +424,34 @@ def test_a_landing_table_gains_columns_and_loses_no_value(
     assert rows_of(rest.read().select("value")) == [(b"plain text",)]
 
 
+def test_a_landing_batch_keeps_only_the_payloads_that_it_rejects(
+    spark, new_topic, run, tmp_path, monkeypatch
+):
+    source, kept = deliver(new_topic("raw"), [record(0, {"n": 1}), record(1, "plain text")]), []
+    table = landing.EvolvingTable(spark, str(tmp_path / "table"))
+    rest = landing.reject_table(spark, str(tmp_path / "quarantine"))
+
+    def watched(batch):
+        kept.extend(rows_of(batch.select("value").dropna()))
+        return computed_once(batch)
+
+    monkeypatch.setattr(landing, "computed_once", watched)
+    landing.start_landing(source, table, rest, run).awaitTermination()
+
+    assert kept == [(b"plain text",)]
+    assert rows_of(table.read().select("msg_offset", "n_bigint_0")) == [(0, 1)]
+    assert rows_of(rest.read()) == rows_of(source.read().where("msg_offset = 1"))
+
+
+def test_a_large_delivery_comes_in_files_that_several_tasks_can_share(spark, tmp_path):
+    fixed = frame(spark, numbered([1])).drop("msg_offset").coalesce(1)
+    records = fixed.withColumn("msg_offset", F.explode(F.expr("sequence(1L, 250000L)")))
+    feed = Feed(spark, str(tmp_path)).load(records, F.lit(0))
+    feed.release(0)
+    sizes = [size for _, size in feed.topic.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 250_000 and max(sizes) <= 100_000
+
+
 def test_unique_counts_look_up_only_the_ids_of_the_batch(new_topic, run):
     source = deliver(deliver(new_topic("enriched"), enriched(range(3000))), enriched([5, 9000]))
     output = new_topic("snapshots")
