@@ -28,7 +28,7 @@ from msgflow.sources.paths import stored
 PARCELS = "block long, bucket long, data binary"
 
 _MAX_COUNT = np.iinfo(np.uint16).max
-_HASH_BITS = 21
+_HASH_BITS = 22
 
 # By the exclusive or of two keys, 256 standing for all greater: the places whose counts they share.
 _SHARED_PLACES = (np.arange(257)[:, None] >> (8 - np.arange(8)) == 0).astype(np.uint32)
@@ -46,8 +46,34 @@ def _unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data, options=options).read_next_batch()
 
 
+def _packed_numbers(keys: np.ndarray, *others: np.ndarray) -> bytes:
+    """Keys as the steps between them, and all numbers byte plane by byte plane.
+
+    Steps between sorted keys are small and so are most counts, so most planes are nearly empty.
+    """
+    columns = {}
+    for place, numbers in enumerate([np.diff(keys, prepend=0), *others]):
+        planes = numbers.reshape(-1, 1).view(np.uint8).T.ravel().view(numbers.dtype)
+        columns[str(place)] = arrays.lists(planes, np.array([0, len(planes)]))
+    return _packed(pa.record_batch(columns))
+
+
+def _unpacked_numbers(data: bytes) -> list[np.ndarray]:
+    steps, *others = (
+        np.stack(planes.view(np.uint8).reshape(planes.itemsize, -1), 1).ravel().view(planes.dtype)
+        for planes in (column.values.to_numpy() for column in _unpacked(data).columns)
+    )
+    return [steps.cumsum(), *others]
+
+
 def _columns(parts: Iterable[bytes]) -> list[np.ndarray]:
-    return [column.to_numpy() for column in pa.concat_batches([*map(_unpacked, parts)]).columns]
+    return [*map(np.concatenate, zip(*map(_unpacked_numbers, parts)))]
+
+
+def _swap_where_set(keys: np.ndarray, halves: np.ndarray) -> None:
+    """Turn zeros and ones by place into the counts of each key's own bit and the other, or back."""
+    bits = (keys.astype(np.uint16) >> np.arange(7, -1, -1, dtype=np.uint16)[:, None]) & 1
+    halves ^= ((halves[:, 0] ^ halves[:, 1]) * bits)[:, None]
 
 
 def _places_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -56,11 +82,13 @@ def _places_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(labels[order[first]]), order[first:end]
 
 
-def _by_bucket(buckets: int, **columns: np.ndarray) -> dict[int, bytes]:
+def _by_bucket(buckets: int, keys: np.ndarray, *others: np.ndarray) -> dict[int, bytes]:
     """The columns, packed apart for each bucket. All of a context's ``keys`` have the same one."""
-    labels = arrays.scrambled(columns["keys"] >> 8) % np.uint64(buckets)
-    rows, places = pa.record_batch(columns), _places_by(labels.astype(np.min_scalar_type(buckets)))
-    return {bucket: _packed(rows.take(own)) for bucket, own in places}
+    labels = arrays.scrambled(keys >> 8) % np.uint64(buckets)
+    return {
+        bucket: _packed_numbers(*(column.take(own) for column in (keys, *others)))
+        for bucket, own in _places_by(labels.astype(np.min_scalar_type(buckets)))
+    }
 
 
 def _parcels(block: int, by_bucket: dict[int | None, bytes]) -> pa.RecordBatch:
@@ -74,8 +102,8 @@ def _rows(batches: Batches) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _hashes(contexts: np.ndarray) -> np.ndarray:
-    spread = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _hashes(keys: np.ndarray) -> np.ndarray:
+    spread = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return (spread >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
@@ -111,16 +139,43 @@ class Counters:
     def unpacked(cls, parts: list[bytes]) -> "Counters":
         if not parts:
             return cls(np.empty(0, np.int64), np.empty((0, 8), np.uint32))
-        keys, pairs = pa.concat_batches([*map(_unpacked, parts)]).columns
-        keys, pairs = keys.to_numpy(), pairs.flatten().to_numpy().reshape(-1, 8)
+
+        def restored(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+            keys, halves = _unpacked_numbers(data)
+            halves = halves.reshape(8, 2, -1)
+            for place in reversed(range(7)):
+                halves[place, 0] += halves[place + 1, 0] + halves[place + 1, 1]
+            _swap_where_set(keys, halves)
+            return keys, halves.reshape(16, -1).T.ravel().view(np.uint32).reshape(-1, 8)
+
+        keys, pairs = map(np.concatenate, zip(*map(restored, parts)))
         order = keys.argsort()
         return cls(keys[order], pairs.take(order, axis=0))
 
     def packed(self) -> bytes:
-        pairs = pa.FixedSizeListArray.from_arrays(self.pairs.ravel(), 8)
-        return _packed(pa.record_batch({"keys": self.keys, "pairs": pairs}))
+        """The counters in a few bytes a key, without any loss.
+
+        A key's own bit was seen as often as both bits in the next place together, unless a pair
+        was scaled. So only the difference is kept, which is nearly always zero.
+        """
+        halves = self.pairs.view(np.uint16).T.copy().reshape(8, 2, -1)
+        _swap_where_set(self.keys, halves)
+        halves[:-1, 0] -= halves[1:, 0] + halves[1:, 1]
+        return _packed_numbers(self.keys, halves)
+
+    def look_up(self, keys: np.ndarray, others: "Counters | None" = None) -> np.ndarray:
+        """What :meth:`search` finds here or, for a context that is missing, in the ``others``."""
+        pairs, missed = self._hashed(keys)
+        if others is not None:
+            pairs[missed], missed_again = others._hashed(keys[missed])
+            missed = missed[missed_again]
+        pairs[missed] = self.search(keys[missed])
+        if others is not None:
+            missed = missed[pairs[missed, 0] == 0]
+            pairs[missed] = others.search(keys[missed])
+        return pairs
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
+    def search(self, keys: np.ndarray) -> np.ndarray:
         """The pairs of any keys. An unseen byte begins like the nearest seen one of its context."""
         if not len(self.keys):
             return np.zeros((len(keys), 8), np.uint32)
@@ -132,20 +187,24 @@ class Counters:
         return pairs
 
     def lacks(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, whether its context is missing here."""
-        return self.look_up(keys)[:, 0] == 0
+        """For each key, whether its context is missing here. Sorted keys are the quickest."""
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        firsts = self.keys.take(self.keys.searchsorted(keys & ~0xFF), mode="clip")
+        return firsts >> 8 != keys >> 8
 
-    def may_lack(self, keys: np.ndarray) -> np.ndarray:
-        """A quick test that holds wherever :meth:`lacks` does, and for a few more keys."""
-        contexts = keys >> 8
-        return self._contexts_by_hash.take(_hashes(contexts)) != contexts
+    def _hashed(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of most seen keys at one probe each, and the places of all the other keys."""
+        if not len(self.keys):
+            return self.search(keys), np.arange(len(keys))
+        rows = self._rows_by_hash.take(_hashes(keys))
+        return self.pairs.take(rows, axis=0), (self.keys.take(rows) != keys).nonzero()[0]
 
     @cached_property
-    def _contexts_by_hash(self) -> np.ndarray:
-        # Of the contexts with one hash the most frequent is written last, and stays.
-        totals = (self.pairs[:, 0] & _MAX_COUNT) + (self.pairs[:, 0] >> 16)
-        contexts, table = self.keys[totals.argsort()] >> 8, np.full(1 << _HASH_BITS, -1)
-        table[_hashes(contexts)] = contexts
+    def _rows_by_hash(self) -> np.ndarray:
+        # Of the keys with one hash the smallest, whose context is the shortest, is written last.
+        table = np.zeros(1 << _HASH_BITS, np.int32)
+        table[_hashes(self.keys[::-1])] = np.arange(len(self.keys) - 1, -1, -1)
         return table
 
 
@@ -156,7 +215,7 @@ def block_parcels(
     block: int, content: pa.RecordBatch, keys: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
     """The ``PARCELS`` of a block: its content, and its requests for the counts of these keys."""
-    return _parcels(block, {None: _packed(content)} | _by_bucket(buckets, keys=keys))
+    return _parcels(block, {None: _packed(content)} | _by_bucket(buckets, keys))
 
 
 class RareCounts(NamedTuple):
@@ -179,7 +238,7 @@ class RareCounts(NamedTuple):
                         continue
                     counters = counters or Counters.unpacked(parts)
                     (keys,) = _columns([data])
-                    yield _parcels(block, {bucket: Counters(keys, counters.look_up(keys)).packed()})
+                    yield _parcels(block, {bucket: Counters(keys, counters.search(keys)).packed()})
 
         def blocks(batches: Batches) -> Blocks:
             for _, rows in groupby(_rows(batches), itemgetter(0)):
@@ -208,7 +267,7 @@ def count_contexts(
 
     def deal(batches: Batches) -> Batches:
         for keys, counts in increments(batches):
-            if parts := _by_bucket(buckets, keys=keys, counts=counts):
+            if parts := _by_bucket(buckets, keys, counts):
                 yield pa.record_batch({"bucket": list(parts), "data": list(parts.values())})
 
     def add(parts: pa.Table) -> pa.Table:

@@ -72,6 +72,9 @@ _POOLED_BYTES = 1 << 22
 _POOLS_COUNTED_TOGETHER = 8
 _STEPS_COUNTED_TOGETHER = 256
 
+# The texts of a block ask for their rare counts together, and a worker holds all the answers.
+_BLOCK_BYTES = 1 << 23
+
 # No event holds a tab, since that is read as a space.
 _NO_EVENT = ord("\t")
 _REMEMBERED_EVENTS = 1 << 20
@@ -127,10 +130,15 @@ def _long_keys(events: np.ndarray) -> list[np.ndarray]:
     return [(events.view(np.int64) & (2**40 - 1)) | (3 << 40), word.view(np.int64) | (4 << 40)]
 
 
+def _short_keys(events: np.ndarray) -> np.ndarray:
+    """The keys under the last one, two and three bytes, of events or of their four-byte keys."""
+    short = events.view(np.uint64) & (_CONTEXTS[:3, None] | np.uint64(0xFF))
+    return short.view(np.int64) | (np.arange(3)[:, None] << 40)
+
+
 def _keys(events: np.ndarray) -> np.ndarray:
     """The key of the counts for each context and event."""
-    short = (events & (_CONTEXTS[:3, None] | np.uint64(0xFF))).view(np.int64)
-    return np.vstack([short | (np.arange(3)[:, None] << 40), *_long_keys(events)])
+    return np.vstack([_short_keys(events), *_long_keys(events)])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -140,13 +148,14 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _lacking(counters: Counters, events: np.ndarray) -> np.ndarray:
     """The distinct keys of these events whose contexts are not among the frequent ``counters``."""
-    lacking = []
-    for some in np.array_split(events, len(events) // _EVENT_BYTES + 1):
-        # Where the last four bytes are frequent, the last one to three are too.
-        doubtful = some[np.logical_or(*map(counters.may_lack, _long_keys(some)))]
-        keys = _distinct(_keys(doubtful).ravel())
-        lacking.append(keys[counters.lacks(keys)])
-    return _distinct(np.concatenate(lacking))
+
+    def missing(keys: np.ndarray) -> np.ndarray:
+        keys = _distinct(keys)
+        return keys[counters.lacks(keys)]
+
+    by_history, by_word = map(missing, _long_keys(events))
+    # Where the last four bytes are frequent, the last one to three are too.
+    return np.concatenate([missing(_short_keys(by_history).ravel()), by_history, by_word])
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -213,13 +222,9 @@ class ContextModel(NamedTuple):
         return cls(counters, mixer, GatedMixer(256 * _ODDS_RANGES, [1.0, 0.0], 200.0))
 
     def _counts(self, events: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
-        keys = _keys(events).ravel()
-        pairs = self.counters.look_up(keys)
-        if joined is not None:
-            lacking = (pairs[:, 0] == 0).nonzero()[0]
-            pairs[lacking] = joined.look_up(keys[lacking])
-        elif self.rare:
+        if self.rare and joined is None:
             raise ValueError("a part of this model is a Spark table; read texts with score_texts")
+        pairs = self.counters.look_up(_keys(events).ravel(), joined)
         pairs = np.ascontiguousarray(pairs.reshape(len(_CONTEXTS), -1, 8).mT)
         zeros, ones = pairs.astype(np.uint16), (pairs >> 16).view(np.int32)
         return zeros.astype(np.float32), ones.astype(np.float32)
@@ -456,9 +461,10 @@ def _joined_scores(texts: DataFrame, model: Broadcast, rare: RareCounts) -> Data
 
     def ask(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(by_bytes(batches, _POOLED_BYTES), first):
-            keys = _lacking(model.value.counters, text_events(batch["text"])[0])
-            yield block_parcels(block, batch, keys, buckets)
+        for block, batch in enumerate(by_bytes(batches, _BLOCK_BYTES), first):
+            pools = by_bytes([batch], _POOLED_BYTES // 2)
+            events = np.concatenate([_distinct(text_events(pool["text"])[0]) for pool in pools])
+            yield block_parcels(block, batch, _lacking(model.value.counters, events), buckets)
 
     def read(blocks: Blocks) -> Batches:
         score = _Scorer(model)

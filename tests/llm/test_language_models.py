@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from msgflow.llm import context_mixing, queries
+from msgflow.llm.context_counts import Counters, summed
 from msgflow.llm.context_mixing import ContextModel, Reader, fit_context_model, score_texts
 from msgflow.llm.unigram import unigram_scores
 from tests.llm.corpora import odd_documents, prose, table, with_clashes
@@ -103,6 +104,26 @@ def test_scores_are_the_same_when_the_contexts_outgrow_the_table(spark, monkeypa
     assert scores(table_bits) == pytest.approx(scores(), rel=1e-5)
 
 
+def test_rare_counts_travel_in_a_few_bytes_a_key():
+    random = np.random.default_rng(1)
+    contexts = random.integers(1 << 24, size=20_000).repeat(3)
+    keys = contexts << 8 | random.integers(ord("a"), ord("z"), len(contexts))
+    counters = Counters.of(*summed(keys, random.geometric(0.2, len(keys))))
+    assert len(counters.packed()) < 6 * len(counters.keys)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5000])
+def test_packing_keeps_small_scaled_and_unseen_counts(size):
+    random = np.random.default_rng(size)
+    seen = Counters.of(*summed(random.integers(4096, size=900), 4 ** random.integers(16, size=900)))
+    keys = np.append(np.sort(random.permutation(6000)[:size]), 5 << 40)
+    parts = [Counters(some, seen.search(some)).packed() for some in (keys[1::2], keys[::2])]
+    restored = Counters.unpacked(parts)
+    assert restored.keys.tolist() == keys.tolist()
+    assert restored.pairs.tolist() == seen.search(keys).tolist() == seen.look_up(keys).tolist()
+    assert seen.lacks(keys).tolist() == (~np.isin(keys >> 8, seen.keys >> 8)).tolist()
+
+
 @pytest.mark.parametrize("shared_tokens", [0, 50])
 def test_unigram_scores_of_odd_rows(spark, shared_tokens):
     docs = with_clashes(table(spark, odd_documents()), "n_tokens", "token", "serial")
