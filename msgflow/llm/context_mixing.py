@@ -16,9 +16,9 @@ with its contexts is an *event*. Events recur a lot, so steps 1 to 3 run once pe
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched
+from itertools import batched, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,16 @@ from msgflow.llm.context_counts import (
     summed,
 )
 from msgflow.llm.documents import boxed, unboxed_with_fields, with_fields
-from msgflow.llm.tasks import Batches, by_bytes, map_groups, map_partitions, map_texts, text_bytes
+from msgflow.llm.tasks import (
+    Batches,
+    by_bytes,
+    gathered,
+    map_groups,
+    map_partitions,
+    map_texts,
+    small_batches,
+    text_bytes,
+)
 from msgflow.operators.joins import never_broadcast
 from msgflow.sources.paths import scratch_folder, stored
 
@@ -63,22 +72,27 @@ _PSEUDO_COUNT = np.float32(0.2)
 _LEVELS = 6
 _ODDS_RANGES = 12
 
+# By how often a context was seen, the last standing for all greater: how well known it is.
+_LEVEL_BY_COUNT = np.log2(np.arange(4 ** (_LEVELS - 1)) + 1).astype(np.uint8) >> 1
+
 _EVENTS_AT_ONCE = 2048
 _EVENTS_PER_SHARD = 200_000
 
 # Events are made from few bytes at a time, which fit the processor's cache, and pooled from many.
 _EVENT_BYTES = 1 << 17
 _POOLED_BYTES = 1 << 22
-_POOLS_COUNTED_TOGETHER = 8
+_EVENTS_COUNTED_TOGETHER = 1 << 21
 _STEPS_COUNTED_TOGETHER = 256
 
 # The texts of a block ask for their rare counts together, and a worker holds all the answers.
 _BLOCK_BYTES = 1 << 23
+_BLOCK_KEYS = 1 << 20
 
 # No event holds a tab, since that is read as a space.
 _NO_EVENT = ord("\t")
-_REMEMBERED_EVENTS = 1 << 20
-_HASH_BITS = 23
+_REMEMBERED_EVENTS = 1 << 19
+_PASSING_EVENTS = 1 << 18
+_HASH_BITS = 22
 
 # The document's own mixer sees the refined odds and those of these contexts.
 _SHORT_CONTEXTS = [0, 2]
@@ -221,41 +235,54 @@ class ContextModel(NamedTuple):
         mixer = GatedMixer(8 * _LEVELS**2, [1 / len(_CONTEXTS)] * len(_CONTEXTS), 20.0)
         return cls(counters, mixer, GatedMixer(256 * _ODDS_RANGES, [1.0, 0.0], 200.0))
 
-    def _counts(self, events: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
+    def _seen(self, keys: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
         if self.rare and joined is None:
             raise ValueError("a part of this model is a Spark table; read texts with score_texts")
-        pairs = self.counters.look_up(_keys(events).ravel(), joined)
-        pairs = np.ascontiguousarray(pairs.reshape(len(_CONTEXTS), -1, 8).mT)
+        pairs = self.counters.look_up(keys.ravel(), joined)
+        pairs = np.ascontiguousarray(pairs.reshape(*keys.shape, 8).mT)
         zeros, ones = pairs.astype(np.uint16), (pairs >> 16).view(np.int32)
         return zeros.astype(np.float32), ones.astype(np.float32)
 
+    def _counts(self, events: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
+        return self._seen(_keys(events), joined)
+
     def learn(self, events: np.ndarray, counts: np.ndarray, joined: Counters | None = None) -> None:
         """One online step. Each bit is left out of its own counters, as it would be in new text."""
         bits = _BITS.take(events.astype(np.uint8), axis=1).astype(np.float32)
         zeros, ones = self._counts(events, joined)
-        inputs = _mixer_inputs(np.maximum(zeros + bits - 1, 0), np.maximum(ones - bits, 0))
-        mixed = self.mixer.learn(*inputs, bits, counts)
+        zeros, ones = np.maximum(zeros + bits - 1, 0), np.maximum(ones - bits, 0)
+        gates = _gates(*_levels(zeros[-2:], ones[-2:]))
+        mixed = self.mixer.learn(_odds(zeros, ones), gates, bits, counts)
         self.refiner.learn(*_refiner_inputs(mixed, events), bits, counts)
 
     def opinions(self, events: np.ndarray, joined: Counters | None = None) -> np.ndarray:
-        """The log-odds of each event's true bits: refined, and by each short context alone."""
-        odds, gates = _mixer_inputs(*self._counts(events, joined))
+        """The log-odds of each event's true bits: refined, and by each short context alone.
+
+        Neighbours with the same key share its look-up, so events that end alike are best adjacent.
+        """
+        keys = _keys(events)
+        bounds = arrays.run_bounds(keys.ravel())
+        seen = self._seen(keys.take(bounds[:-1]), joined)
+        runs = arrays.owners(bounds).reshape(keys.shape)
+        odds = _odds(*seen).take(runs, axis=1).swapaxes(0, 1)
+        gates = _gates(*_levels(*seen).take(runs[-2:], axis=1).swapaxes(0, 1))
         refined = self.refiner.mix(*_refiner_inputs(self.mixer.mix(odds, gates), events))
         signs = _SIGNS.take(events.astype(np.uint8), axis=1)
-        return (np.stack([refined, *odds[_SHORT_CONTEXTS]]) * signs).T
+        opinions = np.stack([refined, *odds[_SHORT_CONTEXTS]], axis=1) * signs[:, None]
+        return np.ascontiguousarray(opinions.transpose(2, 0, 1))
 
 
 class Reader:
-    """Reads texts under a model, and remembers its opinions of a bounded number of events."""
+    """Reads texts under a model, whose opinions of events it keeps in a table of a fixed size."""
 
     def __init__(self, model: ContextModel):
-        self._model, self._joined = model, None
+        self._model = model
         # Events lie in the order in which they came, so those of one word are fetched together.
         self._events = np.full(_REMEMBERED_EVENTS, _NO_EVENT, np.uint64)
         self._rows_by_hash = np.zeros(1 << _HASH_BITS, np.int32)
         self._remembered = 0
         # After the remembered events come the others of one pool, and last the zeros of padding.
-        self._opinions = np.zeros((_REMEMBERED_EVENTS + _POOLED_BYTES + 1, 8, _OPINIONS), "f4")
+        self._opinions = np.zeros((_REMEMBERED_EVENTS + _PASSING_EVENTS + 1, 8, _OPINIONS), "f4")
 
     def code_lengths(
         self, texts: pa.Array, joined: Counters | None = None
@@ -264,7 +291,6 @@ class Reader:
 
         If the model has rare contexts, ``joined`` holds the counts of all those in the texts.
         """
-        self._joined = joined
         events, offsets = text_events(texts)
         nats, weights = np.zeros(len(texts)), np.zeros((len(texts), 1, _OPINIONS), np.float32)
         weights[..., 0] = 1
@@ -273,23 +299,27 @@ class Reader:
             for start in range(offsets[first], offsets[end], _POOLED_BYTES):
                 bounds = offsets[first : end + 1].clip(start, start + _POOLED_BYTES)
                 some = events[bounds[0] : bounds[-1]]
-                nats[first:end] += self._read(some, np.diff(bounds), weights[first:end])
+                nats[first:end] += self._read(some, np.diff(bounds), weights[first:end], joined)
         return nats / math.log(2), np.diff(offsets)
 
-    def _rows(self, events: np.ndarray) -> np.ndarray:
-        """Where the opinions of these events are, once those of the new ones have been added."""
+    def _rows(self, events: np.ndarray, joined: Counters | None) -> np.ndarray | None:
+        """Where the events' opinions are once the new ones are added; None if these cannot fit."""
         rows, missing = np.empty(len(events), np.int32), np.empty(len(events), bool)
         for first in range(0, len(events), _EVENT_BYTES):
             some = slice(first, first + _EVENT_BYTES)
             rows[some] = self._rows_by_hash.take(_hashes(events[some]))
             missing[some] = self._events.take(rows[some]) != events[some]
+        free = self._remembered
+        if free + np.count_nonzero(missing) >= len(self._opinions):
+            return None
         missing = missing.nonzero()[0]
         coded = pa.array(events[missing]).dictionary_encode()
-        new, free = coded.dictionary.to_numpy(), self._remembered
+        new = coded.dictionary.to_numpy()
         rows[missing] = free + coded.indices.to_numpy()
+        by_ending = new.byteswap().argsort()
         for first in range(0, len(new), _EVENTS_AT_ONCE):
-            opinions = self._model.opinions(new[first : first + _EVENTS_AT_ONCE], self._joined)
-            self._opinions[free + first : free + first + len(opinions)] = opinions
+            some = by_ending[first : first + _EVENTS_AT_ONCE]
+            self._opinions[free + some] = self._model.opinions(new[some], joined)
 
         kept = new[: _REMEMBERED_EVENTS - free]
         self._remembered += len(kept)
@@ -299,10 +329,25 @@ class Reader:
         self._rows_by_hash[_hashes(kept[unclaimed])] = free + unclaimed
         return rows
 
-    def _read(self, events: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _read(
+        self,
+        events: np.ndarray,
+        lengths: np.ndarray,
+        weights: np.ndarray,
+        joined: Counters | None = None,
+    ) -> np.ndarray:
         """The nats for each text's events. All texts advance together, each with its own mixer."""
+        rows = self._rows(events, joined)
+        if rows is None:
+            # Half at a time, with the cut where a mixer learns, so that no score changes.
+            offsets, half = arrays.offsets_of(lengths), len(events) // 2
+            cut = half - (half - offsets[offsets <= half][-1]) % _LEARNING_BYTES
+            early = np.diff(np.minimum(offsets, cut))
+            nats = self._read(events[:cut], early, weights, joined)
+            return nats + self._read(events[cut:], lengths - early, weights, joined)
+
         chunks, padding = -(-lengths // _LEARNING_BYTES), -lengths % _LEARNING_BYTES
-        rows = np.insert(self._rows(events), lengths.cumsum().repeat(padding), -1)
+        rows = np.insert(rows, lengths.cumsum().repeat(padding), -1)
         rows = rows.reshape(-1, _LEARNING_BYTES)
         # The longest texts come first, so that the unfinished ones are always at the front.
         order = np.argsort(-chunks)
@@ -334,11 +379,17 @@ def _hashes(events: np.ndarray) -> np.ndarray:
     return ((events * _CONTEXT_FACTORS[0]) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
-def _mixer_inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's log-odds, and the gate: the place, and how often the longest were seen."""
-    levels = np.minimum(np.log2(zeros[-2:] + ones[-2:] + 1).astype(np.int32) >> 1, _LEVELS - 1)
-    gates = _PLACES * _LEVELS**2 + (levels[0] * _LEVELS + levels[1])
-    return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), gates
+def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
+
+
+def _levels(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return _LEVEL_BY_COUNT.take((zeros + ones).astype(np.int32), mode="clip")
+
+
+def _gates(history_level: np.ndarray, word_level: np.ndarray) -> np.ndarray:
+    """The mixer's gate: the place, and how well known the two longest contexts are."""
+    return _PLACES * _LEVELS**2 + (history_level * _LEVELS + word_level)
 
 
 def _refiner_inputs(mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -347,21 +398,32 @@ def _refiner_inputs(mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray,
     return np.stack([mixed, np.ones_like(mixed)]), gates
 
 
-def _event_counts(docs: DataFrame) -> DataFrame:
-    def distinct(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(text_events(batch["text"])[0].view(np.int64), return_counts=True)
-
-    def count(batches: Batches) -> Batches:
-        pools = map(distinct, by_bytes(batches, _POOLED_BYTES))
-        for some in batched(pools, _POOLS_COUNTED_TOGETHER):
-            events, counts = map(np.concatenate, zip(*some))
-            order = events.argsort(kind="stable")
-            firsts = arrays.run_bounds(events[order])[:-1]
-            totals = np.add.reduceat(counts[order], firsts)
-            yield pa.record_batch({"event": events[order[firsts]], "count": totals})
+def _partial_counts(batches: Batches) -> Batches:
+    """The texts' events with their counts, combined for as long as they are few enough to hold."""
+    held = []
+
+    def combined() -> tuple[np.ndarray, np.ndarray]:
+        events, counts = map(np.concatenate, zip(*held))
+        held.clear()
+        order = events.argsort(kind="stable")
+        events = events[order]
+        counts = counts[order]
+        firsts = arrays.run_bounds(events)[:-1]
+        return events[firsts], np.add.reduceat(counts, firsts)
+
+    for pool in by_bytes(batches, _POOLED_BYTES // 2):
+        held.append(np.unique(text_events(pool["text"])[0].view(np.int64), return_counts=True))
+        if sum(len(events) for events, _ in held) > _EVENTS_COUNTED_TOGETHER:
+            held.append(combined())
+            if len(held[0][0]) > 0.75 * _EVENTS_COUNTED_TOGETHER:
+                yield pa.record_batch([*held.pop()], ["event", "count"])
+    if held:
+        yield pa.record_batch([*combined()], ["event", "count"])
+
 
+def _event_counts(docs: DataFrame) -> DataFrame:
     texts = docs.select(text_bytes().alias("text"))
-    partial = map_partitions(texts, count, "event long, count long")
+    partial = map_partitions(texts, _partial_counts, "event long, count long")
     # Each task has combined its events already, so Spark need not try again before the shuffle.
     return partial.repartition("event").groupBy("event").agg(F.sum("count").alias("count"))
 
@@ -423,7 +485,7 @@ def fit_context_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextM
     rest are joined, which has no bearing on any score. Without any rows, every bit is a coin toss.
     """
     spark = docs.sparkSession
-    with scratch_folder(spark, "context-model") as scratch:
+    with scratch_folder(spark, "context-model") as scratch, small_batches(spark):
         events = stored(_event_counts(docs), scratch)
         shards = math.ceil(events.count() / _EVENTS_PER_SHARD)
         if not shards:
@@ -455,25 +517,54 @@ class _Scorer:
         return arrays.structs(score=-bits * math.log10(2), bits_per_byte=bits / sizes)
 
 
+def _requests(
+    counters: Counters, pools: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each pool of texts with the keys that it lacks. One that lacks too many comes in parts."""
+    for pool in pools:
+        keys = _lacking(counters, _distinct(text_events(pool["text"])[0]))
+        if len(keys) <= _BLOCK_KEYS or len(pool) == 1:
+            yield pool, keys
+        else:
+            size = math.ceil(len(pool) / math.ceil(len(keys) / _BLOCK_KEYS))
+            del keys
+            yield from _requests(counters, (pool[n : n + size] for n in range(0, len(pool), size)))
+
+
+def _blocks(counters: Counters, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The texts in blocks, each with the keys that it lacks. Both are bounded but for one text."""
+
+    def share(request: tuple[pa.RecordBatch, np.ndarray]) -> float:
+        pool, keys = request
+        return max(pool.nbytes / _BLOCK_BYTES, len(keys) / _BLOCK_KEYS)
+
+    for some in gathered(_requests(counters, by_bytes(batches, _POOLED_BYTES // 2)), share, 1):
+        pools, keys = zip(*some)
+        yield pa.concat_batches(pools), _distinct(np.concatenate(keys))
+
+
 def _joined_scores(texts: DataFrame, model: Broadcast, rare: RareCounts) -> DataFrame:
     """The ``result`` for each distinct ``digest`` of a ``text``, with the rare counts joined in."""
     buckets = rare.buckets
 
     def ask(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(by_bytes(batches, _BLOCK_BYTES), first):
-            pools = by_bytes([batch], _POOLED_BYTES // 2)
-            events = np.concatenate([_distinct(text_events(pool["text"])[0]) for pool in pools])
-            yield block_parcels(block, batch, _lacking(model.value.counters, events), buckets)
+        for block, (content, keys) in enumerate(_blocks(model.value.counters, batches), first):
+            yield block_parcels(block, content, keys, buckets)
 
     def read(blocks: Blocks) -> Batches:
         score = _Scorer(model)
-        for block, joined in blocks:
-            for batch in by_bytes([block], _POOLED_BYTES // 2):
-                result = score(batch["text"], joined)
-                yield pa.record_batch({"digest": batch["digest"], "result": result})
 
-    with scratch_folder(texts.sparkSession, "context-scores") as scratch:
+        def scored(block: pa.RecordBatch, joined: Counters) -> pa.RecordBatch:
+            pools = by_bytes([block], _POOLED_BYTES // 2)
+            results = pa.concat_arrays([score(pool["text"], joined) for pool in pools])
+            return pa.record_batch({"digest": block["digest"], "result": results})
+
+        # A loop would hold on to one block's counts while those of the next are unpacked.
+        return starmap(scored, blocks)
+
+    spark = texts.sparkSession
+    with scratch_folder(spark, "context-scores") as scratch, small_batches(spark):
         parcels = stored(map_partitions(texts, ask, PARCELS), scratch)
         scores = rare.map_blocks(parcels, read, f"digest binary, result struct<{_SCORES}>")
         return stored(scores.dropDuplicates(["digest"]))

@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import wraps
 from inspect import isgeneratorfunction
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.arrays import portions, run_bounds, unpack
+from msgflow.session import settings
 from msgflow.sources.paths import ship_library
 
 BATCH_BYTES = 1 << 21
@@ -86,6 +88,30 @@ def by_bytes(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
             yield batch[first:end]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark hands rows to a task in batches of about ``BATCH_BYTES``.
+
+    By default these have up to 64 MB, of which the worker and the executor each hold copies.
+    """
+    # Spark ends a batch only after the row that passes the limit, so room is left for that row.
+    limit = BATCH_BYTES - BATCH_BYTES // 32
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit)})
+
+
+def gathered[T](items: Iterable[T], weigh: Callable[[T], float], limit: float) -> Iterator[list[T]]:
+    """Consecutive items, in lists that weigh ``limit`` at most; a heavier item stands alone."""
+    held, total = [], 0
+    for item in items:
+        weight = weigh(item)
+        if held and total + weight > limit:
+            yield held
+            held, total = [], 0
+        held.append(item)
+        total += weight
+    if held:
+        yield held
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Rows that arrive grouped by an integer ``key``, in batches that cut no group in two."""
     unfinished = None

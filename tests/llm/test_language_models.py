@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -6,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from msgflow.llm import context_mixing, queries
+from msgflow.llm import context_mixing, queries, tasks
 from msgflow.llm.context_counts import Counters, summed
 from msgflow.llm.context_mixing import ContextModel, Reader, fit_context_model, score_texts
 from msgflow.llm.unigram import unigram_scores
@@ -31,6 +32,12 @@ def bits_per_byte(model, *texts):
     return bits / sizes
 
 
+def noise(count, size):
+    """Made-up texts of random characters, in which hardly any event recurs."""
+    characters = np.random.default_rng(size).integers(33, 127, (count, size), np.uint8)
+    return pa.array([row.tobytes() for row in characters])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_context_model(table(spark, [(n, prose(200, n)) for n in range(150)]), table_bits=20)
@@ -104,6 +111,57 @@ def test_scores_are_the_same_when_the_contexts_outgrow_the_table(spark, monkeypa
     assert scores(table_bits) == pytest.approx(scores(), rel=1e-5)
 
 
+def test_reading_varied_texts_takes_little_memory(model):
+    texts = noise(500, 4000)
+    tracemalloc.start()
+    try:
+        Reader(model).code_lengths(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 180e6
+
+
+def test_scores_are_the_same_when_the_events_outgrow_the_reader(model, monkeypatch):
+    texts = [text or "" for _, text in odd_documents()]
+    roomy = bits_per_byte(model, *texts)
+    monkeypatch.setattr(context_mixing, "_REMEMBERED_EVENTS", 500)
+    monkeypatch.setattr(context_mixing, "_PASSING_EVENTS", 300)
+    assert bits_per_byte(model, *texts) == pytest.approx(roomy, rel=1e-9)
+
+
+def test_a_block_asks_for_a_bounded_number_of_keys_and_for_all_it_needs(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BLOCK_KEYS", 5000)
+    texts = pa.concat_arrays([noise(40, 300), noise(1, 9000), noise(40, 20)])
+    blocks = list(context_mixing._blocks(model.counters, [pa.record_batch({"text": texts})]))
+    assert pa.concat_arrays([block["text"] for block, _ in blocks]) == texts
+    for block, keys in blocks:
+        events, _ = context_mixing.text_events(block["text"])
+        needed = np.unique(context_mixing._keys(events))
+        assert keys.tolist() == needed[model.counters.lacks(needed)].tolist()
+        assert len(keys) <= 5000 or len(block) == 1
+
+
+def test_a_task_counts_all_events_while_it_holds_few(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_POOLED_BYTES", 2000)
+    monkeypatch.setattr(context_mixing, "_EVENTS_COUNTED_TOGETHER", 3000)
+    texts = pa.concat_arrays([noise(2, 200)] * 30 + [noise(60, 200)])
+    parts = list(context_mixing._partial_counts([pa.record_batch({"text": texts})]))
+    counted = np.concatenate([np.repeat(part["event"], part["count"]) for part in parts])
+    assert sorted(counted.view(np.uint64)) == sorted(context_mixing.text_events(texts)[0])
+    assert max(map(len, parts)) < 4100
+
+
+def test_long_rows_reach_a_task_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(0, 400, 1, 1).selectExpr("rpad(id, 50000, 'a') AS text")
+    with tasks.small_batches(spark):
+        seen = [row.size for row in tasks.map_partitions(rows, sizes, "size long").collect()]
+    assert max(seen) <= tasks.BATCH_BYTES and sum(seen) >= 400 * 50000
+
+
 def test_rare_counts_travel_in_a_few_bytes_a_key():
     random = np.random.default_rng(1)
     contexts = random.integers(1 << 24, size=20_000).repeat(3)
