@@ -1,11 +1,14 @@
 """Ragged arrays and hashes over the batch of rows that a task holds at one time."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+_CACHE_LINE = 64
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of these."""
@@ -47,6 +50,24 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return changes.nonzero()[0]
 
 
+def run_sums(counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row of ragged integers. For short rows this is faster than ``reduceat``."""
+    return np.diff(offsets_of(counts).take(offsets))
+
+
+def aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Zeros that start on a line of the processor's cache, so that a row spans few lines."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.zeros(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+
+
+def put_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] = rows`` for contiguous arrays of one type, moving each row in one piece."""
+    whole = f"V{table.itemsize * math.prod(table.shape[1:])}"
+    table.ravel().view(whole).put(places, rows.ravel().view(whole))
+
+
 def pair_classes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of two 31-bit values, in the order in which they first appear."""
     return pa.array((one.astype(np.int64) << 32) | other).dictionary_encode().indices.to_numpy()

@@ -10,7 +10,7 @@ It asks for a key only once, so no key is hot in that join.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,6 +29,7 @@ PARCELS = "block long, bucket long, data binary"
 
 _MAX_COUNT = np.iinfo(np.uint16).max
 _HASH_BITS = 22
+_PROBES = 3
 
 # By the exclusive or of two keys, 256 standing for all greater: the places whose counts they share.
 _SHARED_PLACES = (np.arange(257)[:, None] >> (8 - np.arange(8)) == 0).astype(np.uint32)
@@ -58,11 +59,15 @@ def _packed_numbers(keys: np.ndarray, *others: np.ndarray) -> bytes:
     return _packed(pa.record_batch(columns))
 
 
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    rows = planes.view(np.uint8).reshape(planes.itemsize, -1)
+    if planes.dtype == np.uint16:
+        return rows[1].astype(np.uint16) * 256 + rows[0]
+    return np.stack(rows, 1).ravel().view(planes.dtype)
+
+
 def _unpacked_numbers(data: bytes) -> list[np.ndarray]:
-    steps, *others = (
-        np.stack(planes.view(np.uint8).reshape(planes.itemsize, -1), 1).ravel().view(planes.dtype)
-        for planes in (column.values.to_numpy() for column in _unpacked(data).columns)
-    )
+    steps, *others = (_from_planes(column.values.to_numpy()) for column in _unpacked(data).columns)
     return [steps.cumsum(), *others]
 
 
@@ -110,8 +115,9 @@ def _hashes(keys: np.ndarray) -> np.ndarray:
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's counts."""
     order = keys.argsort()
-    firsts = arrays.run_bounds(keys[order])[:-1]
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    keys = keys[order]
+    bounds = arrays.run_bounds(keys)
+    return keys[bounds[:-1]], arrays.run_sums(counts[order], bounds)
 
 
 class Counters:
@@ -129,9 +135,11 @@ class Counters:
         pairs = np.empty((len(keys), 8), np.uint32)
         for place in range(8):
             bounds = arrays.run_bounds(keys >> (8 - place))
-            ones = np.add.reduceat(counts * ((keys >> (7 - place)) & 1), bounds[:-1])
-            both = np.stack([np.add.reduceat(counts, bounds[:-1]) - ones, ones])
-            zeros, ones = np.rint(both * np.minimum(_MAX_COUNT / both.max(axis=0), 1)).astype("u4")
+            ones = arrays.run_sums(counts * ((keys >> (7 - place)) & 1), bounds)
+            both = np.stack([arrays.run_sums(counts, bounds) - ones, ones])
+            large = (both.max(axis=0) > _MAX_COUNT).nonzero()[0]
+            both[:, large] = np.rint(both[:, large] * (_MAX_COUNT / both[:, large].max(axis=0)))
+            zeros, ones = both.astype(np.uint32)
             pairs[:, place] = (zeros | ones << 16).repeat(np.diff(bounds))
         return cls(keys, pairs)
 
@@ -165,14 +173,17 @@ class Counters:
 
     def look_up(self, keys: np.ndarray, others: "Counters | None" = None) -> np.ndarray:
         """What :meth:`search` finds here or, for a context that is missing, in the ``others``."""
-        pairs, missed = self._hashed(keys)
-        if others is not None:
-            pairs[missed], missed_again = others._hashed(keys[missed])
+        tables = [table for table in (self, others) if table is not None and len(table.keys)]
+        if not tables:
+            return self.search(keys)
+        pairs, missed = tables[0]._hashed(keys, 0)
+        for probe, table in [*product(range(_PROBES), tables)][1:]:
+            found, missed_again = table._hashed(keys[missed], probe)
+            arrays.put_rows(pairs, missed, found)
             missed = missed[missed_again]
-        pairs[missed] = self.search(keys[missed])
-        if others is not None:
+        for table in tables:
+            pairs[missed] = table.search(keys[missed])
             missed = missed[pairs[missed, 0] == 0]
-            pairs[missed] = others.search(keys[missed])
         return pairs
 
     def search(self, keys: np.ndarray) -> np.ndarray:
@@ -193,18 +204,24 @@ class Counters:
         firsts = self.keys.take(self.keys.searchsorted(keys & ~0xFF), mode="clip")
         return firsts >> 8 != keys >> 8
 
-    def _hashed(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of most seen keys at one probe each, and the places of all the other keys."""
-        if not len(self.keys):
-            return self.search(keys), np.arange(len(keys))
-        rows = self._rows_by_hash.take(_hashes(keys))
-        return self.pairs.take(rows, axis=0), (self.keys.take(rows) != keys).nonzero()[0]
+    def _hashed(self, keys: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of the keys that this probe finds, and the places of all the other keys."""
+        rows = self._rows_by_hash.take(_hashes(keys) ^ probe, mode="wrap").astype(np.intp)
+        missed = self.keys.take(rows, mode="wrap") != keys
+        return self.pairs.take(rows, axis=0, mode="wrap"), missed.nonzero()[0]
 
     @cached_property
     def _rows_by_hash(self) -> np.ndarray:
         # Of the keys with one hash the smallest, whose context is the shortest, is written last.
         table = np.zeros(1 << _HASH_BITS, np.int32)
-        table[_hashes(self.keys[::-1])] = np.arange(len(self.keys) - 1, -1, -1)
+        slots, rows = _hashes(self.keys[::-1]), np.arange(len(self.keys) - 1, -1, -1)
+        table[slots] = rows
+        # The others move to a free slot nearby, since a search costs as much as many probes.
+        for probe in range(1, _PROBES):
+            displaced = (table[slots ^ (probe - 1)] != rows).nonzero()[0]
+            slots, rows = slots[displaced], rows[displaced]
+            free = table[slots ^ probe] == 0
+            table[slots[free] ^ probe] = rows[free]
         return table
 
 
@@ -273,7 +290,7 @@ def count_contexts(
     def add(parts: pa.Table) -> pa.Table:
         keys, counts = summed(*_columns(parts["data"].to_pylist()))
         pairs, bounds = Counters.of(keys, counts).pairs, arrays.run_bounds(keys >> 8)
-        magnitudes = (4 * np.log2(np.add.reduceat(counts, bounds[:-1]))).astype(np.uint8)
+        magnitudes = (4 * np.log2(arrays.run_sums(counts, bounds))).astype(np.uint8)
         bucket = parts["bucket"][0].as_py()
         layers = [
             (bucket, magnitude, len(own), Counters(keys[own], pairs[own]).packed())

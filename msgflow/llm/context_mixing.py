@@ -18,11 +18,12 @@ with its contexts is an *event*. Events recur a lot, so steps 1 to 3 run once pe
 import math
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched, starmap
+from itertools import batched, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from msgflow.llm.context_counts import (
 )
 from msgflow.llm.documents import boxed, unboxed_with_fields, with_fields
 from msgflow.llm.tasks import (
+    BATCH_BYTES,
     Batches,
     by_bytes,
     gathered,
@@ -65,15 +67,16 @@ _AS_READ = np.where(arrays.WHITE_SPACE, _SPACE, np.frombuffer(bytes(range(256)).
 # By place and byte: the bit, and the bits before it in the byte and in the nibble, after a 1.
 _PLACES = np.arange(8)[:, None]
 _BITS = (np.arange(256) >> (7 - _PLACES)) & 1
-_SIGNS = (2 * _BITS - 1).astype(np.float32)
 _PARTIAL_BYTES = np.arange(256, 512) >> (8 - _PLACES)
 
 _PSEUDO_COUNT = np.float32(0.2)
 _LEVELS = 6
 _ODDS_RANGES = 12
 
-# By how often a context was seen, the last standing for all greater: how well known it is.
-_LEVEL_BY_COUNT = np.log2(np.arange(4 ** (_LEVELS - 1)) + 1).astype(np.uint8) >> 1
+# By byte and place: the bit as a sign, and the first of the mixer's and of the refiner's gates.
+_SIGNS = np.ascontiguousarray(2 * _BITS.T - 1, np.float32)
+_MIXER_GATES = np.tile(_PLACES.T * _LEVELS**2, (256, 1)).astype(np.int16)
+_REFINER_GATES = np.ascontiguousarray(_PARTIAL_BYTES.T * _ODDS_RANGES, np.int16)
 
 _EVENTS_AT_ONCE = 2048
 _EVENTS_PER_SHARD = 200_000
@@ -84,6 +87,12 @@ _POOLED_BYTES = 1 << 22
 _EVENTS_COUNTED_TOGETHER = 1 << 21
 _STEPS_COUNTED_TOGETHER = 256
 
+# Events are counted under a hash that can be undone, and shuffled in buckets of adjacent hashes.
+_TO_HASH = _CONTEXT_FACTORS[0]
+_FROM_HASH = np.uint64(pow(int(_TO_HASH), -1, 2**64))
+_BUCKETS_PER_PARTITION = 4
+_LEAST_BUCKETS = 1024
+
 # The texts of a block ask for their rare counts together, and a worker holds all the answers.
 _BLOCK_BYTES = 1 << 23
 _BLOCK_KEYS = 1 << 20
@@ -93,23 +102,27 @@ _NO_EVENT = ord("\t")
 _REMEMBERED_EVENTS = 1 << 19
 _PASSING_EVENTS = 1 << 18
 _HASH_BITS = 22
+_PROBED_AT_ONCE = 1 << 14
+_PREDICTED_AT_ONCE = 1 << 13
 
 # The document's own mixer sees the refined odds and those of these contexts.
 _SHORT_CONTEXTS = [0, 2]
 _OPINIONS = 1 + len(_SHORT_CONTEXTS)
-_TEXTS_AT_ONCE = 128
+_CHUNKS_AT_ONCE = 64
 _LEARNING_BYTES = 64
 _LEARNING_RATE = np.float32(0.0005)
-_MAX_SURPRISE = np.float32(60)
+# NumPy takes the minimum with an array several times faster than with a number.
+_MAX_SURPRISE = np.full((_CHUNKS_AT_ONCE, 1, 8 * _LEARNING_BYTES), 60, np.float32)
 
 _SCORES = "score double, bits_per_byte double"
 
 
 def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that the model reads for these texts, and their offsets."""
-    data, offsets = arrays.unpack(texts)
-    endings = np.tile([_SPACE, _END], len(texts))
-    data = np.insert(arrays.translated(data, _AS_READ), offsets[1:].repeat(2), endings)
+    spaced = pc.binary_join_element_wise(arrays.pack(*arrays.unpack(texts)), b"  ", b"")
+    data, offsets = arrays.unpack(spaced)
+    data = arrays.translated(data, _AS_READ)
+    data[offsets[1:] - 1] = _END
     spare = data == _SPACE
     spare[1:] &= spare[:-1] | (data[:-1] == _END)
     data = data[~spare]
@@ -124,17 +137,19 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, starts = _as_read(texts[first:end])
         offsets[first : end + 1] = offsets[first] + starts
         own = events[offsets[first] : offsets[end]]
-        last_eight = np.ndarray(len(data), ">u8", np.pad(data, (7, 0)), strides=(1,))
-        np.bitwise_and(last_eight, np.uint64(2**40 - 1), out=own)
+        own[:] = np.ndarray(len(data), ">u8", np.pad(data, (7, 0)), strides=(1,))
+        own &= np.uint64(2**40 - 1)
         # Before its start, a text has a single space in place of the end of its neighbour.
-        for place in range(4):
-            early, reach = starts[:-1][np.diff(starts) > place] + place, 1 << (8 * (place + 1))
-            own[early] = own[early] % reach + _SPACE * reach
-
-        pairs = _PAIR_HASHES.take(own.view(np.int64) & 0xFFFF)
-        sums = pairs.cumsum(dtype=np.uint32) - pairs
-        words = np.append(0, ((data == _SPACE) | (data == _END)).nonzero()[0] + 1)
-        own |= (sums - sums[words[:-1]].repeat(np.diff(words))).astype(np.uint64) << np.uint64(40)
+        text, place = (np.diff(starts)[:, None] > np.arange(4)).nonzero()
+        early, reach = starts[text] + place, (256 << 8 * place).astype(np.uint64)
+        own[early] = own[early] % reach + _SPACE * reach
+
+        # A word's last byte takes the word's sum away again, so that the next starts at zero.
+        pairs = _PAIR_HASHES.take(own.astype(np.uint16), mode="wrap")
+        lasts = ((data == _SPACE) | (data == _END)).nonzero()[0]
+        totals = pairs.cumsum(dtype=np.uint32).take(lasts, mode="wrap")
+        pairs[lasts] -= np.diff(totals, prepend=np.uint32(0))
+        own.view(np.uint32)[3::2] |= pairs[:-1].cumsum(dtype=np.uint32) << 8
     return events[: offsets[-1]], offsets
 
 
@@ -156,8 +171,9 @@ def _keys(events: np.ndarray) -> np.ndarray:
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[arrays.run_bounds(values)[:-1]]
+    """The distinct values in order. The given array is sorted in place."""
+    values.sort()
+    return values.take(arrays.run_bounds(values)[:-1], mode="wrap")
 
 
 def _lacking(counters: Counters, events: np.ndarray) -> np.ndarray:
@@ -188,7 +204,10 @@ class GatedMixer:
         self.precision = np.tile(prior_precision * np.eye(len(initial)), (gates, 1, 1))
 
     def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return sum(weights.take(gates) * row for weights, row in zip(self.weights, inputs))
+        odds = self.weights[0].take(gates, mode="wrap") * inputs[0]
+        for weights, row in zip(self.weights[1:], inputs[1:]):
+            odds += weights.take(gates, mode="wrap") * row
+        return odds
 
     def learn(
         self, inputs: np.ndarray, gates: np.ndarray, bits: np.ndarray, counts: np.ndarray
@@ -238,20 +257,22 @@ class ContextModel(NamedTuple):
     def _seen(self, keys: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
         if self.rare and joined is None:
             raise ValueError("a part of this model is a Spark table; read texts with score_texts")
-        pairs = self.counters.look_up(keys.ravel(), joined)
-        pairs = np.ascontiguousarray(pairs.reshape(*keys.shape, 8).mT)
+        pairs = self.counters.look_up(keys.ravel(), joined).reshape(*keys.shape, 8)
         zeros, ones = pairs.astype(np.uint16), (pairs >> 16).view(np.int32)
         return zeros.astype(np.float32), ones.astype(np.float32)
 
     def _counts(self, events: np.ndarray, joined: Counters | None) -> tuple[np.ndarray, np.ndarray]:
-        return self._seen(_keys(events), joined)
+        """The zeros and ones by context, place and event. In memory an event's places adjoin."""
+        zeros, ones = self._seen(_keys(events), joined)
+        return zeros.mT, ones.mT
 
     def learn(self, events: np.ndarray, counts: np.ndarray, joined: Counters | None = None) -> None:
         """One online step. Each bit is left out of its own counters, as it would be in new text."""
-        bits = _BITS.take(events.astype(np.uint8), axis=1).astype(np.float32)
+        bits = (_by_byte(_SIGNS, events) + 1) / 2
         zeros, ones = self._counts(events, joined)
-        zeros, ones = np.maximum(zeros + bits - 1, 0), np.maximum(ones - bits, 0)
-        gates = _gates(*_levels(zeros[-2:], ones[-2:]))
+        zeros, ones = (zeros.mT + bits - 1).clip(0, np.inf), (ones.mT - bits).clip(0, np.inf)
+        gates = _gates(*_levels(zeros[-2:], ones[-2:]), events)
+        counts = counts.astype(np.float64).repeat(8).reshape(bits.shape)
         mixed = self.mixer.learn(_odds(zeros, ones), gates, bits, counts)
         self.refiner.learn(*_refiner_inputs(mixed, events), bits, counts)
 
@@ -261,15 +282,20 @@ class ContextModel(NamedTuple):
         Neighbours with the same key share its look-up, so events that end alike are best adjacent.
         """
         keys = _keys(events)
-        bounds = arrays.run_bounds(keys.ravel())
-        seen = self._seen(keys.take(bounds[:-1]), joined)
-        runs = arrays.owners(bounds).reshape(keys.shape)
-        odds = _odds(*seen).take(runs, axis=1).swapaxes(0, 1)
-        gates = _gates(*_levels(*seen).take(runs[-2:], axis=1).swapaxes(0, 1))
-        refined = self.refiner.mix(*_refiner_inputs(self.mixer.mix(odds, gates), events))
-        signs = _SIGNS.take(events.astype(np.uint8), axis=1)
-        opinions = np.stack([refined, *odds[_SHORT_CONTEXTS]], axis=1) * signs[:, None]
-        return np.ascontiguousarray(opinions.transpose(2, 0, 1))
+        changes = np.ones(keys.shape, bool)
+        np.not_equal(keys[:, 1:], keys[:, :-1], out=changes[:, 1:])
+        zeros, ones = self._seen(keys.ravel().compress(changes.ravel()), joined)
+        runs = changes.cumsum().reshape(keys.shape) - 1
+        odds = _odds(zeros, ones).take(runs, axis=0, mode="wrap")
+        long = runs[-2, 0]
+        levels = _levels(zeros[long:], ones[long:]).take(runs[-2:] - long, axis=0, mode="wrap")
+        mixed = self.mixer.mix(odds, _gates(*levels, events))
+        refined = self.refiner.mix(*_refiner_inputs(mixed, events))
+        signs = _by_byte(_SIGNS, events)
+        opinions = np.empty((len(events), 8, _OPINIONS), np.float32)
+        for column, opinion in enumerate([refined, *(odds[short] for short in _SHORT_CONTEXTS)]):
+            np.multiply(opinion, signs, out=opinions[..., column])
+        return opinions
 
 
 class Reader:
@@ -281,8 +307,10 @@ class Reader:
         self._events = np.full(_REMEMBERED_EVENTS, _NO_EVENT, np.uint64)
         self._rows_by_hash = np.zeros(1 << _HASH_BITS, np.int32)
         self._remembered = 0
+        self._traces = np.zeros(1 << _HASH_BITS, np.uint8)
         # After the remembered events come the others of one pool, and last the zeros of padding.
-        self._opinions = np.zeros((_REMEMBERED_EVENTS + _PASSING_EVENTS + 1, 8, _OPINIONS), "f4")
+        rows = _REMEMBERED_EVENTS + _PASSING_EVENTS + 1
+        self._opinions = arrays.aligned_zeros((rows, 8, _OPINIONS), np.float32)
 
     def code_lengths(
         self, texts: pa.Array, joined: Counters | None = None
@@ -305,30 +333,46 @@ class Reader:
     def _rows(self, events: np.ndarray, joined: Counters | None) -> np.ndarray | None:
         """Where the events' opinions are once the new ones are added; None if these cannot fit."""
         rows, missing = np.empty(len(events), np.int32), np.empty(len(events), bool)
-        for first in range(0, len(events), _EVENT_BYTES):
-            some = slice(first, first + _EVENT_BYTES)
-            rows[some] = self._rows_by_hash.take(_hashes(events[some]))
-            missing[some] = self._events.take(rows[some]) != events[some]
+        for first in range(0, len(events), _PROBED_AT_ONCE):
+            some = slice(first, first + _PROBED_AT_ONCE)
+            self._rows_by_hash.take(_hashes(events[some]), out=rows[some], mode="wrap")
+            missing[some] = self._events.take(rows[some], mode="wrap") != events[some]
         free = self._remembered
         if free + np.count_nonzero(missing) >= len(self._opinions):
             return None
         missing = missing.nonzero()[0]
         coded = pa.array(events[missing]).dictionary_encode()
         new = coded.dictionary.to_numpy()
-        rows[missing] = free + coded.indices.to_numpy()
+        uses = coded.indices.to_numpy()
+        kept = self._recurring(new, uses)
+        if len(kept):
+            order = np.append(kept, np.delete(np.arange(len(new)), kept))
+            places = np.empty(len(new), np.int32)
+            places[order] = np.arange(len(new))
+            new, uses = new[order], places.take(uses)
+        rows[missing] = free + uses
         by_ending = new.byteswap().argsort()
-        for first in range(0, len(new), _EVENTS_AT_ONCE):
-            some = by_ending[first : first + _EVENTS_AT_ONCE]
-            self._opinions[free + some] = self._model.opinions(new[some], joined)
+        for first in range(0, len(new), _PREDICTED_AT_ONCE):
+            some = by_ending[first : first + _PREDICTED_AT_ONCE]
+            arrays.put_rows(self._opinions, free + some, self._model.opinions(new[some], joined))
 
-        kept = new[: _REMEMBERED_EVENTS - free]
+        kept = new[: len(kept)]
         self._remembered += len(kept)
         self._events[free : self._remembered] = kept
         # Of the events with one hash the earliest, which is likely the most frequent, stays.
-        unclaimed = (self._rows_by_hash[_hashes(kept)] == 0).nonzero()[0][::-1]
-        self._rows_by_hash[_hashes(kept[unclaimed])] = free + unclaimed
+        self._rows_by_hash[_hashes(kept[::-1])] = np.arange(self._remembered - 1, free - 1, -1)
         return rows
 
+    def _recurring(self, new: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """The places of the new events to remember. Most of those met once never come again."""
+        room = _REMEMBERED_EVENTS - self._remembered
+        if not room:
+            return np.empty(0, np.intp)
+        slots, traces = _hashes(new), arrays.scrambled(new).astype(np.uint8) | 1
+        again = (self._traces[slots] == traces) | (np.bincount(uses) > 1)
+        self._traces[slots] = traces
+        return (again & (self._rows_by_hash[slots] == 0)).nonzero()[0][:room]
+
     def _read(
         self,
         events: np.ndarray,
@@ -347,36 +391,46 @@ class Reader:
             return nats + self._read(events[cut:], lengths - early, weights, joined)
 
         chunks, padding = -(-lengths // _LEARNING_BYTES), -lengths % _LEARNING_BYTES
-        rows = np.insert(rows, lengths.cumsum().repeat(padding), -1)
+        rows = np.insert(rows, lengths.cumsum().repeat(padding), len(self._opinions) - 1)
         rows = rows.reshape(-1, _LEARNING_BYTES)
         # The longest texts come first, so that the unfinished ones are always at the front.
         order = np.argsort(-chunks)
-        firsts, ordered = arrays.offsets_of(chunks)[order], weights[order]
         unfinished = len(chunks) - np.bincount(chunks).cumsum()
-
-        # Padding teaches nothing, and costs exactly one bit per bit.
-        nats = -8 * math.log(2) * padding[order]
-        for chunk, texts in enumerate(unfinished.tolist()):
-            for first in range(0, texts, _TEXTS_AT_ONCE):
-                some = slice(first, min(first + _TEXTS_AT_ONCE, texts))
-                inputs = self._opinions.take(rows.take(firsts[some] + chunk, axis=0), axis=0)
-                nats[some] += _mix_online(inputs.reshape(len(inputs), -1, _OPINIONS), ordered[some])
+        texts = arrays.ranges(np.zeros_like(unfinished), unfinished)
+        turns = arrays.owners(arrays.offsets_of(unfinished))
+        in_turn, ordered = arrays.offsets_of(chunks)[order][texts] + turns, weights[order]
+
+        costs = np.empty(len(texts))
+        for first in range(0, len(texts), _CHUNKS_AT_ONCE):
+            some = slice(first, first + _CHUNKS_AT_ONCE)
+            inputs = self._opinions.take(rows.take(in_turn[some], axis=0), axis=0, mode="wrap")
+            inputs = inputs.reshape(len(inputs), -1, _OPINIONS)
+            costs[some] = _mix_online(inputs, texts[some], ordered)
         weights[order] = ordered
-        return nats[order.argsort()]
+        # Padding teaches nothing, and costs exactly one bit per bit.
+        nats = -8 * math.log(2) * padding
+        np.add.at(nats, order[texts], costs)
+        return nats
 
 
-def _mix_online(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The nats for each text's next bits under its weights, which then learn from those bits."""
-    against = -weights @ inputs.mT
-    np.exp(np.minimum(against, _MAX_SURPRISE, out=against), out=against)
-    inverse_chance = against + 1
-    against /= inverse_chance
-    weights += _LEARNING_RATE * (against @ inputs)
-    return np.log(inverse_chance, out=inverse_chance).sum(axis=(1, 2))
+def _mix_online(inputs: np.ndarray, texts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The nats for each chunk of bits under its text's weights, which then learn from those bits.
+
+    ``texts`` counts up, and starts again at zero with each turn. A turn's chunks are mixed at once.
+    """
+    inverse_chances = np.empty((len(inputs), 1, inputs.shape[1]), np.float32)
+    text = int(texts[0])
+    for first, end in pairwise([0, *((texts[1:] == 0).nonzero()[0] + 1).tolist(), len(texts)]):
+        chunks, own, text = inputs[first:end], weights[text : text + end - first], 0
+        against = -own @ chunks.mT
+        np.exp(np.minimum(against, _MAX_SURPRISE[: end - first], out=against), out=against)
+        against /= np.add(against, 1, out=inverse_chances[first:end])
+        own += _LEARNING_RATE * (against @ chunks)
+    return np.log(inverse_chances, out=inverse_chances).sum(axis=(1, 2))
 
 
 def _hashes(events: np.ndarray) -> np.ndarray:
-    return ((events * _CONTEXT_FACTORS[0]) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    return ((events * _TO_HASH) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
 def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -384,48 +438,99 @@ def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _levels(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return _LEVEL_BY_COUNT.take((zeros + ones).astype(np.int32), mode="clip")
+    """How well known a context is: log4 of one more than its count, read off a float's exponent."""
+    exponents = (zeros + ones + 1).view(np.int32) - np.float32(1).view(np.int32)
+    return (exponents >> 24).astype(np.int16).clip(np.int16(0), np.int16(_LEVELS - 1))
+
 
+def _by_byte(table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    return table.take(events.astype(np.uint8), axis=0, mode="wrap")
 
-def _gates(history_level: np.ndarray, word_level: np.ndarray) -> np.ndarray:
+
+def _gates(history_level: np.ndarray, word_level: np.ndarray, events: np.ndarray) -> np.ndarray:
     """The mixer's gate: the place, and how well known the two longest contexts are."""
-    return _PLACES * _LEVELS**2 + (history_level * _LEVELS + word_level)
+    return (_by_byte(_MIXER_GATES, events) + history_level * _LEVELS + word_level).astype(np.intp)
 
 
 def _refiner_inputs(mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    odds_range = np.clip(mixed / 2 + _ODDS_RANGES / 2, 0, _ODDS_RANGES - 1).astype(np.int64)
-    gates = _PARTIAL_BYTES.take(events.astype(np.uint8), axis=1) * _ODDS_RANGES + odds_range
+    odds_range = np.clip(mixed / 2 + _ODDS_RANGES / 2, 0, _ODDS_RANGES - 1).astype(np.int16)
+    gates = (_by_byte(_REFINER_GATES, events) + odds_range).astype(np.intp)
     return np.stack([mixed, np.ones_like(mixed)]), gates
 
 
-def _partial_counts(batches: Batches) -> Batches:
-    """The texts' events with their counts, combined for as long as they are few enough to hold."""
-    held = []
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of some sorted runs, with their summed counts. The list is emptied."""
+    hashes, counts = map(np.concatenate, zip(*held))
+    held.clear()
+    order = hashes.argsort(kind="stable")
+    hashes = hashes[order]
+    counts = counts[order]
+    bounds = arrays.run_bounds(hashes)
+    return hashes[bounds[:-1]], arrays.run_sums(counts, bounds)
 
-    def combined() -> tuple[np.ndarray, np.ndarray]:
-        events, counts = map(np.concatenate, zip(*held))
-        held.clear()
-        order = events.argsort(kind="stable")
-        events = events[order]
-        counts = counts[order]
-        firsts = arrays.run_bounds(events)[:-1]
-        return events[firsts], np.add.reduceat(counts, firsts)
 
+def _counted(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"event": (hashes * _FROM_HASH).view(np.int64), "count": counts})
+
+
+def _partial_counts(batches: Batches) -> Batches:
+    """The texts' events with their counts, combined for as long as they are few enough to hold.
+
+    Each batch is in the order of its events' hashes.
+    """
+    held = []
     for pool in by_bytes(batches, _POOLED_BYTES // 2):
-        held.append(np.unique(text_events(pool["text"])[0].view(np.int64), return_counts=True))
-        if sum(len(events) for events, _ in held) > _EVENTS_COUNTED_TOGETHER:
-            held.append(combined())
+        hashes = text_events(pool["text"])[0]
+        hashes *= _TO_HASH
+        hashes.sort()
+        bounds = arrays.run_bounds(hashes)
+        hashes = hashes[bounds[:-1]]
+        held.append((hashes, np.diff(bounds)))
+        if sum(len(counts) for _, counts in held) > _EVENTS_COUNTED_TOGETHER:
+            held.append(_merged(held))
             if len(held[0][0]) > 0.75 * _EVENTS_COUNTED_TOGETHER:
-                yield pa.record_batch([*held.pop()], ["event", "count"])
+                yield _counted(*held.pop())
     if held:
-        yield pa.record_batch([*combined()], ["event", "count"])
+        yield _counted(*_merged(held))
 
 
 def _event_counts(docs: DataFrame) -> DataFrame:
+    """Each distinct ``event`` of all texts with its ``count``.
+
+    Spark's cost of a shuffle is mostly per row, so a task sends one row for each bucket of events.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_BUCKETS_PER_PARTITION * partitions, _LEAST_BUCKETS)
+
+    def least_hashes(numbers: np.ndarray) -> np.ndarray:
+        return numbers.astype(np.uint64) * np.uint64((2**64 - 1) // buckets)
+
+    def deal(batches: Batches) -> Batches:
+        for part in _partial_counts(batches):
+            hashes = part["event"].to_numpy().view(np.uint64) * _TO_HASH
+            bounds = np.append(hashes.searchsorted(least_hashes(np.arange(buckets))), len(part))
+            used = np.diff(bounds).nonzero()[0]
+            offsets = np.append(bounds[used], len(part)) * hashes.itemsize
+            packed = [arrays.pack(column, offsets) for column in (hashes, part["count"].to_numpy())]
+            rows = pa.record_batch([used, *packed], ["bucket", "hashes", "counts"])
+            yield from (rows[first:end] for first, end in arrays.portions(offsets, BATCH_BYTES))
+
+    def add(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            hashes, counts = (arrays.unpack(batch[name])[0] for name in ("hashes", "counts"))
+            held.append((hashes.view(np.uint64), counts.view(np.int64)))
+            hashes, counts = _merged(held)
+            # Only the last bucket can go on in the next batch.
+            done = hashes.searchsorted(least_hashes(batch["bucket"].to_numpy())[-1])
+            held.append((hashes[done:], counts[done:]))
+            yield _counted(hashes[:done], counts[:done])
+        yield from starmap(_counted, held)
+
     texts = docs.select(text_bytes().alias("text"))
-    partial = map_partitions(texts, _partial_counts, "event long, count long")
-    # Each task has combined its events already, so Spark need not try again before the shuffle.
-    return partial.repartition("event").groupBy("event").agg(F.sum("count").alias("count"))
+    dealt = map_partitions(texts, deal, "bucket long, hashes binary, counts binary")
+    dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
+    return map_partitions(dealt, add, "event long, count long")
 
 
 def _steps(events: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -503,14 +608,14 @@ def fit_context_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextM
 
 
 class _Scorer:
-    """Travels with a task, and gets its own reader only there."""
+    """Is broadcast, and gets a reader in each worker, which serves all of its tasks in a stage."""
 
-    def __init__(self, model: Broadcast):
-        self._model = model
+    def __init__(self, model: ContextModel):
+        self.model = model
 
     @cached_property
     def _reader(self) -> Reader:
-        return Reader(self._model.value)
+        return Reader(self.model)
 
     def __call__(self, texts: pa.Array, joined: Counters | None = None) -> pa.Array:
         bits, sizes = self._reader.code_lengths(texts, joined)
@@ -543,17 +648,17 @@ def _blocks(counters: Counters, batches: Batches) -> Iterator[tuple[pa.RecordBat
         yield pa.concat_batches(pools), _distinct(np.concatenate(keys))
 
 
-def _joined_scores(texts: DataFrame, model: Broadcast, rare: RareCounts) -> DataFrame:
+def _joined_scores(texts: DataFrame, scorer: Broadcast, rare: RareCounts) -> DataFrame:
     """The ``result`` for each distinct ``digest`` of a ``text``, with the rare counts joined in."""
     buckets = rare.buckets
 
     def ask(batches: Batches) -> Batches:
-        first = TaskContext.get().partitionId() << 32
-        for block, (content, keys) in enumerate(_blocks(model.value.counters, batches), first):
+        first, counters = TaskContext.get().partitionId() << 32, scorer.value.model.counters
+        for block, (content, keys) in enumerate(_blocks(counters, batches), first):
             yield block_parcels(block, content, keys, buckets)
 
     def read(blocks: Blocks) -> Batches:
-        score = _Scorer(model)
+        score = scorer.value
 
         def scored(block: pa.RecordBatch, joined: Counters) -> pa.RecordBatch:
             pools = by_bytes([block], _POOLED_BYTES // 2)
@@ -577,10 +682,11 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     the row's own text. If the model has no rare contexts, nothing is shuffled. If it has, the texts
     are scored at once, and ``docs`` is read a second time to be joined to its scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model._replace(rare=None))
+    shared = docs.sparkSession.sparkContext.broadcast(_Scorer(model._replace(rare=None)))
     if not model.rare:
         # Half a pool at a time leaves room in the worker for the remembered opinions.
-        return with_fields(docs, map_texts(_Scorer(shared), _SCORES, "text", _POOLED_BYTES // 2))
+        result = map_texts(lambda texts: shared.value(texts), _SCORES, "text", _POOLED_BYTES // 2)
+        return with_fields(docs, result)
     digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
     scores = _joined_scores(docs.select(digest, text_bytes().alias("text")), shared, model.rare)
     return unboxed_with_fields(boxed(docs, digest).join(never_broadcast(scores), "digest", "left"))

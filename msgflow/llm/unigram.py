@@ -6,6 +6,7 @@ of any text, and are the ones that would be hot in a join. The rest are looked u
 """
 
 import math
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from msgflow.llm import arrays
 from msgflow.llm.documents import unboxed
 from msgflow.llm.tasks import BATCH_BYTES, Batches, by_bytes, map_partitions, map_texts, text_bytes
-from msgflow.operators.joins import join_spread, never_broadcast, split_frequent
+from msgflow.operators.joins import join_spread, split_frequent
+from msgflow.session import settings, sized_for_keys
 from msgflow.sources.paths import scratch_folder, stored
 
 SHARED_TOKENS = 300_000
@@ -24,6 +26,13 @@ SMOOTHING = 0.5
 
 _SHARED_TOKEN_BYTES = 64
 
+# By a token's length: the bits of its head that belong to it.
+_HEAD_BYTES = 16
+_HEAD_MASKS = (255 * np.tri(_HEAD_BYTES + 1, _HEAD_BYTES, -1, np.uint8)).view(np.uint64)
+_HEAD_FACTORS = arrays.scrambled(np.arange(2)) | np.uint64(1)
+_HASH_BITS = 21
+_TOKENS_AT_ONCE = 1 << 14
+
 
 def _tokens(texts: pa.Array) -> arrays.Words:
     """No word is empty, so the empty token stands for the end of a text."""
@@ -34,6 +43,53 @@ def _tokens(texts: pa.Array) -> arrays.Words:
     return arrays.Words(tokens, words.offsets + np.arange(len(words.offsets)))
 
 
+def _heads(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's first bytes as two numbers, padded with spaces, and a hash of these."""
+    data, offsets = arrays.unpack(tokens)
+    padded = np.append(data ^ ord(" "), np.zeros(_HEAD_BYTES, np.uint8))
+    windows = np.ndarray(len(data) + 1, (np.void, _HEAD_BYTES), padded, strides=(1,))
+    heads = windows[offsets[:-1]].view(np.uint64).reshape(-1, 2)
+    heads &= _HEAD_MASKS.take(np.diff(offsets), axis=0, mode="clip")
+    spread = heads[:, 0] * _HEAD_FACTORS[0] + heads[:, 1] * _HEAD_FACTORS[1]
+    return heads, (spread >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+
+
+class _Vocabulary:
+    """Counted tokens, which each worker indexes once. A short token is known by its head alone."""
+
+    def __init__(self, counted: pa.Table):
+        counted = counted.sort_by("count")
+        self.tokens = counted["token"].combine_chunks()
+        self.logs = np.append(np.log10(counted["count"].to_numpy() + SMOOTHING), 0)
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places by hash, the head in each place, and the places that no hash leads to."""
+        heads, hashes = _heads(self.tokens)
+        short = (np.diff(arrays.unpack(self.tokens)[1]) < _HEAD_BYTES).nonzero()[0]
+        # Of the tokens with one hash the most frequent is written last.
+        by_hash = np.full(1 << _HASH_BITS, -1, np.int32)
+        by_hash[hashes[short]] = short
+        others = (by_hash[hashes] != np.arange(len(hashes))).nonzero()[0]
+        # Unused hashes lead to a head that no token has.
+        return by_hash, np.vstack([heads, _heads(pa.array([b"no token"]))[0]]), others
+
+    def places(self, tokens: pa.Array) -> np.ndarray:
+        """The place of each token among ``self.tokens``, or -1."""
+        by_hash, known, others = self._index
+        places, missed = np.empty(len(tokens), np.int32), np.empty(len(tokens), bool)
+        for first in range(0, len(tokens), _TOKENS_AT_ONCE):
+            some = slice(first, first + _TOKENS_AT_ONCE)
+            heads, hashes = _heads(tokens[some])
+            places[some] = by_hash.take(hashes)
+            differs = known.take(places[some], axis=0) != heads
+            missed[some] = differs[:, 0] | differs[:, 1]
+        missed = missed.nonzero()[0]
+        found = pc.index_in(tokens.take(missed), self.tokens.take(others))
+        places[missed] = np.append(others, -1)[found.fill_null(-1).to_numpy()]
+        return places
+
+
 def token_counts(docs: DataFrame) -> DataFrame:
     """Each distinct ``token`` of all texts, as bytes, with its ``count``."""
 
@@ -44,7 +100,8 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(text_bytes().alias("text"))
     partial = map_partitions(texts, count, "token binary, count long")
-    return partial.groupBy("token").agg(F.sum("count").alias("count"))
+    # Frequent tokens are combined already, and the others seldom recur within a task.
+    return partial.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _frequent_part(vocabulary: DataFrame, shared_tokens: int) -> Column:
@@ -55,13 +112,12 @@ def _frequent_part(vocabulary: DataFrame, shared_tokens: int) -> Column:
     sizes = sorted(short.groupBy(magnitude).count().collect(), reverse=True)
     fitting = np.cumsum([size for _, size in sizes]) <= shared_tokens
     least = sizes[fitting.sum() - 1].magnitude if fitting.any() else math.inf
-    frequent = short.where(magnitude >= least).toArrow().combine_chunks()
+    frequent = _Vocabulary(short.where(magnitude >= least).toArrow())
     shared = vocabulary.sparkSession.sparkContext.broadcast(frequent)
 
     def look_up(texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
-        places = pc.index_in(tokens.values, shared.value["token"]).fill_null(-1).to_numpy()
-        logs = np.append(np.log10(shared.value["count"].to_numpy() + SMOOTHING), 0)
+        places, logs = shared.value.places(tokens.values), shared.value.logs
         rare = places < 0
         return arrays.structs(
             n_tokens=np.diff(tokens.offsets),
@@ -76,7 +132,7 @@ def _frequent_part(vocabulary: DataFrame, shared_tokens: int) -> Column:
 def _with_counts(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The uses of known tokens. One that was not sent to the executors can still be hot here."""
     rare, hot = split_frequent(uses, "token")
-    known = never_broadcast(rare).join(vocabulary, "token")
+    known = rare.join(vocabulary.hint("shuffle_hash"), "token")
     if hot is None:
         return known
     return known.unionByName(join_spread(hot, vocabulary, ["token"], spread=["serial"]))
@@ -117,4 +173,6 @@ def unigram_scores(
             train_tokens=F.lit(total).cast("long"),
             base_score=log_counts - F.col("n_tokens") * log_total,
         )
-        return stored(scores.drop("text"))
+        # A task of the join holds its share of the vocabulary, so that no use has to be sorted.
+        with settings(docs.sparkSession, sized_for_keys(docs.sparkSession, distinct)):
+            return stored(scores.drop("text"))

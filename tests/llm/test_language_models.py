@@ -11,6 +11,7 @@ from msgflow.llm import context_mixing, queries, tasks
 from msgflow.llm.context_counts import Counters, summed
 from msgflow.llm.context_mixing import ContextModel, Reader, fit_context_model, score_texts
 from msgflow.llm.unigram import unigram_scores
+from msgflow.session import settings
 from tests.llm.corpora import odd_documents, prose, table, with_clashes
 
 
@@ -152,6 +153,39 @@ def test_a_task_counts_all_events_while_it_holds_few(monkeypatch):
     assert max(map(len, parts)) < 4100
 
 
+def test_events_met_once_leave_room_for_those_that_recur(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_REMEMBERED_EVENTS", 5000)
+    predicted, opinions = [], ContextModel.opinions
+
+    def counting(self, events, joined):
+        predicted.extend(events)
+        return opinions(self, events, joined)
+
+    reader, usual = Reader(model), pa.array([prose(200, "usual").encode()])
+    reader.code_lengths(noise(10, 1000))
+    first, second = (reader.code_lengths(usual)[0] for _ in range(2))
+    monkeypatch.setattr(ContextModel, "opinions", counting)
+    assert reader.code_lengths(usual)[0] == first == second
+    assert not predicted
+
+
+def test_events_are_counted_exactly_and_shuffled_in_few_rows(spark, monkeypatch):
+    texts = pa.concat_arrays([noise(100, 2000), noise(30, 2000)])
+    docs = table(spark, [(n, text.decode()) for n, text in enumerate(texts.to_pylist())])
+    shuffled, repartition = [], type(docs).repartition
+
+    def recording(rows, *keys):
+        shuffled.append(rows.count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(docs), "repartition", recording)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        counted = context_mixing._event_counts(docs).toArrow().sort_by("event")
+    events, counts = np.unique_counts(context_mixing.text_events(texts)[0].view(np.int64))
+    assert counted.to_pydict() == {"event": events.tolist(), "count": counts.tolist()}
+    assert 0 < sum(shuffled) < len(events) / 10
+
+
 def test_long_rows_reach_a_task_in_small_batches(spark):
     def sizes(batches):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
@@ -192,6 +226,15 @@ def test_unigram_scores_of_odd_rows(spark, shared_tokens):
     assert [row[-4:] for row in rows] == list(plain_unigram([row.copy for row in rows], training))
 
 
+def test_tokens_that_begin_alike_keep_their_own_counts(spark):
+    # Made-up words of all lengths, which differ only in their last byte.
+    words = ["a" * size + last for size in range(70) for last in ("a", "b", "\x00", "!")]
+    training = [" ".join([word] * (1 + n % 7)) for n, word in enumerate(words) if n % 3]
+    docs, known = (table(spark, list(enumerate(texts))) for texts in (words, training))
+    rows = sorted(unigram_scores(docs, known).collect())
+    assert [row[-4:] for row in rows] == list(plain_unigram(words, training))
+
+
 def test_the_query_on_stored_documents(spark, stored_dir):
     ids, texts = zip(*sorted(queries.corpus_table(spark, stored_dir)["doc_id", "text"].collect()))
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in ids]
