stream_delivery_watch: match a batch's own events in one pass

Symptom: Each batch wrote its events to the log, read them back twice to join them to their own ids, and shuffled them twice more to match them.
Evidence: For 2,575,708 input rows the job read 12,918,914 rows in 52 stages, shuffled 418 MB and took 57 CPU seconds; the largest task held 105 MB.
Fix: Look up only earlier batches in the log and hand the batch's own events straight to the match, whose sort now also drops the copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 994 -> 799 s, shuffle 4.82 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.64 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 3947 -> 2902 s, shuffle 28.75 -> 16.04 GB, spill 1.26 -> 1.27 GB, read 34.09 -> 27.73 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 995 -> 799 s, shuffle 4.89 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -161,12 +161,19 @@ def match_deliveries(
 
 
 def _match_per_id(events: DataFrame, deadline: int) -> DataFrame:
-    """One window per id, for ids whose events fit into a task."""
+    """One window per id, for ids whose events fit into a task.
+
+    Its sort also brings the copies of an event together, so dropping them takes no further shuffle.
+    """
     delivered_at = F.when(~F.col("is_raw"), F.col("micros"))
-    backwards = Window.partitionBy("message_id").orderBy(F.desc("micros"))
+    per_id = Window.partitionBy("message_id")
+    in_full = per_id.orderBy(F.desc("micros"), *events.drop("message_id", "micros").columns)
+    is_copy = F.row_number().over(in_full) > F.rank().over(in_full)
+    distinct = events.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+    backwards = per_id.orderBy(F.desc("micros"))
     since = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     overdue = backwards.rangeBetween(Window.unboundedPreceding, -deadline - 1)
-    return events.distinct().withColumns(
+    return distinct.withColumns(
         {
             "deliveries": F.count(delivered_at).over(since) - F.count(delivered_at).over(overdue),
             "next_delivery": F.min(delivered_at).over(since),

@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from msgflow.sources.paths import SharedPath
 
@@ -33,6 +34,11 @@ class Segment(NamedTuple):
         return f"{self.number:010d}-{self.label}"
 
 
+def written_under(label: str) -> Column:
+    """Whether a scanned row is in this label's segment. Files that it rules out are not opened."""
+    return F.col("_metadata.file_path").contains(f"-{label}/")
+
+
 class SegmentFolder:
     """A folder that grows by numbered, labelled segments."""
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msgflow.functions.clock import HOUR, floor_div
 from msgflow.operators import delivery
 from msgflow.operators.joins import join_spread
+from msgflow.sinks.segments import written_under
 from msgflow.sinks.tables import BucketedTable, KeyedTable
 from msgflow.sources.schemas import POSITION
 from msgflow.sources.topics import ORIGIN, Topic
@@ -34,7 +35,8 @@ def start_delivery_watch(
     A stream-stream join would need a watermark, which drops late rows, and would pair all
     sendings and deliveries of a frequent id. Instead both sides go to an event log in the
     checkpoint, in time buckets whose width is fixed at the first start. A batch opens only the
-    buckets next to its own events, and matches again only its own ids around its own times.
+    buckets next to its own events, and matches again only its own ids around its own times. Its
+    own events are at hand, so only those of earlier batches are looked up in the log.
     """
     events = delivery.delivery_events(raw.read_stream(run), enriched.read_stream(run))
     width = run.remember(raw.spark, "bucket", lambda: bucket_micros)
@@ -57,9 +59,12 @@ def start_delivery_watch(
                 .groupBy("message_id", (F.col("slot") + F.col("step")).alias("slot"))
                 .agg((F.min("step") < 1).alias("affected"))
             )
-            logged = log.read(buckets).select("*", slot)
-            with computed_once(join_spread(logged, around, around.columns[:2], POSITION)) as near:
-                matched = delivery.match_deliveries(near, deadline_micros)
+            # Own events come back if the log has just merged their part, and then count as copies.
+            earlier = log.read(buckets).where(~written_under(label)).select("*", slot)
+            near = join_spread(earlier, around, around.columns[:2], POSITION).drop("slot")
+            own = batch.where(micros.isNotNull()).withColumn("affected", F.lit(True))
+            with computed_once(near):
+                matched = delivery.match_deliveries(own.unionByName(near), deadline_micros)
                 table.upsert(matched.where("affected"), label)
 
     return run.each_batch(events, handle)

@@ -123,6 +123,13 @@ def test_deduplication_shuffles_payloads_once(spark, stored_dir):
     assert not any("value#" in columns for columns in by_id)
 
 
+def test_matching_deliveries_shuffles_and_sorts_the_events_once(spark, stored_dir):
+    raw, enriched = (inputs.records(spark, stored_dir, name) for name in ("upstream", "enriched"))
+    matched = delivery.match_deliveries(delivery.delivery_events(raw, enriched))
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)$", explained(matched), re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
 def test_screening_shuffles_no_row_that_was_delivered(spark, tmp_path):
     ids = spark.range(1000).toDF("message_id")
     delivered = sketches.IdFilter(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import os
 import signal
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from threading import Timer
 
 import pytest
@@ -489,6 +490,52 @@ def test_a_very_late_delivery_opens_only_its_own_part_of_the_log(
     assert rows_of(table.read().where("deliveries = 1").select("message_id")) == [(0,), (29,)]
 
 
+def test_a_watch_looks_up_only_the_events_of_earlier_batches(
+    spark, new_topic, run, tmp_path, monkeypatch
+):
+    raw = deliver(deliver(new_topic("raw"), numbered([1, 2, 3])), numbered([3, 4]))
+    table = watch.answer_table(spark, str(tmp_path / "table"))
+    join, looked_up = watch.join_spread, []
+
+    def counting(logged, *others):
+        looked_up.append(logged.count())
+        return join(logged, *others)
+
+    monkeypatch.setattr(watch, "join_spread", counting)
+    watch.start_delivery_watch(raw, new_topic("enriched"), table, run).awaitTermination()
+    assert looked_up == [0, 3]
+    assert rows_of(table.read().select("message_id")) == [(1,), (2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("compact_after", [16, 2], ids=["in parts", "merged"])
+def test_a_watch_counts_copies_once_and_leaves_out_rows_without_id_or_time(
+    spark, new_topic, run, tmp_path, monkeypatch, crash_and_restart, compact_after
+):
+    monkeypatch.setattr(watch, "BucketedTable", partial(BucketedTable, compact_after=compact_after))
+    raw, answers = new_topic("raw"), new_topic("enriched")
+    table = watch.answer_table(spark, str(tmp_path / "table"))
+
+    def arrive(topic, *offsets):
+        # Made up for the test: offset 7 has no partition, 8 no time and 9 no payload.
+        rows = frame(spark, [record(n, {"message_id": 1}, seconds=n // 2) for n in offsets])
+        holes = {"partition_id": 7, "msg_ts": 8, "value": 9}
+        kept = {name: F.when(F.col("msg_offset") != n, F.col(name)) for name, n in holes.items()}
+        topic.store(rows.withColumns(kept).coalesce(1))
+
+    arrive(raw, 0, 0, 7, 7, 8, 9)
+    arrive(answers, 2, 3, 2, 8, 9)
+    arrive(raw, 0, 4, 8)
+    arrive(answers, 3, 7, 7)
+    crash_and_restart(
+        lambda: watch.start_delivery_watch(raw, answers, table, run).awaitTermination(), 3
+    )
+    assert rows_of(table.read()) == [
+        (None, 7, 1, 1, naive(3)),
+        (0, 0, 1, 3, naive(1)),
+        (0, 4, 1, 1, naive(3)),
+    ]
+
+
 def test_a_very_late_row_opens_only_the_bursts_of_its_day(
     spark, new_topic, run, tmp_path, state_rows_opened
 ):
