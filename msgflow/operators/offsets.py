@@ -1,7 +1,7 @@
 """A topic in offset order: arrival times, batch boundaries, lateness and holes."""
 
-from collections.abc import Mapping, Sequence
-from itertools import batched
+from collections.abc import Collection, Mapping, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,21 @@ def within_offsets(records: DataFrame, ranges: Sequence[OffsetRange]) -> DataFra
 def possibly_unread(positions: Mapping[int, int]) -> Column:
     """A filter that keeps all rows from these positions on, and lets Parquet skip most others."""
     known = F.expr(_roughly([OffsetRange(*position) for position in positions.items()]))
-    return known | ~F.col("partition_id").isin([*positions])
+    return known | outside_partitions(positions)
+
+
+def outside_partitions(partitions: Collection[int]) -> Column:
+    """A filter for the rows of all other partitions.
+
+    Spark hands no long ``NOT IN`` to Parquet, so it is put as ranges, by which files are skipped.
+    """
+    if not partitions:
+        return F.lit(True)
+    partition, listed = F.col("partition_id"), sorted(partitions)
+    outside = ~partition.between(listed[0], listed[-1])
+    if holes := [(low + 1, high - 1) for low, high in pairwise(listed) if low + 1 < high]:
+        outside |= partition.between(holes[0][0], holes[-1][1]) & ~partition.isin(listed)
+    return outside
 
 
 def per_partition(rows: DataFrame) -> list[tuple]:

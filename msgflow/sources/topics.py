@@ -48,6 +48,9 @@ class Topic(ABC):
 
     spark: SparkSession
 
+    # Whether a stream begins at its run's ``offsets``, which the topic must then still hold.
+    seeks = True
+
     def create(self) -> Self:
         """Make the topic readable before anything is published; brokers see to that themselves."""
         return self
@@ -61,8 +64,11 @@ class Topic(ABC):
         """The rows as a stream, from the run's start position (earliest if it has none)."""
 
     @abstractmethod
-    def rows_behind(self, batch: DataFrame) -> DataFrame:
-        """Rows that include each unread record of this topic up to the last of a stream's batch."""
+    def rows_behind(self, batch: DataFrame, whole: bool = False) -> DataFrame:
+        """Rows that include each unread record of this topic up to the last of a stream's batch.
+
+        A ``whole`` batch is one that took all unread input that was there when it began.
+        """
 
     @abstractmethod
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
@@ -86,6 +92,8 @@ class FolderTopic(Topic):
     from one write to the next.
     """
 
+    seeks = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = SegmentFolder(spark, path)
@@ -119,9 +127,9 @@ class FolderTopic(Topic):
         pattern = f"{parent}/{{{self.name}}}" if self.folder.root.is_file() else self.path
         return self._without_history(reader.parquet(pattern), run)
 
-    def rows_behind(self, batch: DataFrame) -> DataFrame:
-        # Files come in any order, so earlier records may lie in files that are still to come.
-        return self.scan()
+    def rows_behind(self, batch: DataFrame, whole: bool = False) -> DataFrame:
+        # Files come in any order, so earlier records may lie in files that the batch left out.
+        return batch if whole else self.scan()
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         def write(segment: Segment) -> None:
@@ -224,7 +232,7 @@ class KafkaTopic(Topic):
             reader = reader.option("maxOffsetsPerTrigger", run.batch_limit)
         return self._as_records(reader.load())
 
-    def rows_behind(self, batch: DataFrame) -> DataFrame:
+    def rows_behind(self, batch: DataFrame, whole: bool = False) -> DataFrame:
         return batch
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msgflow.operators.consumers import newest_commits
 from msgflow.operators.offsets import (
     OffsetRange,
+    outside_partitions,
     partition_bounds,
     per_partition,
     possibly_unread,
@@ -70,8 +71,14 @@ def start_group_enrich(
     if unfinished := commits.unfinished():
         work_off(source.read(), unfinished)
     earlier = commits.read() if inherited is None else inherited
-    starts = per_partition(takeover_offsets(source.read(), earlier, commits.group))
-    positions = {partition: start for partition, *_, start in starts} | commits.positions()
+    own, held = commits.positions(), source.read()
+    if not source.seeks:
+        # Where the job has a commit of its own, a partition's bounds only matter for seeking.
+        held = held.where(outside_partitions(own))
+    starts = per_partition(takeover_offsets(held, earlier, commits.group))
+    positions = {partition: start for partition, *_, start in starts} | own
+    # A batch limit holds input back, and a used checkpoint may replay or have passed some.
+    whole = not run.batch_limit and run.is_first_start(source.spark)
 
     def handle(batch: DataFrame, _: str) -> None:
         with computed_once(batch):
@@ -79,7 +86,7 @@ def start_group_enrich(
             ranges = [OffsetRange(p, positions.get(p, _BEGINNING), end) for p, _, end in bounds]
             if due := [each for each in ranges if each.start_offset < each.end_offset]:
                 commits.announce(due)
-                work_off(source.rows_behind(batch), due)
+                work_off(source.rows_behind(batch, whole), due)
                 positions.update((each.partition_id, each.end_offset) for each in due)
 
     readable = {partition: max(positions[partition], begin) for partition, begin, *_ in starts}

@@ -63,6 +63,10 @@ class StreamRun:
         """What the labels of this checkpoint's batches begin with."""
         return self.remember(spark, "id", lambda: uuid.uuid4().hex[:16])
 
+    def is_first_start(self, spark: SparkSession) -> bool:
+        """Whether no batch has been begun under this checkpoint yet."""
+        return not SharedPath(spark, f"{self.checkpoint}/offsets").children()
+
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a configured writer under this run's checkpoint and trigger."""
         if self.drain:

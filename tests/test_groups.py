@@ -8,11 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from msgflow.operators import consumers
+from msgflow.operators import consumers, offsets
 from msgflow.sinks.commits import CommitLog
 from msgflow.sources.schemas import COMMIT
 from msgflow.sources.tables import from_rows
+from msgflow.sources.topics import ORIGIN
+from msgflow.streaming import groups
 from msgflow.streaming.groups import start_group_enrich
+from tests.compare import rows_of
 from tests.samples import at, deliver, ids_of, numbered, record
 
 BROKEN_OUTPUT = SimpleNamespace(publish=lambda *_: 1 / 0)
@@ -69,3 +72,89 @@ def test_a_takeover_publishes_exactly_the_backlog(spark, new_topic, drain):
         assert drain(source, output, inherited=inherited) == [4, 4, 4]
         assert ids_of(output) == [3, 21, 22, 23, 31, 32, 33]
     assert len(output.folder.segments()) == 1
+
+
+def test_an_unlimited_first_start_enriches_its_batch_without_another_scan(
+    new_topic, run, commits, monkeypatch
+):
+    source, output, files_read = new_topic("raw"), new_topic("enriched"), []
+    # Copies, a missing payload, a broken one and a row without offset, made up for the test.
+    deliver(source, [*numbered([5, 1, 5]), record(2), record(None, {"message_id": 9})])
+    deliver(source, [*numbered([0, 1]), record(3, '{"message_id":')])
+    within_offsets = groups.within_offsets
+
+    def watched(rows, ranges):
+        files_read.append(rows.inputFiles())
+        return within_offsets(rows, ranges)
+
+    monkeypatch.setattr(groups, "within_offsets", watched)
+    start_group_enrich(source, [output], replace(run, batch_limit=None), commits).awaitTermination()
+    published = rows_of(output.scan(headers=ORIGIN).select("headers.msg_offset"))
+    assert published == [(0,), (1,), (2,), (3,), (5,)]
+    assert commits.positions() == {0: 6}
+    assert files_read == [[]]
+
+
+def test_a_replayed_batch_takes_along_earlier_records_that_came_since(
+    new_topic, run, commits, monkeypatch
+):
+    source, output = deliver(new_topic("raw"), numbered([1, 5])), new_topic("enriched")
+    run = replace(run, batch_limit=None)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(commits, "announce", lambda _: 1 / 0)
+        start_group_enrich(source, [output], run, commits).awaitTermination()
+    start_group_enrich(deliver(source, numbered([3])), [output], run, commits).awaitTermination()
+    assert ids_of(output) == [1, 3, 5]
+
+
+def rows_scanned(rows):
+    """How many rows the Parquet reader hands on when these are computed."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_restart_reads_the_bounds_of_only_the_partitions_without_a_commit(
+    spark, new_topic, drain, monkeypatch
+):
+    def messages(partitions, offset):
+        return [record(offset, {"message_id": 10 * p + offset}, partition=p) for p in partitions]
+
+    source, output, scanned = new_topic("raw"), new_topic("enriched"), []
+    inherited = from_rows(spark, [("enricher", p, 2, at(0), None) for p in (6, 13)], COMMIT)
+    takeover_offsets = groups.takeover_offsets
+
+    def watched(records, *others):
+        scanned.append(rows_scanned(records))
+        return takeover_offsets(records, *others)
+
+    monkeypatch.setattr(groups, "takeover_offsets", watched)
+    deliver(deliver(source, messages(range(6), 1)), messages(range(7, 13), 1))
+    drain(source, output, inherited=inherited)
+    earlier = ids_of(output)
+    drain(deliver(source, messages([6, 13], 1) + messages([6, 13], 2)), output, inherited=inherited)
+    assert ids_of(output) == sorted([*earlier, 62, 132])
+    assert scanned == [12, 4]
+
+
+def test_a_topic_that_seeks_is_not_sent_to_a_commit_that_it_no_longer_holds(
+    new_topic, drain, commits
+):
+    source, sought = deliver(new_topic("raw"), numbered([7, 8])), []
+    read_stream = source.read_stream
+
+    def watched(run):
+        sought.append(run.offsets)
+        return read_stream(run)
+
+    source.seeks, source.read_stream = True, watched
+    commits.commit([offsets.OffsetRange(0, 0, 3)])
+    assert drain(source, new_topic("enriched")) == [3, 9]
+    assert sought == [{0: 7}]
+
+
+@pytest.mark.parametrize("known", [[], [4], [0, 1, 2], [-1, 2, 3, 7], range(0, 30, 2)])
+def test_partitions_without_a_position_are_unread(spark, known):
+    rows = spark.range(-3, 33).selectExpr("id AS partition_id", "0L AS msg_offset")
+    unread = rows.where(offsets.possibly_unread(dict.fromkeys(known, 1)))
+    assert rows_of(unread) == [(p, 0) for p in range(-3, 33) if p not in known]
