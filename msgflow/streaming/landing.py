@@ -20,8 +20,13 @@ from msgflow.streaming.runs import StreamRun, computed_once
 # Senders that use ids as field names would otherwise widen the table without end.
 MAX_COLUMNS = 1000
 
+# Spark compiles an aggregate of at most 100 fields, and summing up a column takes up to three.
+SUMMED_COLUMNS = 30
+
 _ENVELOPE = (*POSITION, "msg_ts", "ts_type")
 
+_SUMMARY = "key string, filled bigint, amount decimal(38,0), number double"
+
 # For each kind of value, the type of its columns and how it is read.
 _KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "bigint": ("long", json_values.as_long),
@@ -88,14 +93,22 @@ class EvolvingTable:
         """For each field and kind: the rows with and without it, and a total or a maximum.
 
         The ``total`` is the sum of integers, the number of true values or the length of strings.
+        One scan, made now, counts the rows and sums up the first ``SUMMED_COLUMNS``. Only the
+        values of any further columns and of ``overflow`` are read in a second one, as a row each.
         """
         columns = self.columns()
         rows = self._rows(columns).read()
         cells = [
             F.when(F.isnotnull(each.column), _cell(F.lit(each.key), each.kind, F.col(each.column)))
-            for each in columns
+            for each in columns[SUMMED_COLUMNS:]
         ]
 
+        def summary(each: FieldColumn) -> Column:
+            key, value = F.lit(each.key), F.col(each.column)
+            cell = _cell(key, each.kind, value)
+            amount = F.sum(cell["amount"].cast("decimal(38,0)"))
+            return F.struct(key, F.count(value), amount, F.max(cell["number"]))
+
         def overflowed(entry: Column) -> Column:
             key, json = entry["key"], entry["value"]
             return F.coalesce(
@@ -105,13 +118,20 @@ class EvolvingTable:
                 )
             )
 
-        others = F.coalesce(F.transform(F.map_entries("overflow"), overflowed), F.array())
-        filled = rows.select(F.inline(F.array_compact(F.concat(F.array(*cells), others))))
+        counts = F.count("*"), F.count_if(F.size("overflow") > 0)
+        summed = rows.agg(*counts, *map(summary, columns[:SUMMED_COLUMNS]))
+        row_count, overflowing, *summaries = summed.first()
+        filled = from_rows(self.spark, summaries, T.StructType.fromDDL(_SUMMARY))
+        filled = filled.where(F.col("filled") > 0)
+        if cells or overflowing:
+            others = F.coalesce(F.transform(F.map_entries("overflow"), overflowed), F.array())
+            rest = F.inline(F.array_compact(F.concat(F.array(*cells), others)))
+            filled = filled.unionByName(rows.select(rest, F.lit(1).alias("filled")))
         kind, name = (F.split("key", ":", 2)[part] for part in range(2))
         return filled.groupBy(name.alias("field_name"), kind.alias("kind")).agg(
-            F.count("*").alias("filled_rows"),
-            (rows.count() - F.count("*")).alias("null_rows"),
-            F.sum(F.col("amount").cast("decimal(38,0)")).alias("total"),
+            F.sum("filled").alias("filled_rows"),
+            (row_count - F.sum("filled")).alias("null_rows"),
+            F.sum("amount").alias("total"),
             F.max("number").alias("max_number"),
         )
 

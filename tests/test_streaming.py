@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from msgflow import session
 from msgflow.functions.clock import DAY
-from msgflow.sinks.tables import BucketedTable, open_snapshot
+from msgflow.sinks.tables import AppendTable, BucketedTable, open_snapshot
 from msgflow.sinks.writers import FolderClientOutput
 from msgflow.sources import topics
 from msgflow.streaming import catch_up, counters, flow, landing, relays, senders, watch
@@ -444,6 +444,57 @@ def test_a_landing_batch_keeps_only_the_payloads_that_it_rejects(
     assert rows_of(rest.read()) == rows_of(source.read().where("msg_offset = 1"))
 
 
+@pytest.fixture
+def landed(spark, new_topic, run, tmp_path):
+    """Lands rows in an evolving table, and returns that table as a reader would open it."""
+
+    def land(rows, max_columns=landing.MAX_COLUMNS):
+        table = landing.EvolvingTable(spark, str(tmp_path / "table"), max_columns)
+        rest = landing.reject_table(spark, str(tmp_path / "quarantine"))
+        landing.start_landing(deliver(new_topic("raw"), rows), table, rest, run).awaitTermination()
+        return landing.EvolvingTable(spark, str(tmp_path / "table"))
+
+    return land
+
+
+def test_a_profile_reads_each_row_once(spark, landed, monkeypatch):
+    table, read = landed(numbered(range(5))), AppendTable.read
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(AppendTable, "read", lambda rows: read(rows).where(counted()))
+    assert rows_of(table.profile()) == [("message_id", "bigint", 5, 0, 10, None)]
+    assert seen.value == 5
+
+
+@pytest.mark.parametrize("max_columns", [100, 1, 0])
+def test_a_profile_is_exact_in_columns_in_overflow_and_in_both(landed, max_columns):
+    # Odd payloads, made up for the test.
+    odd = record(0, '{"n": 9223372036854775807, "x": -1e999, "": "", "on": false, "no": null}')
+    assert rows_of(landed([record(1), record(2, "{}")], max_columns).profile()) == []
+    landed([odd, odd], max_columns)
+    assert rows_of(landed([odd, record(3, {"on": True, "x": {}})]).profile()) == [
+        ("", "string", 3, 2, 0, None),
+        ("n", "bigint", 3, 2, 3 * (2**63 - 1), None),
+        ("on", "boolean", 4, 1, 1, None),
+        ("x", "double", 3, 2, None, float("-inf")),
+        ("x", "json", 1, 4, None, None),
+    ]
+
+
+def test_a_profile_covers_all_columns_of_a_wide_table(landed):
+    table = landed([record(0, {f"f{n:02d}": n for n in range(40)}), record(1, "{}")])
+    assert rows_of(table.profile()) == [(f"f{n:02d}", "bigint", 1, 1, n, None) for n in range(40)]
+
+
+def test_a_profile_leaves_out_a_column_whose_rows_were_never_written(landed, monkeypatch):
+    table = landed([record(0, {"n": 1})])
+    monkeypatch.setattr(AppendTable, "append", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        landed([record(1, {"later": 1})])
+    assert len(table.columns()) == 2
+    assert rows_of(table.profile()) == [("n", "bigint", 1, 0, 1, None)]
+
+
 def test_a_large_delivery_comes_in_files_that_several_tasks_can_share(spark, tmp_path):
     fixed = frame(spark, numbered([1])).drop("msg_offset").coalesce(1)
     records = fixed.withColumn("msg_offset", F.explode(F.expr("sequence(1L, 250000L)")))
