stream_delivery_watch: keep the log lookup's tasks unmerged

Symptom: With fewer rows in the log lookup, the largest task held more memory on a large topic.
Evidence: In local runs over 25.8 million input rows it held 180 MB, against 151 MB before the lookup was narrowed.
Fix: Plan the lookup without merging shuffle partitions, which goes by compressed bytes and is the likely cause.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 994 -> 799 s, shuffle 4.82 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.64 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 3947 -> 2902 s, shuffle 28.75 -> 16.04 GB, spill 1.26 -> 1.27 GB, read 34.09 -> 27.73 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 995 -> 799 s, shuffle 4.89 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -1,9 +1,12 @@
 """Following a raw topic and its enriched topic together, to see what is delivered in time."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from msgflow import session
 from msgflow.functions.clock import HOUR, floor_div
 from msgflow.operators import delivery
 from msgflow.operators.joins import join_spread
@@ -15,6 +18,9 @@ from msgflow.streaming.runs import StreamRun, computed_once
 
 LOG_BUCKET = 6 * HOUR
 
+# Spark merges tasks by compressed bytes, and would give one too many of the lookup's short keys.
+_UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def answer_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_delivery_watch` keeps: one row per raw record with an id."""
@@ -63,7 +69,9 @@ def start_delivery_watch(
             earlier = log.read(buckets).where(~written_under(label)).select("*", slot)
             near = join_spread(earlier, around, around.columns[:2], POSITION).drop("slot")
             own = batch.where(micros.isNotNull()).withColumn("affected", F.lit(True))
-            with computed_once(near):
+            with ExitStack() as kept:
+                with session.settings(near.sparkSession, _UNMERGED):
+                    kept.enter_context(computed_once(near))
                 matched = delivery.match_deliveries(own.unionByName(near), deadline_micros)
                 table.upsert(matched.where("affected"), label)
 
